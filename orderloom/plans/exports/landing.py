@@ -1,0 +1,64 @@
+"""Exports as real files in a folder: comma-separated text and workbooks."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.sinks.documents import write_documents
+from orderloom.sinks.tables import save_table
+from orderloom.sinks.workbooks import write_workbooks
+from orderloom.sources.csv_exports import explode_records, read_export_folder, split_cells, split_files
+from orderloom.sources.tables import read_table
+from orderloom.sources.workbooks import read_workbooks
+from orderloom.workspace import materialise, output_folder
+
+
+def _landed_name(extension: str) -> Column:
+    """Downloads reuse their names, so a landed file is named after its id."""
+    return F.concat_ws(".", "file_id", F.lit(extension)).alias("name")
+
+
+def _with_file_id(landed: DataFrame) -> DataFrame:
+    return landed.withColumn("file_id", F.substring_index("name", ".", 1).try_cast("bigint"))
+
+
+def _readable(files: DataFrame) -> DataFrame:
+    return files.where(F.isnotnull("csv_text"))
+
+
+def _fitted(cells: Column) -> Column:
+    """`cells` cut or padded to the width of the file's header."""
+    width = F.size("header")
+    return F.concat(F.slice(cells, 1, width), F.array_repeat(F.lit(""), width - F.size(cells)))
+
+
+def rectangular_records(files: DataFrame) -> DataFrame:
+    """The records of `files` with exactly one cell per header column; `ragged` marks those that had not."""
+    shape = {"cells": _fitted(F.col("cells")), "ragged": F.size("cells") != F.size("header")}
+    return explode_records(split_files(files)).withColumns(shape).drop("header")
+
+
+def export_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the exports as UTF-8 files, read the folder record by record, and list the unreadable files."""
+    folder = f"{output_folder(spark, out_dir)}/export_scan"
+    files = read_table(spark, data_dir, "export_files")
+    write_documents(_readable(files).select(_landed_name("csv"), "csv_text"), f"{folder}/landed")
+
+    headless = split_files(files).where(F.size("header") == 0)
+    save_table(headless.select("file_id", "file_name"), folder, "unreadable_files")
+
+    landed = _with_file_id(read_export_folder(spark, f"{folder}/landed"))
+    records = rectangular_records(landed.join(files.select("file_id", "file_name"), "file_id"))
+    return records.select("file_id", "file_name", "record_no", "cells", "ragged")
+
+
+def workbook_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each export as a workbook, read the folder's filled cells back, and list unreadable workbooks."""
+    folder = f"{output_folder(spark, out_dir)}/workbook_round_trip"
+    split = split_files(_readable(read_table(spark, data_dir, "export_files")))
+    records = F.transform("records", lambda record: F.slice(split_cells(record), 1, F.size("header")))
+    write_workbooks(split.select(_landed_name("xlsx"), F.array_prepend(records, F.col("header"))), f"{folder}/books")
+
+    cells = materialise(read_workbooks(spark, f"{folder}/books"))
+    save_table(cells.where(F.isnotnull("problem")).select("name", "problem"), folder, "unreadable_books")
+    filled = _with_file_id(cells.where(F.isnull("problem")))
+    return filled.select("file_id", "record_no", "column_no", "header", "cell_text")

@@ -1,0 +1,95 @@
+"""Laying week blocks out as the month sheets that staff read."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.business import DEFAULT_RUN_DATE, MONTHS_BACK
+from orderloom.functions.text import folder_name
+from orderloom.operators.sequences import with_positions
+from orderloom.plans.order_blocks import EARLIER_WEEKLY_RUNS
+from orderloom.plans.sheets.blocks import WEEK_FOOTER, WEEK_MARKER
+from orderloom.plans.xml_orders.shop_tables import monthly_week_batches
+from orderloom.sinks.published import CSV_OPTIONS
+from orderloom.sinks.tables import SHOP_FOLDER
+from orderloom.sources.xml_feed import ORDER_FIELDS
+from orderloom.workspace import output_folder
+
+SPACER_ROWS = 5
+
+# The header row of a sheet: a title for each order column.
+SHEET_HEADER = """
+    Order_Id Order_Key Order_Date Order_DateMod Order_Status Order_StatusID Order_Currency Order_SumPriceGross
+    Order_Referer Order_CustomerEmail Order_CustomerName Order_CustomerLang Order_CustomerGroup
+    Order_InvoiceZIP Order_InvoiceCity Order_InvoiceCountry
+    Order_ShippingZIP Order_ShippingCity Order_ShippingCountry
+    Order_PaymentName Order_PaymentType Order_PaymentStatus Order_Paid Order_Unpaid
+    Order_UTM_Source Order_UTM_Medium Order_UTM_Campaign Order_UTM_Content
+""".split()
+
+_SHEET = ["shop", "batch_month"]
+_BLOCK = ["added_on", "batch_label"]
+_LABEL, _ORDERS, _FOOTER = 0, 1, 2
+
+
+def _frame_row(section: int, first: Column | None = None, second: Column | None = None) -> Column:
+    cells = F.lit(first).cast("string").alias("order_id"), F.lit(second).cast("string").alias("order_key")
+    return F.struct(F.lit(section).alias("section"), *cells)
+
+
+def lay_out_sheets(blocks: DataFrame, spacer_rows: int = SPACER_ROWS) -> DataFrame:
+    """All rows of each shop's month sheets with their `row_no`: a header, then the blocks as they were added.
+
+    A block is its label, its orders by key, its count and empty spacer rows.
+    """
+    frame = [
+        _frame_row(_LABEL, F.concat(F.lit(WEEK_MARKER), "batch_label")),
+        _frame_row(_FOOTER, F.lit(WEEK_FOOTER), F.col("orders_in_week")),
+        *[_frame_row(_FOOTER + 1 + spacer) for spacer in range(spacer_rows)],
+    ]
+    titles = {name: F.lit(title) for name, title in zip(ORDER_FIELDS, SHEET_HEADER, strict=True)}
+    headers = blocks.select(_SHEET).distinct().withColumns(titles)
+    frames = blocks.select(*_SHEET, *_BLOCK, "orders_in_week").distinct()
+    rows = (
+        blocks.select(*_SHEET, *_BLOCK, F.lit(_ORDERS).alias("section"), *ORDER_FIELDS)
+        .unionByName(frames.select(*_SHEET, *_BLOCK, F.inline(F.array(frame))), allowMissingColumns=True)
+        .unionByName(headers, allowMissingColumns=True)
+    )
+    # The header belongs to no block, and nulls sort first.
+    numbered = with_positions(rows, _SHEET, [*_BLOCK, "section", "order_key"])
+    return numbered.select(*_SHEET, F.col("position").alias("row_no"), *ORDER_FIELDS)
+
+
+def write_sheets(sheets: DataFrame, path: str) -> None:
+    """Write each sheet to its own folder. A long sheet has several files, whose names give their order."""
+    in_order = [SHOP_FOLDER, "batch_month", "row_no"]
+    (
+        sheets.select(folder_name(F.col("shop")).alias(SHOP_FOLDER), "batch_month", *ORDER_FIELDS, "row_no")
+        .orderBy(in_order)
+        .write.mode("overwrite")
+        .options(**CSV_OPTIONS, partitionOverwriteMode="dynamic")
+        .partitionBy(in_order[:2])
+        .csv(path)
+    )
+
+
+def month_sheet_layout(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    months_back: int = MONTHS_BACK,
+    earlier_runs: Sequence[date] = EARLIER_WEEKLY_RUNS,
+) -> DataFrame:
+    """Do the weekly run, write its month sheets, and return the first two columns of their filled rows."""
+    folder = output_folder(spark, out_dir)
+    blocks = monthly_week_batches(
+        spark, data_dir, folder, run_date=run_date, months_back=months_back, earlier_runs=earlier_runs
+    )
+    sheets = lay_out_sheets(blocks)
+    write_sheets(sheets, f"{folder}/month_sheets")
+    columns = F.col("order_id").alias("col_a"), F.col("order_key").alias("col_b")
+    return sheets.where(F.isnotnull("order_id")).select(*_SHEET, "row_no", *columns)

@@ -1,0 +1,139 @@
+"""The tables that a job carries from one run to the next.
+
+Spark's overwrite deletes before it writes, so a stop can lose data and readers can see half a table. Here a
+change only ever adds Parquet files, and `commit` then renames one small list of the current files into
+place. Everything a job did since it opened the store appears at that moment or not at all, which is what
+lets every job simply be started again after a stop.
+
+A store has one writer at a time. Files are never deleted, so earlier readers are not disturbed.
+"""
+
+import json
+import uuid
+from collections.abc import Sequence
+from posixpath import basename
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from orderloom.operators.columns import fit_to_schema
+from orderloom.workspace import hadoop_path
+
+
+class Store:
+    """The last committed state of the tables in `folder`, plus the changes made through this object.
+
+    `progress` is a small dictionary that is committed with the tables, for a job to note how far it got.
+    Used in a `with` statement, the store commits if the block ends without an error.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._commits = len(self._glob("_commits/*.json"))
+        state = json.loads(self._read_text(self._commit_path(self._commits))) if self._commits else {}
+        self._tables: dict[str, dict] = state.get("tables", {})
+        self.progress: dict = state.get("progress", {})
+
+    def __enter__(self) -> "Store":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is None:
+            self.commit()
+
+    def has(self, name: str) -> bool:
+        return name in self._tables
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def files(self, name: str) -> list[str]:
+        """The Parquet files that make up a table, relative to the store's folder."""
+        return list(self._tables[name]["files"])
+
+    def read(self, name: str) -> DataFrame:
+        return self._read_files(name, self.files(name))
+
+    def ensure(self, name: str, schema: StructType) -> None:
+        """Create the table, empty, if it is missing."""
+        self._tables.setdefault(name, {"schema": schema.jsonValue(), "files": []})
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return them as written."""
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "files": self._write(name, rows)}
+        return self.read(name)
+
+    def append(self, name: str, rows: DataFrame, missing_text: str | None = None) -> DataFrame:
+        """Add `rows`, fitted to the stored columns, and return them as written."""
+        self.ensure(name, rows.schema)
+        written = self._write(name, fit_to_schema(rows, self.schema(name), missing_text))
+        self._tables[name]["files"] += written
+        return self._read_files(name, written)
+
+    def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the rows whose `keys` the table lacks, and return them. Stored rows never change."""
+        if self.has(name):
+            rows = rows.join(self.read(name).select(*keys), list(keys), "anti")
+        return self.append(name, rows)
+
+    def remove(self, name: str, keys: DataFrame, within: Column | None = None) -> DataFrame:
+        """Take out and return the rows that match a row of `keys` in all its columns.
+
+        Only files that hold a match are rewritten. `within` is a condition that all matches are known to
+        meet; it lets the search skip files by their statistics.
+        """
+        touched = set()
+        if self.files(name):
+            stored = self.read(name).select("*", F.col("_metadata.file_name").alias("_file"))
+            matches = stored.where(F.lit(True) if within is None else within).join(keys, keys.columns, "semi")
+            touched = {row["_file"] for row in matches.select("_file").distinct().collect()}
+        if not touched:
+            return self.read(name).limit(0)
+        stale = self._read_files(name, [path for path in self.files(name) if basename(path) in touched])
+        self._tables[name]["files"] = [path for path in self.files(name) if basename(path) not in touched]
+        self.append(name, stale.join(keys, keys.columns, "anti"))
+        return stale.join(keys, keys.columns, "semi").select(stale.columns)
+
+    def commit(self) -> None:
+        """Show all changes to other readers at once."""
+        file_system, draft = hadoop_path(self.spark, f"{self.folder}/_commits/{uuid.uuid4().hex}.draft")
+        _, final = hadoop_path(self.spark, self._commit_path(self._commits + 1))
+        stream = file_system.create(draft)
+        try:
+            stream.write(json.dumps({"tables": self._tables, "progress": self.progress}).encode())
+        finally:
+            stream.close()
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise RuntimeError(f"Another writer changed {self.folder} meanwhile; run this job again.")
+        self._commits += 1
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010d}.json"
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        load = f"{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{load}")
+        return [f"{load}/{file.getPath().getName()}" for file in self._glob(f"{load}/*.parquet")]
+
+    def _read_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        paths = [f"{self.folder}/{path}" for path in files]
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+
+    def _glob(self, pattern: str) -> Sequence:
+        file_system, location = hadoop_path(self.spark, f"{self.folder}/{pattern}")
+        return file_system.globStatus(location) or []
+
+    def _read_text(self, path: str) -> str:
+        file_system, location = hadoop_path(self.spark, path)
+        stream = file_system.open(location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+
+def replace_at_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Swap a whole table of the store in `folder` for `rows` in one step, and read it back."""
+    with Store(rows.sparkSession, folder) as store:
+        return store.replace(name, rows)
