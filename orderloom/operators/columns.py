@@ -48,22 +48,20 @@ def map_to_columns(
     commonest = [row.key for row in by_use.limit(max_columns + 1).collect()]
     chosen = sorted(commonest[:max_columns])
 
-    kept = rows.drop(column).schema
-    names = unique_names([*kept.names, OVERFLOW_COLUMN, *map(ascii_name, chosen)], ignore_case=True)
-    by_key = StructType([StructField(key, StringType()) for key in chosen])
+    kept = rows.drop(column).columns
+    names = unique_names([*kept, OVERFLOW_COLUMN, *map(ascii_name, chosen)], ignore_case=True)[len(kept) + 1 :]
+    by_key, by_name = StructType(), StructType()
+    for key, name in zip(chosen, names, strict=True):
+        by_key.add(key, StringType())
+        by_name.add(name, StringType(), metadata={"comment": key})
+
     # Going through JSON fills all columns in one pass over a row's entries, where looking each key up
-    # would search the map once per column and generate more code than the JVM compiles.
-    fields = [F.from_json(F.to_json(column), by_key).alias("_fields")]
+    # would search the map once per column.
+    fields = F.from_json(F.to_json(column), by_key).cast(by_name)
+    wide = [*kept, "_fields.*"]
     if len(commonest) > max_columns:
-        fields.append(F.map_filter(column, lambda key, _: ~key.isin(chosen)).alias(OVERFLOW_COLUMN))
-    nested = rows.select(*kept.names, *fields)
-    overflow = nested.schema.fields[len(kept) + 1 :]
-    named = [
-        StructField(name, StringType(), metadata={"comment": key})
-        for name, key in zip(names[len(kept) + 1 :], chosen, strict=True)
-    ]
-    schema = StructType([*kept, *named, *overflow])
-    return nested.select(*kept.names, "_fields.*", *[f.name for f in overflow]).toDF(*schema.names).to(schema)
+        wide.append(F.map_filter(column, lambda key, _: ~key.isin(chosen)).alias(OVERFLOW_COLUMN))
+    return rows.withColumn("_fields", fields).select(wide)
 
 
 def shop_month_totals(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:

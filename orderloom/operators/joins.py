@@ -2,7 +2,8 @@
 
 The rows of a key are spread over all shuffle partitions by a salt. The other side is copied only to the
 salts that a key really uses, so rare keys are not replicated. Salts are hashes of the data, never random,
-which gives a retried task the same rows as its first attempt.
+which gives a retried task the same rows as its first attempt. The salted side grows with the data, so it is
+always joined by shuffle, however small Spark estimates it to be.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -41,7 +42,7 @@ def join_spread(
     """
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(per_key, list(keys))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def join_lookup(
@@ -66,4 +67,4 @@ def with_group_totals(
     )
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    return salted.join(whole, [*keys, _SALT], "left").drop(_SALT)
+    return salted.join(whole.hint("merge"), [*keys, _SALT], "left").drop(_SALT)

@@ -21,11 +21,15 @@ def _choice(rule: Row, distance: Column) -> Column:
 
 def _first_contained(rules: Sequence[Row]) -> Column:
     mode, exact = F.col("_mode"), F.lit(0)
-    return F.coalesce(*[F.when(mode.contains(rule.match_text), _choice(rule, exact)) for rule in rules])
+    first = F.when(mode.isNull(), None)
+    for rule in rules:
+        first = first.when(mode.contains(rule.match_text), _choice(rule, exact))
+    return first
 
 
 def _nearest(rules: Sequence[Row]) -> Column:
-    return F.array_min(F.array([_choice(r, F.levenshtein("_mode", F.lit(r.match_text))) for r in rules]))
+    choices = [_choice(rule, F.levenshtein("_mode", F.lit(rule.match_text))) for rule in rules]
+    return F.array_min(F.array(choices))
 
 
 def _with_best_rule(rows: DataFrame, rules: DataFrame, best: Callable[[Sequence[Row]], Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from orderloom.functions.numbers import parse_number, to_cents
 from orderloom.plans.costing.selection import marked_group
 from orderloom.plans.exports.routing import route_files, with_content, year_files
 from orderloom.sinks.store import replace_at_once
-from orderloom.sources.csv_exports import pick_cells, position_of, split_files
+from orderloom.sources.csv_exports import index_of, index_of_any, pick_cells, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import output_folder
 
@@ -23,19 +23,22 @@ def clean_records(files: DataFrame) -> DataFrame:
     A column that a file lacks is null. The unit price comes from its own column, else from the best alias,
     else from the line's total and quantity. Which of these applies is decided once per file, by its header.
     """
-    positions = {name: position_of("header", header) for name, header in EXPORT_HEADERS.items()}
-    positions["unit_net_price"] = F.coalesce(positions["unit_net_price"], position_of("keys", *UNIT_PRICE_ALIASES))
-    positions["any_total"] = position_of("keys", *NET_TOTAL_ALIASES)
-    positions["any_quantity"] = position_of("keys", *QUANTITY_ALIASES)
-    has_price = positions["unit_net_price"].isNotNull().alias("has_price")
-    has_group = positions["customer_group"].isNotNull().alias("has_group")
+    indexes = {name: index_of("header", header) for name, header in EXPORT_HEADERS.items()}
+    own_price, alias = indexes["unit_net_price"], index_of_any("keys", UNIT_PRICE_ALIASES)
+    indexes |= {
+        "unit_net_price": F.when(own_price >= 0, own_price).otherwise(alias),
+        "any_total": index_of_any("keys", NET_TOTAL_ALIASES),
+        "any_quantity": index_of_any("keys", QUANTITY_ALIASES),
+    }
+    has_price = (indexes["unit_net_price"] >= 0).alias("has_price")
+    has_group = (indexes["customer_group"] >= 0).alias("has_group")
     split = split_files(files).withColumn("keys", normalised_each("header"))
-    records = pick_cells(split, positions, ["file_id", "shop", has_price, has_group])
+    records = pick_cells(split, indexes, ["file_id", "shop", has_price, has_group])
 
-    price = F.when(F.col("has_price"), parse_number("unit_net_price"))
-    derived_price = F.when(~F.col("has_price"), F.try_divide(parse_number("any_total"), parse_number("any_quantity")))
+    stated_price = to_cents(parse_number("unit_net_price"), 18)
+    derived_price = to_cents(F.try_divide(parse_number("any_total"), parse_number("any_quantity")), 18)
     cleaned = {name: to_cents(parse_number(name), 18) for name in AMOUNTS} | {
-        "unit_net_price": F.coalesce(to_cents(price, 18), to_cents(derived_price, 18)),
+        "unit_net_price": F.when(F.col("has_price"), stated_price).otherwise(derived_price),
         "customer_group": F.when(F.col("has_group"), marked_group()),
         "order_date": dotted_month("order_date"),
     }

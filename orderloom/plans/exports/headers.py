@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_day
 from orderloom.functions.names import normalised_each, safe_columns
 from orderloom.functions.numbers import is_integer, is_number, or_zero
-from orderloom.functions.text import is_filled, null_to_empty
+from orderloom.functions.text import empty_to_null, is_filled, null_to_empty
 from orderloom.operators.columns import map_to_columns
 from orderloom.operators.joins import join_spread
 from orderloom.operators.parsing import explode_parsed
 from orderloom.operators.versions import earliest
 from orderloom.plans.exports.routing import route_files, with_content, year_files
 from orderloom.sinks.tables import save_table
-from orderloom.sources.csv_exports import explode_records, split_files
+from orderloom.sources.csv_exports import explode_records, index_of, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise
 
@@ -55,15 +55,14 @@ def with_column_indexes(files: DataFrame) -> DataFrame:
     """Split files and add `columns`, a map from each normalised header to where it first stands, from 0."""
     split = split_files(files).withColumn("keys", normalised_each("header"))
     named = F.array_distinct(F.array_remove("keys", ""))
-    indexes = F.transform(named, lambda key: F.array_position("keys", key).cast("int") - 1)
+    indexes = F.transform(named, lambda key: index_of("keys", key))
     return split.select("file_id", "records", F.map_from_arrays(named, indexes).alias("columns"))
 
 
 def stack_records(indexed: DataFrame) -> DataFrame:
-    """All records of indexed files, each with a map from normalised header to non-empty cell."""
-    cells = F.transform_values("columns", lambda _, index: F.get("cells", index))
-    filled = F.map_filter(cells, lambda _, cell: cell != "")
-    return explode_records(indexed).select("file_id", "record_no", filled.alias("cells"))
+    """All records of indexed files, each with a map from normalised header to cell, null if empty."""
+    cells = F.transform_values("columns", lambda _, index: empty_to_null(F.get("cells", index)))
+    return explode_records(indexed).select("file_id", "record_no", cells.alias("cells"))
 
 
 def _header_keys(indexed: DataFrame) -> DataFrame:
@@ -74,10 +73,11 @@ def profile_columns(indexed: DataFrame) -> DataFrame:
     """For each column of the stacked table, the files that have it and its filled, null and distinct cells."""
     files = _header_keys(indexed).groupBy("header_key").agg(F.count("*").alias("file_count"))
     cells = (
-        stack_records(indexed)
-        .select(F.explode_outer("cells").alias("header_key", "cell"))
+        explode_records(indexed)
+        .select("cells", F.explode("columns").alias("header_key", "index"))
+        .withColumn("cell", empty_to_null(F.get("cells", F.col("index"))))
         .groupBy("header_key")
-        .agg(F.count("*").alias("filled"), F.count_distinct("cell").alias("distinct"))
+        .agg(F.count("cell").alias("filled"), F.count_distinct("cell").alias("distinct"))
     )
     records = indexed.agg(F.sum(F.size("records"))).scalar()
     return files.join(cells, "header_key", "left").select(
@@ -94,7 +94,7 @@ def _occurrences(header: str) -> Column:
 
     def numbered(name: Column, index: Column) -> Column:
         earlier = index - F.size(F.array_remove(F.slice(header, 1, index), name))
-        return F.concat_ws(":", earlier, name)
+        return F.concat_ws(":", F.when(index_of(header, name) == index, 0).otherwise(earlier), name)
 
     return F.transform(header, numbered)
 
@@ -106,7 +106,7 @@ def align_records(routes: DataFrame, files: DataFrame) -> DataFrame:
         "shop", F.col("file_id").alias("header_file_id"), _occurrences("header").alias("stored")
     )
     paired = with_content(join_spread(routes, stored, ["shop"], spread_by="file_id"), files)
-    indexes = F.transform("stored", lambda name: F.array_position("own", name).cast("int") - 1)
+    indexes = F.transform("stored", lambda name: index_of("own", name))
     located = split_files(paired).withColumn("own", _occurrences("header")).withColumns(
         {
             "indexes": indexes,

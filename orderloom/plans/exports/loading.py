@@ -15,7 +15,7 @@ from orderloom.operators.upserts import backlog_then_day
 from orderloom.plans.exports.cleaning import AMOUNTS
 from orderloom.plans.exports.routing import day_files, route_files, with_content
 from orderloom.sinks.store import Store
-from orderloom.sources.csv_exports import pick_cells, position_of, split_files
+from orderloom.sources.csv_exports import index_of, pick_cells, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import output_folder
 
@@ -27,9 +27,9 @@ WriteMode = Literal["append", "overwrite"]
 def typed_orders(split: DataFrame) -> DataFrame:
     """The order-level columns of split files, found under their trimmed headers and read into their types."""
     wanted = ("order_no", "order_date", "order_status", *AMOUNTS)
-    positions = {name: position_of("header", EXPORT_HEADERS[name]) for name in wanted}
+    indexes = {name: index_of("header", EXPORT_HEADERS[name]) for name in wanted}
     tidy = split.withColumn("header", F.transform("header", trimmed))
-    return pick_cells(tidy, positions, ["file_id", "shop"]).select(
+    return pick_cells(tidy, indexes, ["file_id", "shop"]).select(
         "file_id",
         "record_no",
         "shop",

@@ -15,7 +15,7 @@ from orderloom.plans.exports.cleaning import clean_records
 from orderloom.plans.exports.publishing import publish_records, publish_summaries
 from orderloom.plans.exports.routing import RUN, day_files, file_by_shop, route_files, with_content, year_files
 from orderloom.plans.exports.summary import extend_summary, summarise_files
-from orderloom.sinks.published import publish_per_shop
+from orderloom.sinks.published import publish_per_shop, register_text_table
 from orderloom.sinks.store import Store
 from orderloom.sources.tables import read_table
 from orderloom.stages import stage
@@ -43,11 +43,12 @@ def _publish_month(store: Store, data_dir: str, due: DataFrame, cleaned: DataFra
     """Publish the three-month export and both costing reports of the `due` runs, and note their totals."""
     spark = store.spark
     records = cleaned.join(due, "file_id", "semi")
-    publish_records(records, due.select("shop"), f"{store.folder}/published/cleaned", table)
+    publish_records(records, due.select("shop"), f"{store.folder}/published/cleaned", f"{table}_cleaned")
 
     vat_rates, rules = read_table(spark, data_dir, "vat_rates"), read_table(spark, data_dir, "shipping_rules")
     reports = materialise(both_reports(_as_order_lines(records), vat_rates, rules))
     publish_per_shop(reports, f"{store.folder}/published/costing", "source_shop", due.select("shop"))
+    register_text_table(spark, f"{table}_costing", f"{store.folder}/published/costing", reports.columns)
 
     settled = F.col("report") == "settled"
     totals = reports.groupBy(F.col("source_shop").alias("shop")).agg(
@@ -128,7 +129,7 @@ def nightly_export_run(
     with stage("publish monthly reports"):
         due = materialise(_monthly_runs(store.read("runs")).join(new_runs, "file_id", "semi"))
         if not due.isEmpty():
-            _publish_month(store, data_dir, due, cleaned, f"{table}_cleaned")
+            _publish_month(store, data_dir, due, cleaned, table)
 
     store.commit()
     return shop_states(store)

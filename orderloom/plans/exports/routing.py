@@ -67,8 +67,11 @@ def year_files(routes: DataFrame) -> DataFrame:
 
 
 def with_content(routes: DataFrame, files: DataFrame) -> DataFrame:
-    """Add each routed file's `csv_text`."""
-    return files.select("file_id", "csv_text").join(routes, "file_id")
+    """Add each routed file's `csv_text`, dealing the files out evenly by their id.
+
+    Texts compress so well that Spark, left to itself, takes them for the small side and broadcasts them.
+    """
+    return files.select("file_id", "csv_text").join(routes.hint("shuffle_hash"), "file_id")
 
 
 def file_by_shop(routed: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from orderloom.plans.daily.summary import order_revenue
 from orderloom.plans.exports.routing import day_files, route_files, with_content
 from orderloom.sinks.store import Store
 from orderloom.sinks.tables import save_table
-from orderloom.sources.csv_exports import pick_cells, position_of, split_files
+from orderloom.sources.csv_exports import index_of, pick_cells, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import output_folder
 
@@ -25,15 +25,16 @@ _PAIRS = (("net_total", "discount"), ("shipping_fee", "handling_fee"))
 
 def summarise_files(files: DataFrame) -> DataFrame:
     """The number of orders and the net revenue of each routed day export."""
-    positions = {}
+    indexes = {}
     for pair in _PAIRS:
-        first, second = (position_of("header", EXPORT_HEADERS[name]) for name in pair)
-        positions |= {pair[0]: F.when(second.isNotNull(), first), pair[1]: F.when(first.isNotNull(), second)}
+        found = {name: index_of("header", EXPORT_HEADERS[name]) for name in pair}
+        complete = F.least(*found.values()) >= 0
+        indexes |= {name: F.when(complete, index).otherwise(-1) for name, index in found.items()}
     file = ["file_id", *SUMMARY_DAY, "run_at"]
     split = split_files(files.withColumnRenamed("file_day", "summary_day"))
-    records = pick_cells(split, positions, file, keep_empty_files=True)
+    records = pick_cells(split, indexes, file, keep_empty_files=True)
     return (
-        records.withColumns({name: parse_number(name) for name in positions})
+        records.withColumns({name: parse_number(name) for name in indexes})
         .groupBy(file)
         .agg(F.count("record_no").alias("orders"), to_cents(F.sum(order_revenue())).alias("revenue"))
     )

@@ -112,7 +112,7 @@ def _unusable_input(stubs: DataFrame, details: DataFrame) -> DataFrame:
 
 def json_envelope_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the list pages into stubs, each with the order that it points to."""
-    return parse_stubs(read_table(spark, data_dir, "json_pages")).where(F.isnotnull("stub_pos"))
+    return parse_stubs(read_table(spark, data_dir, "json_pages")).where(F.col("stub_pos") > 0)
 
 
 def json_order_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

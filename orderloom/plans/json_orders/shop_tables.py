@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE, MONTHS_BACK
 from orderloom.functions.dates import by_end_of, parse_day
+from orderloom.operators.upserts import parse_once
 from orderloom.operators.versions import latest
 from orderloom.plans.daily.shops import shops_of_feed
 from orderloom.plans.json_orders.orders import (
@@ -38,10 +39,14 @@ def _fetched_by(spark: SparkSession, data_dir: str, name: str, run_date: date) -
     return read_table(spark, data_dir, name).where(by_end_of("fetched_at", run_date))
 
 
-def _versions(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    stubs = parse_stubs(_fetched_by(spark, data_dir, "json_pages", run_date))
-    details = read_details(_fetched_by(spark, data_dir, "json_orders", run_date), JSON_FEED.columns)
-    return materialise(order_versions(stubs, details, read_table(spark, data_dir, "customer_groups")))
+def _versions(store: Store, data_dir: str, run_date: date) -> DataFrame:
+    """Parse what is new into the stored `stubs` and `details`, and join the two into order versions."""
+    spark = store.spark
+    pages, details = (_fetched_by(spark, data_dir, name, run_date) for name in ("json_pages", "json_orders"))
+    parse_once(store, "stubs", pages, "page_id", parse_stubs)
+    parse_once(store, "details", details, "fetch_id", lambda new: read_details(new, JSON_FEED.columns))
+    groups = read_table(spark, data_dir, "customer_groups")
+    return materialise(order_versions(store.read("stubs"), store.read("details"), groups))
 
 
 def details_of_day(pages: DataFrame, details: DataFrame, day: date) -> DataFrame:
@@ -77,7 +82,7 @@ def rolling_day_replace_json(
 ) -> DataFrame:
     """Finish yesterday's block of orders and start today's. Returns all blocks, newest day first."""
     with Store(spark, f"{output_folder(spark, out_dir)}/json_shops") as store:
-        blocks = roll_day_blocks(store, _versions(spark, data_dir, run_date), JSON_FEED, run_date)
+        blocks = roll_day_blocks(store, _versions(store, data_dir, run_date), JSON_FEED, run_date)
     return newest_day_first(blocks, JSON_FEED)
 
 
@@ -92,5 +97,5 @@ def monthly_week_batches_json(
 ) -> DataFrame:
     """Add the missing weeks of the last months to each shop's month tables, and return all week blocks."""
     with Store(spark, f"{output_folder(spark, out_dir)}/json_shops") as store:
-        versions = _versions(spark, data_dir, run_date)
+        versions = _versions(store, data_dir, run_date)
         return run_weekly(store, versions, JSON_FEED, run_date, months_back, earlier_runs)

@@ -41,7 +41,8 @@ def forecast_revenue(totals: DataFrame, first_day: date, days: int = HORIZON_DAY
     weekday = F.weekday("order_day")
     share = (F.col("by_weekday")[weekday] + prior[weekday]) / (F.col("orders") + PATTERN_PRIOR_ORDERS)
     ahead = F.explode(F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1))))
-    return shops.withColumn("order_day", ahead).select(*SHOP_DAY, (7 * share * F.col("level")).alias("forecast_revenue"))
+    forecast = (7 * share * F.col("level")).alias("forecast_revenue")
+    return shops.withColumn("order_day", ahead).select(*SHOP_DAY, forecast)
 
 
 def _errors(compared: DataFrame, totals: DataFrame, first_day: date) -> DataFrame:

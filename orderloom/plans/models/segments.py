@@ -51,6 +51,8 @@ def _standardised_point(customers: DataFrame) -> Column:
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     weighted = in_fixed_order(points.groupBy("point").count()).withColumn("features", array_to_vector("point"))
+    if weighted.count() <= segments:
+        return sorted(row.point for row in weighted.take(segments))
     fits = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.01).fit(weighted) for seed in SEEDS]
     best = min(fits, key=lambda model: round(model.summary.trainingCost, 3))
     return [centre.round(6).tolist() for centre in best.clusterCenters()]

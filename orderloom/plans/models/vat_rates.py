@@ -22,7 +22,7 @@ DOUBT = 8
 
 def product_catalogue(vat_rates: DataFrame, lines: DataFrame) -> DataFrame:
     """Every sku with its name and `listed_pct`: from the product sheet, or else as it was first sold."""
-    listed = earliest(vat_rates, ["sku"], ["row_no"]).select("sku", "product_name", F.col("vat_pct").alias("listed_pct"))
+    listed = earliest(vat_rates, ["sku"], ["row_no"]).drop("row_no").withColumnRenamed("vat_pct", "listed_pct")
     first_name = F.min_by("product_name", F.when(F.isnotnull("product_name"), F.col("line_id")))
     unlisted = lines.groupBy("sku").agg(first_name.alias("product_name")).join(vat_rates, "sku", "anti")
     return listed.unionByName(unlisted, allowMissingColumns=True).where(is_filled("sku"))

@@ -46,11 +46,27 @@ class Feed:
         """The key, unless it is one of the order columns anyway."""
         return [] if self.key in self.columns else [self.key]
 
+    def day_label(self, day: Column) -> Column:
+        return F.date_format(day, self.day_label_format)
+
+
+def _contenders(versions: DataFrame, feed: Feed, first: date | None, last: date) -> DataFrame:
+    """The versions seen by the end of `last`.
+
+    One that is dated before `first` can still outrank another but is never shown itself, so its order columns
+    are not read. That keeps the years of history narrow on their way through the shuffle.
+    """
+    known = versions.where(F.col("seen_on") <= last)
+    if first is None:
+        return known
+    old = known.where(F.isnull("order_day") | (F.col("order_day") < first))
+    ranks = old.select(*feed.order, *feed.rank, "seen_on")
+    return known.where(F.col("order_day") >= first).unionByName(ranks, allowMissingColumns=True)
+
 
 def orders_between(versions: DataFrame, feed: Feed, first: date, last: date) -> DataFrame:
     """The orders whose version at the end of `last` is dated from `first` to `last`."""
-    known = versions.where(F.col("seen_on") <= last)
-    return latest(known, feed.order, feed.rank).where(F.col("order_day").between(first, last))
+    return latest(_contenders(versions, feed, first, last), feed.order, feed.rank).where(F.col("order_day") <= last)
 
 
 def of_shops(rows: DataFrame, shops: DataFrame, spread_by: str) -> DataFrame:
@@ -73,7 +89,7 @@ def day_blocks(versions: DataFrame, feed: Feed, run_date: date, since: date | No
     A day's block is last written at the end of the next day. A version is in its day's block if it had been
     seen by then and no better one had, which settles all days in one pass instead of replaying the runs.
     """
-    daily_best = latest(versions.where(F.col("seen_on") <= run_date), (*feed.order, "seen_on"), feed.rank)
+    daily_best = latest(_contenders(versions, feed, since, run_date), (*feed.order, "seen_on"), feed.rank)
     # An order now has at most one row per calendar day, however often it was delivered.
     better = (
         Window.partitionBy(*feed.order)
@@ -83,28 +99,34 @@ def day_blocks(versions: DataFrame, feed: Feed, run_date: date, since: date | No
     closed_on = F.least(F.date_add("order_day", 1), F.lit(run_date))
     orders = materialise(
         daily_best.withColumn("beaten_on", F.min("seen_on").over(better))
-        .where(F.col("order_day").between(since or F.col("order_day"), run_date))
-        .where(F.col("seen_on") <= closed_on)
+        .where((F.col("order_day") <= run_date) & (F.col("seen_on") <= closed_on))
         .where(F.isnull("beaten_on") | (F.col("beaten_on") > closed_on))
         .withColumn("batch_label", F.date_format("order_day", feed.day_label_format))
     )
     counts = orders.groupBy(_BLOCK).agg(_distinct_with_null(feed.counted_per_day).alias("orders_on_day"))
-    blocks = join_spread(orders, counts, _BLOCK, spread_by=feed.key)
+    blocks = join_spread(orders, counts, _BLOCK, "left", spread_by=feed.key)
     return blocks.select(*_BLOCK, *feed.extra_key, "orders_on_day", *feed.columns)
 
 
 def roll_day_blocks(store: Store, versions: DataFrame, feed: Feed, run_date: date) -> DataFrame:
     """Replace yesterday's and today's blocks in the stored `day_blocks`, and return that table.
 
-    A new table first gets all earlier days. Shops that are not in `versions` keep their blocks.
+    A new table first gets all earlier days, and missed runs are caught up. Going back to an earlier date
+    would reopen finished blocks and is refused. Shops that are not in `versions` keep their blocks.
     """
     yesterday = run_date - timedelta(days=1)
+    last_run = date.fromisoformat(store.progress.get("last_daily_run", yesterday.isoformat()))
+    if run_date < last_run:
+        raise ValueError(f"The day blocks in {store.folder} are already as of {last_run}.")
     if not store.has("day_blocks"):
         store.append("day_blocks", day_blocks(versions, feed, yesterday))
-    labels = [F.date_format(F.lit(day), feed.day_label_format) for day in (yesterday, run_date)]
-    outdated = versions.select("shop").distinct().withColumn("batch_label", F.explode(F.array(labels)))
-    store.remove("day_blocks", outdated, within=F.col("batch_label").isin(labels))
-    store.append("day_blocks", day_blocks(versions, feed, run_date, since=yesterday), feed.missing_text)
+
+    since = min(yesterday, last_run)
+    labels = F.transform(F.sequence(F.lit(since), F.lit(run_date)), feed.day_label)
+    outdated = versions.select("shop").distinct().withColumn("batch_label", F.explode(labels))
+    store.remove("day_blocks", outdated, within=F.col("batch_label") >= feed.day_label(F.lit(since)))
+    store.append("day_blocks", day_blocks(versions, feed, run_date, since), feed.missing_text)
+    store.progress["last_daily_run"] = run_date.isoformat()
     return store.read("day_blocks")
 
 

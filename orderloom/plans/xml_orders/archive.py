@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE
 from orderloom.functions.dates import mondays_between, range_label, week_of
-from orderloom.functions.numbers import or_zero
 from orderloom.functions.text import folder_name
 from orderloom.operators.joins import with_group_totals
 from orderloom.operators.versions import latest
@@ -70,6 +69,22 @@ def _with_weeks(rows: DataFrame, first: date, last: date) -> DataFrame:
     return weeks.withColumns({"weeks_ago": weeks_ago, "week_label": range_label(*week_of("monday"))})
 
 
+def count_archived(spark: SparkSession, path: str, since: date) -> DataFrame:
+    """The orders and items in each shop's and week's folder. Files of weeks before `since` are not opened."""
+    folders = [
+        F.regexp_extract("_metadata.file_path", f".*/{key}=([^/]+)/", 1).alias(key)
+        for key in (SHOP_FOLDER, "week_label")
+    ]
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    documents = files.select(*folders, F.col("value").alias("body"))
+    recent = documents.where(F.col("week_label") >= f"{since:%Y.%m.%d}")
+    return (
+        read_orders(recent, [], ["items"], any_depth=False)
+        .groupBy(SHOP_FOLDER, "week_label")
+        .agg(F.count("items").alias("orders"), F.sum(F.array_size("items")).alias("item_count"))
+    )
+
+
 def weekly_xml_archive(
     spark: SparkSession,
     data_dir: str,
@@ -90,15 +105,6 @@ def weekly_xml_archive(
     weeks = _with_weeks(pages.select("shop").distinct(), first, last)
     write_order_documents(with_markup(due, pages), weeks.select("shop", "week_label"), f"{folder}/orders")
 
-    reader = spark.read.schema(f"body string, {SHOP_FOLDER} string, week_label string")
-    documents = reader.text(f"{folder}/orders", wholetext=True).where(F.col("week_label") >= f"{first:%Y.%m.%d}")
-    counts = (
-        read_orders(documents, [], ["items"])
-        .groupBy(SHOP_FOLDER, "week_label")
-        .agg(F.count("order_pos").alias("orders"), F.sum(F.array_size("items")).alias("items"))
-    )
-    return (
-        weeks.withColumn(SHOP_FOLDER, folder_name(F.col("shop")))
-        .join(counts, [SHOP_FOLDER, "week_label"], "left")
-        .select("shop", "weeks_ago", "week_label", or_zero("orders").alias("orders"), or_zero("items").alias("item_count"))
-    )
+    counts = count_archived(spark, f"{folder}/orders", first)
+    overview = weeks.withColumn(SHOP_FOLDER, folder_name(F.col("shop"))).join(counts, counts.columns[:2], "left")
+    return overview.select("shop", "weeks_ago", "week_label", "orders", "item_count").fillna(0)

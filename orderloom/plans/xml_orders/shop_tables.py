@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE, EXCLUDED_XML_SHOPS, MONTHS_BACK
 from orderloom.functions.dates import by_end_of
+from orderloom.operators.upserts import parse_once
 from orderloom.plans.daily.shops import shops_of_feed
 from orderloom.plans.order_blocks import (
     EARLIER_WEEKLY_RUNS,
@@ -30,10 +31,11 @@ TODAY_SECTION, DAYS_SECTION = "Ma", "Napok"
 
 
 class XmlRun:
-    """One run on the pages fetched by the end of `run_date`, which are parsed once for all its tables.
+    """One run on the pages fetched by the end of `run_date`.
 
-    With `excluded_shops`, only listed XML shops that are not among them take part. The tables that the
-    methods write show in the output folder when `store` is committed.
+    Pages are parsed once, into the stored table `deliveries`, and later runs only add the new ones. With
+    `excluded_shops`, only listed XML shops that are not among them take part. The tables that the methods
+    write show in the output folder when `store` is committed.
     """
 
     def __init__(
@@ -47,10 +49,13 @@ class XmlRun:
         self.run_date = run_date
         self.store = Store(spark, f"{output_folder(spark, out_dir)}/xml_shops")
         self.shops = shops_of_feed(read_table(spark, data_dir, "shop_list"), "xml", excluded_shops or ())
-        pages = read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", run_date))
-        self.pages = pages if excluded_shops is None else of_shops(pages, self.shops, "page_id")
-        self.parsed = materialise(parse_pages(self.pages))
-        self.versions = order_versions(self.parsed)
+
+        def taking_part(rows: DataFrame) -> DataFrame:
+            return rows if excluded_shops is None else of_shops(rows, self.shops, "page_id")
+
+        self.pages = taking_part(read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", run_date)))
+        set_aside(self.store, parse_once(self.store, "deliveries", self.pages, "page_id", parse_pages))
+        self.versions = order_versions(taking_part(self.store.read("deliveries")))
 
     def write_today(self) -> DataFrame:
         """Write each listed shop's orders of the day, whole as XML and flat as the table `today`."""
@@ -138,7 +143,6 @@ def all_shops_run(
     with stage("read pages"):
         run = XmlRun(spark, data_dir, out_dir, run_date, excluded_shops)
     with run.store, stage("write shop tables"):
-        set_aside(run.store, run.parsed)
         today, days = run.write_today(), run.write_day_blocks()
         weeks, combined = run.write_week_blocks(months_back, earlier_runs), run.write_combined()
 

@@ -27,8 +27,9 @@ def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv")
 
 
 def _unquoted(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    quoted_part = rf'\A"({_INSIDE_QUOTES})"'
+    inside = F.replace(F.regexp_extract(cell, quoted_part, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_replace(cell, quoted_part, ""))).otherwise(cell)
 
 
 def split_cells(row: Column) -> Column:
@@ -58,32 +59,35 @@ def explode_records(files: DataFrame, *, keep_empty_files: bool = False) -> Data
 
     With `keep_empty_files`, a file without records gives one row in which both are null.
     """
-    # An inner explode makes Spark add an emptiness filter that splits every file a second time.
-    records = files.select("*", F.posexplode_outer("records").alias("_index", "_record"))
-    if not keep_empty_files:
-        records = records.where(F.isnotnull("_index"))
-    return records.withColumns(
-        {"record_no": F.col("_index").cast("bigint") + 1, "cells": split_cells(F.col("_record"))}
-    ).drop("records", "_index", "_record")
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    # Splitting inside the generator stops Spark from inlining it into later lambdas, to be redone per cell.
+    records = files.select("*", explode(F.transform("records", split_cells)).alias("record_no", "cells"))
+    return records.withColumn("record_no", F.col("record_no").cast("bigint") + 1).drop("records")
 
 
-def position_of(header: Column | str, *names: str) -> Column:
-    """Where the first of `names` that occurs in `header` first stands, from 1. Null if none occurs."""
-    return F.coalesce(*[F.nullif(F.array_position(header, name), F.lit(0)) for name in names]).cast("int")
+def index_of(header: Column | str, name: Column | str) -> Column:
+    """Where `name` first stands in `header`, from 0, or -1."""
+    return F.array_position(header, name).cast("int") - 1
+
+
+def index_of_any(header: Column | str, names: Sequence[str]) -> Column:
+    """`index_of` the first of `names` that the header has."""
+    return index_of(header, F.coalesce(F.get(F.array_intersect(F.lit(list(names)), header), 0), F.lit(names[0])))
 
 
 def pick_cells(
     files: DataFrame,
-    positions: Mapping[str, Column],
+    indexes: Mapping[str, Column],
     keep: Sequence[Column | str],
     *,
     keep_empty_files: bool = False,
 ) -> DataFrame:
-    """One row per record of split files, with the file's `keep` columns and a column per position.
+    """One row per record of split files, with the file's `keep` columns and a column per index.
 
-    Empty cells, cells beyond a short record and null positions give null.
+    Empty cells, cells beyond a short record and the index -1 give null.
     """
-    kept = files.select(*keep).columns
-    located = files.select(*keep, "records", *[position.alias(name) for name, position in positions.items()])
-    cells = [empty_to_null(F.try_element_at("cells", F.col(name))).alias(name) for name in positions]
-    return explode_records(located, keep_empty_files=keep_empty_files).select(*kept, "record_no", *cells)
+    located = files.select(*keep, "records", F.array(*indexes.values()).alias("_indexes"))
+    picked = F.transform("_indexes", lambda index: empty_to_null(F.get("cells", index)))
+    records = explode_records(located, keep_empty_files=keep_empty_files).withColumn("_picked", picked)
+    columns = [F.get("_picked", place).alias(name) for place, name in enumerate(indexes)]
+    return records.select(*located.columns[:-2], "record_no", *columns)

@@ -89,14 +89,14 @@ def count_stubs(body: str | None) -> int | None:
 def read_stubs(pages: DataFrame) -> DataFrame:
     """Replace `body` by one row per stub: `stub_pos` from 1, `link` and `stub_id`.
 
-    An unreadable page gives a single row whose `stub_pos` is null.
+    No page goes unnoted: one without stubs gives a row of nulls with `stub_pos` 0, and an unreadable one a
+    row in which that is null too.
     """
 
     def stubs(body: str | None) -> list[tuple]:
         page = parse_object(body)
-        if page is None:
-            return [(None, None, None)]
-        return [(position, *stub) for position, stub in enumerate(page_stubs(page), 1)]
+        found = [(position, *stub) for position, stub in enumerate(page_stubs(page), 1)]
+        return found or [(None if page is None else 0, None, None)]
 
     return explode_parsed(pages, "body", stubs, "stub_pos int, link string, stub_id string")
 

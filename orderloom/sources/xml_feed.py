@@ -108,21 +108,26 @@ _EXTRAS = {
 }
 
 
-def read_orders(pages: DataFrame, fields: Sequence[str], extras: Sequence[str] = ()) -> DataFrame:
+def read_orders(
+    pages: DataFrame, fields: Sequence[str], extras: Sequence[str] = (), *, any_depth: bool = True
+) -> DataFrame:
     """Replace `body` by one row per Order element: its `order_pos` from 1 and the trimmed `fields`.
 
-    A missing field is empty. `extras` may ask for the order's `items` and for its whole `markup`. An
-    unreadable page gives a single row whose `order_pos` is null.
+    A missing field is empty. `extras` may ask for the order's `items` and for its whole `markup`. Without
+    `any_depth`, only the root's own children count.
+
+    No page goes unnoted: one without orders gives a row of nulls with `order_pos` 0, and an unreadable one a
+    row in which that is null too.
     """
     tree, width = _path_tree(fields), len(fields)
     readers = [_EXTRAS[name][1] for name in extras]
 
     def orders(body: str | None) -> Iterator[tuple]:
         root = parse_page(body)
-        if root is None:
-            yield (None,) * (1 + width + len(readers))
-            return
-        for position, order in enumerate(root.iter("Order"), 1):
+        found = [] if root is None else list(root.iter("Order")) if any_depth else root.findall("Order")
+        if not found:
+            yield None if root is None else 0, *[None] * (width + len(readers))
+        for position, order in enumerate(found, 1):
             yield position, *_fill([""] * width, order, tree), *(read(order) for read in readers)
 
     columns = [f"{name} string" for name in fields] + [f"{name} {_EXTRAS[name][0]}" for name in extras]

@@ -58,10 +58,10 @@ def update_week_counts(store: Store, counts: DataFrame) -> None:
 
 
 def add_costed_lines(store: Store, lines: DataFrame, vat_rates: DataFrame, rules: DataFrame) -> None:
-    """Add the settled ones of arriving lines to `costed_lines`, and spread the fees of their orders anew."""
-    arrived = materialise(with_shipping_label(with_prices(settled_lines(lines), vat_rates), rules))
+    """Add arriving settled lines to `costed_lines`, and spread the fees of their orders anew."""
+    arrived = with_shipping_label(with_prices(lines, vat_rates), rules)
     if store.has("costed_lines"):
-        orders = materialise(arrived.where(is_filled("order_no")).select(*ORDER).distinct())
+        orders = materialise(lines.where(is_filled("order_no")).select(*ORDER).distinct())
         arrived = arrived.unionByName(store.remove("costed_lines", orders).drop(*FEE_SHARES.values()))
     store.append("costed_lines", with_fee_shares(arrived))
 
@@ -111,7 +111,7 @@ def stream_line_costing(
         add_costed_lines(store, lines, vat_rates, rules)
 
     folder = f"{output_folder(spark, out_dir)}/stream_line_costing"
-    store = run_stream(stream_table(spark, data_dir, "order_lines"), folder, load, follow=follow)
+    store = run_stream(settled_lines(stream_table(spark, data_dir, "order_lines")), folder, load, follow=follow)
     return as_report(store.read("costed_lines")).select(
         *("line_id", *ORDER, "order_month", "sku", "shipping_label", "net", "vat_pct", "gross"),
         *(*FEE_SHARES.values(), "total_gross", "total_net"),

@@ -1,0 +1,73 @@
+"""Stored tables change all at once or not at all, and scratch data goes to the shared folder."""
+
+from types import SimpleNamespace
+
+import pytest
+
+from orderloom.operators.upserts import parse_once
+from orderloom.sinks.store import Store, replace_at_once
+from orderloom.workspace import materialise, shared_root
+
+
+def ids(rows) -> list[int]:
+    return sorted(row.id for row in rows.collect())
+
+
+def test_changes_show_only_with_the_commit(spark, out_dir):
+    store = Store(spark, out_dir)
+    store.append("a", spark.range(2))
+    store.append("b", spark.range(3))
+    store.progress["load"] = 7
+    assert ids(store.read("a")) == [0, 1]
+    assert not Store(spark, out_dir).has("a")
+    store.commit()
+    reopened = Store(spark, out_dir)
+    assert (ids(reopened.read("a")), ids(reopened.read("b")), reopened.progress) == ([0, 1], [0, 1, 2], {"load": 7})
+
+
+def test_a_failure_leaves_the_earlier_state(spark, out_dir):
+    replace_at_once(spark.range(3), out_dir, "a")
+    with pytest.raises(InterruptedError), Store(spark, out_dir) as store:
+        store.remove("a", spark.range(2))
+        raise InterruptedError
+    assert ids(Store(spark, out_dir).read("a")) == [0, 1, 2]
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, out_dir):
+    earlier = replace_at_once(spark.range(2), out_dir, "a")
+    later = replace_at_once(spark.range(5, 6), out_dir, "a")
+    assert (ids(earlier), ids(later)) == ([0, 1], [5])
+
+
+def test_removing_rewrites_only_the_files_with_a_match(spark, out_dir):
+    store = Store(spark, out_dir)
+    store.append("a", spark.range(0, 3, numPartitions=1))
+    untouched = store.files("a")
+    store.append("a", spark.range(3, 6, numPartitions=1))
+    assert ids(store.remove("a", spark.range(5, 9))) == [5]
+    assert ids(store.read("a")) == [0, 1, 2, 3, 4]
+    assert set(untouched) < set(store.files("a"))
+
+
+def test_the_second_of_two_writers_is_refused(spark, out_dir):
+    first, second = Store(spark, out_dir), Store(spark, out_dir)
+    first.commit()
+    with pytest.raises(RuntimeError, match="Another writer"):
+        second.commit()
+
+
+def test_documents_are_parsed_once_even_if_they_land_out_of_order(spark, out_dir):
+    store = Store(spark, out_dir)
+    landed = [spark.range(4, 6), spark.range(3, 8), spark.range(3, 8)]
+    parsed = [ids(parse_once(store, "parsed", documents, "id", lambda new: new)) for documents in landed]
+    assert parsed == [[4, 5], [3, 6, 7], []]
+
+
+def test_intermediate_tables_lie_in_the_configured_folder(spark):
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialise(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
