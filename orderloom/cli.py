@@ -39,8 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--out", required=True, help="the folder for the job's tables and its result")
         command.add_argument("--master", help="a Spark master, unless spark-submit provides one")
         for option in _options(job):
-            flag, settings = f"--{option.name.replace('_', '-')}", _option_settings(option.annotation)
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **settings)
+            optional = {"default": option.default, "help": "default: %(default)s"}
+            need = {"required": True} if option.default is option.empty else optional
+            command.add_argument(f"--{option.name.replace('_', '-')}", **need, **_option_settings(option.annotation))
     return parser
 
 

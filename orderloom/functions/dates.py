@@ -1,6 +1,6 @@
 """Dates, months and Monday-to-Sunday weeks. All times are shop-local and carry no zone."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,8 +38,7 @@ def dotted_month(text: Column | str) -> Column:
 
 def by_end_of(moment: str, day: date) -> Column:
     """Whether the column `moment` is not after `day`, as a comparison that Parquet scans can push down."""
-    midnight = datetime.combine(day + timedelta(days=1), time.min)
-    return F.col(moment) < F.lit(midnight.isoformat()).cast("timestamp_ntz")
+    return F.col(moment) < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
 
 
 def window_start(run_date: date, months_back: int) -> date:

@@ -12,6 +12,7 @@ from orderloom.plans.daily import loading as daily_loading
 from orderloom.plans.daily import paging, shops, trends
 from orderloom.plans.daily import summary as daily_summary
 from orderloom.plans.exports import cleaning, headers, landing, loading, nightly, publishing, routing, summary
+from orderloom.plans.intake import downloads, feeds
 from orderloom.plans.json_orders import flattening
 from orderloom.plans.json_orders import orders as json_orders
 from orderloom.plans.json_orders import shop_tables as json_shops
@@ -27,6 +28,7 @@ from orderloom.streaming import feeds as feed_streams
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
+    "Intake": (feeds.feed_fetch, downloads.land_downloads),
     "Downloaded exports": (
         nightly.nightly_export_run,
         routing.export_file_routing,
@@ -47,6 +49,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "Costing": (
         report.order_line_costing,
         report.other_orders_costing,
+        report.other_orders_literal,
         monthly.monthly_report_refresh,
         validation.order_line_validation,
         selection.settled_orders,

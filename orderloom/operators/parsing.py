@@ -12,7 +12,7 @@ ROWS_PER_BATCH = 5_000
 
 
 def explode_parsed(
-    rows: DataFrame, column: str, parse: Callable[[Any], Iterable[tuple]], fields: str
+    rows: DataFrame, column: str, parse: Callable[[Any], Iterable[tuple]], fields: str, batch_rows: int = ROWS_PER_BATCH
 ) -> DataFrame:
     """Replace `column` by the `fields` (in DDL) of each tuple that `parse` finds in its value.
 
@@ -34,7 +34,7 @@ def explode_parsed(
                 for item in parse(value.as_py()):
                     parents.append(parent)
                     found.append(item)
-                    if len(found) == ROWS_PER_BATCH:
+                    if len(found) == batch_rows:
                         yield assemble(batch, parents, found)
                         parents, found = [], []
             if found:

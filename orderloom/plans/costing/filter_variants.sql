@@ -1,12 +1,8 @@
 -- The lines that each of the old column filters keeps, per shop.
 WITH hits AS (
-    SELECT shop, settled, retail,
-           len([s FOR s IN ['Számlázva, átadva a futárnak', 'Személyesen átvéve',
-                            'Részben számlázva, átadva a futárnak', 'Előfizetés számlázva']
-                IF contains(order_status, s)]) AS statuses,
+    SELECT *,
            contains(coalesce(sku, ''), 'WELCOMEPACK') AS welcome,
-           len([k FOR k IN ['KLUBEVES', 'KLUB3HONAPOS', 'KLUB6HONAPOS'] IF contains(sku, k)]) AS memberships,
-           memberships + welcome::INT AS clubs,
+           clubs - welcome::INT AS memberships,
            retail AND statuses < 4 AS lacks_a_status
     FROM {{judged_lines}}
 ), tests AS (

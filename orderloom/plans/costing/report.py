@@ -14,6 +14,7 @@ from orderloom.plans.costing.shipping import with_shipping_label
 from orderloom.plans.costing.vat import with_prices
 from orderloom.sinks.tables import save_table
 from orderloom.sources.tables import read_table
+from orderloom.workspace import output_folder
 
 ORDER = ("shop", "order_no")
 
@@ -91,3 +92,12 @@ def other_orders_costing(
     """
     lines = with_report_fields(read_table(spark, data_dir, "order_lines").where(line_filters()[line_filter]))
     return save_table(_report(spark, data_dir, lines), out_dir, "other_orders_costing")
+
+
+def other_orders_literal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the "other orders" report as the old spreadsheet filtered it, to compare with its past figures.
+
+    That filter lets nearly every line through, the settled ones included.
+    """
+    folder = f"{output_folder(spark, out_dir)}/as_in_spreadsheet"
+    return other_orders_costing(spark, data_dir, folder, line_filter="other_literal")

@@ -72,9 +72,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `name` and the binary `content` of each file in `folder` whose name matches the glob `pattern`."""
+    """The `name`, `modified_at`, `size_bytes` and binary `content` of the files that match the glob `pattern`."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    named = files.select(F.substring_index("path", "/", -1).alias("name"), "content")
+    named = files.select(
+        F.substring_index("path", "/", -1).alias("name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        "content",
+    )
     # Spark reckons megabytes for opening a file, which would give a task only a few dozen small exports.
     return named.coalesce(max(spark.sparkContext.defaultParallelism, named.rdd.getNumPartitions() // 16))
 

@@ -16,11 +16,16 @@ from orderloom.operators.parsing import explode_parsed
 from orderloom.sources.tables import read_files
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_TEXT, _VALUE = f"{_MAIN}t", f"{_MAIN}v"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CHARACTER_CODE = re.compile("_x(?![dD][89a-fA-F])([0-9A-Fa-f]{4})_")
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, RuntimeError)
-_NONSENSE = (LookupError, ValueError, OverflowError)
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_BROKEN_CONTENT = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
+
+
+class DamagedWorkbook(ValueError):
+    """A file is no workbook, or not all of one."""
 
 
 def _part(book: zipfile.ZipFile, name: str, *, optional: bool = False) -> Element:
@@ -30,8 +35,8 @@ def _part(book: zipfile.ZipFile, name: str, *, optional: bool = False) -> Elemen
 
 
 def _string(holder: Element) -> str:
-    text = "".join(piece.text or "" for piece in holder.iter(f"{_MAIN}t"))
-    return _CHARACTER_CODE.sub(lambda code: chr(int(code[1], 16)), text)
+    text = "".join([piece.text or "" for piece in holder.iter(_TEXT)])
+    return _CHARACTER_CODE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -52,9 +57,7 @@ def _column_number(address: str) -> int:
     return number
 
 
-def sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
-    """The row, the column and the text of each filled cell of a workbook's first sheet."""
-    book = zipfile.ZipFile(io.BytesIO(content))
+def _first_sheet(book: zipfile.ZipFile) -> Iterator[tuple[int, int, str]]:
     index = _part(book, "xl/workbook.xml")
     targets = {link.get("Id"): link.get("Target", "") for link in _part(book, "xl/_rels/workbook.xml.rels")}
     first_sheet = targets[index.findall(f"{_MAIN}sheets/{_MAIN}sheet")[0].get(_RELATION_ID)]
@@ -64,7 +67,7 @@ def sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
     day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
     def text_of(cell: Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext(f"{_MAIN}v")
+        kind, value = cell.get("t", "n"), cell.findtext(_VALUE)
         if not value:
             return _string(cell)
         if kind == "n" and cell.get("s") in date_styles:
@@ -80,11 +83,19 @@ def sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
                 yield row_no, column_no, text
 
 
+def sheet_cells(content: bytes) -> list[tuple[int, int, str]]:
+    """The row, the column and the text of each filled cell of a workbook's first sheet."""
+    try:
+        return list(_first_sheet(zipfile.ZipFile(io.BytesIO(content))))
+    except _BROKEN_ARCHIVE + _BROKEN_CONTENT as cause:
+        raise DamagedWorkbook(repr(cause)) from cause
+
+
 def _records(content: bytes) -> list[tuple]:
     try:
-        cells = list(sheet_cells(content))
-    except _DAMAGE + _NONSENSE as problem:
-        return [(None, None, None, None, repr(problem))]
+        cells = sheet_cells(content)
+    except DamagedWorkbook as problem:
+        return [(None, None, None, None, str(problem))]
     header = {column: text for row, column, text in cells if row == 1}
     return [(row - 1, column, header.get(column, ""), text, None) for row, column, text in cells if row > 1]
 
@@ -95,4 +106,4 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.[xX][lL][
     A workbook that cannot be read does not stop the scan; it gives a single row that names the `problem`.
     """
     fields = "record_no bigint, column_no int, header string, cell_text string, problem string"
-    return explode_parsed(read_files(spark, folder, pattern), "content", _records, fields)
+    return explode_parsed(read_files(spark, folder, pattern).select("name", "content"), "content", _records, fields)

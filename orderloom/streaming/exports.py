@@ -35,18 +35,18 @@ def _verdict() -> Column:
 
 
 def take_in_files(store: Store, files: DataFrame) -> None:
-    """Judge arriving files into `verdicts`; load the accepted ones into `records`, the faulty into `quarantine`."""
+    """Note a verdict on each arriving file; accepted ones go to `records`, faulty ones to `quarantine`."""
     split = split_files(files.withColumns({"readable": F.isnotnull("csv_text"), "original": F.col("csv_text")}))
     faulty = F.col("verdict").isin("unreadable", "bad_header")
-    judged = materialise(
+    checked = materialise(
         split.withColumns({"shop": shop_of("file_name"), "verdict": _verdict()})
         .withColumn("csv_text", F.when(faulty, F.col("original")))
         .drop("original")
     )
-    store.append("records", typed_orders(judged.where(F.col("verdict") == "accepted")))
-    store.append("quarantine", judged.where(faulty).select(*files.columns, "verdict"))
+    store.append("records", typed_orders(checked.where(F.col("verdict") == "accepted")))
+    store.append("quarantine", checked.where(faulty).select(*files.columns, "verdict"))
     records = F.when(F.col("readable"), F.size("records").cast("bigint")).alias("records")
-    store.append("verdicts", judged.select("file_id", "shop", records, "verdict"))
+    store.append("verdicts", checked.select("file_id", "shop", records, "verdict"))
 
 
 def update_week_counts(store: Store, counts: DataFrame) -> None:

@@ -5,10 +5,20 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderloom.session import unless_set
 from orderloom.sinks.store import Store
+from orderloom.workspace import scratch_scope
 
 Load = Callable[[Store, DataFrame], object]
 
+# State that never expires belongs on the executors' disks rather than in their heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(
     stream: DataFrame, folder: str, load: Load, *, follow: bool = False, output_mode: str = "append"
@@ -25,15 +35,17 @@ def run_stream(
             # Stateful operators upstream only save their state if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store:
+        with scratch_scope(batch.sparkSession), store:
             load(store, batch)
             store.progress["batch_id"] = batch_id
 
     writer = stream.writeStream.foreachBatch(load_once).outputMode(output_mode)
     writer = writer if follow else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{folder}/_checkpoint").awaitTermination()
-
     spark = stream.sparkSession
+    with unless_set(spark, _STATE_SETTINGS):
+        query = writer.start(checkpointLocation=f"{folder}/_checkpoint")
+    query.awaitTermination()
+
     store = Store(spark, folder)
     if "batch_id" not in store.progress:
         # Nothing has landed yet; an empty load gives the tables their columns.

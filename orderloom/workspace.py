@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system names it."""
@@ -39,11 +44,28 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Use it before a costly result is read several times, and to cut the lineage of a loop. Unlike a cache,
     the table outlives lost executors, and later scans prune its columns and know its true size. The folder
-    is made here and goes away when the application ends.
+    is made here and goes away when the application or the enclosing `scratch_scope` ends.
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    else:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materialised as soon as it ends, so that an endless stream piles nothing up."""
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)

@@ -96,7 +96,7 @@ def test_workbook_cells_survive_a_round_trip():
     rows = [["", " a ", "007"], ["\r\n\t", "_x000D_", "\x00<&>😀", "_x0041\x01"], [], [""] * 800 + ["far"]]
     content = workbook_bytes(rows)
     filled = [(no, column, text) for no, row in enumerate(rows, 1) for column, text in enumerate(row, 1) if text]
-    assert list(sheet_cells(content)) == filled
+    assert sheet_cells(content) == filled
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         assert all(minidom.parseString(book.read(part)) for part in book.namelist())
 

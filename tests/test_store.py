@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.operators.upserts import parse_once
 from orderloom.sinks.store import Store, replace_at_once
-from orderloom.workspace import materialise, shared_root
+from orderloom.workspace import materialise, path_exists, scratch_scope, shared_root
 
 
 def ids(rows) -> list[int]:
@@ -67,6 +67,14 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialised_in_it(spark):
+    outside = materialise(spark.range(3))
+    with scratch_scope(spark):
+        files = materialise(outside).inputFiles()
+    assert not any(path_exists(spark, file) for file in files)
+    assert ids(outside) == [0, 1, 2]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
