@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
 
+from orderloom.business import DEFAULT_RUN_DATE
 from orderloom.jobs import JOBS, Job
 from orderloom.session import build_session
 from orderloom.sinks.tables import save_table
@@ -29,6 +30,13 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
+def _default(option: inspect.Parameter) -> object:
+    """A scheduled job reports on today and replays no past runs, whatever the library assumes without a date."""
+    if option.default is DEFAULT_RUN_DATE:
+        return date.today()
+    return () if option.name == "earlier_runs" else option.default
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Run one of the order jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -36,25 +44,27 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, help="the folder of the landed tables")
-        command.add_argument("--out", required=True, help="the folder for the job's tables and its result")
+        command.add_argument("--out", required=True, help="the folder that the job writes to")
         command.add_argument("--master", help="a Spark master, unless spark-submit provides one")
         for option in _options(job):
-            optional = {"default": option.default, "help": "default: %(default)s"}
+            optional = {"default": _default(option), "help": "default: %(default)s"}
             need = {"required": True} if option.default is option.empty else optional
             command.add_argument(f"--{option.name.replace('_', '-')}", **need, **_option_settings(option.annotation))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job and write what it returns to `<out>/results/<job>`."""
+    """Run a job and show the start of its result. A job that writes nothing itself is saved as `<out>/<job>`."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
 
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    if "out_dir" in inspect.signature(job).parameters:
-        options["out_dir"] = arguments.out
+    spark = build_session(arguments.master)
     with stage(arguments.job):
-        result = job(build_session(arguments.master), arguments.data, **options)
-        save_table(result, arguments.out, f"results/{arguments.job}")
+        if "out_dir" in inspect.signature(job).parameters:
+            result = job(spark, arguments.data, arguments.out, **options)
+        else:
+            result = save_table(job(spark, arguments.data, **options), arguments.out, arguments.job)
+    result.show()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+LITERAL_LIMIT = 200
 
 # `F.sum`, `F.min` or `F.max`, and the value to apply it to.
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -54,6 +55,15 @@ def join_lookup(
     return join_spread(rows, lookup, keys, how, spread_by=spread_by)
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, *, spread_by: Column | str) -> DataFrame:
+    """The rows whose value in the one column of `listed` is listed. A short list becomes a filter on the scan."""
+    (key,) = listed.columns
+    values = [row[0] for row in listed.take(LITERAL_LIMIT + 1)]
+    if len(values) <= LITERAL_LIMIT:
+        return rows.where(F.col(key).isin(values))
+    return join_lookup(rows, listed, [key], "semi", spread_by=spread_by).select(rows.columns)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], *, spread_by: Column | str
 ) -> DataFrame:

@@ -1,16 +1,13 @@
-"""Incremental loading: parsing only what is new, merging it into current rows, and keeping totals in step."""
+"""Merging loads into a stored table of current rows, and keeping totals over that table in step."""
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import by_end_of
 from orderloom.operators.versions import latest
 from orderloom.sinks.store import Store
-from orderloom.workspace import materialise
 
 
 class Change(NamedTuple):
@@ -20,27 +17,6 @@ class Change(NamedTuple):
     after: DataFrame
 
 
-def backlog_then_day(rows: DataFrame, landed_at: str, day: date) -> tuple[DataFrame, DataFrame]:
-    """Two loads: what landed before `day`, and the rest. A failure in the new data keeps the backlog safe."""
-    earlier = by_end_of(landed_at, day - timedelta(days=1))
-    return rows.where(earlier), rows.where(~earlier)
-
-
-def parse_once(
-    store: Store, name: str, documents: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Parse the documents that the stored table `name` does not know yet into it, and return the new rows.
-
-    `parse` must give at least one row per document. Ids rise as documents land, so the lowest new id lets
-    the scan skip the files of earlier days.
-    """
-    if store.has(name):
-        new_ids = materialise(documents.select(id_column).distinct().join(store.read(name), id_column, "anti"))
-        lowest = new_ids.agg(F.min(id_column)).first()[0]
-        documents = documents.where(F.col(id_column) >= F.lit(lowest)).join(new_ids, id_column, "semi")
-    return store.append(name, parse(documents))
-
-
 def upsert(store: Store, name: str, load: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> Change:
     """Keep the highest-ranking row of each key, so late and repeated loads do no harm.
 
@@ -48,7 +24,7 @@ def upsert(store: Store, name: str, load: DataFrame, keys: Sequence[str], rank:
     columns; just the rows of the touched keys take part in the merge.
     """
     store.ensure(name, load.schema)
-    before = store.remove(name, load.select(*keys).distinct())
+    before = store.remove(name, load.select(*keys))
     return Change(before, store.append(name, latest(load.unionByName(before), keys, rank)))
 
 

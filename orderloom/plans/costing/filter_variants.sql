@@ -4,7 +4,7 @@ WITH hits AS (
            contains(coalesce(sku, ''), 'WELCOMEPACK') AS welcome,
            clubs - welcome::INT AS memberships,
            retail AND statuses < 4 AS lacks_a_status
-    FROM {{judged_lines}}
+    FROM {{tested_lines}}
 ), tests AS (
     SELECT shop, settled AS is_settled, settled,
            (retail AND statuses > 0) OR clubs = 4 AS settled_strict,

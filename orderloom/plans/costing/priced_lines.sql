@@ -4,7 +4,7 @@ WITH numbers AS (
            {{number l.unit_net_price}} AS unit_price,
            replace(l.shop, 'Zsibongo Marketplace', 'bodzarix') AS booked_shop,
            v.vat_pct, s.shipping_label
-    FROM {{judged_lines}} l
+    FROM {{tested_lines}} l
     JOIN {{classify_shipping}} s ON s.line_id = l.line_id
     LEFT JOIN {{vat_dimension}} v ON v.sku = l.sku
 ), exact AS (

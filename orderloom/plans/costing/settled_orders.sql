@@ -1,4 +1,4 @@
 -- The order lines that count as settled.
 SELECT line_id, shop, order_no, customer_group, order_month, order_status, sku
-FROM {{judged_lines}}
+FROM {{tested_lines}}
 WHERE settled

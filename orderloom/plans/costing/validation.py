@@ -59,8 +59,8 @@ def order_line_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     check_table(spark, data_dir, "order_lines")
     checked = with_faults(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "vat_rates"))
-    judged = checked.withColumn("verdict", F.when(F.size("reasons") > 0, "quarantine").otherwise("sound"))
+    sorted_lines = checked.withColumn("verdict", F.when(F.size("reasons") > 0, "quarantine").otherwise("sound"))
     path = f"{output_folder(spark, out_dir)}/checked_lines"
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
-    quarantine = spark.read.schema(judged.schema).parquet(path).where(F.col("verdict") == "quarantine")
+    sorted_lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
+    quarantine = spark.read.schema(sorted_lines.schema).parquet(path).where(F.col("verdict") == "quarantine")
     return quarantine.select("line_id", F.explode("reasons").alias("reason"), *ORDER)

@@ -1,7 +1,7 @@
 -- Customers by the month of their first settled order and the months in which they bought.
 WITH visits AS (
     SELECT DISTINCT {{folded email}} AS customer, date_trunc('month', {{day order_date}}) AS month
-    FROM {{judged_lines}}
+    FROM {{tested_lines}}
     WHERE settled AND order_month IS NOT NULL AND {{filled email}}
 ), counts AS (
     SELECT strftime(cohort, '%Y.%m') AS cohort_month, date_diff('month', cohort, month)::INT AS months_since,

@@ -11,7 +11,7 @@ from orderloom.business import DEFAULT_RUN_DATE, EXPORT_HEADERS
 from orderloom.functions.dates import parse_timestamp
 from orderloom.functions.numbers import parse_number
 from orderloom.functions.text import trimmed
-from orderloom.operators.upserts import backlog_then_day
+from orderloom.operators.increments import load_new
 from orderloom.plans.exports.cleaning import AMOUNTS
 from orderloom.plans.exports.routing import day_files, route_files, with_content
 from orderloom.sinks.store import Store
@@ -41,16 +41,10 @@ def typed_orders(split: DataFrame) -> DataFrame:
 
 
 def load_day_exports(store: Store, files: DataFrame, mode: WriteMode = "append") -> int:
-    """Load the day exports among whole runs of `files` into `orders`; return the number of rows written.
-
-    Appending skips files that are already in the table, so a load can be repeated.
-    """
+    """Load the day exports among whole runs of `files` into `orders`; log and return the rows written."""
     write = {"append": store.append, "overwrite": store.replace}[mode]
-    routes = day_files(route_files(files))
-    if mode == "append" and store.has("orders"):
-        routes = routes.join(store.read("orders").select("file_id").distinct(), "file_id", "anti")
-    written = write("orders", typed_orders(split_files(with_content(routes, files)))).count()
-    store.commit()
+    exports = with_content(day_files(route_files(files)), files)
+    written = write("orders", typed_orders(split_files(exports))).count()
     log.info("Load in %s mode wrote %d rows to %s", mode, written, store.folder)
     return written
 
@@ -63,12 +57,16 @@ def append_load(
     run_date: date = DEFAULT_RUN_DATE,
     mode: WriteMode = "append",
 ) -> DataFrame:
-    """Load all day exports into the typed order table: those of earlier runs, then those from `run_date` on.
+    """Append new day exports to the typed order table: those of earlier runs, then those from `run_date` on.
 
-    With `mode="overwrite"` the table is rebuilt in a single load instead.
+    With `mode="overwrite"` the table is rebuilt from all exports instead.
     """
     store = Store(spark, f"{output_folder(spark, out_dir)}/append_load")
     files = read_table(spark, data_dir, "export_files")
-    for runs in backlog_then_day(files, "run_at", run_date) if mode == "append" else [files]:
-        load_day_exports(store, runs, mode)
+    if mode == "append":
+        load_new(store, files, load_day_exports, id_column="file_id", landed_at="run_at", day=run_date)
+    else:
+        with store:
+            load_day_exports(store, files, mode)
+            store.replace("loaded", files.select("file_id"))
     return store.read("orders")

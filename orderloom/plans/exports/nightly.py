@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import by_end_of
 from orderloom.functions.numbers import or_zero
+from orderloom.operators.increments import not_yet_in
 from orderloom.operators.versions import latest
 from orderloom.plans.costing.report import both_reports
 from orderloom.plans.costing.selection import marked_group
@@ -97,6 +98,7 @@ def nightly_export_run(
     All runs up to `run_date`, or all that have landed, are handled together, so missed nights catch up by
     themselves. Every run extends and publishes its shop's daily summary; a run on the first of a month also
     publishes its cleaned export and both costing reports. The external tables' names start with `table`.
+    The files of one run must land together.
 
     The first stage that fails ends the job. Runs only count as done with the commit at the very end, and
     every stage can be repeated, so the job is resumed by starting it again.
@@ -108,10 +110,9 @@ def nightly_export_run(
         files = files.where(by_end_of("run_at", run_date))
 
     with stage("route downloads"):
-        routes = route_files(files)
-        if store.has("runs"):
-            routes = routes.join(store.read("runs"), list(RUN), "anti")
-        routed = materialise(with_content(routes, files))
+        files = not_yet_in(store, "loaded", files, "file_id")
+        store.append("loaded", files.select("file_id"))
+        routed = materialise(with_content(route_files(files), files))
         file_by_shop(routed, f"{store.folder}/routed_files")
         # Every run has exactly one three-month export, whose id therefore stands for the run.
         new_runs = store.append("runs", year_files(routed).select(*RUN, "file_id"))

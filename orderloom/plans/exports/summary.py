@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE, EXPORT_HEADERS
 from orderloom.functions.numbers import parse_number, to_cents
-from orderloom.operators.upserts import backlog_then_day
+from orderloom.operators.increments import load_new
 from orderloom.operators.versions import earliest
 from orderloom.plans.daily.summary import order_revenue
 from orderloom.plans.exports.routing import day_files, route_files, with_content
@@ -65,9 +65,12 @@ def day_file_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def summary_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Extend the stored daily summary by the days it lacks: from earlier runs, then from `run_date` on."""
-    store = Store(spark, f"{output_folder(spark, out_dir)}/summary_incremental")
-    for runs in backlog_then_day(read_table(spark, data_dir, "export_files"), "run_at", run_date):
+    """Extend the stored daily summary by the days that new runs bring: earlier ones, then those from `run_date`."""
+
+    def add_runs(store: Store, runs: DataFrame) -> None:
         extend_summary(store, summarise_downloads(runs))
-        store.commit()
+
+    store = Store(spark, f"{output_folder(spark, out_dir)}/summary_incremental")
+    files = read_table(spark, data_dir, "export_files")
+    load_new(store, files, add_runs, id_column="file_id", landed_at="run_at", day=run_date)
     return store.read("daily_summary")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE, MONTHS_BACK
 from orderloom.functions.dates import by_end_of, parse_day
-from orderloom.operators.upserts import parse_once
+from orderloom.operators.increments import parse_once
+from orderloom.operators.joins import keep_listed
 from orderloom.operators.versions import latest
 from orderloom.plans.daily.shops import shops_of_feed
 from orderloom.plans.json_orders.orders import (
@@ -22,7 +23,6 @@ from orderloom.plans.json_orders.orders import (
 from orderloom.plans.order_blocks import (
     EARLIER_WEEKLY_RUNS,
     newest_day_first,
-    of_shops,
     roll_day_blocks,
     run_weekly,
     with_placeholders,
@@ -67,7 +67,8 @@ def today_orders_json(
     folder = f"{output_folder(spark, out_dir)}/json_today/{run_date}"
     shops = shops_of_feed(read_table(spark, data_dir, "shop_list"), "json")
     pages, details = (_fetched_by(spark, data_dir, name, run_date) for name in ("json_pages", "json_orders"))
-    write_detail_lines(details_of_day(pages, of_shops(details, shops, "fetch_id"), run_date), f"{folder}/lines")
+    of_the_day = details_of_day(pages, keep_listed(details, shops, spread_by="fetch_id"), run_date)
+    write_detail_lines(of_the_day, f"{folder}/lines")
 
     landed = read_details(read_detail_lines(spark, f"{folder}/lines"), JSON_FEED.columns)
     orders = typed_details(landed, read_table(spark, data_dir, "customer_groups"))

@@ -10,7 +10,7 @@ from orderloom.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-# By default, models learn from the orders before this day and are judged on those from it on.
+# By default, models learn from the orders before this day and are measured on those from it on.
 HOLDOUT_FROM = date(2025, 7, 1)
 
 _ROWS_PER_PARTITION = 500_000

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import months_of_week, range_label, week_of, window_start
-from orderloom.operators.joins import join_lookup, join_spread
+from orderloom.operators.joins import join_lookup
 from orderloom.operators.versions import latest
 from orderloom.sinks.store import Store
 from orderloom.workspace import materialise
@@ -69,10 +69,6 @@ def orders_between(versions: DataFrame, feed: Feed, first: date, last: date) ->
     return latest(_contenders(versions, feed, first, last), feed.order, feed.rank).where(F.col("order_day") <= last)
 
 
-def of_shops(rows: DataFrame, shops: DataFrame, spread_by: str) -> DataFrame:
-    return join_lookup(rows, shops, ["shop"], "semi", spread_by=spread_by)
-
-
 def with_placeholders(orders: DataFrame, shops: DataFrame) -> DataFrame:
     """Add a row with `orders` 0 for each of `shops` without an order, so a quiet day is no missing export."""
     quiet = shops.join(orders.select("shop").distinct(), "shop", "anti")
@@ -101,10 +97,10 @@ def day_blocks(versions: DataFrame, feed: Feed, run_date: date, since: date | No
         daily_best.withColumn("beaten_on", F.min("seen_on").over(better))
         .where((F.col("order_day") <= run_date) & (F.col("seen_on") <= closed_on))
         .where(F.isnull("beaten_on") | (F.col("beaten_on") > closed_on))
-        .withColumn("batch_label", F.date_format("order_day", feed.day_label_format))
+        .withColumn("batch_label", feed.day_label(F.col("order_day")))
     )
     counts = orders.groupBy(_BLOCK).agg(_distinct_with_null(feed.counted_per_day).alias("orders_on_day"))
-    blocks = join_spread(orders, counts, _BLOCK, "left", spread_by=feed.key)
+    blocks = join_lookup(orders, materialise(counts), _BLOCK, spread_by=feed.key)
     return blocks.select(*_BLOCK, *feed.extra_key, "orders_on_day", *feed.columns)
 
 
@@ -151,7 +147,7 @@ def add_week_blocks(store: Store, versions: DataFrame, feed: Feed, run_date: dat
     if store.has("week_blocks"):
         recent = store.read("week_blocks").where(F.col("batch_month") >= f"{window[0]:%Y-%m}")
         due = due.join(recent.select(_STORED_BLOCK).distinct(), _STORED_BLOCK, "anti")
-    blocks = join_spread(orders, due, _BLOCK, spread_by=feed.key).select(
+    blocks = join_lookup(orders, materialise(due), _BLOCK, "inner", spread_by=feed.key).select(
         *_STORED_BLOCK, *feed.extra_key, F.lit(run_date).alias("added_on"), "orders_in_week", *feed.columns
     )
     store.append("week_blocks", blocks, feed.missing_text)

@@ -7,12 +7,12 @@ WITH starts AS (
            min(row_no) FILTER (row_no > first_row AND starts_with(col_a, 'Day: ')) AS next_row
     FROM starts JOIN sheet_rows USING (book_id, sheet_name)
     GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT *, coalesce(row_no >= first_row, false) AND coalesce(row_no < next_row, true) AS removed
     FROM sheet_rows LEFT JOIN bounds USING (book_id, sheet_name)
 )
 SELECT book_id, sheet_name, row_no,
        row_no - count(*) FILTER (removed) OVER (PARTITION BY book_id, sheet_name ORDER BY row_no) AS new_row_no,
        col_a
-FROM judged
+FROM marked
 QUALIFY NOT removed

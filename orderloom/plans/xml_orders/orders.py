@@ -10,7 +10,8 @@ from orderloom.business import DEFAULT_RUN_DATE, FEE_ITEM_NAMES, RETAIL_GROUPS
 from orderloom.functions.dates import DOTTED_DAY, parse_day, parse_timestamp
 from orderloom.functions.numbers import parse_number
 from orderloom.functions.text import contains_any
-from orderloom.operators.upserts import Change, backlog_then_day, upsert
+from orderloom.operators.increments import load_new
+from orderloom.operators.upserts import Change, upsert
 from orderloom.operators.versions import latest
 from orderloom.plans.order_blocks import Feed
 from orderloom.sinks.store import Store
@@ -36,9 +37,15 @@ _DECIDING_FIELDS = ("order_key", "order_date", "order_date_mod", "order_customer
 def parse_pages(
     pages: DataFrame, fields: Sequence[str] = XML_FEED.columns, extras: Sequence[str] = ()
 ) -> DataFrame:
-    """Every order of `pages` with the deciding fields and `fields`. Unreadable pages have no `order_pos`."""
+    """Every order of `pages` with the deciding fields, `fields` and its dates. See `read_orders` for odd pages."""
     wanted = [field for field in ORDER_FIELDS if field in (*fields, *_DECIDING_FIELDS)]
-    return read_orders(pages.select("page_id", "shop", "fetched_at", "body"), wanted, extras)
+    return read_orders(pages.select("page_id", "shop", "fetched_at", "body"), wanted, extras).withColumns(
+        {
+            "modified_at": parse_timestamp("order_date_mod"),
+            "order_day": parse_day("order_date"),
+            "seen_on": F.to_date("fetched_at"),
+        }
+    )
 
 
 def is_retail() -> Column:
@@ -49,13 +56,7 @@ def is_retail() -> Column:
 def order_versions(parsed: DataFrame, *, retail_only: bool = True) -> DataFrame:
     """The parsed orders that have a key, as the versions that `order_blocks` describes."""
     counted = parsed.where(is_retail()) if retail_only else parsed
-    return counted.where(F.col("order_key") != "").withColumns(
-        {
-            "modified_at": parse_timestamp("order_date_mod"),
-            "order_day": parse_day("order_date"),
-            "seen_on": F.to_date("fetched_at"),
-        }
-    )
+    return counted.where(F.col("order_key") != "")
 
 
 def current_orders(pages: DataFrame, fields: Sequence[str], extras: Sequence[str] = ()) -> DataFrame:
@@ -104,11 +105,10 @@ def xml_order_scan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def xml_order_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Bring the stored table of current orders up to date: with earlier pages, then from `run_date` on."""
+    """Merge new pages into the stored table of current orders: earlier ones, then those from `run_date` on."""
     store = Store(spark, f"{output_folder(spark, out_dir)}/xml_current_orders")
-    for pages in backlog_then_day(read_table(spark, data_dir, "xml_pages"), "fetched_at", run_date):
-        merge_pages(store, pages)
-        store.commit()
+    pages = read_table(spark, data_dir, "xml_pages")
+    load_new(store, pages, merge_pages, id_column="page_id", landed_at="fetched_at", day=run_date)
     return store.read("orders").select("shop", "page_id", "fetched_at", *ORDER_FIELDS)
 
 

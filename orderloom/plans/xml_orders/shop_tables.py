@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE, EXCLUDED_XML_SHOPS, MONTHS_BACK
 from orderloom.functions.dates import by_end_of
-from orderloom.operators.upserts import parse_once
+from orderloom.operators.increments import parse_once
+from orderloom.operators.joins import keep_listed
 from orderloom.plans.daily.shops import shops_of_feed
 from orderloom.plans.order_blocks import (
     EARLIER_WEEKLY_RUNS,
     newest_day_first,
-    of_shops,
     orders_between,
     roll_day_blocks,
     run_weekly,
@@ -51,7 +51,7 @@ class XmlRun:
         self.shops = shops_of_feed(read_table(spark, data_dir, "shop_list"), "xml", excluded_shops or ())
 
         def taking_part(rows: DataFrame) -> DataFrame:
-            return rows if excluded_shops is None else of_shops(rows, self.shops, "page_id")
+            return rows if excluded_shops is None else keep_listed(rows, self.shops, spread_by="page_id")
 
         self.pages = taking_part(read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", run_date)))
         set_aside(self.store, parse_once(self.store, "deliveries", self.pages, "page_id", parse_pages))
@@ -60,7 +60,7 @@ class XmlRun:
     def write_today(self) -> DataFrame:
         """Write each listed shop's orders of the day, whole as XML and flat as the table `today`."""
         of_the_day = orders_between(self.versions, XML_FEED, self.run_date, self.run_date)
-        orders = materialise(of_shops(of_the_day, self.shops, XML_FEED.key))
+        orders = materialise(keep_listed(of_the_day, self.shops, spread_by=XML_FEED.key))
         folders = self.shops.withColumn("order_day", F.lit(self.run_date))
         write_order_documents(with_markup(orders, self.pages), folders, f"{self.store.folder}/today_xml")
         table = with_placeholders(orders, self.shops).select("shop", "orders", *XML_FEED.columns)

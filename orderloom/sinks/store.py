@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.columns import fit_to_schema
-from orderloom.workspace import hadoop_path
+from orderloom.workspace import hadoop_path, materialise
 
 
 class Store:
@@ -85,6 +85,8 @@ class Store:
         """
         touched = set()
         if self.files(name):
+            # With their true size known, few keys are broadcast and the table is searched without a shuffle.
+            keys = materialise(keys.distinct())
             stored = self.read(name).select("*", F.col("_metadata.file_name").alias("_file"))
             matches = stored.where(F.lit(True) if within is None else within).join(keys, keys.columns, "semi")
             touched = {row["_file"] for row in matches.select("_file").distinct().collect()}

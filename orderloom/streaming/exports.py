@@ -61,7 +61,7 @@ def add_costed_lines(store: Store, lines: DataFrame, vat_rates: DataFrame, rules
     """Add arriving settled lines to `costed_lines`, and spread the fees of their orders anew."""
     arrived = with_shipping_label(with_prices(lines, vat_rates), rules)
     if store.has("costed_lines"):
-        orders = materialise(lines.where(is_filled("order_no")).select(*ORDER).distinct())
+        orders = lines.where(is_filled("order_no")).select(*ORDER)
         arrived = arrived.unionByName(store.remove("costed_lines", orders).drop(*FEE_SHARES.values()))
     store.append("costed_lines", with_fee_shares(arrived))
 

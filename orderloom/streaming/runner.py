@@ -42,7 +42,9 @@ def run_stream(
     writer = stream.writeStream.foreachBatch(load_once).outputMode(output_mode)
     writer = writer if follow else writer.trigger(availableNow=True)
     spark = stream.sparkSession
-    with unless_set(spark, _STATE_SETTINGS):
+    # A stream keeps the number of state partitions it starts with, and adaptive execution never merges them.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with unless_set(spark, _STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=f"{folder}/_checkpoint")
     query.awaitTermination()
 

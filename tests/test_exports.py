@@ -1,6 +1,7 @@
 """The export path over several runs: repeating, resuming and replacing what was published."""
 
 import logging
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ import pytest
 from orderloom.plans.exports import nightly
 from orderloom.plans.exports.headers import union_ragged
 from orderloom.plans.exports.landing import export_scan
-from orderloom.plans.exports.loading import load_day_exports
+from orderloom.plans.exports.loading import append_load
 from orderloom.plans.exports.publishing import publish_cleaned, publish_daily_summary
 from orderloom.plans.exports.routing import export_file_routing, route_files
 from orderloom.plans.exports.summary import summary_incremental
@@ -53,10 +54,12 @@ def test_routing_again_changes_no_file(spark, odd_dir, out_dir):
     assert files_under(out_dir) == written
 
 
-def test_loads_report_their_rows_in_both_modes(spark, landing, out_dir):
+def test_loads_report_their_rows_in_both_modes(spark, landing, out_dir, caplog):
     def load(mode: str) -> tuple[int, int]:
-        written = load_day_exports(Store(spark, out_dir), read_table(spark, landing.path, "export_files"), mode)
-        return written, Store(spark, out_dir).read("orders").count()
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "orderloom"):
+            stored = append_load(spark, landing.path, out_dir, mode=mode).count()
+        return sum(int(re.search(r"wrote (\d+) rows", message)[1]) for message in caplog.messages), stored
 
     landing.add(export_files=download(1, "bolt", datetime(2025, 9, 2), "1\n2"))
     assert load("append") == (2, 2)

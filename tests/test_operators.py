@@ -64,6 +64,12 @@ def test_a_lookup_too_large_to_broadcast_is_joined_by_salt(spark, skewed, uncoal
     assert largest_share(found) < 0.3
 
 
+@pytest.mark.parametrize("length", [0, 3, joins.LITERAL_LIMIT + 1])
+def test_lists_of_any_length_select_their_rows(spark, skewed, length):
+    kept = joins.keep_listed(skewed, spark.range(length).toDF("key"), spread_by="id")
+    assert_same_rows(kept, skewed.where(F.col("key") < length))
+
+
 @pytest.mark.parametrize("include_row", [True, False])
 def test_running_totals_carry_over_slices(skewed, include_row):
     totals = {"seen": (F.sum, F.lit(1)), "highest": (F.max, "value"), "lowest": (F.min, "value")}

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from orderloom.operators.upserts import parse_once
+from orderloom.operators.increments import parse_once
 from orderloom.sinks.store import Store, replace_at_once
 from orderloom.workspace import materialise, path_exists, scratch_scope, shared_root
 
