@@ -11,7 +11,7 @@ from orderloom.plans.customers import identity, loyalty, reach, towns
 from orderloom.plans.daily import loading as daily_loading
 from orderloom.plans.daily import paging, shops, trends
 from orderloom.plans.daily import summary as daily_summary
-from orderloom.plans.exports import cleaning, headers, landing, loading, nightly, publishing, routing, summary
+from orderloom.plans.exports import cleaning, folders, headers, loading, nightly, publishing, routing, summary
 from orderloom.plans.intake import downloads, feeds
 from orderloom.plans.json_orders import flattening
 from orderloom.plans.json_orders import orders as json_orders
@@ -39,8 +39,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         loading.append_load,
         publishing.publish_daily_summary,
         publishing.publish_cleaned,
-        landing.export_scan,
-        landing.workbook_round_trip,
+        folders.export_scan,
+        folders.workbook_scan,
         headers.safe_headers,
         headers.export_type_inference,
         headers.union_ragged,

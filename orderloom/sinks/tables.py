@@ -17,6 +17,12 @@ def save_table(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def save_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Overwrite `path` with a folder per value of `column`, which sorts rows into tables in a single pass."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_shop_folders(rows: DataFrame, shop_column: str = "shop") -> DataFrame:
     """Prepare `rows` for a write that is partitioned by `shop_folder`.
 

@@ -4,9 +4,10 @@ import io
 import re
 import zipfile
 from collections.abc import Sequence
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.sinks.documents import write_documents
 
@@ -28,10 +29,6 @@ _FIXED_PARTS = {
     ),
     "_rels/.rels": _LINK.format("officeDocument", "xl/workbook.xml"),
     "xl/_rels/workbook.xml.rels": _LINK.format("worksheet", "worksheets/sheet1.xml"),
-    "xl/workbook.xml": (
-        f'<workbook xmlns="{_SHEET_NAMESPACE}" xmlns:r="{_RELATION}">'
-        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    ),
 }
 
 # What the format spells as _xHHHH_: characters that XML cannot carry, and text that looks like that spelling.
@@ -54,17 +51,24 @@ def _row_markup(row_no: int, cells: Sequence[str]) -> str:
     return f'<row r="{row_no}">{"".join(filled)}</row>'
 
 
-def workbook_bytes(rows: Sequence[Sequence[str]]) -> bytes:
+def workbook_bytes(rows: Sequence[Sequence[str]], title: str = "Sheet1") -> bytes:
     """A workbook whose only sheet holds `rows` as text."""
     data = "".join(_row_markup(row_no, cells) for row_no, cells in enumerate(rows, 1))
-    sheet = f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{data}</sheetData></worksheet>'
+    parts = _FIXED_PARTS | {
+        "xl/workbook.xml": (
+            f'<workbook xmlns="{_SHEET_NAMESPACE}" xmlns:r="{_RELATION}">'
+            f'<sheets><sheet name={quoteattr(title)} sheetId="1" r:id="rId1"/></sheets></workbook>'
+        ),
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{data}</sheetData></worksheet>',
+    }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
-        for name, part in {**_FIXED_PARTS, "xl/worksheets/sheet1.xml": sheet}.items():
+        for name, part in parts.items():
             book.writestr(zipfile.ZipInfo(name), part, zipfile.ZIP_DEFLATED)
     return content.getvalue()
 
 
 def write_workbooks(sheets: DataFrame, folder: str) -> int:
-    """For two columns, a file name and an array of rows, write a workbook each. Returns how many."""
-    return write_documents(sheets, folder, encode=workbook_bytes)
+    """For three columns, a file name, a sheet title and an array of rows, write a workbook each. Returns how many."""
+    books = sheets.toDF("name", "title", "rows").select("name", F.struct("rows", "title"))
+    return write_documents(books, folder, encode=lambda sheet: workbook_bytes(**sheet))

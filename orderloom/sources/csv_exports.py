@@ -22,8 +22,9 @@ _ROW_OR_REST = f"{_ROW}|(?s:.++)"
 
 
 def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The `name` and the `csv_text` of each UTF-8 file in `folder` whose name matches `pattern`."""
-    return read_files(spark, folder, pattern).select("name", F.col("content").cast("string").alias("csv_text"))
+    """The `name` and the `csv_text` of each file in `folder` that matches `pattern`. Null unless it is UTF-8."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return read_files(spark, folder, pattern).select("name", text.alias("csv_text"))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -72,7 +72,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `name`, `modified_at`, `size_bytes` and binary `content` of the files that match the glob `pattern`."""
+    """The `name`, `modified_at`, `size_bytes` and binary `content` of the files that match the glob `pattern`.
+
+    Like every Spark scan, it passes over files of no bytes and names that start with `.` or `_`.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     named = files.select(
         F.substring_index("path", "/", -1).alias("name"),

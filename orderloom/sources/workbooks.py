@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -15,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.parsing import explode_parsed
 from orderloom.sources.tables import read_files
 
+WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
+
+# The row, the column and the text of a filled cell.
+Cell = tuple[int, int, str]
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _TEXT, _VALUE = f"{_MAIN}t", f"{_MAIN}v"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -57,10 +63,9 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _first_sheet(book: zipfile.ZipFile) -> Iterator[tuple[int, int, str]]:
+def _sheets(book: zipfile.ZipFile) -> Iterator[tuple[str, list[Cell]]]:
     index = _part(book, "xl/workbook.xml")
     targets = {link.get("Id"): link.get("Target", "") for link in _part(book, "xl/_rels/workbook.xml.rels")}
-    first_sheet = targets[index.findall(f"{_MAIN}sheets/{_MAIN}sheet")[0].get(_RELATION_ID)]
     shared = [_string(item) for item in _part(book, "xl/sharedStrings.xml", optional=True)]
     date_styles = _date_styles(_part(book, "xl/styles.xml", optional=True))
     from_1904 = any(part.get("date1904") in ("1", "true") for part in index)
@@ -74,21 +79,35 @@ def _first_sheet(book: zipfile.ZipFile) -> Iterator[tuple[int, int, str]]:
             return str(day_zero + timedelta(seconds=round(float(value) * 86_400)))
         return shared[int(value)] if kind == "s" else value
 
-    row_no = 0
-    for row in _part(book, posixpath.join("/xl", first_sheet).lstrip("/")).iter(f"{_MAIN}row"):
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
-        for cell in row:
-            column_no = _column_number(cell.get("r", "")) or column_no + 1
-            if text := text_of(cell):
-                yield row_no, column_no, text
+    def filled_cells(sheet: Element) -> Iterator[Cell]:
+        row_no = 0
+        for row in sheet.iter(f"{_MAIN}row"):
+            row_no, column_no = int(row.get("r", row_no + 1)), 0
+            for cell in row:
+                column_no = _column_number(cell.get("r", "")) or column_no + 1
+                if text := text_of(cell):
+                    yield row_no, column_no, text
+
+    for sheet in index.iterfind(f"{_MAIN}sheets/{_MAIN}sheet"):
+        path = posixpath.join("/xl", targets[sheet.get(_RELATION_ID)]).lstrip("/")
+        yield sheet.get("name", ""), list(filled_cells(_part(book, path)))
 
 
-def sheet_cells(content: bytes) -> list[tuple[int, int, str]]:
-    """The row, the column and the text of each filled cell of a workbook's first sheet."""
+def read_sheets(content: bytes, count: int | None = None) -> dict[str, list[Cell]]:
+    """The filled cells of a workbook's sheets, or of its first `count` ones, by their titles."""
     try:
-        return list(_first_sheet(zipfile.ZipFile(io.BytesIO(content))))
+        sheets = dict(islice(_sheets(zipfile.ZipFile(io.BytesIO(content))), count))
     except _BROKEN_ARCHIVE + _BROKEN_CONTENT as cause:
         raise DamagedWorkbook(repr(cause)) from cause
+    if not sheets:
+        raise DamagedWorkbook("the workbook has no sheet")
+    return sheets
+
+
+def sheet_cells(content: bytes) -> list[Cell]:
+    """The filled cells of a workbook's first sheet."""
+    (cells,) = read_sheets(content, 1).values()
+    return cells
 
 
 def _records(content: bytes) -> list[tuple]:
@@ -100,7 +119,7 @@ def _records(content: bytes) -> list[tuple]:
     return [(row - 1, column, header.get(column, ""), text, None) for row, column, text in cells if row > 1]
 
 
-def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.[xX][lL][sS][xX]") -> DataFrame:
+def read_workbooks(spark: SparkSession, folder: str, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
     """One row per filled cell below the header row of each workbook's first sheet, with the file's `name`.
 
     A workbook that cannot be read does not stop the scan; it gives a single row that names the `problem`.

@@ -66,13 +66,13 @@ def _by_header(header: list[str], record: list[str]) -> dict[str, str | None]:
     return {name: cell or None for name, cell in reversed(list(zip(header, record)))}
 
 
-def export_scan(data_dir):
+def records(data_dir):
     for file in _files(data_dir):
         for no, (cells, raw) in enumerate(zip(file["records"], file["raw"]), 1):
             yield {**only(file, "file_id", "file_name"), "record_no": no, "cells": cells, "ragged": cells != raw}
 
 
-def workbook_round_trip(data_dir):
+def filled_cells(data_dir):
     for file in _files(data_dir):
         for no, record in enumerate(file["records"], 1):
             for column, (header, text) in enumerate(zip(file["header"], record), 1):

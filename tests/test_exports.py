@@ -8,14 +8,15 @@ from decimal import Decimal
 import pytest
 
 from orderloom.plans.exports import nightly
+from orderloom.plans.exports.folders import export_scan, workbook_scan
 from orderloom.plans.exports.headers import union_ragged
-from orderloom.plans.exports.landing import export_scan
 from orderloom.plans.exports.loading import append_load
 from orderloom.plans.exports.publishing import publish_cleaned, publish_daily_summary
 from orderloom.plans.exports.routing import export_file_routing, route_files
 from orderloom.plans.exports.summary import summary_incremental
 from orderloom.sinks.published import register_text_table
 from orderloom.sinks.store import Store
+from orderloom.sinks.workbooks import workbook_bytes
 from orderloom.sources.tables import read_table
 from tests.brute_force import exports
 from tests.support.compare import assert_same_rows
@@ -93,11 +94,27 @@ def test_a_managed_table_is_never_dropped(spark, out_dir):
     assert spark.table("precious").count() == 1
 
 
-def test_unreadable_files_are_listed(spark, odd_dir, out_dir):
-    export_scan(spark, odd_dir, out_dir)
-    listed = {row.file_id for row in spark.read.parquet(f"{out_dir}/export_scan/unreadable_files").collect()}
-    files = rows_of(odd_dir, "export_files")
-    assert listed == {file["file_id"] for file in files if not exports.parse_csv(file["csv_text"] or "")}
+def test_a_folder_of_texts_is_read_and_its_unreadable_files_are_listed(spark, odd_dir, tmp_path_factory, out_dir):
+    folder, files = tmp_path_factory.mktemp("texts"), rows_of(odd_dir, "export_files")
+    for file in files:
+        (folder / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "\n").encode())
+    (folder / "latin.csv").write_bytes("Dátum\n1".encode("latin-1"))
+
+    records = export_scan(spark, str(folder), out_dir).select("name", "record_no", "cells", "ragged")
+    expected = [(f"{r['file_id']}.csv", r["record_no"], r["cells"], r["ragged"]) for r in exports.records(odd_dir)]
+    assert sorted(records.collect()) == sorted(expected)
+    listed = {row.name for row in spark.read.parquet(f"{out_dir}/export_scan/unreadable_files").collect()}
+    headless = {f"{file['file_id']}.csv" for file in files if not exports.parse_csv(file["csv_text"] or "")}
+    assert listed == headless | {"latin.csv"}
+
+
+def test_a_damaged_workbook_is_listed_and_the_others_are_read(spark, tmp_path_factory, out_dir):
+    folder, content = tmp_path_factory.mktemp("books"), workbook_bytes([["Dátum"], [], ["2025-01-02"]])
+    (folder / "whole.xlsx").write_bytes(content)
+    # Cut off on purpose for this test.
+    (folder / "cut.xlsx").write_bytes(content[:300])
+    assert workbook_scan(spark, str(folder), out_dir).collect() == [("whole.xlsx", 2, 1, "Dátum", "2025-01-02")]
+    assert spark.read.parquet(f"{out_dir}/workbook_scan/unreadable_books").select("name").collect() == [("cut.xlsx",)]
 
 
 def test_the_stacked_table_holds_every_cell(spark, odd_dir, out_dir):
