@@ -69,8 +69,10 @@ def last_link_segment(link: Column | str) -> Column:
 
 def fingerprint(columns: Iterable[str]) -> Column:
     """A 32-byte stand-in for the values of `columns`, so that wide rows are compared by a narrow key."""
-    as_json = F.to_json(F.array(*[F.col(name).cast("string") for name in columns]))
-    return F.unhex(F.sha2(as_json, 256))
+    texts = [F.col(name).cast("string") for name in columns]
+    # The lengths say where each value ends and which ones are null.
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
 
 
 def folder_name(text: Column) -> Column:

@@ -12,7 +12,7 @@ from orderloom.plans.daily import loading as daily_loading
 from orderloom.plans.daily import paging, shops, trends
 from orderloom.plans.daily import summary as daily_summary
 from orderloom.plans.exports import cleaning, folders, headers, loading, nightly, publishing, routing, summary
-from orderloom.plans.intake import downloads, feeds
+from orderloom.plans.intake import downloads, feeds, old_books
 from orderloom.plans.json_orders import flattening
 from orderloom.plans.json_orders import orders as json_orders
 from orderloom.plans.json_orders import shop_tables as json_shops
@@ -28,7 +28,7 @@ from orderloom.streaming import feeds as feed_streams
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
-    "Intake": (feeds.feed_fetch, downloads.land_downloads),
+    "Intake": (feeds.feed_fetch, downloads.land_downloads, old_books.import_old_workbooks),
     "Downloaded exports": (
         nightly.nightly_export_run,
         routing.export_file_routing,
@@ -77,6 +77,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         xml_shops.all_shops_run,
         xml_orders.xml_order_scan,
         xml_orders.xml_order_upsert,
+        xml_orders.date_bounded_scan,
         xml_orders.xml_order_items,
         xml_orders.flatten_xml,
         xml_shops.today_orders,
@@ -84,6 +85,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         xml_shops.monthly_week_batches,
         xml_shops.combine_parts,
         layout.month_sheet_layout,
+        layout.month_workbooks,
         archive.weekly_xml_archive,
         reports.order_status_history,
         reports.campaign_revenue,

@@ -17,13 +17,14 @@ class Change(NamedTuple):
     after: DataFrame
 
 
-def upsert(store: Store, name: str, load: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> Change:
+def upsert(store: Store, name: str, load: DataFrame, keys: Sequence[str], rank: Sequence[str], *, day: str) -> Change:
     """Keep the highest-ranking row of each key, so late and repeated loads do no harm.
 
     `load` is read several times and should be materialised. The stored table is only searched by its key
-    columns; just the rows of the touched keys take part in the merge.
+    columns; just the rows of the touched keys take part in the merge. Rows are filed by the week of their
+    column `day`, and since corrections concern recent weeks, the files of older ones stay as they are.
     """
-    store.ensure(name, load.schema)
+    store.ensure(name, load.schema, cluster_by=f"trunc({day}, 'week')")
     before = store.remove(name, load.select(*keys))
     return Change(before, store.append(name, latest(load.unionByName(before), keys, rank)))
 

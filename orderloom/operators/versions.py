@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 def _pick(rows: DataFrame, keys: Sequence[str], rank: Sequence[str], choose: Callable[..., Column]):
     payload = F.struct(*[name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(choose(payload, F.struct(*rank)).alias("_row")).select(*keys, "_row.*")
+    # The aggregate sorts, and a sort is fastest when its first column already tells most rows apart.
+    groups = rows.groupBy(*reversed(keys))
+    return groups.agg(choose(payload, F.struct(*rank)).alias("_row")).select(*keys, "_row.*")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:

@@ -46,16 +46,21 @@ def with_fee_shares(lines: DataFrame, order: Sequence[str] = ORDER) -> DataFrame
     return counted.withColumns(shares).drop("_lines")
 
 
-def as_report(costed: DataFrame, *extra: Column | str) -> DataFrame:
-    """Total up lines that have prices, labels and fee shares, and lay them out as the report."""
+def with_line_totals(costed: DataFrame) -> DataFrame:
+    """Total up lines that have prices and fee shares, and book them on their shop."""
     fees = F.col("shipping_share") + F.col("handling_share") + F.col("discount_share")
     totals = {
         "total_gross": F.col("gross").cast("double") + fees,
         "total_net": F.col("net") + fees / float(FEE_VAT_DIVISOR),
         "shop": booked_shop(),
+        "source_shop": F.col("shop"),
     }
-    columns = [totals[name].alias(name) if name in totals else name for name in REPORT_COLUMNS]
-    return costed.withColumn("net", F.col("net").cast("double")).select(*columns, *extra)
+    return costed.withColumn("net", F.col("net").cast("double")).withColumns(totals)
+
+
+def as_report(costed: DataFrame, *extra: str) -> DataFrame:
+    """Costed lines with their totals, laid out as the report."""
+    return with_line_totals(costed).select(*REPORT_COLUMNS, *extra)
 
 
 def cost_lines(
@@ -69,7 +74,7 @@ def both_reports(lines: DataFrame, vat_rates: DataFrame, rules: DataFrame) -> Da
     """The "settled" and the "other" `report` in one pass, with each line's own shop as `source_shop`."""
     sorted_lines = lines.withColumn("report", F.when(is_settled(), "settled").otherwise("other"))
     costed = cost_lines(sorted_lines, vat_rates, rules, (*ORDER, "report"))
-    return as_report(costed, "report", F.col("shop").alias("source_shop"))
+    return as_report(costed, "report", "source_shop")
 
 
 def _report(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:

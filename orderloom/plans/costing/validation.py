@@ -6,37 +6,38 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_day
 from orderloom.functions.numbers import is_number, or_zero
 from orderloom.functions.text import fingerprint, is_filled
-from orderloom.operators.joins import with_group_totals
-from orderloom.plans.costing.report import FEE_SHARES, ORDER, landing_stretch
+from orderloom.operators.joins import join_lookup
+from orderloom.plans.costing.report import FEE_SHARES, ORDER
 from orderloom.plans.costing.vat import with_vat_rate
+from orderloom.sinks.tables import save_partitioned
 from orderloom.sources.tables import check_table, read_table
 from orderloom.workspace import materialise, output_folder
 
 
 def _fee_conflicts(lines: DataFrame) -> DataFrame:
     """The lines of orders that state an order-level amount in more than one way."""
-    extremes = {f"{pick.__name__}_{fee}": (pick, or_zero(fee)) for fee in FEE_SHARES for pick in (F.min, F.max)}
-    lowest, highest = (F.array(*[f"{end}_{fee}" for fee in FEE_SHARES]) for end in ("min", "max"))
-    numbered = lines.where(is_filled("order_no"))
-    return with_group_totals(numbered, ORDER, extremes, spread_by=landing_stretch()).where(lowest != highest)
+    lowest, highest = (F.array(*[pick(or_zero(fee)) for fee in FEE_SHARES]) for pick in (F.min, F.max))
+    orders = lines.where(is_filled("order_no")).groupBy(*ORDER).agg((lowest != highest).alias("_conflict"))
+    return join_lookup(lines, materialise(orders.where("_conflict")), ORDER, "inner", spread_by="line_id")
 
 
 def _repeats(lines: DataFrame) -> DataFrame:
     """The lines whose content had landed before."""
-    first = with_group_totals(lines, ["content"], {"first_id": (F.min, "line_id")}, spread_by="line_id")
-    return first.where(F.col("line_id") > F.col("first_id"))
+    contents = lines.groupBy("content").agg(F.min("line_id").alias("first_id"), (F.count("*") > 1).alias("_repeat"))
+    copies = join_lookup(lines, materialise(contents.where("_repeat")), ["content"], "inner", spread_by="line_id")
+    return copies.where(F.col("line_id") > F.col("first_id"))
 
 
 def with_faults(lines: DataFrame, vat_rates: DataFrame) -> DataFrame:
     """Add `reasons`, the array of everything that is wrong with a line.
 
     The two checks that compare lines with each other work on a narrow copy and hand back only the ids that
-    fail, so the full lines are shuffled once at most.
+    fail. The full lines are shuffled once at most, and not at all while those ids are few.
     """
     content = fingerprint(name for name in lines.columns if name not in ("line_id", "exported_at"))
     narrow = materialise(lines.select("line_id", *ORDER, *FEE_SHARES, content.alias("content")))
-    conflicts = _fee_conflicts(narrow).select("line_id", F.lit(True).alias("_conflict"))
-    repeats = _repeats(narrow).select("line_id", F.lit(True).alias("_repeat"))
+    conflicts = _fee_conflicts(narrow).select("line_id", "_conflict")
+    failing = materialise(conflicts.join(_repeats(narrow).select("line_id", "_repeat"), "line_id", "full"))
     checks: dict[str, Column] = {
         "no_order_no": ~is_filled("order_no"),
         "bad_date": parse_day("order_date").isNull(),
@@ -46,9 +47,9 @@ def with_faults(lines: DataFrame, vat_rates: DataFrame) -> DataFrame:
         "fee_conflict": F.col("_conflict"),
         "repeated": F.col("_repeat"),
     }
-    reasons = F.array_compact(F.array(*[F.when(failed, reason) for reason, failed in checks.items()]))
-    compared = lines.join(conflicts, "line_id", "left").join(repeats, "line_id", "left")
-    return with_vat_rate(compared, vat_rates).select(*lines.columns, reasons.alias("reasons"))
+    reasons = F.concat(*[F.when(failed, F.lit([reason])).otherwise(F.array()) for reason, failed in checks.items()])
+    compared = with_vat_rate(lines, vat_rates).join(failing, "line_id", "left")
+    return compared.select(*lines.columns, reasons.alias("reasons"))
 
 
 def order_line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +61,6 @@ def order_line_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     check_table(spark, data_dir, "order_lines")
     checked = with_faults(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "vat_rates"))
     sorted_lines = checked.withColumn("verdict", F.when(F.size("reasons") > 0, "quarantine").otherwise("sound"))
-    path = f"{output_folder(spark, out_dir)}/checked_lines"
-    sorted_lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
-    quarantine = spark.read.schema(sorted_lines.schema).parquet(path).where(F.col("verdict") == "quarantine")
+    written = save_partitioned(sorted_lines, f"{output_folder(spark, out_dir)}/checked_lines", "verdict")
+    quarantine = written.where(F.col("verdict") == "quarantine")
     return quarantine.select("line_id", F.explode("reasons").alias("reason"), *ORDER)

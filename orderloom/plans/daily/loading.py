@@ -20,7 +20,7 @@ _CONTENT = ("order_day", "order_status", "net_total", "discount", "shipping_fee"
 
 def merge_exports(store: Store, exports: DataFrame) -> Change:
     """Merge materialised export rows into `orders`, and refresh the `summary` days that they touch."""
-    change = upsert(store, "orders", exports, ORDER, EXPORT_RANK)
+    change = upsert(store, "orders", exports, ORDER, EXPORT_RANK, day="order_day")
     adjust_totals(store, "summary", change, SHOP_DAY, {"revenue": order_revenue()})
     return change
 

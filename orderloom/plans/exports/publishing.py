@@ -6,12 +6,14 @@ from pyspark.sql.types import StructType
 
 from orderloom.business import EXPORT_HEADERS, SHOP_HEADER
 from orderloom.functions.names import safe_columns
+from orderloom.functions.text import folder_name
+from orderloom.operators.joins import shuffle_partitions
 from orderloom.operators.versions import latest
 from orderloom.plans.exports.cleaning import clean_records
 from orderloom.plans.exports.routing import route_files, with_content, year_files
 from orderloom.plans.exports.summary import first_summaries, summarise_downloads
 from orderloom.sinks.published import publish_per_shop, recreate_external_table, register_text_table
-from orderloom.sinks.tables import SHOP_FOLDER, in_shop_folders
+from orderloom.sinks.tables import SHOP_FOLDER
 from orderloom.sources.csv_exports import explode_records, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise, output_folder
@@ -48,8 +50,10 @@ def publish_summaries(summary: DataFrame, path: str, table: str) -> DataFrame:
     Shops differ in their columns, so the table holds each sheet as one text. `register_text_table` turns a
     single shop's folder into a table with a column per day.
     """
-    sheets = in_shop_folders(summary_sheets(summary)).drop("shop")
-    sheets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SHOP_FOLDER).text(path)
+    sheets = summary_sheets(summary).select(folder_name(F.col("shop")).alias(SHOP_FOLDER), "csv_text")
+    # The cost lies in the number of files, which Spark overlooks when it merges partitions of few bytes.
+    writer = sheets.repartition(shuffle_partitions(sheets), SHOP_FOLDER).write.partitionBy(SHOP_FOLDER)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
     schema = StructType().add("csv_text", "string")
     published = recreate_external_table(
         summary.sparkSession, table, path, "text", schema, wholetext="true", recursiveFileLookup="true"

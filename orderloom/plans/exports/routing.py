@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from orderloom.business import RENAMED_SHOPS
 from orderloom.functions.dates import ISO_DAY
-from orderloom.operators.sequences import with_running_totals
+from orderloom.operators.joins import with_group_totals
+from orderloom.operators.sequences import with_positions, with_running_totals
 from orderloom.sinks.tables import SHOP_FOLDER, in_shop_folders
 from orderloom.sources.tables import read_table
 from orderloom.workspace import output_folder, path_exists
 
 RUN = ("shop", "run_at")
 
+# The most files of one run that a single task ranks.
+FILES_PER_WINDOW = 10_000
+
 
 def is_workbook(file_name: Column | str) -> Column:
     return F.regexp_like(file_name, F.lit(r"(?i)\.xlsx\z"))
@@ -26,6 +30,22 @@ def shop_of(file_name: Column | str) -> Column:
     return shop.otherwise(name)
 
 
+def _ranked(workbooks: DataFrame) -> DataFrame:
+    """Add each file's `age`, its place in its run from the newest on, and the run's `largest` file.
+
+    A run is a handful of files. If one is measured to be very long, runs are split over tasks instead.
+    """
+    run, oldest_first = (*RUN, "skipped"), ("modified_at", "file_id")
+    size = F.struct("size_bytes", "file_id")
+    if workbooks.groupBy(*run).count().where(F.col("count") > FILES_PER_WINDOW).isEmpty():
+        newest_first = Window.partitionBy(*run).orderBy(*map(F.desc, oldest_first))
+        largest = F.max(size).over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return workbooks.withColumns({"age": F.row_number().over(newest_first) - 1, "largest": largest})
+    numbered = with_positions(workbooks, run, oldest_first)
+    aged = numbered.withColumn("age", (F.col("group_rows") - F.col("position")).cast("int"))
+    return with_group_totals(aged, run, {"largest": (F.max, size)}, spread_by="file_id")
+
+
 def route_files(files: DataFrame, newest_file_offset: int = 1) -> DataFrame:
     """Give each workbook its shop, its `file_role` and, for a day export, its `file_day`.
 
@@ -34,26 +54,14 @@ def route_files(files: DataFrame, newest_file_offset: int = 1) -> DataFrame:
     export and therefore lies `newest_file_offset` days after the run. Unreadable files and the job's own
     earlier output are "skipped".
 
-    Only a few numbers per file are ranked, within one shop's one run; contents stay out of this shuffle.
+    Only a few numbers per file are ranked; contents stay out of this shuffle.
     """
     name = F.col("file_name")
     own_output = name.startswith("day-") | name.startswith("year-") | name.rlike(r"(?i)\Adaily-summary\.xlsx\z")
-    workbooks = files.where(is_workbook(name)).withColumns(
-        {"shop": shop_of(name), "skipped_id": F.when(F.isnull("csv_text") | own_output, F.col("file_id"))}
-    )
-    newest_first = Window.partitionBy(*RUN, "skipped_id").orderBy(F.desc("modified_at"), F.desc("file_id"))
-    whole_run = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = workbooks.withColumns(
-        {
-            "age": F.row_number().over(newest_first) - 1,
-            "largest": F.max(F.struct("size_bytes", "file_id")).over(whole_run),
-        }
-    )
-    role = (
-        F.when(F.isnotnull("skipped_id"), "skipped")
-        .when(F.col("file_id") == F.col("largest.file_id"), "year")
-        .otherwise("day")
-    )
+    skipped = (F.isnull("csv_text") | own_output).alias("skipped")
+    workbooks = files.where(is_workbook(name)).withColumn("shop", shop_of(name))
+    ranked = _ranked(workbooks.select("file_id", *RUN, skipped, "modified_at", "size_bytes"))
+    role = F.when(F.col("skipped"), "skipped").when(F.expr("file_id = largest.file_id"), "year").otherwise("day")
     day = F.date_add(F.to_date("run_at"), newest_file_offset - F.col("age"))
     return ranked.select("file_id", *RUN, role.alias("file_role"), F.when(role == "day", day).alias("file_day"))
 

@@ -23,6 +23,6 @@ def with_new_ids(rows: DataFrame, data_dir: str, name: str, order: Sequence[str]
     return rows.join(ids, list(order), "left")
 
 
-def land(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Append `rows` to the table `name` in its declared shape."""
-    fit_to_schema(rows, StructType.fromDDL(SCHEMAS[name])).write.mode("append").parquet(table_path(data_dir, name))
+def land(rows: DataFrame, data_dir: str, name: str, mode: str = "append") -> None:
+    """Write `rows` to the table `name` in its declared shape."""
+    fit_to_schema(rows, StructType.fromDDL(SCHEMAS[name])).write.mode(mode).parquet(table_path(data_dir, name))

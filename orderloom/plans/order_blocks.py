@@ -115,7 +115,11 @@ def roll_day_blocks(store: Store, versions: DataFrame, feed: Feed, run_date: dat
     if run_date < last_run:
         raise ValueError(f"The day blocks in {store.folder} are already as of {last_run}.")
     if not store.has("day_blocks"):
-        store.append("day_blocks", day_blocks(versions, feed, yesterday))
+        # Yesterday's unfinished blocks get files of their own, so replacing them leaves the history alone.
+        history = day_blocks(versions, feed, yesterday)
+        finished = F.col("batch_label") < feed.day_label(F.lit(yesterday))
+        store.append("day_blocks", history.where(finished))
+        store.append("day_blocks", history.where(~finished))
 
     since = min(yesterday, last_run)
     labels = F.transform(F.sequence(F.lit(since), F.lit(run_date)), feed.day_label)

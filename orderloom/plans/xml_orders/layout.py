@@ -14,10 +14,12 @@ from orderloom.plans.sheets.blocks import WEEK_FOOTER, WEEK_MARKER
 from orderloom.plans.xml_orders.shop_tables import monthly_week_batches
 from orderloom.sinks.published import CSV_OPTIONS
 from orderloom.sinks.tables import SHOP_FOLDER
+from orderloom.sinks.workbooks import write_workbooks
 from orderloom.sources.xml_feed import ORDER_FIELDS
 from orderloom.workspace import output_folder
 
 SPACER_ROWS = 5
+ROWS_PER_WORKBOOK = 20_000
 
 # The header row of a sheet: a title for each order column.
 SHEET_HEADER = """
@@ -75,6 +77,16 @@ def write_sheets(sheets: DataFrame, path: str) -> None:
     )
 
 
+def write_sheet_workbooks(sheets: DataFrame, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK) -> DataFrame:
+    """Write each sheet as `<shop>_<month>_1.xlsx`, continued in `_2` and so on, and list the workbooks."""
+    part = F.expr(f"(row_no - 1) div {rows_per_workbook:d} + 1")
+    name = F.format_string("%s_%s_%d.xlsx", folder_name(F.col("shop")), "batch_month", part)
+    books = sheets.groupBy(*_SHEET, name.alias("file_name"))
+    rows = F.sort_array(F.collect_list(F.struct("row_no", F.array(*ORDER_FIELDS).alias("cells"))))["cells"]
+    write_workbooks(books.agg(rows.alias("rows")).select("file_name", "batch_month", "rows"), folder)
+    return books.agg(F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"))
+
+
 def month_sheet_layout(
     spark: SparkSession,
     data_dir: str,
@@ -93,3 +105,21 @@ def month_sheet_layout(
     write_sheets(sheets, f"{folder}/month_sheets")
     columns = F.col("order_id").alias("col_a"), F.col("order_key").alias("col_b")
     return sheets.where(F.isnotnull("order_id")).select(*_SHEET, "row_no", *columns)
+
+
+def month_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    months_back: int = MONTHS_BACK,
+    earlier_runs: Sequence[date] = EARLIER_WEEKLY_RUNS,
+    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+) -> DataFrame:
+    """Do the weekly run and hand its month sheets out as .xlsx workbooks that are small enough to open."""
+    folder = output_folder(spark, out_dir)
+    blocks = monthly_week_batches(
+        spark, data_dir, folder, run_date=run_date, months_back=months_back, earlier_runs=earlier_runs
+    )
+    return write_sheet_workbooks(lay_out_sheets(blocks), f"{folder}/month_workbooks", rows_per_workbook)

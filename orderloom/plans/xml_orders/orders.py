@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.business import DEFAULT_RUN_DATE, FEE_ITEM_NAMES, RETAIL_GROUPS
-from orderloom.functions.dates import DOTTED_DAY, parse_day, parse_timestamp
+from orderloom.business import DEFAULT_RUN_DATE, FEE_ITEM_NAMES, MONTHS_BACK, RETAIL_GROUPS
+from orderloom.functions.dates import DOTTED_DAY, by_end_of, parse_day, parse_timestamp, window_start
 from orderloom.functions.numbers import parse_number
 from orderloom.functions.text import contains_any
 from orderloom.operators.increments import load_new
@@ -76,7 +76,7 @@ def merge_pages(store: Store, pages: DataFrame, fields: Sequence[str] = XML_FEED
     """Merge one load of pages into the stored table `orders`."""
     parsed = materialise(parse_pages(pages, fields))
     set_aside(store, parsed)
-    return upsert(store, "orders", order_versions(parsed), XML_FEED.order, XML_FEED.rank)
+    return upsert(store, "orders", order_versions(parsed), XML_FEED.order, XML_FEED.rank, day="order_day")
 
 
 def goods_of(orders: DataFrame) -> DataFrame:
@@ -112,6 +112,19 @@ def xml_order_upsert(
     return store.read("orders").select("shop", "page_id", "fetched_at", *ORDER_FIELDS)
 
 
+def date_bounded_scan(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """List the orders of a range of days, both ends included, as the feed showed them when it was over.
+
+    Without `first_day`, the range starts on the first of the month three months back.
+    """
+    pages = read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", last_day))
+    first_day = first_day or window_start(last_day, MONTHS_BACK)
+    orders = current_orders(pages, XML_FEED.columns).where(F.col("order_day").between(first_day, last_day))
+    return orders.select("shop", "order_day", *ORDER_FIELDS)
+
+
 def xml_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the goods in each order's current version."""
     return goods_of(current_orders(read_table(spark, data_dir, "xml_pages"), [], ["items"]))

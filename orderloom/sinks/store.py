@@ -55,13 +55,18 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self._read_files(name, self.files(name))
 
-    def ensure(self, name: str, schema: StructType) -> None:
-        """Create the table, empty, if it is missing."""
-        self._tables.setdefault(name, {"schema": schema.jsonValue(), "files": []})
+    def ensure(self, name: str, schema: StructType, cluster_by: str | None = None) -> None:
+        """Create the table, empty, if it is missing.
+
+        Rows that are equal in the SQL expression `cluster_by` are written to the same files. Name something
+        that the rows of one change have in common, such as their week, and `remove` rewrites few files.
+        """
+        self._tables.setdefault(name, {"schema": schema.jsonValue(), "files": [], "cluster_by": cluster_by})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "files": self._write(name, rows)}
+        self.ensure(name, rows.schema)
+        self._tables[name] |= {"schema": rows.schema.jsonValue(), "files": self._write(name, rows)}
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, missing_text: str | None = None) -> DataFrame:
@@ -114,6 +119,8 @@ class Store:
         return f"{self.folder}/_commits/{number:010d}.json"
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
+        if cluster_by := self._tables[name].get("cluster_by"):
+            rows = rows.withColumn("_cluster", F.expr(cluster_by)).hint("rebalance", "_cluster").drop("_cluster")
         load = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{load}")
         return [f"{load}/{file.getPath().getName()}" for file in self._glob(f"{load}/*.parquet")]

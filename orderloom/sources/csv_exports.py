@@ -14,9 +14,11 @@ from orderloom.functions.text import empty_to_null
 from orderloom.sources.tables import read_files
 
 # RFC 4180. All repetition is possessive, which keeps matching linear and off the stack for any length.
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_ROW = rf"(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)(?:(?:\r?\n)++|\z)"
+_QUOTED = '(?:"[^"]*+")++(?!")'
+_CELL = f"(?:{_QUOTED})?+[^,]*+"
+# A row is matched in runs from quote to quote. Only a quote at the start of a cell opens a quoted part.
+_CELLS = rf'(?:{_QUOTED}|(?!"))(?:[^"\r\n]++|(?<=,){_QUOTED}|(?<!,)"|\r(?!\n))*+'
+_ROW = rf"(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELLS})(?:(?:\r?\n)++|\z)"
 # Text that is no row, like an open quote, is swallowed to the end and shows as an empty last row.
 _ROW_OR_REST = f"{_ROW}|(?s:.++)"
 
@@ -28,7 +30,7 @@ def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv")
 
 
 def _unquoted(cell: Column) -> Column:
-    quoted_part = rf'\A"({_INSIDE_QUOTES})"'
+    quoted_part = r'\A"((?:[^"]++|"")*+)"'
     inside = F.replace(F.regexp_extract(cell, quoted_part, 1), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), F.concat(inside, F.regexp_replace(cell, quoted_part, ""))).otherwise(cell)
 

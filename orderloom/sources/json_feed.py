@@ -7,6 +7,7 @@ Bodies are parsed in Arrow batches by the standard library's C parser. Spark's J
 import json
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -114,7 +115,7 @@ def read_details(details: DataFrame, fields: Sequence[str]) -> DataFrame:
     return explode_parsed(details, "body", detail, ", ".join(columns))
 
 
-def _flattened(body: str | None) -> Iterator[tuple[str | None, dict]]:
+def _flattened(body: str | None, endings: tuple[str, ...]) -> Iterator[tuple[str | None, dict]]:
     order = parse_object(body, objects_as=tuple)
     if order is None:
         return
@@ -127,14 +128,16 @@ def _flattened(body: str | None) -> Iterator[tuple[str | None, dict]]:
             pending.extend((f"{path}.{key}", child) for key, child in reversed(value))
         elif isinstance(value, list):
             pending.extend((f"{path}[{no}]", value[no - 1]) for no in range(len(value), 0, -1))
-        else:
+        elif not endings or path.lower().endswith(endings):
             leaves[path] = _as_text(value)
     yield group_link, leaves
 
 
-def read_leaves(details: DataFrame) -> DataFrame:
+def read_leaves(details: DataFrame, endings: Sequence[str] = ()) -> DataFrame:
     """Replace each readable `body` by the map `leaves`, from paths like `tags[3].name` to their text.
 
-    A customer group that is given as a link is left out of the map and returned as `group_link`.
+    A customer group that is given as a link is left out of the map and returned as `group_link`. With
+    `endings`, the map holds only the paths that end in one of them, in any case.
     """
-    return explode_parsed(details, "body", _flattened, "group_link string, leaves map<string,string>")
+    flatten = partial(_flattened, endings=tuple(ending.lower() for ending in endings))
+    return explode_parsed(details, "body", flatten, "group_link string, leaves map<string,string>")

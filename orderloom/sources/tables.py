@@ -59,16 +59,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as files are added to it, in micro-batches that are sized to the cluster."""
+    """Follow a table as files are added to it, in micro-batches that are sized to the cluster.
+
+    A micro-batch is often a single file, so its documents are dealt out to all cores for parsing.
+    """
     # A stream insists on a folder unless its path is a pattern, and a table may be a single file.
     pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", data_dir.rstrip("/")) + f"/{{{name}}}.parquet"
-    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return (
+    cores = spark.sparkContext.defaultParallelism
+    rows = (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * cores)
         .option("maxFileAge", "36500d")  # A late file keeps its old modification time and still counts.
         .parquet(pattern)
     )
+    return rows.repartition(cores, rows.columns[0]) if name in _DOCUMENT_TABLES else rows
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

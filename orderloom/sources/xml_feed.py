@@ -7,6 +7,7 @@ task on a malformed page and parses it again for every field.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import count
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -134,23 +135,29 @@ def read_orders(
     return explode_parsed(pages, "body", orders, ", ".join(["order_pos int", *columns]))
 
 
+def _steps(parent: Element) -> list[str]:
+    """The tags of an element's children, numbered from 1 where a tag is repeated."""
+    tags = [child.tag for child in parent]
+    if len(set(tags)) == len(tags):
+        return tags
+    numbers = {tag: count(1) for tag, times in Counter(tags).items() if times > 1}
+    return [f"{tag}[{next(numbers[tag])}]" if tag in numbers else tag for tag in tags]
+
+
 def _leaves(body: str | None) -> Iterator[tuple[int, str, str]]:
     root = parse_page(body)
-    pending = [] if root is None else [(no, "", order) for no, order in enumerate(root.iter("Order"), 1)]
-    while pending:
-        position, path, element = pending.pop()
-        below = f"{path}/" if path else ""
-        for name, value in element.items():
-            yield position, f"{below}@{name}", value
-        if len(element) == 0:
-            yield position, path, (element.text or "").strip(WHITE_SPACE)
-            continue
-        siblings = Counter(child.tag for child in element)
-        unvisited = dict(siblings)
-        for child in element[::-1]:
-            step = child.tag if siblings[child.tag] == 1 else f"{child.tag}[{unvisited[child.tag]}]"
-            unvisited[child.tag] -= 1
-            pending.append((position, below + step, child))
+    for position, order in enumerate(() if root is None else root.iter("Order"), 1):
+        pending = [("", [""], [order])]
+        while pending:
+            above, steps, siblings = pending.pop()
+            for step, element in zip(steps, siblings, strict=True):
+                path = above + step
+                for name, value in element.items():
+                    yield position, f"{path}/@{name}" if path else f"@{name}", value
+                if len(element):
+                    pending.append((f"{path}/" if path else "", _steps(element), element))
+                else:
+                    yield position, path, (element.text or "").strip(WHITE_SPACE)
 
 
 def read_leaves(pages: DataFrame) -> DataFrame:

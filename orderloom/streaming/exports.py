@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from orderloom.business import EXPORT_HEADERS
 from orderloom.functions.dates import monday_of, months_of_week, range_label, week_of
 from orderloom.functions.text import is_filled
-from orderloom.plans.costing.report import FEE_SHARES, ORDER, as_report, with_fee_shares
+from orderloom.operators.columns import fit_to_schema
+from orderloom.plans.costing.report import FEE_SHARES, ORDER, cost_lines, with_line_totals
 from orderloom.plans.costing.selection import settled_lines
-from orderloom.plans.costing.shipping import with_shipping_label
-from orderloom.plans.costing.vat import with_prices
 from orderloom.plans.daily.loading import merge_exports, stored_summary
 from orderloom.plans.exports.loading import typed_orders
 from orderloom.plans.exports.routing import is_workbook, shop_of
@@ -23,6 +22,8 @@ REQUIRED_HEADERS = [
     EXPORT_HEADERS[name] for name in ("order_no", "order_date", "discount", "shipping_fee", "handling_fee")
 ]
 
+_COSTING_INPUT = ["line_id", *ORDER, "order_month", "sku", "shipping_mode", "quantity", "unit_net_price", *FEE_SHARES]
+
 
 def _verdict() -> Column:
     return (
@@ -58,12 +59,14 @@ def update_week_counts(store: Store, counts: DataFrame) -> None:
 
 
 def add_costed_lines(store: Store, lines: DataFrame, vat_rates: DataFrame, rules: DataFrame) -> None:
-    """Add arriving settled lines to `costed_lines`, and spread the fees of their orders anew."""
-    arrived = with_shipping_label(with_prices(lines, vat_rates), rules)
+    """Add arriving settled lines to `costed_lines`, and cost the earlier lines of their orders anew."""
     if store.has("costed_lines"):
-        orders = lines.where(is_filled("order_no")).select(*ORDER)
-        arrived = arrived.unionByName(store.remove("costed_lines", orders).drop(*FEE_SHARES.values()))
-    store.append("costed_lines", with_fee_shares(arrived))
+        lines = materialise(lines)
+        earlier = store.remove("costed_lines", lines.where(is_filled("order_no")).select(*ORDER))
+        lines = lines.union(fit_to_schema(earlier, lines.schema))
+    costed = cost_lines(lines, vat_rates, rules)
+    store.ensure("costed_lines", costed.schema, cluster_by="order_month")
+    store.append("costed_lines", costed)
 
 
 def stream_export_intake(
@@ -111,8 +114,9 @@ def stream_line_costing(
         add_costed_lines(store, lines, vat_rates, rules)
 
     folder = f"{output_folder(spark, out_dir)}/stream_line_costing"
-    store = run_stream(settled_lines(stream_table(spark, data_dir, "order_lines")), folder, load, follow=follow)
-    return as_report(store.read("costed_lines")).select(
+    lines = settled_lines(stream_table(spark, data_dir, "order_lines")).select(_COSTING_INPUT)
+    store = run_stream(lines, folder, load, follow=follow)
+    return with_line_totals(store.read("costed_lines")).select(
         *("line_id", *ORDER, "order_month", "sku", "shipping_label", "net", "vat_pct", "gross"),
         *(*FEE_SHARES.values(), "total_gross", "total_net"),
     )

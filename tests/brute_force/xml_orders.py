@@ -89,6 +89,12 @@ def xml_order_upsert(data_dir):
     return [only(row, "shop", "page_id", "fetched_at", *ORDER_FIELDS) for row in _current(_retail(data_dir))]
 
 
+def date_bounded_scan(data_dir, first_day=date(2025, 7, 1), last_day=TODAY):
+    for order in _current(_retail(data_dir), last_day):
+        if order["day"] and first_day <= order["day"] <= last_day:
+            yield {"order_day": order["day"], **only(order, "shop", *ORDER_FIELDS)}
+
+
 def xml_order_items(data_dir):
     for order in _current(_retail(data_dir)):
         for position, item in enumerate(_find(order["element"], "Items/Item"), 1):

@@ -68,3 +68,11 @@ def landing(tmp_path) -> Landing:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps small shuffles in all their partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from orderloom.plans.exports import nightly
+from orderloom.plain_sql import statement
+from orderloom.plans.exports import nightly, routing
 from orderloom.plans.exports.folders import export_scan, workbook_scan
 from orderloom.plans.exports.headers import union_ragged
 from orderloom.plans.exports.loading import append_load
@@ -21,7 +22,7 @@ from orderloom.sources.tables import read_table
 from tests.brute_force import exports
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_commit
-from tests.support.tables import files_under, rows_of
+from tests.support.tables import files_under, rows_of, run_sql
 
 DAY_HEADER = "Nettó Összesen,Kedvezmény,Szállítási Díj,Kezelési Költség\n"
 
@@ -48,6 +49,11 @@ def test_the_dating_of_day_exports_can_be_shifted(spark, landing):
     assert routes.orderBy("file_id").first().file_day == date(2025, 9, 1)
 
 
+def test_runs_too_long_for_one_task_are_routed_alike(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(routing, "FILES_PER_WINDOW", 1)
+    assert_same_rows(export_file_routing(spark, odd_dir), run_sql(odd_dir, statement("export_file_routing")))
+
+
 def test_routing_again_changes_no_file(spark, odd_dir, out_dir):
     first = export_file_routing(spark, odd_dir, out_dir).count()
     written = files_under(out_dir)

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from orderloom.jobs import JOBS
 from orderloom.plans.audits.paging import audit_requests
 from orderloom.plans.xml_orders.archive import write_order_documents
 from orderloom.sinks.store import Store
+from orderloom.sources.workbooks import read_sheets
 from tests.brute_force import json_orders, xml_orders
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_commit
@@ -119,6 +121,29 @@ def test_month_sheets_are_written_in_row_order(spark, odd_dir, out_dir):
             assert sheet[row["row_no"] - 1][:2] == [row["col_a"], row["col_b"] or ""]
 
 
+def test_month_workbooks_continue_each_other_without_gaps(spark, odd_dir, out_dir):
+    books = JOBS["month_workbooks"](spark, odd_dir, out_dir, rows_per_workbook=7).collect()
+    assert max(book.last_row - book.first_row + 1 for book in books) == 7
+    found = {}
+    for book in books:
+        cells = read_sheets(Path(out_dir, "month_workbooks", book.file_name).read_bytes())[book.batch_month]
+        sheet = book.shop, book.batch_month
+        found |= {(*sheet, book.first_row + row - 1, column): text for row, column, text in cells if column <= 2}
+    assert found == {
+        (row["shop"], row["batch_month"], row["row_no"], no): text
+        for row in xml_orders.month_sheet_layout(odd_dir)
+        for no, text in enumerate((row["col_a"], row["col_b"]), 1)
+        if text
+    }
+
+
+def test_a_range_of_days_is_listed_as_it_stood_at_its_end(spark, odd_dir):
+    days = {"first_day": date(2025, 8, 31), "last_day": date(2025, 9, 10)}
+    expected = list(xml_orders.date_bounded_scan(odd_dir, **days))
+    assert expected
+    assert_same_rows(JOBS["date_bounded_scan"](spark, odd_dir, **days), expected)
+
+
 def test_unusable_json_input_is_set_aside(spark, odd_dir, out_dir):
     JOBS["json_order_table"](spark, odd_dir, out_dir)
     JOBS["stub_detail_gaps"](spark, odd_dir, out_dir)

@@ -1,7 +1,9 @@
 """Fetching and landing. The feeds, their addresses and all credentials are made up for the tests."""
 
+import io
 import json
 import os
+import zipfile
 from datetime import date
 from urllib.parse import urlsplit
 
@@ -113,3 +115,38 @@ def test_downloaded_workbooks_reach_the_nightly_summary_once(spark, tmp_path, la
     assert landed.select("file_name", "readable").collect() == list(zip(files, [True, True, False]))
     assert JOBS["land_downloads"](spark, str(downloads), landing.path).isEmpty()
     assert JOBS["nightly_export_run"](spark, landing.path).first()[:5] == ("bolt", 1, 1, 1, 9.5)
+
+
+def with_second_sheet(first: bytes, second: bytes, title: str) -> bytes:
+    """The workbook `first` with the sheet of `second` added to it."""
+    own, other = (zipfile.ZipFile(io.BytesIO(content)) for content in (first, second))
+    parts = {name: own.read(name).decode() for name in own.namelist()}
+    parts["xl/second.xml"] = other.read("xl/worksheets/sheet1.xml").decode()
+    additions = {
+        "</sheets>": f'<sheet name="{title}" sheetId="2" r:id="rId2"/>',
+        "</Relationships>": '<Relationship Id="rId2" Target="second.xml"/>',
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as book:
+        for name, part in parts.items():
+            for end, element in additions.items():
+                part = part.replace(end, element + end)
+            book.writestr(name, part)
+    return content.getvalue()
+
+
+def test_old_workbooks_are_imported_sheet_by_sheet(spark, tmp_path_factory, out_dir):
+    folder = tmp_path_factory.mktemp("books")
+    days = [["Order_Id"], ["Day: 2025.10.14"], ["7"], ["7"], ["8"], ["Orders on day:", "2"], [], ["", "note"]]
+    weeks = [["Order_Id"], ["Week: 2025.09.01-2025.09.07"], ["9"]]
+    content = with_second_sheet(workbook_bytes(days, "Napok"), workbook_bytes(weeks), "2025-09")
+    (folder / "bolt_orders.xlsx").write_bytes(content)
+    # Cut off on purpose for this test.
+    (folder / "masik_orders.xlsx").write_bytes(content[:300])
+
+    JOBS["import_old_workbooks"](spark, str(folder), out_dir)
+    books = JOBS["import_old_workbooks"](spark, str(folder), out_dir).orderBy("book_id")
+    listed = books.selectExpr("book_id", "shop", "sheets", "sheet_rows", "problem IS NULL").collect()
+    assert listed == [(1, "bolt", 2, 11, True), (2, "masik", 0, 0, False)]
+    blocks = JOBS["batch_distinct_orders"](spark, out_dir).select("sheet_name", "last_row", "orders")
+    assert sorted(blocks.collect()) == [("2025-09", 3, 1), ("Napok", 8, 2)]

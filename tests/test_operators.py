@@ -26,13 +26,6 @@ def skewed(spark):
     return spark.range(6_000).select("id", key, F.nullif(F.col("id") * 7 % 11, F.lit(0)).alias("value"))
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def largest_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

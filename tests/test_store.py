@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from orderloom.operators.increments import parse_once
+from orderloom.operators.upserts import upsert
 from orderloom.sinks.store import Store, replace_at_once
 from orderloom.workspace import materialise, path_exists, scratch_scope, shared_root
 
@@ -49,6 +50,18 @@ def test_removing_rewrites_only_the_files_with_a_match(spark, out_dir):
     assert set(untouched) < set(store.files("a"))
 
 
+def test_corrections_to_one_week_leave_the_files_of_the_others_alone(spark, out_dir, uncoalesced):
+    store = Store(spark, out_dir)
+    year = spark.range(3_640).selectExpr("id", "date_add(DATE '2024-01-01', int(id / 10)) AS day", "1 AS version")
+    upsert(store, "a", year, ["id"], ["version"], day="day")
+    for version in (2, 3):
+        before = set(store.files("a"))
+        last_week = year.where("id >= 3570").selectExpr("id", "day", f"{version} AS version")
+        upsert(store, "a", last_week, ["id"], ["version"], day="day")
+        assert len(before - set(store.files("a"))) == 1 < len(before)
+    assert dict(store.read("a").groupBy("version").count().collect()) == {1: 3_570, 3: 70}
+
+
 def test_the_second_of_two_writers_is_refused(spark, out_dir):
     first, second = Store(spark, out_dir), Store(spark, out_dir)
     first.commit()
