@@ -30,8 +30,9 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._commits = len(self._glob("_commits/*.json"))
-        state = json.loads(self._read_text(self._commit_path(self._commits))) if self._commits else {}
+        commits = self._glob("_commits/*.json")
+        self._version = int(commits[-1].getPath().getName().removesuffix(".json")) if commits else 0
+        state = json.loads(self._read_text(self._commit_path(self._version))) if commits else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self.progress: dict = state.get("progress", {})
 
@@ -105,7 +106,7 @@ class Store:
     def commit(self) -> None:
         """Show all changes to other readers at once."""
         file_system, draft = hadoop_path(self.spark, f"{self.folder}/_commits/{uuid.uuid4().hex}.draft")
-        _, final = hadoop_path(self.spark, self._commit_path(self._commits + 1))
+        _, final = hadoop_path(self.spark, self._commit_path(self._version + 1))
         stream = file_system.create(draft)
         try:
             stream.write(json.dumps({"tables": self._tables, "progress": self.progress}).encode())
@@ -113,7 +114,7 @@ class Store:
             stream.close()
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"Another writer changed {self.folder} meanwhile; run this job again.")
-        self._commits += 1
+        self._version += 1
 
     def _commit_path(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:010d}.json"
@@ -130,6 +131,7 @@ class Store:
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
     def _glob(self, pattern: str) -> Sequence:
+        """The status of each matching file, in the order of their names."""
         file_system, location = hadoop_path(self.spark, f"{self.folder}/{pattern}")
         return file_system.globStatus(location) or []
 

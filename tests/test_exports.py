@@ -104,6 +104,7 @@ def test_a_folder_of_texts_is_read_and_its_unreadable_files_are_listed(spark, od
     folder, files = tmp_path_factory.mktemp("texts"), rows_of(odd_dir, "export_files")
     for file in files:
         (folder / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "\n").encode())
+    # Made up for this test, in the wrong encoding.
     (folder / "latin.csv").write_bytes("Dátum\n1".encode("latin-1"))
 
     records = export_scan(spark, str(folder), out_dir).select("name", "record_no", "cells", "ragged")
@@ -117,7 +118,7 @@ def test_a_folder_of_texts_is_read_and_its_unreadable_files_are_listed(spark, od
 def test_a_damaged_workbook_is_listed_and_the_others_are_read(spark, tmp_path_factory, out_dir):
     folder, content = tmp_path_factory.mktemp("books"), workbook_bytes([["Dátum"], [], ["2025-01-02"]])
     (folder / "whole.xlsx").write_bytes(content)
-    # Cut off on purpose for this test.
+    # A damaged workbook, made up for this test.
     (folder / "cut.xlsx").write_bytes(content[:300])
     assert workbook_scan(spark, str(folder), out_dir).collect() == [("whole.xlsx", 2, 1, "Dátum", "2025-01-02")]
     assert spark.read.parquet(f"{out_dir}/workbook_scan/unreadable_books").select("name").collect() == [("cut.xlsx",)]

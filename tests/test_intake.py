@@ -141,7 +141,7 @@ def test_old_workbooks_are_imported_sheet_by_sheet(spark, tmp_path_factory, out_
     weeks = [["Order_Id"], ["Week: 2025.09.01-2025.09.07"], ["9"]]
     content = with_second_sheet(workbook_bytes(days, "Napok"), workbook_bytes(weeks), "2025-09")
     (folder / "bolt_orders.xlsx").write_bytes(content)
-    # Cut off on purpose for this test.
+    # A damaged workbook, made up for this test.
     (folder / "masik_orders.xlsx").write_bytes(content[:300])
 
     JOBS["import_old_workbooks"](spark, str(folder), out_dir)

@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all, and scratch data goes to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -40,6 +41,13 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, out_dir):
     assert (ids(earlier), ids(later)) == ([0, 1], [5])
 
 
+def test_only_the_last_commit_is_needed(spark, out_dir):
+    for rows in (1, 2):
+        replace_at_once(spark.range(rows), out_dir, "a")
+    min(Path(out_dir).glob("_commits/*.json")).unlink()
+    assert ids(Store(spark, out_dir).read("a")) == [0, 1]
+
+
 def test_removing_rewrites_only_the_files_with_a_match(spark, out_dir):
     store = Store(spark, out_dir)
     store.append("a", spark.range(0, 3, numPartitions=1))
