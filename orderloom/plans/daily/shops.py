@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.business import EXCLUDED_TITLES
 from orderloom.functions.numbers import or_zero
 from orderloom.functions.text import folded, trimmed, underscored
+from orderloom.operators.sequences import with_positions
 from orderloom.operators.versions import earliest
 from orderloom.sources.tables import read_table
 
@@ -22,12 +23,12 @@ def shops_to_visit(shop_list: DataFrame, excluded_titles: Sequence[str] = EXCLUD
     """The first entry of each title, whatever its case, in list order and without blank or excluded ones."""
     entries = shop_list.withColumn("spelling", folded("shop_title"))
     wanted = entries.where(~F.col("spelling").isin("", *[title.lower() for title in excluded_titles]))
-    return earliest(wanted, ["spelling"], ["entry_no"]).select(
+    return with_positions(earliest(wanted, ["spelling"], ["entry_no"]), [], ["entry_no"]).select(
         "entry_no",
         "shop",
         trimmed("shop_title").alias("title"),
         underscored("shop_title").alias("canonical_title"),
-        F.row_number().over(Window.orderBy("entry_no")).cast("bigint").alias("visit_no"),
+        F.col("position").alias("visit_no"),
     )
 
 

@@ -38,7 +38,7 @@ def first_purchases(lines: DataFrame) -> DataFrame:
     return bought.agg(F.min(parse_day("order_date")).alias("first_day")).dropna()
 
 
-def _learn(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+def learn_rankings(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The purchases with their customer's `signature` and number `owned`, and a ranking per signature."""
     customers = purchases.select("customer").distinct().count()
     popularity = materialise(purchases.groupBy("sku").agg((F.count("*") / customers).alias("share")))
@@ -76,11 +76,14 @@ def _suggest(profiled: DataFrame, rankings: DataFrame, consulted: Column, count:
     return unbought.select("customer", place.alias("suggestion_no"), "sku").where(F.col("suggestion_no") <= count)
 
 
-def recommend(purchases: DataFrame, count: int = SUGGESTIONS) -> tuple[DataFrame, DataFrame]:
-    """Personal suggestions for distinct `purchases`, and the plainly most popular products to compare with."""
-    profiled, rankings = _learn(purchases.select("customer", "sku"))
-    personal = _suggest(profiled, rankings, F.array("signature", F.lit(_OVERALL)), count)
-    return personal, _suggest(profiled, rankings, F.lit([_OVERALL]), count)
+def personal_suggestions(profiled: DataFrame, rankings: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
+    """Suggestions by each customer's signature, with popular products where that has too few."""
+    return _suggest(profiled, rankings, F.array("signature", F.lit(_OVERALL)), count)
+
+
+def popular_suggestions(profiled: DataFrame, rankings: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
+    """The plainly most popular products that each customer lacks, as the baseline to compare with."""
+    return _suggest(profiled, rankings.where(F.col("signature") == _OVERALL), F.lit([_OVERALL]), count)
 
 
 def product_recommendations(
@@ -89,11 +92,14 @@ def product_recommendations(
     """Suggest five products to each customer known before `holdout_from`; report how many then bought one."""
     folder = output_folder(spark, out_dir)
     purchases = materialise(first_purchases(read_table(spark, data_dir, "order_lines")))
-    personal, popular = recommend(purchases.where(F.col("first_day") < holdout_from))
-    written = save_table(personal, folder, "product_recommendations")
+    profiled, rankings = learn_rankings(purchases.where(F.col("first_day") < holdout_from).drop("first_day"))
+    written = save_table(personal_suggestions(profiled, rankings), folder, "product_recommendations")
 
+    # Only customers who came back can be hits, so the baseline is worked out for them alone.
+    later = purchases.where(F.col("first_day") >= holdout_from)
+    popular = popular_suggestions(profiled.join(later.select("customer").distinct(), "customer", "semi"), rankings)
     offered = written.withColumn("personal", F.lit(True)).unionByName(popular.withColumn("personal", F.lit(False)))
-    taken = offered.join(purchases.where(F.col("first_day") >= holdout_from), ["customer", "sku"], "semi")
+    taken = offered.join(later, ["customer", "sku"], "semi")
     hits = taken.agg(
         F.count_distinct(F.when(F.col("personal"), F.col("customer"))).alias("hits"),
         F.count_distinct(F.when(~F.col("personal"), F.col("customer"))).alias("baseline_hits"),

@@ -50,7 +50,9 @@ def _standardised_point(customers: DataFrame) -> Column:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    weighted = in_fixed_order(points.groupBy("point").count()).withColumn("features", array_to_vector("point"))
+    """Fit on the cells of a fine grid, weighted by their customers, so that the passes do not grow with those."""
+    cell = F.array([F.round(F.col("point")[axis], 2) for axis in range(len(MEASURES))]).alias("point")
+    weighted = in_fixed_order(points.groupBy(cell).count()).withColumn("features", array_to_vector("point"))
     if weighted.count() <= segments:
         return sorted(row.point for row in weighted.take(segments))
     fits = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.01).fit(weighted) for seed in SEEDS]

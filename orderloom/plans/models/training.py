@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 # By default, models learn from the orders before this day and are measured on those from it on.
 HOLDOUT_FROM = date(2025, 7, 1)
 
-_ROWS_PER_PARTITION = 500_000
+_ROWS_PER_PARTITION = 100_000
 
 
 def in_fixed_order(rows: DataFrame) -> DataFrame:
