@@ -74,8 +74,8 @@ def nearest_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """For each mode that no rule fits, its number of lines and the rule at the smallest edit distance."""
     modes = lines.groupBy("shipping_mode").agg(F.count("*").alias("line_count"))
     # A filter on the mode alone would be pushed below the count, where the rules would run for every line.
-    unmatched_lines = F.when(is_filled("shipping_mode") & F.isnull("_rule"), F.col("line_count"))
-    unmatched = _with_first_rule(modes, rules).where(unmatched_lines.isNotNull())
+    unmatched_lines = F.col("line_count") * (is_filled("shipping_mode") & F.isnull("_rule")).cast("int")
+    unmatched = _with_first_rule(modes, rules).where(unmatched_lines > 0)
     return _with_best_rule(unmatched.withColumn("_mode", folded("shipping_mode")), rules, _nearest).select(
         "shipping_mode",
         "line_count",
