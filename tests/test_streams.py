@@ -1,5 +1,8 @@
 """Streams give the same result whatever the order of arrival, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -7,6 +10,7 @@ import pytest
 from orderloom.jobs import JOBS
 from orderloom.plain_sql import has_statement, statement
 from orderloom.sinks.store import Store
+from orderloom.sources.tables import table_path
 from tests.brute_force import BRUTE_FORCE, xml_orders
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_commit
@@ -43,6 +47,33 @@ def test_shuffled_arrivals_with_stops_around_the_commit(spark, odd_dir, landing,
     assert_same_rows(result, run_sql(odd_dir, statement(name)) if has_statement(name) else BRUTE_FORCE[name](odd_dir))
 
 
+def test_a_followed_stream_takes_in_files_that_land_while_it_runs(spark, odd_dir, landing, out_dir):
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(JOBS["stream_daily_summary"], spark, landing.path, out_dir, follow=True)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            for file in Path(table_path(odd_dir, "day_orders")).iterdir():
+                Path(table_path(landing.path, "day_orders"), f"late-{file.name}").hardlink_to(file)
+            # The first wait can be ended by a look at the folder that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), run_sql(odd_dir, statement("stream_daily_summary")))
+
+
+def test_a_stream_goes_on_after_its_table_was_written_over_itself(spark, odd_dir, landing, out_dir):
+    exports = rows_of(odd_dir, "day_orders")
+    JOBS["stream_daily_summary"](spark, landing.add(day_orders=exports[::2]).path, out_dir)
+    with Store(spark, f"{out_dir}/stream_daily_summary") as store:
+        store.replace("orders", store.read("orders"))
+    summary = JOBS["stream_daily_summary"](spark, landing.add(day_orders=exports[1::2]).path, out_dir)
+    assert_same_rows(summary, run_sql(odd_dir, statement("stream_daily_summary")))
+
+
 def test_intake_loads_accepted_files_and_quarantines_faulty_ones(spark, odd_dir, out_dir):
     verdicts = JOBS["stream_export_intake"](spark, odd_dir, out_dir).collect()
     store = Store(spark, f"{out_dir}/stream_export_intake")
