@@ -75,7 +75,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Archive the pages under `<out_dir>/warc`, and list what the archives then hold for each page."""
     folder = f"{output_folder(spark, out_dir)}/warc"
     archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
-    records = read_warc(spark, folder, verify=True).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, folder, F.col("record_type").isin("response", "revisit"), verify=True)
     stated_length = F.try_element_at("headers", F.lit("payload-length")).cast("long")
     return records.select(
         page_id_of("record_id").alias("page_id"),

@@ -16,12 +16,19 @@ def register_warc_format(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, *, payloads: bool = True, verify: bool = False) -> DataFrame:
-    """One row per record of the archives at `path`. A damaged file fails the read and is named in the error."""
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", *, payloads: bool = True, verify: bool = False
+) -> DataFrame:
+    """One row per record of the archives at `path` that meets `where`. A damaged file fails the read by name.
+
+    Only `where` is pushed down. Spark keeps one reader for a loaded Python source, so predicates from one use of
+    the DataFrame would also thin out its other uses; a filter that Catalyst cannot reorder holds those back.
+    """
     register_warc_format(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").options(verify=verify, partition_bytes=partition_bytes)
-    return (reader if payloads else reader.schema(HEADER_SCHEMA)).load(path)
+    records = (reader if payloads else reader.schema(HEADER_SCHEMA)).load(path)
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def _record_id(page_id: str) -> Column:

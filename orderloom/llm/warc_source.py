@@ -2,7 +2,8 @@
 
 The reader deals whole files into partitions of similar size. Predicates on the record type and on other header
 fields are pushed down: they are tested as soon as a header is parsed, and the payload of a record that fails them
-is not decoded. Nor is any payload if the schema leaves that column out.
+is not decoded. Nor is any payload if the schema leaves that column out. Spark keeps the pushed predicates with the
+loaded DataFrame, so load anew for each query, or use `warc.read_warc`.
 """
 
 import heapq
