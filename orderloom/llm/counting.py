@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm import ragged
-from orderloom.llm.execution import bounded_batches, checkpointed
+from orderloom.llm.execution import bounded_batches, checkpointed, releasing_shuffles
 from orderloom.operators.joins import shuffle_partitions
+from orderloom.workspace import materialise
 
 # The distinct keys of a block in ascending order, and how often each counts there.
 Tally = tuple[np.ndarray, np.ndarray]
@@ -114,7 +115,8 @@ class TextBlocks:
         """Add up the tallies of all blocks."""
         n_buckets = self._n_buckets
         questions = self._apply(lambda block, *inputs: _ask(block, *tally_block(*inputs), n_buckets), _QUESTIONS, given)
-        return CorpusCounts(checkpointed(questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)))
+        with releasing_shuffles(questions.sparkSession):
+            return CorpusCounts(materialise(questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)))
 
     def map(
         self, function: Callable[..., pa.RecordBatch], schema: StructType, given: Sequence[CorpusCounts]

@@ -20,7 +20,7 @@ BATCH_BYTES = 4 * 1024 * 1024
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, Spark frees the shuffle files of each action when it ends, not at some later collection."""
+    """Within the block, Spark frees the shuffle files of each write when it ends, not at some later collection."""
     return unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
@@ -29,8 +29,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    with releasing_shuffles(spark):
-        return rows.checkpoint()
+    return rows.checkpoint()
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
