@@ -3,8 +3,9 @@
 from datetime import date
 from decimal import Decimal
 
-# The day that jobs report on unless the caller names another one.
+# The day that jobs report on unless the caller names another one, and the weekly runs that led up to it.
 DEFAULT_RUN_DATE = date(2025, 10, 15)
+WEEKLY_RUNS_BEFORE_DEFAULT = (date(2025, 9, 10),)
 
 # How many months of history the weekly blocks and the monthly reports cover.
 MONTHS_BACK = 3

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from types import UnionType
 from typing import Literal, get_args, get_origin
 
 from orderloom.business import DEFAULT_RUN_DATE
@@ -16,6 +17,8 @@ from orderloom.stages import stage
 
 def _option_settings(annotation: object) -> dict:
     """How argparse reads a keyword parameter with this type annotation."""
+    if get_origin(annotation) is UnionType:
+        return _option_settings(get_args(annotation)[0])
     if annotation is bool:
         return {"action": "store_true"}
     if get_origin(annotation) is Literal:

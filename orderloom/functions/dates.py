@@ -36,9 +36,9 @@ def dotted_month(text: Column | str) -> Column:
     return F.date_format(parse_day(text), DOTTED_MONTH)
 
 
-def by_end_of(moment: str, day: date) -> Column:
-    """Whether the column `moment` is not after `day`, as a comparison that Parquet scans can push down."""
-    return F.col(moment) < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
+def by_end_of(moment: str, day: date | None) -> Column:
+    """Whether the column `moment` is not after `day`, if one is given. Parquet scans can push this down."""
+    return F.col(moment) < F.lit(day + timedelta(days=1)).cast("timestamp_ntz") if day else F.lit(True)
 
 
 def window_start(run_date: date, months_back: int) -> date:

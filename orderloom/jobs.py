@@ -11,15 +11,26 @@ from orderloom.plans.customers import identity, loyalty, reach, towns
 from orderloom.plans.daily import loading as daily_loading
 from orderloom.plans.daily import paging, shops, trends
 from orderloom.plans.daily import summary as daily_summary
-from orderloom.plans.exports import cleaning, folders, headers, loading, nightly, publishing, routing, summary
-from orderloom.plans.intake import downloads, feeds, old_books
+from orderloom.plans.exports import (
+    cleaning,
+    folders,
+    headers,
+    loading,
+    nightly,
+    order_lines,
+    publishing,
+    report_books,
+    routing,
+    summary,
+)
+from orderloom.plans.intake import downloads, feeds, old_books, responses
 from orderloom.plans.json_orders import flattening
 from orderloom.plans.json_orders import orders as json_orders
 from orderloom.plans.json_orders import shop_tables as json_shops
 from orderloom.plans.models import failure_risk, forecast, recommendations, segments, vat_rates
 from orderloom.plans.products import baskets, rankings
-from orderloom.plans.sheets import blocks, weeks
-from orderloom.plans.xml_orders import archive, layout, reports
+from orderloom.plans.sheets import blocks, layout, weeks
+from orderloom.plans.xml_orders import archive, reports
 from orderloom.plans.xml_orders import orders as xml_orders
 from orderloom.plans.xml_orders import shop_tables as xml_shops
 from orderloom.streaming import exports as export_streams
@@ -28,7 +39,14 @@ from orderloom.streaming import feeds as feed_streams
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
-    "Intake": (feeds.feed_fetch, downloads.land_downloads, old_books.import_old_workbooks),
+    "Intake": (
+        feeds.feed_fetch,
+        responses.land_feed_responses,
+        downloads.land_downloads,
+        downloads.land_download_folder,
+        old_books.import_old_workbooks,
+        old_books.import_workbook_folder,
+    ),
     "Downloaded exports": (
         nightly.nightly_export_run,
         routing.export_file_routing,
@@ -39,6 +57,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         loading.append_load,
         publishing.publish_daily_summary,
         publishing.publish_cleaned,
+        report_books.monthly_report_book,
+        order_lines.order_lines_from_exports,
         folders.export_scan,
         folders.workbook_scan,
         headers.safe_headers,
@@ -84,8 +104,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         xml_shops.rolling_day_replace,
         xml_shops.monthly_week_batches,
         xml_shops.combine_parts,
-        layout.month_sheet_layout,
-        layout.month_workbooks,
+        archive.daily_xml_archive,
         archive.weekly_xml_archive,
         reports.order_status_history,
         reports.campaign_revenue,
@@ -135,6 +154,12 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         segments.customer_segments,
         recommendations.product_recommendations,
     ),
+    "Sheets for staff": (
+        layout.day_sheet_layout,
+        layout.month_sheet_layout,
+        layout.month_sheet_layout_json,
+        layout.month_workbooks,
+    ),
     "Streams": (
         export_streams.stream_export_intake,
         export_streams.stream_daily_summary,

@@ -9,10 +9,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from orderloom.functions.names import ascii_name, unique_names
 from orderloom.functions.text import null_to_empty
 
-MAX_COLUMNS = 5_000
-OVERFLOW_COLUMN = "other_values"
 ALL = "ALL"
 
+# About the widest table that Spark can still plan and write.
+WIDEST_TABLE = 30_000
+
+
+class TooManyColumns(ValueError):
+    """A table would be wider than Spark can carry."""
+
 
 def fit_to_schema(rows: DataFrame, schema: StructType, missing_text: str | None = None) -> DataFrame:
     """Give `rows` the columns of `schema`, by name. Surplus columns go; absent ones are null.
@@ -35,21 +40,21 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.select([null_to_empty(F.col(name).cast("string")).alias(name) for name in rows.columns])
 
 
-def map_to_columns(
-    rows: DataFrame, column: str, keys: DataFrame | None = None, max_columns: int = MAX_COLUMNS
-) -> DataFrame:
+def map_to_columns(rows: DataFrame, column: str, keys: DataFrame | None = None) -> DataFrame:
     """Replace a map of texts by one safely named column per key, each with its key as the column comment.
 
-    `keys` has one column and lists the keys with repeats; by default they are those that occur. A schema
-    cannot be of any width, so beyond `max_columns` the rarest keys stay together in the map `other_values`.
+    `keys` has one column and lists the keys with repeats; by default they are those that occur. Raises
+    `TooManyColumns` rather than leave a key out.
     """
     keys = rows.select(F.explode(F.map_keys(column))) if keys is None else keys
-    by_use = keys.toDF("key").groupBy("key").count().orderBy(F.desc("count"), "key")
-    commonest = [row.key for row in by_use.limit(max_columns + 1).collect()]
-    chosen = sorted(commonest[:max_columns])
+    chosen = sorted(row[0] for row in keys.distinct().take(WIDEST_TABLE + 1))
+    if len(chosen) > WIDEST_TABLE:
+        raise TooManyColumns(
+            f"There are over {WIDEST_TABLE:,} keys. Use a job that gives them as rows: flatten_json or export_scan."
+        )
 
     kept = rows.drop(column).columns
-    names = unique_names([*kept, OVERFLOW_COLUMN, *map(ascii_name, chosen)], ignore_case=True)[len(kept) + 1 :]
+    names = unique_names([*kept, *map(ascii_name, chosen)], ignore_case=True)[len(kept) :]
     by_key, by_name = StructType(), StructType()
     for key, name in zip(chosen, names, strict=True):
         by_key.add(key, StringType())
@@ -58,10 +63,7 @@ def map_to_columns(
     # Going through JSON fills all columns in one pass over a row's entries, where looking each key up
     # would search the map once per column.
     fields = F.from_json(F.to_json(column), by_key).cast(by_name)
-    wide = [*kept, "_fields.*"]
-    if len(commonest) > max_columns:
-        wide.append(F.map_filter(column, lambda key, _: ~key.isin(chosen)).alias(OVERFLOW_COLUMN))
-    return rows.withColumn("_fields", fields).select(wide)
+    return rows.withColumn("_fields", fields).select(*kept, "_fields.*")
 
 
 def shop_month_totals(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:

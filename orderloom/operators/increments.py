@@ -1,51 +1,40 @@
 """Finding the landed documents that a job has not dealt with yet, so that a run's cost follows the new data."""
 
 from collections.abc import Callable
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import by_end_of
-from orderloom.sinks.store import Store
+from orderloom.operators.joins import keep_matching
+from orderloom.sinks.partitioned import Table
 from orderloom.workspace import materialise
 
 
-def not_yet_in(store: Store, name: str, documents: DataFrame, id_column: str) -> DataFrame:
-    """The documents whose id the stored table `name` lacks, in whatever order they landed.
+def _id_bitmaps(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+    bit = F.expr(f"shiftleft(1L, int({id_column} & 63))")
+    return rows.groupBy(F.shiftright(id_column, 6).alias("stretch")).agg(F.bit_or(bit).alias(name))
 
-    Ids mostly rise as documents land, so the lowest new id lets the scan skip the files of earlier days.
+
+def not_yet_in(table: Table, documents: DataFrame, id_column: str) -> DataFrame | None:
+    """The documents whose id `table` lacks, in whatever order they landed. None if it has them all.
+
+    Ids are compared as bitmaps of 64. They mostly rise as documents land, so the lowest new one lets the scan
+    skip the files of earlier days.
     """
-    if not store.has(name):
+    if not table.exists():
         return documents
-    new_ids = materialise(documents.select(id_column).distinct().join(store.read(name), id_column, "anti"))
+    landed, known = _id_bitmaps(documents, id_column, "landed"), _id_bitmaps(table.read(), id_column, "known")
+    unknown = landed.join(known, "stretch", "left").selectExpr("stretch", "landed & ~coalesce(known, 0L) AS bits")
+    places = unknown.where("bits != 0").withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    new_ids = materialise(places.where("bit_get(bits, place) = 1").selectExpr(f"stretch * 64 + place AS {id_column}"))
     lowest = new_ids.agg(F.min(id_column)).first()[0]
-    return documents.where(F.col(id_column) >= F.lit(lowest)).join(new_ids, id_column, "semi")
+    return None if lowest is None else keep_matching(documents.where(F.col(id_column) >= lowest), new_ids)
 
 
 def parse_once(
-    store: Store, name: str, documents: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFrame]
+    table: Table, documents: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Parse new documents into the stored table `name` and return their rows. Each must give at least one."""
-    return store.append(name, parse(not_yet_in(store, name, documents, id_column)))
-
-
-def load_new(
-    store: Store,
-    documents: DataFrame,
-    load: Callable[[Store, DataFrame], object],
-    *,
-    id_column: str,
-    landed_at: str,
-    day: date,
-) -> None:
-    """Hand the new documents to `load` in two parts: any backlog from before `day`, then the rest.
-
-    Each part is committed with its ids, so trouble with the newest data does not hold the backlog up.
-    """
-    new = not_yet_in(store, "loaded", documents, id_column)
-    earlier = by_end_of(landed_at, day - timedelta(days=1))
-    for part in (new.where(earlier), new.where(~earlier)):
-        with store:
-            load(store, part)
-            store.append("loaded", part.select(id_column))
+    """Parse the new documents into `table`, and return all of it. Each document must give at least one row."""
+    if (new := not_yet_in(table, documents, id_column)) is not None:
+        table.append(parse(new))
+    return table.read()

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 LITERAL_LIMIT = 200
 
+# A key filter has at most 2^21 rows of two longs, which is the broadcast limit.
+_FILTER_ROW_BITS = 21
+
 # `F.sum`, `F.min` or `F.max`, and the value to apply it to.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -64,6 +67,26 @@ def keep_listed(rows: DataFrame, listed: DataFrame, *, spread_by: Column | str)
     return join_lookup(rows, listed, [key], "semi", spread_by=spread_by).select(rows.columns)
 
 
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`rows` without most of those that match no row of `keys`, and without a shuffle of `rows`.
+
+    The keys are folded into a Bloom filter of bounded size, which is broadcast. It lets other keys through once
+    in seventy times at ten million keys, and each key with all its rows or none. Both sides need the same types.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    slot = F.shiftrightunsigned(hashed, 64 - _FILTER_ROW_BITS)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys` in all its columns. Hardly any others are shuffled. Reads `keys` twice."""
+    return thinned(rows, keys).join(keys.distinct(), keys.columns, "semi").select(rows.columns)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], *, spread_by: Column | str
 ) -> DataFrame:

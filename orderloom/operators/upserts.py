@@ -1,48 +1,58 @@
-"""Merging loads into a stored table of current rows, and keeping totals over that table in step."""
+"""Merging loads into a stored table, and keeping totals over that table in step.
 
-from collections.abc import Mapping, Sequence
+Only the folders that lose or gain a row are written anew. Both operators can be repeated after a stop.
+"""
+
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import keep_matching, thinned
 from orderloom.operators.versions import latest
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import PART, Table
+from orderloom.workspace import materialise
 
 
-class Change(NamedTuple):
-    """The stored rows of the keys that a load touched, as they were and as they are now."""
+class Totals(NamedTuple):
+    """A table that is filed like the one it sums up, and how its rows follow from that one's, folder by folder."""
 
-    before: DataFrame
-    after: DataFrame
+    table: Table
+    of: Callable[[DataFrame], DataFrame]
 
 
-def upsert(store: Store, name: str, load: DataFrame, keys: Sequence[str], rank: Sequence[str], *, day: str) -> Change:
-    """Keep the highest-ranking row of each key, so late and repeated loads do no harm.
+def replace_matching(
+    table: Table, keys: DataFrame, rows: DataFrame, *, within: Column | None = None, totals: Totals | None = None
+) -> None:
+    """Put `rows` in place of the stored rows that match a row of `keys` in all its columns.
 
-    `load` is read several times and should be materialised. The stored table is only searched by its key
-    columns; just the rows of the touched keys take part in the merge. Rows are filed by the week of their
-    column `day`, and since corrections concern recent weeks, the files of older ones stay as they are.
+    `within` limits the change to the folders whose `part` meets it. `keys` and `rows` are read several times, so
+    materialise them if they are costly.
     """
-    store.ensure(name, load.schema, cluster_by=f"trunc({day}, 'week')")
-    before = store.remove(name, load.select(*keys))
-    return Change(before, store.append(name, latest(load.unionByName(before), keys, rank)))
-
-
-def adjust_totals(
-    store: Store, name: str, change: Change, groups: Sequence[str], amounts: Mapping[str, Column]
+    parts = []
+    if table.exists():
+        outdated = keep_matching(table.read(within), keys)
+        parts = [row[0] for row in outdated.select(table.part).union(rows.select(table.part)).distinct().collect()]
+        rows = rows.unionByName(table.read(F.col(PART).isin(parts)).join(keys.distinct(), keys.columns, "anti"))
+    if totals:
+        # First, because once the rows have moved, a second attempt can no longer tell which folders they left.
+        totals.table.overwrite(totals.of(rows), parts)
+    table.overwrite(rows, parts)
+
+
+def upsert(
+    table: Table, load: DataFrame, keys: Sequence[str], rank: Sequence[str], totals: Totals | None = None
 ) -> None:
-    """Update the stored number of `orders` and the exact decimal `amounts` of the groups that changed.
+    """Keep the highest-ranking row of each key, so late and repeated loads do no harm.
 
-    Old rows are subtracted from their group and new ones added to theirs, which follows a row from one
-    group to another without reading the rows that stayed. A group that lost all its rows disappears.
+    `load` is read several times and should be materialised.
     """
-    gained = change.after.select(
-        *groups, F.lit(1).alias("orders"), *[amount.alias(label) for label, amount in amounts.items()]
-    )
-    lost = change.before.select(*groups, F.lit(-1), *[-amount for amount in amounts.values()])
-    entries = gained.union(lost)
-    if store.has(name):
-        entries = entries.unionByName(store.read(name))
-    totals = entries.groupBy(*groups).agg(*[F.sum(label).alias(label) for label in ["orders", *amounts]])
-    store.replace(name, totals.where(F.col("orders") > 0))
+    touched = load.select(*keys)
+    if table.exists():
+        merged = latest(load.unionByName(thinned(table.read(), touched)), keys, rank)
+        current = merged.join(touched.distinct(), list(keys), "semi")
+    else:
+        current = latest(load, keys, rank)
+    current = materialise(current)
+    replace_matching(table, current.select(*keys), current, totals=totals)

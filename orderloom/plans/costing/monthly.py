@@ -23,6 +23,12 @@ def report_base(lines: DataFrame, run_date: date, months_back: int = MONTHS_BACK
     return lines.where(parse_day("order_date").between(first, last))
 
 
+def publish_lookup_lists(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Refresh the skus with their VAT rates and the subscriber categories, which stand beside the reports."""
+    publish(read_table(spark, data_dir, "vat_rates").select("row_no", "sku", "vat_pct"), f"{folder}/vat_rates")
+    publish(read_table(spark, data_dir, "club_categories"), f"{folder}/club_categories")
+
+
 def summarise_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy("shop", "report").agg(
         F.count("*").alias("line_count"),
@@ -50,8 +56,7 @@ def monthly_report_refresh(
     base = materialise(report_base(read_table(spark, data_dir, "order_lines"), run_date, months_back))
 
     publish_per_shop(base, f"{folder}/base")
-    publish(vat_rates.select("row_no", "sku", "vat_pct"), f"{folder}/vat_rates")
-    publish(read_table(spark, data_dir, "club_categories"), f"{folder}/club_categories")
+    publish_lookup_lists(spark, data_dir, folder)
 
     as_of = F.lit(run_date.replace(day=1))
     reports = both_reports(with_report_fields(base), vat_rates, rules).withColumn("as_of", as_of)

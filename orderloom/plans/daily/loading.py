@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import by_end_of
-from orderloom.functions.numbers import or_zero, to_cents
-from orderloom.operators.upserts import Change, adjust_totals, upsert
+from orderloom.operators.joins import thinned
+from orderloom.operators.upserts import Totals, upsert
 from orderloom.operators.versions import latest
-from orderloom.plans.daily.summary import EXPORT_RANK, ORDER, SHOP_DAY, order_revenue
-from orderloom.sinks.store import Store
+from orderloom.plans.daily.summary import EXPORT_RANK, ORDER, SHOP_DAY, day_totals, order_revenue
+from orderloom.sinks.partitioned import Table, by_month
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise, output_folder
 
+_TABLES = ("orders", "summary")
+
 # An order counts as updated if one of these differs.
 _CONTENT = ("order_day", "order_status", "net_total", "discount", "shipping_fee", "handling_fee")
 
 
-def merge_exports(store: Store, exports: DataFrame) -> Change:
-    """Merge materialised export rows into `orders`, and refresh the `summary` days that they touch."""
-    change = upsert(store, "orders", exports, ORDER, EXPORT_RANK, day="order_day")
-    adjust_totals(store, "summary", change, SHOP_DAY, {"revenue": order_revenue()})
-    return change
+def _summarise(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("revenue", order_revenue()).groupBy(*SHOP_DAY).agg(*day_totals())
 
 
-def stored_summary(store: Store) -> DataFrame:
-    """The summary as reported. It is stored unrounded, so that corrections never pile up rounding errors."""
-    return store.read("summary").withColumn("revenue", to_cents("revenue"))
+def merge_exports(folder: str, exports: DataFrame) -> None:
+    """Merge export rows into the table `<folder>/orders`, and refresh the months of `summary` that they touch."""
+    orders, summary = (Table(exports.sparkSession, f"{folder}/{name}", by_month("order_day")) for name in _TABLES)
+    upsert(orders, exports, ORDER, EXPORT_RANK, Totals(summary, _summarise))
 
 
 def _count_changes(loads: DataFrame, stored: DataFrame) -> DataFrame:
@@ -48,38 +48,43 @@ def _count_changes(loads: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def apply_loads(store: Store, exports: DataFrame, through: date) -> None:
-    """Apply, in one step, the daily loads up to `through` that the store has not seen, and log each."""
-    if "loaded_through" in store.progress:
-        loaded_through = date.fromisoformat(store.progress["loaded_through"])
-        if through <= loaded_through:
-            return
-        exports = exports.where(~by_end_of("exported_at", loaded_through))
-    due = exports.where(by_end_of("exported_at", through)).withColumn("load_day", F.to_date("exported_at"))
-    loads = materialise(latest(due, (*ORDER, "load_day"), EXPORT_RANK))
-    counts = _count_changes(loads, merge_exports(store, loads.drop("load_day")).before)
-
-    log = counts.withColumn("stored_orders", F.sum("inserted").over(Window.partitionBy("shop").orderBy("load_day")))
-    if store.has("change_log"):
-        earlier = store.read("change_log").groupBy("shop").agg(F.sum("inserted").alias("earlier"))
-        log = log.join(earlier, "shop", "left")
-        log = log.withColumn("stored_orders", F.col("stored_orders") + or_zero("earlier")).drop("earlier")
-    store.append("change_log", log)
-    store.progress["loaded_through"] = through.isoformat()
-    store.commit()
+def _log_changes(log: Table, loads: DataFrame, earlier_exports: DataFrame, first_day: date) -> None:
+    """Write the log anew from `first_day` on, since a late export alters what all later loads changed."""
+    before = latest(thinned(earlier_exports, loads.select(*ORDER)), ORDER, EXPORT_RANK).drop("load_day")
+    counts = _count_changes(loads, before)
+    if log.exists():
+        counts = counts.unionByName(log.read().where(F.col("load_day") < first_day).drop("stored_orders"))
+    so_far = Window.partitionBy("shop").orderBy("load_day")
+    log.overwrite(counts.withColumn("stored_orders", F.sum("inserted").over(so_far)))
 
 
 def day_order_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
-    """Merge a day's exports into the current order table, and return the log of what each load changed.
+    """Merge new exports into the current order table, and return the log of what each day's load changed.
 
-    `run_date` is the day to load, by default the last one with exports; run it when that day's exports are
-    complete. Earlier days that are still missing are caught up first, all at once.
+    An export is new if it has gained rows since the last run, whatever its date. With `run_date`, exports of later
+    days wait, unless such days were loaded before. All days but the last are merged at once.
     """
-    exports = read_table(spark, data_dir, "day_orders")
-    run_date = run_date or exports.agg(F.to_date(F.max("exported_at"))).first()[0] or date(1970, 1, 2)
-    store = Store(spark, f"{output_folder(spark, out_dir)}/day_orders")
-    apply_loads(store, exports, run_date - timedelta(days=1))
-    apply_loads(store, exports, run_date)
-    return store.read("change_log")
+    folder = f"{output_folder(spark, out_dir)}/day_orders"
+    loaded, log = Table(spark, f"{folder}/loaded"), Table(spark, f"{folder}/change_log")
+    if run_date and log.exists():
+        run_date = log.read().agg(F.greatest(F.max("load_day"), F.lit(run_date))).first()[0]
+    due = read_table(spark, data_dir, "day_orders").where(by_end_of("exported_at", run_date))
+    exports = due.withColumn("load_day", F.to_date("exported_at"))
+
+    landed = exports.groupBy("export_id", "load_day").count()
+    new = materialise(loaded.lacking(landed, landed.columns))
+    first_day, last_day = new.agg(F.min("load_day"), F.max("load_day")).first()
+    if first_day is None and log.exists():
+        return log.read()
+
+    is_earlier = by_end_of("exported_at", first_day and first_day - timedelta(days=1))
+    loads = materialise(latest(exports.where(~is_earlier), (*ORDER, "load_day"), EXPORT_RANK))
+    unseen = thinned(loads, new.select("export_id"))
+    if first_day != last_day:
+        merge_exports(folder, unseen.where(F.col("load_day") < last_day).drop("load_day"))
+    merge_exports(folder, unseen.where(F.col("load_day") == last_day).drop("load_day"))
+    _log_changes(log, loads, exports.where(is_earlier), first_day)
+    loaded.append(new)
+    return log.read()

@@ -9,7 +9,7 @@ from orderloom.business import FEE_NET_FACTOR
 from orderloom.functions.dates import ISO_MONTH
 from orderloom.functions.numbers import or_zero, to_cents
 from orderloom.operators.versions import latest
-from orderloom.sinks.store import replace_at_once
+from orderloom.sinks.partitioned import replace_at_once
 from orderloom.sources.tables import read_table
 from orderloom.workspace import output_folder
 
@@ -66,7 +66,7 @@ def days_side_by_side(metrics: DataFrame) -> DataFrame:
 def daily_summary_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the daily summary with one row per shop, day and metric."""
     summary = as_metrics(daily_totals(read_table(spark, data_dir, "day_orders")))
-    return replace_at_once(summary, f"{output_folder(spark, out_dir)}/daily_summary", "summary")
+    return replace_at_once(summary, f"{output_folder(spark, out_dir)}/daily_summary")
 
 
 def daily_summary_wide(spark: SparkSession, data_dir: str) -> DataFrame:

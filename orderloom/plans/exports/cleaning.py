@@ -1,5 +1,7 @@
 """Turning three-month exports, whose headers drift from file to file, into one table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from orderloom.functions.dates import dotted_month
 from orderloom.functions.names import normalised_each
 from orderloom.functions.numbers import parse_number, to_cents
 from orderloom.plans.costing.selection import marked_group
-from orderloom.plans.exports.routing import route_files, with_content, year_files
-from orderloom.sinks.store import replace_at_once
+from orderloom.plans.exports.routing import three_month_exports, with_content
+from orderloom.sinks.partitioned import replace_at_once
 from orderloom.sources.csv_exports import index_of, index_of_any, pick_cells, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import output_folder
@@ -17,8 +19,8 @@ from orderloom.workspace import output_folder
 AMOUNTS = ("net_total", "discount", "shipping_fee", "handling_fee")
 
 
-def clean_records(files: DataFrame) -> DataFrame:
-    """The wanted columns of every record of `files`, with amounts in cents, a month and the shop.
+def wanted_columns(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The wanted columns of every record of `files`, with amounts in cents, the shop and the file's `keep` columns.
 
     A column that a file lacks is null. The unit price comes from its own column, else from the best alias,
     else from the line's total and quantity. Which of these applies is decided once per file, by its header.
@@ -33,21 +35,25 @@ def clean_records(files: DataFrame) -> DataFrame:
     has_price = (indexes["unit_net_price"] >= 0).alias("has_price")
     has_group = (indexes["customer_group"] >= 0).alias("has_group")
     split = split_files(files).withColumn("keys", normalised_each("header"))
-    records = pick_cells(split, indexes, ["file_id", "shop", has_price, has_group])
+    records = pick_cells(split, indexes, ["file_id", "shop", *keep, has_price, has_group])
 
     stated_price = to_cents(parse_number("unit_net_price"), 18)
     derived_price = to_cents(F.try_divide(parse_number("any_total"), parse_number("any_quantity")), 18)
     cleaned = {name: to_cents(parse_number(name), 18) for name in AMOUNTS} | {
         "unit_net_price": F.when(F.col("has_price"), stated_price).otherwise(derived_price),
         "customer_group": F.when(F.col("has_group"), marked_group()),
-        "order_date": dotted_month("order_date"),
     }
-    table = records.withColumns(cleaned).select("file_id", "record_no", *EXPORT_HEADERS, "shop")
+    return records.withColumns(cleaned).select("file_id", "record_no", *EXPORT_HEADERS, "shop", *keep)
+
+
+def clean_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`wanted_columns` as reports show them, with only the month of each date."""
+    table = wanted_columns(files, keep).withColumn("order_date", dotted_month("order_date"))
     return table.withColumnRenamed("order_date", "order_month")
 
 
 def clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all three-month exports as one cleaned table."""
     files = read_table(spark, data_dir, "export_files")
-    cleaned = clean_records(with_content(year_files(route_files(files)), files))
-    return replace_at_once(cleaned, f"{output_folder(spark, out_dir)}/clean_export", "cleaned")
+    cleaned = clean_records(with_content(three_month_exports(files), files))
+    return replace_at_once(cleaned, f"{output_folder(spark, out_dir)}/clean_export")

@@ -11,7 +11,7 @@ from orderloom.operators.columns import map_to_columns
 from orderloom.operators.joins import join_spread
 from orderloom.operators.parsing import explode_parsed
 from orderloom.operators.versions import earliest
-from orderloom.plans.exports.routing import route_files, with_content, year_files
+from orderloom.plans.exports.routing import three_month_exports, with_content
 from orderloom.sinks.tables import save_table
 from orderloom.sources.csv_exports import explode_records, index_of, split_files
 from orderloom.sources.tables import read_table
@@ -141,4 +141,4 @@ def union_ragged(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def align_to_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each shop's three-month exports to the header that its table got from the first one."""
     files = read_table(spark, data_dir, "export_files")
-    return align_records(materialise(year_files(route_files(files))), files)
+    return align_records(three_month_exports(files), files)

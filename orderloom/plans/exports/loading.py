@@ -7,14 +7,13 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.business import DEFAULT_RUN_DATE, EXPORT_HEADERS
-from orderloom.functions.dates import parse_timestamp
+from orderloom.business import EXPORT_HEADERS
+from orderloom.functions.dates import by_end_of, parse_timestamp
 from orderloom.functions.numbers import parse_number
 from orderloom.functions.text import trimmed
-from orderloom.operators.increments import load_new
 from orderloom.plans.exports.cleaning import AMOUNTS
-from orderloom.plans.exports.routing import day_files, route_files, with_content
-from orderloom.sinks.store import Store
+from orderloom.plans.exports.routing import day_files, route_files, runs_with_new_files, with_content
+from orderloom.sinks.partitioned import Table
 from orderloom.sources.csv_exports import index_of, pick_cells, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import output_folder
@@ -40,13 +39,13 @@ def typed_orders(split: DataFrame) -> DataFrame:
     )
 
 
-def load_day_exports(store: Store, files: DataFrame, mode: WriteMode = "append") -> int:
-    """Load the day exports among whole runs of `files` into `orders`; log and return the rows written."""
-    write = {"append": store.append, "overwrite": store.replace}[mode]
-    exports = with_content(day_files(route_files(files)), files)
-    written = write("orders", typed_orders(split_files(exports))).count()
-    log.info("Load in %s mode wrote %d rows to %s", mode, written, store.folder)
-    return written
+def load_day_exports(orders: Table, files: DataFrame) -> int:
+    """Append the day exports among whole runs of `files` that `orders` lacks, and return the rows written.
+
+    A day export stays one when its run gains files, so stored rows never have to go.
+    """
+    exports = with_content(orders.lacking(day_files(route_files(files)), ["file_id"]), files)
+    return orders.append(typed_orders(split_files(exports))).count()
 
 
 def append_load(
@@ -54,19 +53,22 @@ def append_load(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     mode: WriteMode = "append",
 ) -> DataFrame:
-    """Append new day exports to the typed order table: those of earlier runs, then those from `run_date` on.
+    """Append new day exports to the typed order table, and log the rows written. Runs after `run_date` wait.
 
     With `mode="overwrite"` the table is rebuilt from all exports instead.
     """
-    store = Store(spark, f"{output_folder(spark, out_dir)}/append_load")
-    files = read_table(spark, data_dir, "export_files")
-    if mode == "append":
-        load_new(store, files, load_day_exports, id_column="file_id", landed_at="run_at", day=run_date)
-    else:
-        with store:
-            load_day_exports(store, files, mode)
-            store.replace("loaded", files.select("file_id"))
-    return store.read("orders")
+    folder = f"{output_folder(spark, out_dir)}/append_load"
+    loaded, orders = Table(spark, f"{folder}/loaded"), Table(spark, f"{folder}/orders")
+    if mode == "overwrite":
+        loaded.clear()
+        orders.clear()
+    due = read_table(spark, data_dir, "export_files").where(by_end_of("run_at", run_date))
+    written = 0
+    if (files := runs_with_new_files(due, loaded)) is not None:
+        written = load_day_exports(orders, files)
+        loaded.append(files.select("file_id"))
+    log.info("Load in %s mode wrote %d rows to %s", mode, written, orders.path)
+    return orders.read()

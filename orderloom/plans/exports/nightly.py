@@ -4,85 +4,70 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import by_end_of
 from orderloom.functions.numbers import or_zero
-from orderloom.operators.increments import not_yet_in
-from orderloom.operators.versions import latest
-from orderloom.plans.costing.report import both_reports
-from orderloom.plans.costing.selection import marked_group
+from orderloom.operators.joins import keep_matching
+from orderloom.operators.upserts import replace_matching
 from orderloom.plans.exports.cleaning import clean_records
-from orderloom.plans.exports.publishing import publish_records, publish_summaries
-from orderloom.plans.exports.routing import RUN, day_files, file_by_shop, route_files, with_content, year_files
-from orderloom.plans.exports.summary import extend_summary, summarise_files
-from orderloom.sinks.published import publish_per_shop, register_text_table
-from orderloom.sinks.store import Store
+from orderloom.plans.exports.publishing import publish_summaries
+from orderloom.plans.exports.report_books import ReportBooks
+from orderloom.plans.exports.routing import (
+    RUN,
+    file_by_shop,
+    route_files,
+    runs_with_new_files,
+    with_content,
+    year_files,
+)
+from orderloom.plans.exports.summary import extend_summary
+from orderloom.sinks.partitioned import Table, by_day, by_month
 from orderloom.sources.tables import read_table
 from orderloom.stages import stage
 from orderloom.workspace import materialise, output_folder
 
-_REPORT_TOTALS = "file_id bigint, settled_lines bigint, other_lines bigint, settled_gross decimal(38,1)"
 
+def _take_in(files: DataFrame, data_dir: str, folder: str, table: str) -> None:
+    spark = files.sparkSession
+    with stage("route downloads"):
+        routes = route_files(files)
+        runs = routes.select(*RUN)
+        file_by_shop(routes, files, f"{folder}/routed_files")
+        replace_matching(Table(spark, f"{folder}/routes", by_month("run_at")), runs, routes)
 
-def _monthly_runs(runs: DataFrame) -> DataFrame:
-    """Each shop's latest run on the first of a month."""
-    return latest(runs.where(F.dayofmonth("run_at") == 1), ["shop"], ["run_at"])
-
-
-def _as_order_lines(cleaned: DataFrame) -> DataFrame:
-    """Cleaned records in the shape that the costing takes. A shop has one file, so records identify lines."""
-    as_lines = {
-        "line_id": F.col("record_no"),
-        "customer_group": marked_group(),
-        "unit_net_price": F.col("unit_net_price").cast("string"),
-    }
-    return cleaned.withColumns(as_lines)
-
+    with stage("clean exports"):
+        cleaned = materialise(clean_records(with_content(year_files(routes), files), keep=["run_at"]))
+        replace_matching(Table(spark, f"{folder}/cleaned", by_day("run_at")), runs, cleaned)
 
-def _publish_month(store: Store, data_dir: str, due: DataFrame, cleaned: DataFrame, table: str) -> None:
-    """Publish the three-month export and both costing reports of the `due` runs, and note their totals."""
-    spark = store.spark
-    records = cleaned.join(due, "file_id", "semi")
-    publish_records(records, due.select("shop"), f"{store.folder}/published/cleaned", f"{table}_cleaned")
+    with stage("extend daily summary"):
+        summary = extend_summary(folder, routes, files)
 
-    vat_rates, rules = read_table(spark, data_dir, "vat_rates"), read_table(spark, data_dir, "shipping_rules")
-    reports = materialise(both_reports(_as_order_lines(records), vat_rates, rules))
-    publish_per_shop(reports, f"{store.folder}/published/costing", "source_shop", due.select("shop"))
-    register_text_table(spark, f"{table}_costing", f"{store.folder}/published/costing", reports.columns)
+    with stage("publish daily summary"):
+        touched = keep_matching(summary, runs.select("shop"))
+        publish_summaries(touched, f"{folder}/published/daily_summary", f"{table}_daily_summary")
 
-    settled = F.col("report") == "settled"
-    totals = reports.groupBy(F.col("source_shop").alias("shop")).agg(
-        F.count_if(settled).alias("settled_lines"),
-        F.count_if(~settled).alias("other_lines"),
-        F.sum(F.when(settled, F.col("gross"))).alias("settled_gross"),
-    )
-    store.append("report_totals", totals.join(due, "shop"))
+    with stage("publish monthly reports"):
+        ReportBooks(spark, f"{folder}/published").publish(year_files(routes), data_dir, table)
 
 
-def shop_states(store: Store) -> DataFrame:
+def shop_states(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop, how many runs were taken in, what its summary adds up to and what it has published."""
-    runs = store.read("runs")
-    summary = store.read("daily_summary").groupBy("shop").agg(
+    # Every run has exactly one three-month export.
+    runs = year_files(Table(spark, f"{folder}/routes").read()).groupBy("shop").agg(F.count("*").alias("runs"))
+    summary = Table(spark, f"{folder}/daily_summary").read().groupBy("shop").agg(
         F.count("*").alias("summary_days"),
         F.sum("orders").alias("summary_orders"),
         F.sum("revenue").alias("summary_revenue"),
     )
-    totals = store.read("report_totals")
-    published = _monthly_runs(runs).join(totals, "file_id", "left").fillna(0)
-    return (
-        runs.groupBy("shop")
-        .agg(F.count("*").alias("runs"))
-        .join(summary, "shop", "left")
-        .join(published, "shop", "left")
-        .select(
-            "shop",
-            "runs",
-            *[or_zero(name).alias(name) for name in summary.columns[1:]],
-            F.col("file_id").alias("published_file_id"),
-            *totals.columns[1:],
-        )
+    published = ReportBooks(spark, f"{folder}/published").report_totals().select(
+        "shop",
+        F.col("file_id").alias("published_file_id"),
+        or_zero("settled.row_count").alias("settled_lines"),
+        or_zero("other.row_count").alias("other_lines"),
+        or_zero("settled.gross").alias("settled_gross"),
     )
+    summed = runs.join(summary, "shop", "left").withColumns({name: or_zero(name) for name in summary.columns[1:]})
+    return summed.join(published, "shop", "left")
 
 
 def nightly_export_run(
@@ -93,44 +78,19 @@ def nightly_export_run(
     run_date: date | None = None,
     table: str = "nightly",
 ) -> DataFrame:
-    """Take in the download runs that are new, publish the results, and return each shop's state.
+    """Take in the download runs that have new files, publish the results, and return each shop's state.
 
     All runs up to `run_date`, or all that have landed, are handled together, so missed nights catch up by
     themselves. Every run extends and publishes its shop's daily summary; a run on the first of a month also
-    publishes its cleaned export and both costing reports. The external tables' names start with `table`.
-    The files of one run must land together.
+    publishes its report book. The external tables' names start with `table`.
 
-    The first stage that fails ends the job. Runs only count as done with the commit at the very end, and
-    every stage can be repeated, so the job is resumed by starting it again.
+    The first stage that fails ends the job. Files only count as done at the very end, and every stage replaces
+    what it made of the same runs before, so the job is resumed by starting it again.
     """
-    store = Store(spark, f"{output_folder(spark, out_dir)}/nightly_exports")
-    store.ensure("report_totals", StructType.fromDDL(_REPORT_TOTALS))
-    files = read_table(spark, data_dir, "export_files")
-    if run_date:
-        files = files.where(by_end_of("run_at", run_date))
-
-    with stage("route downloads"):
-        files = not_yet_in(store, "loaded", files, "file_id")
-        store.append("loaded", files.select("file_id"))
-        routed = materialise(with_content(route_files(files), files))
-        file_by_shop(routed, f"{store.folder}/routed_files")
-        # Every run has exactly one three-month export, whose id therefore stands for the run.
-        new_runs = store.append("runs", year_files(routed).select(*RUN, "file_id"))
-
-    with stage("clean exports"):
-        cleaned = store.append("cleaned", clean_records(year_files(routed)))
-
-    with stage("extend daily summary"):
-        extend_summary(store, summarise_files(day_files(routed)))
-
-    with stage("publish daily summary"):
-        summary = store.read("daily_summary").join(new_runs.select("shop").distinct(), "shop", "semi")
-        publish_summaries(summary, f"{store.folder}/published/daily_summary", f"{table}_daily_summary")
-
-    with stage("publish monthly reports"):
-        due = materialise(_monthly_runs(store.read("runs")).join(new_runs, "file_id", "semi"))
-        if not due.isEmpty():
-            _publish_month(store, data_dir, due, cleaned, table)
-
-    store.commit()
-    return shop_states(store)
+    folder = f"{output_folder(spark, out_dir)}/nightly_exports"
+    loaded = Table(spark, f"{folder}/loaded")
+    due = read_table(spark, data_dir, "export_files").where(by_end_of("run_at", run_date))
+    if (files := runs_with_new_files(due, loaded)) is not None:
+        _take_in(files, data_dir, folder, table)
+        loaded.append(files.select("file_id"))
+    return shop_states(spark, folder)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.business import EXPORT_HEADERS, SHOP_HEADER
 from orderloom.functions.names import safe_columns
@@ -10,66 +9,63 @@ from orderloom.functions.text import folder_name
 from orderloom.operators.joins import shuffle_partitions
 from orderloom.operators.versions import latest
 from orderloom.plans.exports.cleaning import clean_records
-from orderloom.plans.exports.routing import route_files, with_content, year_files
+from orderloom.plans.exports.routing import three_month_exports, with_content
 from orderloom.plans.exports.summary import first_summaries, summarise_downloads
-from orderloom.sinks.published import publish_per_shop, recreate_external_table, register_text_table
+from orderloom.sinks.published import publish_per_shop, register_named_cells, register_text_table
 from orderloom.sinks.tables import SHOP_FOLDER
-from orderloom.sources.csv_exports import explode_records, split_files
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise, output_folder
 
 SUMMARY_SUFFIX = "-napi"
 PUBLISHED_COLUMNS = [safe.lower() for *_, safe in safe_columns([*EXPORT_HEADERS.values(), SHOP_HEADER])]
 
+_ROW_LABELS = ["shop", "metric"]
+
 
 def summary_sheets(summary: DataFrame) -> DataFrame:
-    """Each shop's summary as comma-separated text: a header, then a row each for orders and revenue.
+    """Each shop's summary as two lines of JSON, one for orders and one for revenue, with a text cell per day.
 
-    The columns are the shop's days in the order they were added, so a sheet is as bounded as the calendar.
+    The days stand in the order they were added, and a sheet is as bounded as the calendar.
     """
     day = F.struct(
         "added_at",
         F.date_format("summary_day", "'col_'yyyy_MM_dd").alias("name"),
-        F.col("orders").cast("decimal(38,2)").cast("string").alias("orders"),
-        F.col("revenue").cast("string").alias("revenue"),
-    )
-    shop = F.concat(F.lit('"'), F.replace("shop", F.lit('"'), F.lit('""')), F.lit('"'))
-    sheet = F.concat_ws(
-        "\n",
-        F.concat_ws(",", F.lit("shop"), F.lit("metric"), "days.name"),
-        F.concat_ws(",", shop, F.lit("Orders"), "days.orders"),
-        F.concat_ws(",", shop, F.lit("Revenue"), "days.revenue"),
+        F.col("orders").cast("decimal(38,2)").cast("string").alias("Orders"),
+        F.col("revenue").cast("string").alias("Revenue"),
     )
+
+    def line(metric: str) -> Column:
+        cells = F.concat(F.array("shop", F.lit(metric)), f"days.{metric}")
+        return F.to_json(F.map_from_arrays(F.concat(F.lit(_ROW_LABELS), "days.name"), cells))
+
     days = summary.groupBy("shop").agg(F.sort_array(F.collect_list(day)).alias("days"))
-    return days.select("shop", sheet.alias("csv_text"))
+    return days.select("shop", F.concat_ws("\n", line("Orders"), line("Revenue")).alias("lines"))
 
 
 def publish_summaries(summary: DataFrame, path: str, table: str) -> DataFrame:
-    """Overwrite the sheets of the shops in `summary`, and read all sheets back through the external `table`.
+    """Overwrite the sheets of the shops in `summary`, register all sheets as `table`, and read them back.
 
-    Shops differ in their columns, so the table holds each sheet as one text. `register_text_table` turns a
-    single shop's folder into a table with a column per day.
+    The table has `shop`, `metric` and a column like `col_2025_09_02` for every day, null where a shop lacks it.
     """
-    sheets = summary_sheets(summary).select(folder_name(F.col("shop")).alias(SHOP_FOLDER), "csv_text")
+    spark = summary.sparkSession
+    sheets = summary_sheets(summary).select(folder_name(F.col("shop")).alias(SHOP_FOLDER), "lines")
     # The cost lies in the number of files, which Spark overlooks when it merges partitions of few bytes.
     writer = sheets.repartition(shuffle_partitions(sheets), SHOP_FOLDER).write.partitionBy(SHOP_FOLDER)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
-    schema = StructType().add("csv_text", "string")
-    published = recreate_external_table(
-        summary.sparkSession, table, path, "text", schema, wholetext="true", recursiveFileLookup="true"
-    )
-
-    def days_of(row: str) -> Column:
-        return F.slice(row, 3, F.size(row))
 
-    shop, metric = F.get("cells", 0), F.get("cells", 1)
-    return explode_records(split_files(published)).select(
-        shop.alias("shop"),
-        F.concat(shop, F.lit(SUMMARY_SUFFIX)).alias("table_name"),
-        metric.alias("metric"),
-        days_of("header").alias("column_names"),
-        days_of("cells").alias("cells"),
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    rows = lines.select(F.from_json("value", "map<string, string>").alias("row"))
+    days = F.map_filter("row", lambda name, _: ~name.isin(_ROW_LABELS))
+    published = rows.select(
+        "row.shop",
+        F.concat("row.shop", F.lit(SUMMARY_SUFFIX)).alias("table_name"),
+        "row.metric",
+        F.map_keys(days).alias("column_names"),
+        F.map_values(days).alias("cells"),
     )
+    calendar = sorted(row[0] for row in published.select(F.explode("column_names")).distinct().collect())
+    register_named_cells(spark, table, path, [*_ROW_LABELS, *calendar])
+    return published
 
 
 def publish_records(cleaned: DataFrame, shops: DataFrame, path: str, table: str) -> DataFrame:
@@ -92,7 +88,6 @@ def publish_cleaned(
 ) -> DataFrame:
     """Publish each shop's latest three-month export, cleaned, as an all-text external table."""
     files = read_table(spark, data_dir, "export_files")
-    newest = latest(year_files(route_files(files)), ["shop"], ["run_at"])
-    chosen = materialise(with_content(newest, files))
+    newest = latest(three_month_exports(files), ["shop"], ["run_at"])
     path = f"{output_folder(spark, out_dir)}/published/cleaned"
-    return publish_records(clean_records(chosen), chosen.select("shop"), path, table)
+    return publish_records(materialise(clean_records(with_content(newest, files))), newest.select("shop"), path, table)

@@ -1,21 +1,22 @@
 """Sorting downloaded workbooks into shops, and telling day exports from three-month exports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.business import RENAMED_SHOPS
 from orderloom.functions.dates import ISO_DAY
-from orderloom.operators.joins import with_group_totals
+from orderloom.operators.increments import not_yet_in
+from orderloom.operators.joins import thinned
 from orderloom.operators.sequences import with_positions, with_running_totals
+from orderloom.operators.upserts import replace_matching
+from orderloom.operators.versions import latest
+from orderloom.sinks.partitioned import Table, by_month
 from orderloom.sinks.tables import SHOP_FOLDER, in_shop_folders
 from orderloom.sources.tables import read_table
-from orderloom.workspace import output_folder, path_exists
+from orderloom.workspace import materialise, output_folder, path_exists
 
 RUN = ("shop", "run_at")
 
-# The most files of one run that a single task ranks.
-FILES_PER_WINDOW = 10_000
-
 
 def is_workbook(file_name: Column | str) -> Column:
     return F.regexp_like(file_name, F.lit(r"(?i)\.xlsx\z"))
@@ -30,20 +31,23 @@ def shop_of(file_name: Column | str) -> Column:
     return shop.otherwise(name)
 
 
-def _ranked(workbooks: DataFrame) -> DataFrame:
-    """Add each file's `age`, its place in its run from the newest on, and the run's `largest` file.
+def _workbooks(files: DataFrame) -> DataFrame:
+    """The few numbers per workbook that routing needs. Unreadable files and earlier output are `skipped`."""
+    name = F.col("file_name")
+    own_output = name.startswith("day-") | name.startswith("year-") | name.rlike(r"(?i)\Adaily-summary\.xlsx\z")
+    skipped = (F.isnull("csv_text") | own_output).alias("skipped")
+    workbooks = files.where(is_workbook(name)).withColumn("shop", shop_of(name))
+    return workbooks.select("file_id", *RUN, skipped, "modified_at", "size_bytes")
+
+
+def _largest(workbooks: DataFrame) -> DataFrame:
+    sizes = workbooks.where(~F.col("skipped")).select(*RUN, "size_bytes", "file_id")
+    return latest(sizes, RUN, ["size_bytes", "file_id"]).select("file_id", *RUN)
 
-    A run is a handful of files. If one is measured to be very long, runs are split over tasks instead.
-    """
-    run, oldest_first = (*RUN, "skipped"), ("modified_at", "file_id")
-    size = F.struct("size_bytes", "file_id")
-    if workbooks.groupBy(*run).count().where(F.col("count") > FILES_PER_WINDOW).isEmpty():
-        newest_first = Window.partitionBy(*run).orderBy(*map(F.desc, oldest_first))
-        largest = F.max(size).over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return workbooks.withColumns({"age": F.row_number().over(newest_first) - 1, "largest": largest})
-    numbered = with_positions(workbooks, run, oldest_first)
-    aged = numbered.withColumn("age", (F.col("group_rows") - F.col("position")).cast("int"))
-    return with_group_totals(aged, run, {"largest": (F.max, size)}, spread_by="file_id")
+
+def three_month_exports(files: DataFrame) -> DataFrame:
+    """The "year" files of `route_files`, which can be told without dating the others."""
+    return materialise(_largest(_workbooks(files)))
 
 
 def route_files(files: DataFrame, newest_file_offset: int = 1) -> DataFrame:
@@ -52,18 +56,14 @@ def route_files(files: DataFrame, newest_file_offset: int = 1) -> DataFrame:
     The files of a shop's download run do not say what they cover. The largest is the three-month export
     ("year"). The others ("day") are dated by counting back from the newest file, which is normally that
     export and therefore lies `newest_file_offset` days after the run. Unreadable files and the job's own
-    earlier output are "skipped".
-
-    Only a few numbers per file are ranked; contents stay out of this shuffle.
+    earlier output are "skipped". `files` must hold whole runs, and is scanned once.
     """
-    name = F.col("file_name")
-    own_output = name.startswith("day-") | name.startswith("year-") | name.rlike(r"(?i)\Adaily-summary\.xlsx\z")
-    skipped = (F.isnull("csv_text") | own_output).alias("skipped")
-    workbooks = files.where(is_workbook(name)).withColumn("shop", shop_of(name))
-    ranked = _ranked(workbooks.select("file_id", *RUN, skipped, "modified_at", "size_bytes"))
-    role = F.when(F.col("skipped"), "skipped").when(F.expr("file_id = largest.file_id"), "year").otherwise("day")
-    day = F.date_add(F.to_date("run_at"), newest_file_offset - F.col("age"))
-    return ranked.select("file_id", *RUN, role.alias("file_role"), F.when(role == "day", day).alias("file_day"))
+    ranked = with_positions(materialise(_workbooks(files)), (*RUN, "skipped"), ("modified_at", "file_id"))
+    roles = ranked.join(_largest(ranked).select("file_id", F.lit(True).alias("is_largest")), "file_id", "left")
+    role = F.when(F.col("skipped"), "skipped").when(F.col("is_largest"), "year").otherwise("day")
+    age = (F.col("group_rows") - F.col("position")).cast("int")
+    day = F.when(role == "day", F.date_add(F.to_date("run_at"), newest_file_offset - age))
+    return materialise(roles.select("file_id", *RUN, role.alias("file_role"), day.alias("file_day")))
 
 
 def day_files(routes: DataFrame) -> DataFrame:
@@ -71,25 +71,40 @@ def day_files(routes: DataFrame) -> DataFrame:
 
 
 def year_files(routes: DataFrame) -> DataFrame:
-    return routes.where(F.col("file_role") == "year")
+    return routes.where(F.col("file_role") == "year").select("file_id", *RUN)
 
 
 def with_content(routes: DataFrame, files: DataFrame) -> DataFrame:
-    """Add each routed file's `csv_text`, dealing the files out evenly by their id.
+    """Add each routed file's `csv_text`. Other texts are dropped at the scan; these are dealt out by their id.
 
     Texts compress so well that Spark, left to itself, takes them for the small side and broadcasts them.
     """
-    return files.select("file_id", "csv_text").join(routes.hint("shuffle_hash"), "file_id")
+    texts = thinned(files.select("file_id", "csv_text"), routes.select("file_id"))
+    return texts.join(routes.hint("shuffle_hash"), "file_id")
 
 
-def file_by_shop(routed: DataFrame, path: str) -> DataFrame:
-    """Add the routed files that `path` lacks to their shops' folders, and read everything there back."""
-    spark = routed.sparkSession
-    reader = spark.read.schema(routed.schema).option("recursiveFileLookup", "true")
+def runs_with_new_files(files: DataFrame, loaded: Table) -> DataFrame | None:
+    """All files of at least the runs that have a file whose id `loaded` lacks. None if there is no such file.
+
+    A late file can change the role and the day of the others, so its whole run is routed again.
+    """
+    if not loaded.exists():
+        return files
+    with_shop = files.withColumn("shop", shop_of("file_name"))
+    if (new := not_yet_in(loaded, with_shop.drop("csv_text"), "file_id")) is None:
+        return None
+    runs = materialise(new.select(*RUN).distinct())
+    since = F.lit(runs.agg(F.min("run_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    return thinned(with_shop.where(F.col("run_at") >= since), runs).drop("shop")
+
+
+def file_by_shop(routes: DataFrame, files: DataFrame, path: str) -> None:
+    """Add the content of the routed files that `path` lacks to their shops' folders."""
+    spark, due = routes.sparkSession, routes.select("file_id", *RUN)
     if path_exists(spark, path):
-        routed = routed.join(reader.parquet(path), "file_id", "anti")
-    in_shop_folders(routed).write.mode("append").partitionBy(SHOP_FOLDER).parquet(path)
-    return reader.parquet(path)
+        filed = spark.read.schema("file_id bigint").option("recursiveFileLookup", "true").parquet(path)
+        due = materialise(due.join(thinned(filed, due.select("file_id")), "file_id", "anti"))
+    in_shop_folders(with_content(due, files)).write.mode("append").partitionBy(SHOP_FOLDER).parquet(path)
 
 
 def archive_names(routes: DataFrame) -> DataFrame:
@@ -108,10 +123,15 @@ def archive_names(routes: DataFrame) -> DataFrame:
 
 
 def export_file_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """File every downloaded workbook under its shop, with its role and its day."""
-    files = read_table(spark, data_dir, "export_files")
-    routed = with_content(route_files(files), files)
-    return file_by_shop(routed, f"{output_folder(spark, out_dir)}/routed_files").drop("csv_text")
+    """File every downloaded workbook under its shop, and note its role and its day in the table `routes`."""
+    folder = output_folder(spark, out_dir)
+    stored = Table(spark, f"{folder}/routes", by_month("run_at"))
+    workbooks = read_table(spark, data_dir, "export_files").where(is_workbook("file_name"))
+    if (files := runs_with_new_files(workbooks, stored)) is not None:
+        routes = route_files(files)
+        file_by_shop(routes, files, f"{folder}/routed_files")
+        replace_matching(stored, routes.select(*RUN), routes)
+    return stored.read()
 
 
 def suffix_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

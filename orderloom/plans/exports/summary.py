@@ -5,20 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.business import DEFAULT_RUN_DATE, EXPORT_HEADERS
+from orderloom.business import EXPORT_HEADERS
+from orderloom.functions.dates import by_end_of
 from orderloom.functions.numbers import parse_number, to_cents
-from orderloom.operators.increments import load_new
+from orderloom.operators.upserts import Totals, replace_matching
 from orderloom.operators.versions import earliest
 from orderloom.plans.daily.summary import order_revenue
-from orderloom.plans.exports.routing import day_files, route_files, with_content
-from orderloom.sinks.store import Store
+from orderloom.plans.exports.routing import RUN, day_files, route_files, runs_with_new_files, with_content
+from orderloom.sinks.partitioned import Table, by_month
 from orderloom.sinks.tables import save_table
 from orderloom.sources.csv_exports import index_of, pick_cells, split_files
 from orderloom.sources.tables import read_table
-from orderloom.workspace import output_folder
+from orderloom.workspace import materialise, output_folder
 
 SUMMARY_DAY = ("shop", "summary_day")
 
+_TABLES = ("day_offers", "daily_summary")
+
 # Amounts that count only if a file has both columns.
 _PAIRS = (("net_total", "discount"), ("shipping_fee", "handling_fee"))
 
@@ -46,9 +49,16 @@ def first_summaries(summaries: DataFrame) -> DataFrame:
     return first.select(*SUMMARY_DAY, "orders", "revenue", "file_id", F.col("run_at").alias("added_at"))
 
 
-def extend_summary(store: Store, summaries: DataFrame) -> DataFrame:
-    """Add the days that the stored `daily_summary` lacks, and return them. A stored day never changes."""
-    return store.append_missing("daily_summary", first_summaries(summaries), SUMMARY_DAY)
+def extend_summary(folder: str, routes: DataFrame, files: DataFrame) -> DataFrame:
+    """Let the routed runs offer their days to the table `<folder>/daily_summary`, and return it.
+
+    A later run never changes a stored day. What each run offers is kept in `day_offers`, so that the summary comes
+    out the same when a run lands late, or in parts that move its days.
+    """
+    offers, summary = (Table(routes.sparkSession, f"{folder}/{name}", by_month("summary_day")) for name in _TABLES)
+    offered = materialise(summarise_files(with_content(day_files(routes), files)))
+    replace_matching(offers, routes.select(*RUN), offered, totals=Totals(summary, first_summaries))
+    return summary.read()
 
 
 def summarise_downloads(files: DataFrame) -> DataFrame:
@@ -63,14 +73,14 @@ def day_file_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def summary_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
-    """Extend the stored daily summary by the days that new runs bring: earlier ones, then those from `run_date`."""
-
-    def add_runs(store: Store, runs: DataFrame) -> None:
-        extend_summary(store, summarise_downloads(runs))
-
-    store = Store(spark, f"{output_folder(spark, out_dir)}/summary_incremental")
-    files = read_table(spark, data_dir, "export_files")
-    load_new(store, files, add_runs, id_column="file_id", landed_at="run_at", day=run_date)
-    return store.read("daily_summary")
+    """Extend the stored daily summary by the days that new runs bring. Runs after `run_date` wait."""
+    folder = f"{output_folder(spark, out_dir)}/summary_incremental"
+    loaded = Table(spark, f"{folder}/loaded")
+    due = read_table(spark, data_dir, "export_files").where(by_end_of("run_at", run_date))
+    if (files := runs_with_new_files(due, loaded)) is None:
+        return Table(spark, f"{folder}/daily_summary").read()
+    summary = extend_summary(folder, route_files(files), files)
+    loaded.append(files.select("file_id"))
+    return summary

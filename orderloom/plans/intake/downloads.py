@@ -1,4 +1,4 @@
-"""Taking a folder of downloaded workbooks into the table `export_files`, where the nightly job finds them."""
+"""Taking downloaded workbooks into the table `export_files`, where the nightly job finds them."""
 
 import csv
 import io
@@ -10,17 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE
+from orderloom.operators.increments import not_yet_in
+from orderloom.operators.joins import join_spread, keep_matching, thinned
 from orderloom.operators.parsing import explode_parsed
-from orderloom.plans.intake.landing import land, with_new_ids
-from orderloom.sources.tables import read_files, read_table, table_path
+from orderloom.operators.versions import earliest
+from orderloom.plans.intake.landing import land, not_landed, with_new_ids
+from orderloom.sinks.partitioned import Table
+from orderloom.sources.folders import read_files
+from orderloom.sources.tables import read_table
 from orderloom.sources.workbooks import DamagedWorkbook, sheet_cells
-from orderloom.workspace import materialise, output_folder, path_exists
+from orderloom.workspace import materialise, output_folder
 
+# A run has found a file again if all of these are equal.
+_SAME_FILE = ["file_name", "modified_at", "digest"]
 
-def sheet_as_csv(content: bytes) -> str | None:
+
+def sheet_as_csv(content: bytes | None) -> str | None:
     """The filled rows of a workbook's first sheet as comma-separated text. None if it cannot be read."""
     try:
-        cells = sheet_cells(content)
+        cells = sheet_cells(content or b"")
     except DamagedWorkbook:
         return None
     columns = range(1, max(map(itemgetter(1), cells), default=0) + 1)
@@ -30,18 +38,55 @@ def sheet_as_csv(content: bytes) -> str | None:
     return text.getvalue()
 
 
-def land_downloads(
+def _as_texts(files: DataFrame) -> DataFrame:
+    return materialise(explode_parsed(files, "content", lambda content: [(sheet_as_csv(content),)], "csv_text string"))
+
+
+def _land_first_finds(files: DataFrame, ledger: Table, landed_dir: str) -> None:
+    content = F.coalesce("content", F.lit(b""))
+    finds = materialise(files.withColumn("digest", F.sha2(content, 256)).drop("content"))
+    rivals = finds.withColumn("is_new", F.lit(True))
+    if ledger.exists():
+        earlier = thinned(ledger.read().where("file_id = landed_as"), finds.select(_SAME_FILE))
+        rivals = rivals.unionByName(earlier.select(*finds.columns, F.lit(False).alias("is_new")))
+    firsts = earliest(rivals, _SAME_FILE, ["is_new", "run_at", "file_id"]).select(*_SAME_FILE, "file_id")
+
+    texts = _as_texts(keep_matching(files, firsts.select("file_id")).withColumn("size_bytes", F.length(content)))
+    land(not_landed(texts, landed_dir, "export_files", ["file_id"]), landed_dir, "export_files")
+
+    outcome = (
+        F.when(F.col("file_id") != F.col("landed_as"), "found_again")
+        .when(F.col("readable"), "landed")
+        .otherwise("unreadable")
+    )
+    noted = join_spread(finds, firsts.withColumnRenamed("file_id", "landed_as"), _SAME_FILE, spread_by="file_id")
+    checked = noted.join(texts.select("file_id", F.isnotnull("csv_text").alias("readable")), "file_id", "left")
+    ledger.append(checked.select(*finds.columns, "landed_as", outcome.alias("outcome")))
+
+
+def land_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the new rows of `download_files` in `export_files` of `out_dir`, and list what became of every file.
+
+    A file with the name, time and bytes of an earlier one is only `found_again`, and `landed_as` names that one.
+    One that is no whole workbook lands without a text, as `unreadable`.
+    """
+    landed_dir = output_folder(spark, out_dir)
+    ledger = Table(spark, f"{landed_dir}/download_ledger")
+    if (files := not_yet_in(ledger, read_table(spark, data_dir, "download_files"), "file_id")) is not None:
+        _land_first_finds(files, ledger, landed_dir)
+    return ledger.read()
+
+
+def land_download_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Land the files of the download folder `data_dir` in `out_dir` as the run of `run_date`, and list them.
 
-    The folder is left as it is. Files that have landed before, with the same name and time, are passed over.
+    The folder is left as it is. Files that have landed before, with the same name, time and size, are passed over.
     """
     landed_dir = output_folder(spark, out_dir)
     files = read_files(spark, data_dir, "*").withColumnRenamed("name", "file_name")
-    if path_exists(spark, table_path(landed_dir, "export_files")):
-        files = files.join(read_table(spark, landed_dir, "export_files"), ["file_name", "modified_at"], "anti")
-    texts = materialise(explode_parsed(files, "content", lambda content: [(sheet_as_csv(content),)], "csv_text string"))
+    texts = _as_texts(not_landed(files, landed_dir, "export_files", ["file_name", "modified_at", "size_bytes"]))
     numbered = with_new_ids(texts, landed_dir, "export_files", ["modified_at", "file_name"])
     land(numbered.withColumn("run_at", F.lit(run_date)), landed_dir, "export_files")
     return numbered.select("file_id", "file_name", "size_bytes", F.isnotnull("csv_text").alias("readable"))

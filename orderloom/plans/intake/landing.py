@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.columns import fit_to_schema
+from orderloom.operators.joins import thinned
 from orderloom.operators.sequences import with_positions
 from orderloom.sources.tables import SCHEMAS, read_table, table_path
 from orderloom.workspace import path_exists
@@ -23,6 +24,13 @@ def with_new_ids(rows: DataFrame, data_dir: str, name: str, order: Sequence[str]
     return rows.join(ids, list(order), "left")
 
 
+def not_landed(rows: DataFrame, data_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Those of `rows` whose `keys` the table `name` lacks."""
+    if not path_exists(rows.sparkSession, table_path(data_dir, name)):
+        return rows
+    return rows.join(thinned(read_table(rows.sparkSession, data_dir, name), rows.select(*keys)), list(keys), "anti")
+
+
 def land(rows: DataFrame, data_dir: str, name: str, mode: str = "append") -> None:
     """Write `rows` to the table `name` in its declared shape."""
     fit_to_schema(rows, StructType.fromDDL(SCHEMAS[name])).write.mode(mode).parquet(table_path(data_dir, name))

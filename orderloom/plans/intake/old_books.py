@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from orderloom.operators.parsing import explode_parsed
 from orderloom.operators.sequences import with_positions
 from orderloom.plans.intake.landing import land
-from orderloom.sources.tables import read_files
+from orderloom.sources.folders import read_files
+from orderloom.sources.tables import read_table
 from orderloom.sources.workbooks import WORKBOOK_PATTERN, DamagedWorkbook, read_sheets
 from orderloom.workspace import materialise, output_folder
 
 
-def _first_columns(content: bytes) -> Iterator[tuple]:
+def _first_columns(content: bytes | None) -> Iterator[tuple]:
     """Column A of each sheet down to the sheet's last filled row, or one row that says what is wrong."""
     try:
-        sheets = read_sheets(content)
+        sheets = read_sheets(content or b"")
     except DamagedWorkbook as problem:
         yield None, None, None, str(problem)
         return
@@ -26,21 +27,30 @@ def _first_columns(content: bytes) -> Iterator[tuple]:
         yield from ((title, row_no, col_a.get(row_no), None) for row_no in range(1, last_row + 1))
 
 
+def import_books(books: DataFrame, landed_dir: str) -> DataFrame:
+    """Rebuild `sheet_rows` from whole `books`, and list those. A damaged one gives no rows and has a `problem`."""
+    fields = "sheet_name string, row_no bigint, col_a string, problem string"
+    rows = materialise(explode_parsed(books, "content", _first_columns, fields))
+    land(rows.where(F.isnull("problem")), landed_dir, "sheet_rows", "overwrite")
+    return rows.groupBy("book_id", "shop", "file_name").agg(
+        F.count_distinct("sheet_name").alias("sheets"),
+        F.count("row_no").alias("sheet_rows"),
+        F.max("problem").alias("problem"),
+    )
+
+
 def import_old_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild `sheet_rows` in `out_dir` from every sheet of the table `old_workbooks`, and list the books."""
+    return import_books(read_table(spark, data_dir, "old_workbooks"), output_folder(spark, out_dir))
+
+
+def import_workbook_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild `sheet_rows` in `out_dir` from the workbooks in the folder `data_dir`, and list those.
 
-    Workbooks are named like `<shop>_orders.xlsx` and are numbered in the order of their names. A damaged one
-    gives no rows and is listed with its `problem`.
+    Workbooks are named like `<shop>_orders.xlsx` and are numbered in the order of their names.
     """
     files = read_files(spark, data_dir, WORKBOOK_PATTERN).select(F.col("name").alias("file_name"), "content")
-    fields = "sheet_name string, row_no bigint, col_a string, problem string"
-    rows = materialise(explode_parsed(files, "content", _first_columns, fields))
-    counted = rows.groupBy("file_name", "problem").agg(
-        F.count_distinct("sheet_name").alias("sheets"), F.count("row_no").alias("sheet_rows")
-    )
+    numbers = with_positions(files.select("file_name"), [], ["file_name"]).withColumnRenamed("position", "book_id")
     shop = F.substring_index("file_name", "_", 1).alias("shop")
-    numbered = with_positions(counted, [], ["file_name"]).withColumnRenamed("position", "book_id")
-    books = numbered.select("book_id", shop, "file_name", "sheets", "sheet_rows", "problem")
-    sheet_rows = rows.where(F.isnull("problem")).join(books, "file_name")
-    land(sheet_rows, output_folder(spark, out_dir), "sheet_rows", "overwrite")
-    return books
+    books = files.join(numbers.hint("shuffle_hash"), "file_name").select("book_id", shop, "file_name", "content")
+    return import_books(books, output_folder(spark, out_dir))

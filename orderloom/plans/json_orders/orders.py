@@ -31,11 +31,11 @@ UNKNOWN_GROUP = "Unknown"
 _TYPED_FIELDS = {"shipping_method_tax_rate": parse_number, "total": parse_number, "date_created": parse_timestamp}
 
 
-def parse_stubs(pages: DataFrame) -> DataFrame:
+def parse_stubs(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The stubs of `pages`, each with the `order_ref` it points to. Unreadable pages have no `stub_pos`."""
     order_ref = F.coalesce(last_link_segment("link"), "stub_id").alias("order_ref")
-    stubs = read_stubs(pages.select("page_id", "shop", "fetched_at", "body"))
-    return stubs.select("page_id", "stub_pos", "shop", "fetched_at", "link", order_ref)
+    stubs = read_stubs(pages.select("page_id", "shop", "fetched_at", *keep, "body"))
+    return stubs.select("page_id", "stub_pos", "shop", "fetched_at", "link", order_ref, *keep)
 
 
 def listed_orders(stubs: DataFrame) -> DataFrame:

@@ -9,66 +9,57 @@ from pyspark.sql import functions as F
 from orderloom.business import DEFAULT_RUN_DATE, MONTHS_BACK
 from orderloom.functions.dates import by_end_of, parse_day
 from orderloom.operators.increments import parse_once
-from orderloom.operators.joins import keep_listed
-from orderloom.operators.versions import latest
+from orderloom.operators.joins import keep_listed, keep_matching
 from orderloom.plans.daily.shops import shops_of_feed
-from orderloom.plans.json_orders.orders import (
-    JSON_FEED,
-    ORDER,
-    listed_orders,
-    order_versions,
-    parse_stubs,
-    typed_details,
-)
+from orderloom.plans.json_orders.orders import JSON_FEED, ORDER, order_versions, parse_stubs, typed_details
 from orderloom.plans.order_blocks import (
-    EARLIER_WEEKLY_RUNS,
+    History,
     newest_day_first,
+    orders_between,
     roll_day_blocks,
     run_weekly,
     with_placeholders,
 )
 from orderloom.sinks.json_lines import read_detail_lines, write_detail_lines
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import Table
 from orderloom.sinks.tables import save_table
 from orderloom.sources.json_feed import read_details
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise, output_folder
 
+# The folder, below a job's output folder, in which these jobs keep their tables.
+JSON_FOLDER = "json_shops"
+
 
 def _fetched_by(spark: SparkSession, data_dir: str, name: str, run_date: date) -> DataFrame:
     return read_table(spark, data_dir, name).where(by_end_of("fetched_at", run_date))
 
 
-def _versions(store: Store, data_dir: str, run_date: date) -> DataFrame:
-    """Parse what is new into the stored `stubs` and `details`, and join the two into order versions."""
-    spark = store.spark
-    pages, details = (_fetched_by(spark, data_dir, name, run_date) for name in ("json_pages", "json_orders"))
-    parse_once(store, "stubs", pages, "page_id", parse_stubs)
-    parse_once(store, "details", details, "fetch_id", lambda new: read_details(new, JSON_FEED.columns))
-    groups = read_table(spark, data_dir, "customer_groups")
-    return materialise(order_versions(store.read("stubs"), store.read("details"), groups))
-
+def _parse_details(details: DataFrame) -> DataFrame:
+    return read_details(details, JSON_FEED.columns).withColumn("order_day", parse_day("date_created"))
 
-def details_of_day(pages: DataFrame, details: DataFrame, day: date) -> DataFrame:
-    """The landed detail, body included, of each listed order whose latest readable one is dated `day`.
 
-    Orders are chosen on a few narrow columns; only the bodies of the chosen ones are then picked up.
-    """
-    dated = read_details(details, ["date_created"]).where("readable").drop("group_link")
-    of_day = latest(dated, ORDER, JSON_FEED.rank).where(parse_day("date_created") == day)
-    chosen = materialise(of_day.join(listed_orders(parse_stubs(pages)), ORDER, "semi").select("fetch_id"))
-    return details.join(chosen, "fetch_id", "semi").distinct()
+def _history(spark: SparkSession, data_dir: str, folder: str, run_date: date) -> History:
+    """Parse what is new into the tables `stubs` and `details` of `folder`, which together give order versions."""
+    pages, fetches = (_fetched_by(spark, data_dir, name, run_date) for name in ("json_pages", "json_orders"))
+    stubs = parse_once(Table(spark, f"{folder}/stubs"), pages, "page_id", parse_stubs)
+    details = parse_once(Table(spark, f"{folder}/details"), fetches, "fetch_id", _parse_details)
+    groups = read_table(spark, data_dir, "customer_groups")
+    return History(
+        JSON_FEED, details, lambda select: materialise(order_versions(select(stubs), select(details), groups))
+    )
 
 
 def today_orders_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Land the day's orders as JSON lines and export their fields, with a placeholder for quiet shops."""
-    folder = f"{output_folder(spark, out_dir)}/json_today/{run_date}"
+    out_dir = output_folder(spark, out_dir)
+    folder = f"{out_dir}/json_today/{run_date}"
     shops = shops_of_feed(read_table(spark, data_dir, "shop_list"), "json")
-    pages, details = (_fetched_by(spark, data_dir, name, run_date) for name in ("json_pages", "json_orders"))
-    of_the_day = details_of_day(pages, keep_listed(details, shops, spread_by="fetch_id"), run_date)
-    write_detail_lines(of_the_day, f"{folder}/lines")
+    of_the_day = orders_between(_history(spark, data_dir, f"{out_dir}/{JSON_FOLDER}", run_date), run_date, run_date)
+    chosen = materialise(keep_listed(of_the_day, shops, spread_by="fetch_id").select("fetch_id"))
+    write_detail_lines(keep_matching(read_table(spark, data_dir, "json_orders"), chosen).distinct(), f"{folder}/lines")
 
     landed = read_details(read_detail_lines(spark, f"{folder}/lines"), JSON_FEED.columns)
     orders = typed_details(landed, read_table(spark, data_dir, "customer_groups"))
@@ -82,8 +73,8 @@ def rolling_day_replace_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Finish yesterday's block of orders and start today's. Returns all blocks, newest day first."""
-    with Store(spark, f"{output_folder(spark, out_dir)}/json_shops") as store:
-        blocks = roll_day_blocks(store, _versions(store, data_dir, run_date), JSON_FEED, run_date)
+    folder = f"{output_folder(spark, out_dir)}/{JSON_FOLDER}"
+    blocks = roll_day_blocks(folder, _history(spark, data_dir, folder, run_date), run_date)
     return newest_day_first(blocks, JSON_FEED)
 
 
@@ -94,9 +85,8 @@ def monthly_week_batches_json(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     months_back: int = MONTHS_BACK,
-    earlier_runs: Sequence[date] = EARLIER_WEEKLY_RUNS,
+    earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Add the missing weeks of the last months to each shop's month tables, and return all week blocks."""
-    with Store(spark, f"{output_folder(spark, out_dir)}/json_shops") as store:
-        versions = _versions(store, data_dir, run_date)
-        return run_weekly(store, versions, JSON_FEED, run_date, months_back, earlier_runs)
+    folder = f"{output_folder(spark, out_dir)}/{JSON_FOLDER}"
+    return run_weekly(folder, _history(spark, data_dir, folder, run_date), run_date, months_back, earlier_runs)

@@ -3,27 +3,32 @@
 A feed hands in its order *versions*: one row for each time an order was delivered, with `shop`, the feed's
 key, rank and order columns, the `order_day` that the version states and the day it was `seen_on`. What a run
 knew on any date follows from those, so past runs can be reproduced exactly.
+
+A run first finds the orders that have a version dated in the days it writes, and ranks only theirs. The rest of
+the history is never shuffled.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.business import DEFAULT_RUN_DATE, WEEKLY_RUNS_BEFORE_DEFAULT
 from orderloom.functions.dates import months_of_week, range_label, week_of, window_start
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import join_lookup, keep_listed, thinned
+from orderloom.operators.upserts import replace_matching
 from orderloom.operators.versions import latest
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import PART, Table
 from orderloom.workspace import materialise
 
-# The weekly run before the default run date. Jobs replay it so that a new table has the same history.
-EARLIER_WEEKLY_RUNS = (date(2025, 9, 10),)
-
 _BLOCK = ["shop", "batch_label"]
 _STORED_BLOCK = ["shop", "batch_month", "batch_label"]
 
+# Keeps some of the orders in a table that has the feed's `shop` and key, each with all its rows.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -50,23 +55,43 @@ class Feed:
         return F.date_format(day, self.day_label_format)
 
 
-def _contenders(versions: DataFrame, feed: Feed, first: date | None, last: date) -> DataFrame:
-    """The versions seen by the end of `last`.
+@dataclass(frozen=True)
+class History:
+    """What a feed has delivered.
 
-    One that is dated before `first` can still outrank another but is never shown itself, so its order columns
-    are not read. That keeps the years of history narrow on their way through the shuffle.
+    `dated` has the shop, key and `order_day` of every delivery and is cheap to search by day. `versions` gives the
+    versions of the selected orders, and applies the selection before it shuffles anything.
     """
-    known = versions.where(F.col("seen_on") <= last)
-    if first is None:
-        return known
-    old = known.where(F.isnull("order_day") | (F.col("order_day") < first))
-    ranks = old.select(*feed.order, *feed.rank, "seen_on")
-    return known.where(F.col("order_day") >= first).unionByName(ranks, allowMissingColumns=True)
 
+    feed: Feed
+    dated: DataFrame
+    versions: Callable[[Selection], DataFrame]
+
+    def of_shops(self, shops: DataFrame) -> "History":
+        def listed(rows: DataFrame) -> DataFrame:
+            return keep_listed(rows, shops, spread_by=self.feed.key)
+
+        return History(self.feed, listed(self.dated), lambda select: self.versions(lambda rows: select(listed(rows))))
 
-def orders_between(versions: DataFrame, feed: Feed, first: date, last: date) -> DataFrame:
-    """The orders whose version at the end of `last` is dated from `first` to `last`."""
-    return latest(_contenders(versions, feed, first, last), feed.order, feed.rank).where(F.col("order_day") <= last)
+    def contenders(self, first: date | None, last: date) -> DataFrame:
+        """The versions of at least those orders that have one dated from `first` to `last`.
+
+        One that is dated before `first` can still outrank another but is never shown itself, so its order
+        columns are not read.
+        """
+        if first is None:
+            return self.versions(lambda rows: rows)
+        orders = self.dated.where(F.col("order_day").between(first, last)).select(*self.feed.order)
+        versions = self.versions(lambda rows: thinned(rows, orders))
+        old = versions.where(F.isnull("order_day") | (F.col("order_day") < first))
+        ranks = old.select(*self.feed.order, *self.feed.rank, "seen_on")
+        return versions.where(F.col("order_day") >= first).unionByName(ranks, allowMissingColumns=True)
+
+
+def orders_between(history: History, first: date, last: date, seen_by: date | None = None) -> DataFrame:
+    """The orders whose version at the end of `seen_by`, by default of `last`, is dated from `first` to `last`."""
+    known = history.contenders(first, last).where(F.col("seen_on") <= (seen_by or last))
+    return latest(known, history.feed.order, history.feed.rank).where(F.col("order_day") <= last)
 
 
 def with_placeholders(orders: DataFrame, shops: DataFrame) -> DataFrame:
@@ -79,13 +104,15 @@ def _distinct_with_null(column: str) -> Column:
     return F.count_distinct(F.isnull(column), F.coalesce(column, F.lit("")))
 
 
-def day_blocks(versions: DataFrame, feed: Feed, run_date: date, since: date | None = None) -> DataFrame:
+def day_blocks(history: History, run_date: date, since: date | None = None) -> DataFrame:
     """The blocks of the days from `since` on, as daily runs up to `run_date` leave them.
 
     A day's block is last written at the end of the next day. A version is in its day's block if it had been
     seen by then and no better one had, which settles all days in one pass instead of replaying the runs.
     """
-    daily_best = latest(_contenders(versions, feed, since, run_date), (*feed.order, "seen_on"), feed.rank)
+    feed = history.feed
+    known = history.contenders(since, run_date).where(F.col("seen_on") <= run_date)
+    daily_best = latest(known, (*feed.order, "seen_on"), feed.rank)
     # An order now has at most one row per calendar day, however often it was delivered.
     better = (
         Window.partitionBy(*feed.order)
@@ -104,64 +131,82 @@ def day_blocks(versions: DataFrame, feed: Feed, run_date: date, since: date | No
     return blocks.select(*_BLOCK, *feed.extra_key, "orders_on_day", *feed.columns)
 
 
-def roll_day_blocks(store: Store, versions: DataFrame, feed: Feed, run_date: date) -> DataFrame:
-    """Replace yesterday's and today's blocks in the stored `day_blocks`, and return that table.
+def roll_day_blocks(folder: str, history: History, run_date: date) -> DataFrame:
+    """Replace yesterday's and today's blocks in the table `<folder>/day_blocks`, and return that table.
 
-    A new table first gets all earlier days, and missed runs are caught up. Going back to an earlier date
-    would reopen finished blocks and is refused. Shops that are not in `versions` keep their blocks.
+    Each shop's runs are noted in `daily_runs`. A new shop first gets all its earlier days, and one that missed
+    runs catches up. Going back to an earlier date would reopen finished blocks and is refused. Shops that are
+    not in `history` keep their blocks.
     """
+    spark = history.dated.sparkSession
+    blocks = Table(spark, f"{folder}/day_blocks", F.translate("batch_label", ".", "-"))
+    runs = Table(spark, f"{folder}/daily_runs")
+    shops = history.dated.select("shop").distinct()
+    if runs.exists():
+        shops = shops.join(runs.read().groupBy("shop").agg(F.max("run_date").alias("last_run")), "shop", "left")
+    else:
+        shops = shops.withColumn("last_run", F.lit(None).cast("date"))
+    shops = materialise(shops)
+
+    last_runs = [row.last_run for row in shops.select("last_run").distinct().collect()] or [None]
+    if run_date < (newest := max(filter(None, last_runs), default=run_date)):
+        raise ValueError(f"The day blocks in {folder} are already as of {newest}.")
     yesterday = run_date - timedelta(days=1)
-    last_run = date.fromisoformat(store.progress.get("last_daily_run", yesterday.isoformat()))
-    if run_date < last_run:
-        raise ValueError(f"The day blocks in {store.folder} are already as of {last_run}.")
-    if not store.has("day_blocks"):
-        # Yesterday's unfinished blocks get files of their own, so replacing them leaves the history alone.
-        history = day_blocks(versions, feed, yesterday)
-        finished = F.col("batch_label") < feed.day_label(F.lit(yesterday))
-        store.append("day_blocks", history.where(finished))
-        store.append("day_blocks", history.where(~finished))
-
-    since = min(yesterday, last_run)
-    labels = F.transform(F.sequence(F.lit(since), F.lit(run_date)), feed.day_label)
-    outdated = versions.select("shop").distinct().withColumn("batch_label", F.explode(labels))
-    store.remove("day_blocks", outdated, within=F.col("batch_label") >= feed.day_label(F.lit(since)))
-    store.append("day_blocks", day_blocks(versions, feed, run_date, since), feed.missing_text)
-    store.progress["last_daily_run"] = run_date.isoformat()
-    return store.read("day_blocks")
+    for last_run in last_runs:
+        alike = shops.where(F.col("last_run").eqNullSafe(last_run)).select("shop")
+        since = last_run and min(last_run, yesterday)
+        fresh = day_blocks(history.of_shops(alike) if len(last_runs) > 1 else history, run_date, since)
+        first_open = str(since or yesterday)
+        if since is None:
+            replace_matching(blocks, alike, fresh.where(blocks.part < first_open), within=F.col(PART) < first_open)
+        replace_matching(blocks, alike, fresh.where(blocks.part >= first_open), within=F.col(PART) >= first_open)
+    runs.append(shops.select("shop", F.lit(run_date).alias("run_date")))
+    return blocks.read()
 
 
 def newest_day_first(blocks: DataFrame, feed: Feed) -> DataFrame:
     return blocks.orderBy(F.desc("batch_label"), *feed.order)
 
 
-def add_week_blocks(store: Store, versions: DataFrame, feed: Feed, run_date: date, months_back: int) -> None:
-    """Append the weeks of the run's window to each month of the stored `week_blocks` that lacks them.
+def add_week_blocks(blocks: Table, history: History, run_date: date, months_back: int) -> None:
+    """Append the weeks of the run's window to each month of `blocks` that lacks them.
 
-    Weeks are clipped to the window, and one that spans two months goes whole to both. Stored blocks are
-    never rewritten; new ones are fitted to the stored columns.
+    Weeks are clipped to the window, and one that spans two months goes whole to both. Stored blocks are never
+    rewritten, and their orders are not looked at; new ones are fitted to the stored columns.
     """
-    window = window_start(run_date, months_back), run_date
+    feed, window = history.feed, (window_start(run_date, months_back), run_date)
     first, last = week_of("order_day", window)
-    orders = materialise(orders_between(versions, feed, *window).withColumn("batch_label", range_label(first, last)))
-    due = (
-        orders.groupBy(*_BLOCK, months_of_week(first, last).alias("months"))
-        .agg(_distinct_with_null(feed.counted_per_week).alias("orders_in_week"))
-        .withColumn("batch_month", F.explode("months"))
-    )
-    if store.has("week_blocks"):
-        recent = store.read("week_blocks").where(F.col("batch_month") >= f"{window[0]:%Y-%m}")
-        due = due.join(recent.select(_STORED_BLOCK).distinct(), _STORED_BLOCK, "anti")
-    blocks = join_lookup(orders, materialise(due), _BLOCK, "inner", spread_by=feed.key).select(
+    label, months = range_label(first, last).alias("batch_label"), months_of_week(first, last).alias("months")
+
+    def missing(weeks: DataFrame) -> DataFrame:
+        by_month = weeks.withColumn("batch_month", F.explode("months"))
+        if not blocks.exists():
+            return by_month
+        recent = blocks.read().where(F.col("batch_month") >= f"{window[0]:%Y-%m}")
+        return by_month.join(recent.select(_STORED_BLOCK).distinct(), _STORED_BLOCK, "anti")
+
+    if blocks.exists():
+        dated = history.dated.where(F.col("order_day").between(*window)).select("*", label)
+        wanted = missing(dated.select(*_BLOCK, months).distinct())
+        history = replace(history, dated=thinned(dated, wanted.select(_BLOCK)))
+    orders = materialise(orders_between(history, *window).select("*", label))
+    counts = orders.groupBy(*_BLOCK, months).agg(_distinct_with_null(feed.counted_per_week).alias("orders_in_week"))
+    due = join_lookup(orders, materialise(missing(counts)), _BLOCK, "inner", spread_by=feed.key).select(
         *_STORED_BLOCK, *feed.extra_key, F.lit(run_date).alias("added_on"), "orders_in_week", *feed.columns
     )
-    store.append("week_blocks", blocks, feed.missing_text)
+    blocks.append(due, missing_text=feed.missing_text)
 
 
 def run_weekly(
-    store: Store, versions: DataFrame, feed: Feed, run_date: date, months_back: int, earlier_runs: Sequence[date]
+    folder: str, history: History, run_date: date, months_back: int, earlier_runs: Sequence[date] | None
 ) -> DataFrame:
-    """Do the weekly run of `run_date` and return `week_blocks`. A new table first replays `earlier_runs`."""
-    replayed = [] if store.has("week_blocks") else sorted(day for day in earlier_runs if day < run_date)
-    for day in [*replayed, run_date]:
-        add_week_blocks(store, versions, feed, day, months_back)
-    return store.read("week_blocks")
+    """Make up for the `earlier_runs`, do the weekly run of `run_date`, and return `<folder>/week_blocks`.
+
+    Unless they are named, there are no earlier runs, except for the one that precedes the default run date.
+    """
+    if earlier_runs is None:
+        earlier_runs = WEEKLY_RUNS_BEFORE_DEFAULT if run_date == DEFAULT_RUN_DATE else ()
+    blocks = Table(history.dated.sparkSession, f"{folder}/week_blocks")
+    for day in [*sorted(day for day in earlier_runs if day < run_date), run_date]:
+        add_week_blocks(blocks, history, day, months_back)
+    return blocks.read()

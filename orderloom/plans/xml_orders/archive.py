@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE
-from orderloom.functions.dates import mondays_between, range_label, week_of
+from orderloom.functions.dates import by_end_of, mondays_between, range_label, week_of
 from orderloom.functions.text import folder_name
-from orderloom.operators.joins import with_group_totals
-from orderloom.operators.versions import latest
-from orderloom.plans.xml_orders.orders import XML_FEED, order_versions, parse_pages
+from orderloom.operators.joins import keep_listed, keep_matching, with_group_totals
+from orderloom.plans.daily.shops import shops_of_feed
+from orderloom.plans.order_blocks import orders_between
+from orderloom.plans.xml_orders.orders import XML_FEED, XML_FOLDER, history_of, parse_new_pages
 from orderloom.sinks.tables import SHOP_FOLDER, save_table
 from orderloom.sources.tables import read_table
 from orderloom.sources.xml_feed import read_orders
@@ -24,7 +25,7 @@ _HEAD, _TAIL = '<?xml version="1.0" encoding="UTF-8"?>\n<Orders>', "</Orders>"
 
 def with_markup(orders: DataFrame, pages: DataFrame) -> DataFrame:
     """Add each order's whole element as `markup`, reading only the pages that hold one of them."""
-    holding = pages.select("page_id", "body").join(orders.select("page_id").distinct(), "page_id", "semi")
+    holding = keep_matching(pages.select("page_id", "body"), orders.select("page_id"))
     return read_orders(holding, [], ["markup"]).join(orders, ["page_id", "order_pos"])
 
 
@@ -69,15 +70,16 @@ def _with_weeks(rows: DataFrame, first: date, last: date) -> DataFrame:
     return weeks.withColumns({"weeks_ago": weeks_ago, "week_label": range_label(*week_of("monday"))})
 
 
+def _read_documents(spark: SparkSession, path: str, period: str) -> DataFrame:
+    """Each written `body` with its shop's folder and its `period`. A filter on these leaves other files unopened."""
+    files, keys = spark.read.text(path, wholetext=True, recursiveFileLookup=True), (SHOP_FOLDER, period)
+    folders = [F.regexp_extract("_metadata.file_path", f".*/{key}=([^/]+)/", 1).alias(key) for key in keys]
+    return files.select(*folders, F.col("value").alias("body"))
+
+
 def count_archived(spark: SparkSession, path: str, since: date) -> DataFrame:
-    """The orders and items in each shop's and week's folder. Files of weeks before `since` are not opened."""
-    folders = [
-        F.regexp_extract("_metadata.file_path", f".*/{key}=([^/]+)/", 1).alias(key)
-        for key in (SHOP_FOLDER, "week_label")
-    ]
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    documents = files.select(*folders, F.col("value").alias("body"))
-    recent = documents.where(F.col("week_label") >= f"{since:%Y.%m.%d}")
+    """The orders and items in each shop's folders of the weeks from `since` on."""
+    recent = _read_documents(spark, path, "week_label").where(F.col("week_label") >= f"{since:%Y.%m.%d}")
     return (
         read_orders(recent, [], ["items"], any_depth=False)
         .groupBy(SHOP_FOLDER, "week_label")
@@ -85,6 +87,38 @@ def count_archived(spark: SparkSession, path: str, since: date) -> DataFrame:
     )
 
 
+def _current_orders(pages: DataFrame, out_dir: str, first: date, last: date, seen_by: date) -> DataFrame:
+    """Where on the pages the orders of all customer groups stand that are now dated from `first` to `last`."""
+    deliveries = parse_new_pages(pages, f"{out_dir}/{XML_FOLDER}")
+    places = deliveries.select(*XML_FEED.order, *XML_FEED.rank, "order_day", "seen_on")
+    return orders_between(history_of(places, retail_only=False), first, last, seen_by)
+
+
+def daily_xml_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Write each listed shop's whole orders of today and of yesterday as XML, and list what the files hold.
+
+    The two documents take the place of those of the run before. One without orders gives a row with an empty key.
+    """
+    folder = output_folder(spark, out_dir)
+    shops = shops_of_feed(read_table(spark, data_dir, "shop_list"), "xml")
+    fetched = read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", run_date))
+    pages, days = keep_listed(fetched, shops, spread_by="page_id"), [run_date - timedelta(days=1), run_date]
+
+    document = F.when(F.col("order_day") == run_date, "today").otherwise("yesterday")
+    current = keep_listed(_current_orders(pages, folder, *days, seen_by=run_date), shops, spread_by="order_key")
+    due = materialise(current.withColumn("document", document))
+    documents = shops.withColumn("order_day", F.explode(F.lit(days))).withColumn("document", document)
+    write_order_documents(with_markup(due, pages), documents.select("shop", "document"), f"{folder}/daily_xml")
+
+    fields, counts = ["order_key", "order_date_mod", "order_status"], ["element_count", "attribute_count"]
+    written = read_orders(_read_documents(spark, f"{folder}/daily_xml", "document"), fields, counts, any_depth=False)
+    named = documents.withColumn(SHOP_FOLDER, folder_name(F.col("shop")))
+    listing = named.join(written.where(F.col("order_pos") > 0).hint("merge"), [SHOP_FOLDER, "document"], "left")
+    return listing.select("shop", "document", "order_day", *fields, *counts).fillna({"order_key": ""})
+
+
 def weekly_xml_archive(
     spark: SparkSession,
     data_dir: str,
@@ -94,13 +128,13 @@ def weekly_xml_archive(
     months_back: int = 1,
 ) -> DataFrame:
     """Archive the orders of all customer groups by shop and week, and count them from the written files."""
-    folder = f"{output_folder(spark, out_dir)}/xml_archive"
+    out_dir = output_folder(spark, out_dir)
+    folder = f"{out_dir}/xml_archive"
     first, last = previous_weeks(run_date, months_back)
     save_table(_with_weeks(spark.range(1), first, last).drop("id"), folder, "week_ranges")
 
     pages = read_table(spark, data_dir, "xml_pages")
-    versions = order_versions(parse_pages(pages, []), retail_only=False)
-    current = latest(versions, XML_FEED.order, XML_FEED.rank).where(F.col("order_day").between(first, last))
+    current = _current_orders(pages, out_dir, first, last, seen_by=date.max)
     due = materialise(current.withColumn("week_label", range_label(*week_of("order_day"))))
     weeks = _with_weeks(pages.select("shop").distinct(), first, last)
     write_order_documents(with_markup(due, pages), weeks.select("shop", "week_label"), f"{folder}/orders")

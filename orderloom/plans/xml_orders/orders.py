@@ -10,12 +10,12 @@ from orderloom.business import DEFAULT_RUN_DATE, FEE_ITEM_NAMES, MONTHS_BACK, RE
 from orderloom.functions.dates import DOTTED_DAY, by_end_of, parse_day, parse_timestamp, window_start
 from orderloom.functions.numbers import parse_number
 from orderloom.functions.text import contains_any
-from orderloom.operators.increments import load_new
-from orderloom.operators.upserts import Change, upsert
+from orderloom.operators.increments import not_yet_in, parse_once
+from orderloom.operators.upserts import Totals, upsert
 from orderloom.operators.versions import latest
-from orderloom.plans.order_blocks import Feed
-from orderloom.sinks.store import Store
-from orderloom.sinks.tables import save_table
+from orderloom.plans.order_blocks import Feed, History, orders_between
+from orderloom.sinks.partitioned import Table, by_month
+from orderloom.sinks.tables import save_partitioned, save_table
 from orderloom.sources.tables import read_table
 from orderloom.sources.xml_feed import ORDER_FIELDS, read_leaves, read_orders
 from orderloom.workspace import materialise, output_folder
@@ -30,6 +30,9 @@ XML_FEED = Feed(
     missing_text="",
 )
 
+# The folder, below a job's output folder, in which the jobs on stored deliveries keep their tables.
+XML_FOLDER = "xml_shops"
+
 # The fields that decide whether a delivered order counts and which of its versions is current.
 _DECIDING_FIELDS = ("order_key", "order_date", "order_date_mod", "order_customer_group")
 
@@ -64,19 +67,34 @@ def current_orders(pages: DataFrame, fields: Sequence[str], extras: Sequence[str
     return latest(order_versions(parse_pages(pages, fields, extras)), XML_FEED.order, XML_FEED.rank)
 
 
-def set_aside(store: Store, parsed: DataFrame) -> None:
-    """Note unreadable pages and retail orders without a key in the stored table `set_aside`, once each."""
+def set_aside(folder: str, parsed: DataFrame) -> None:
+    """Note unreadable pages and retail orders without a key in the table `<folder>/set_aside`, once each."""
     reason = F.when(F.isnull("order_pos"), "unreadable_page").otherwise("no_order_key")
     faulty = parsed.where(F.isnull("order_pos") | (is_retail() & (F.col("order_key") == "")))
     noted = faulty.select("page_id", "order_pos", "shop", "fetched_at", reason.alias("reason"))
-    store.append_missing("set_aside", noted, ["page_id"])
+    Table(parsed.sparkSession, f"{folder}/set_aside").append_missing(noted, ["page_id"])
+
+
+def parse_new_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Add the orders of the pages that the table `<folder>/deliveries` lacks to it, and return all of it."""
+    deliveries = parse_once(Table(pages.sparkSession, f"{folder}/deliveries"), pages, "page_id", parse_pages)
+    set_aside(folder, deliveries)
+    return deliveries
+
+
+def history_of(deliveries: DataFrame, *, retail_only: bool = True) -> History:
+    versions = order_versions(deliveries, retail_only=retail_only)
+    return History(XML_FEED, versions, lambda select: select(versions))
 
 
-def merge_pages(store: Store, pages: DataFrame, fields: Sequence[str] = XML_FEED.columns) -> Change:
-    """Merge one load of pages into the stored table `orders`."""
+def merge_pages(
+    folder: str, pages: DataFrame, fields: Sequence[str] = XML_FEED.columns, totals: Totals | None = None
+) -> None:
+    """Merge one load of pages into the table `<folder>/orders`, which is filed by the month of `order_day`."""
     parsed = materialise(parse_pages(pages, fields))
-    set_aside(store, parsed)
-    return upsert(store, "orders", order_versions(parsed), XML_FEED.order, XML_FEED.rank, day="order_day")
+    set_aside(folder, parsed)
+    orders = Table(pages.sparkSession, f"{folder}/orders", by_month("order_day"))
+    upsert(orders, order_versions(parsed), XML_FEED.order, XML_FEED.rank, totals)
 
 
 def goods_of(orders: DataFrame) -> DataFrame:
@@ -93,36 +111,49 @@ def goods_of(orders: DataFrame) -> DataFrame:
 
 
 def xml_order_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every delivery of a retail order as a flat row, and list the pages that could not be read."""
-    folder = output_folder(spark, out_dir)
-    parsed = materialise(parse_pages(read_table(spark, data_dir, "xml_pages")))
-    unreadable = parsed.where(F.isnull("order_pos")).select("page_id", "shop", "fetched_at")
-    save_table(unreadable, folder, "xml_unreadable_pages")
-    orders = parsed.where(is_retail()).select("page_id", "order_pos", "shop", "fetched_at", *ORDER_FIELDS)
-    return save_table(orders, folder, "xml_order_scan")
+    """Write every delivery of a retail order as a flat row, and list the pages that could not be read.
+
+    The orders go to the folder `readable=true` of the table, and a row for each such page to `readable=false`.
+    """
+    parsed = parse_pages(read_table(spark, data_dir, "xml_pages")).withColumn("readable", F.isnotnull("order_pos"))
+    rows = parsed.where(is_retail() | ~F.col("readable")).select(
+        "page_id", "order_pos", "shop", "fetched_at", *ORDER_FIELDS, "readable"
+    )
+    written = save_partitioned(rows, f"{output_folder(spark, out_dir)}/xml_order_scan", "readable")
+    return written.where("readable").drop("readable")
 
 
 def xml_order_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
-    """Merge new pages into the stored table of current orders: earlier ones, then those from `run_date` on."""
-    store = Store(spark, f"{output_folder(spark, out_dir)}/xml_current_orders")
-    pages = read_table(spark, data_dir, "xml_pages")
-    load_new(store, pages, merge_pages, id_column="page_id", landed_at="fetched_at", day=run_date)
-    return store.read("orders").select("shop", "page_id", "fetched_at", *ORDER_FIELDS)
+    """Merge the new pages, or those fetched by the end of `run_date`, into the stored table of current orders."""
+    folder = f"{output_folder(spark, out_dir)}/xml_current_orders"
+    loaded = Table(spark, f"{folder}/loaded")
+    pages = read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", run_date))
+    if (new := not_yet_in(loaded, pages, "page_id")) is not None:
+        merge_pages(folder, new)
+        loaded.append(new.select("page_id"))
+    return Table(spark, f"{folder}/orders").read().select("shop", "page_id", "fetched_at", *ORDER_FIELDS)
 
 
 def date_bounded_scan(
-    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """List the orders of a range of days, both ends included, as the feed showed them when it was over.
+    """Write the orders of a range of days, both ends included, as the feed showed them when it was over.
 
-    Without `first_day`, the range starts on the first of the month three months back.
+    Without `first_day`, the range starts on the first of the month three months back. Pages that another job
+    has parsed into `out_dir` are not parsed again.
     """
+    folder = output_folder(spark, out_dir)
     pages = read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", last_day))
-    first_day = first_day or window_start(last_day, MONTHS_BACK)
-    orders = current_orders(pages, XML_FEED.columns).where(F.col("order_day").between(first_day, last_day))
-    return orders.select("shop", "order_day", *ORDER_FIELDS)
+    history = history_of(parse_new_pages(pages, f"{folder}/{XML_FOLDER}"))
+    orders = orders_between(history, first_day or window_start(last_day, MONTHS_BACK), last_day)
+    return save_table(orders.select("shop", "order_day", *ORDER_FIELDS), folder, "date_bounded_scan")
 
 
 def xml_order_items(spark: SparkSession, data_dir: str) -> DataFrame:

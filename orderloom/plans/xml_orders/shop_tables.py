@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE, EXCLUDED_XML_SHOPS, MONTHS_BACK
 from orderloom.functions.dates import by_end_of
-from orderloom.operators.increments import parse_once
 from orderloom.operators.joins import keep_listed
 from orderloom.plans.daily.shops import shops_of_feed
 from orderloom.plans.order_blocks import (
-    EARLIER_WEEKLY_RUNS,
     newest_day_first,
     orders_between,
     roll_day_blocks,
@@ -20,8 +18,8 @@ from orderloom.plans.order_blocks import (
     with_placeholders,
 )
 from orderloom.plans.xml_orders.archive import with_markup, write_order_documents
-from orderloom.plans.xml_orders.orders import XML_FEED, order_versions, parse_pages, set_aside
-from orderloom.sinks.store import Store
+from orderloom.plans.xml_orders.orders import XML_FEED, XML_FOLDER, history_of, parse_new_pages
+from orderloom.sinks.tables import save_per_shop
 from orderloom.sources.tables import read_table
 from orderloom.stages import stage
 from orderloom.workspace import materialise, output_folder
@@ -33,9 +31,8 @@ TODAY_SECTION, DAYS_SECTION = "Ma", "Napok"
 class XmlRun:
     """One run on the pages fetched by the end of `run_date`.
 
-    Pages are parsed once, into the stored table `deliveries`, and later runs only add the new ones. With
-    `excluded_shops`, only listed XML shops that are not among them take part. The tables that the methods
-    write show in the output folder when `store` is committed.
+    With `excluded_shops`, only listed XML shops that are not among them take part. What other shops have from
+    earlier runs is neither changed nor returned.
     """
 
     def __init__(
@@ -46,58 +43,55 @@ class XmlRun:
         run_date: date,
         excluded_shops: Sequence[str] | None = None,
     ):
-        self.run_date = run_date
-        self.store = Store(spark, f"{output_folder(spark, out_dir)}/xml_shops")
+        self.run_date, self._all_take_part = run_date, excluded_shops is None
+        self.folder = f"{output_folder(spark, out_dir)}/{XML_FOLDER}"
         self.shops = shops_of_feed(read_table(spark, data_dir, "shop_list"), "xml", excluded_shops or ())
+        fetched = read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", run_date))
+        self.pages = self._taking_part(fetched)
+        self.history = history_of(self._taking_part(parse_new_pages(self.pages, self.folder)))
 
-        def taking_part(rows: DataFrame) -> DataFrame:
-            return rows if excluded_shops is None else keep_listed(rows, self.shops, spread_by="page_id")
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        return keep_listed(rows, self.shops, spread_by="page_id" if "page_id" in rows.columns else XML_FEED.key)
 
-        self.pages = taking_part(read_table(spark, data_dir, "xml_pages").where(by_end_of("fetched_at", run_date)))
-        set_aside(self.store, parse_once(self.store, "deliveries", self.pages, "page_id", parse_pages))
-        self.versions = order_versions(taking_part(self.store.read("deliveries")))
+    def _taking_part(self, rows: DataFrame) -> DataFrame:
+        return rows if self._all_take_part else self._listed(rows)
 
     def write_today(self) -> DataFrame:
-        """Write each listed shop's orders of the day, whole as XML and flat as the table `today`."""
-        of_the_day = orders_between(self.versions, XML_FEED, self.run_date, self.run_date)
-        orders = materialise(keep_listed(of_the_day, self.shops, spread_by=XML_FEED.key))
+        """Write each listed shop's orders of the day, whole as XML and flat to the table `today`."""
+        orders = materialise(self._listed(orders_between(self.history, self.run_date, self.run_date)))
         folders = self.shops.withColumn("order_day", F.lit(self.run_date))
-        write_order_documents(with_markup(orders, self.pages), folders, f"{self.store.folder}/today_xml")
+        write_order_documents(with_markup(orders, self.pages), folders, f"{self.folder}/today_xml")
         table = with_placeholders(orders, self.shops).select("shop", "orders", *XML_FEED.columns)
-        return self.store.replace("today", table.fillna(""))
+        return self._listed(save_per_shop(table.fillna(""), f"{self.folder}/today"))
 
     def write_day_blocks(self) -> DataFrame:
-        return roll_day_blocks(self.store, self.versions, XML_FEED, self.run_date)
+        return self._taking_part(roll_day_blocks(self.folder, self.history, self.run_date))
 
-    def write_week_blocks(self, months_back: int, earlier_runs: Sequence[date]) -> DataFrame:
-        return run_weekly(self.store, self.versions, XML_FEED, self.run_date, months_back, earlier_runs)
+    def write_week_blocks(self, months_back: int, earlier_runs: Sequence[date] | None) -> DataFrame:
+        return self._taking_part(run_weekly(self.folder, self.history, self.run_date, months_back, earlier_runs))
 
-    def write_combined(self) -> DataFrame:
-        """Stack the stored `today` and `day_blocks` as the named sections of the table `combined`."""
-        today = self.store.read("today").withColumns({"section": F.lit(TODAY_SECTION), "batch_label": F.lit("")})
-        days = self.store.read("day_blocks").withColumn("section", F.lit(DAYS_SECTION))
-        combined = today.unionByName(days, allowMissingColumns=True).select(
+    def write_combined(self, today: DataFrame, days: DataFrame) -> DataFrame:
+        """Stack the written tables `today` and `days` as the named sections of the table `combined`."""
+        first = today.withColumns({"section": F.lit(TODAY_SECTION), "batch_label": F.lit("")})
+        combined = first.unionByName(days.withColumn("section", F.lit(DAYS_SECTION)), allowMissingColumns=True).select(
             "section", "shop", "batch_label", "orders", "orders_on_day", *XML_FEED.columns
         )
-        return self.store.replace("combined", combined)
+        written = save_per_shop(combined, f"{self.folder}/combined")
+        return keep_listed(written, combined.select("shop").distinct(), spread_by=XML_FEED.key)
 
 
 def today_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Export the day's orders of every XML shop, with a placeholder row for a shop that has none."""
-    run = XmlRun(spark, data_dir, out_dir, run_date)
-    with run.store:
-        return run.write_today()
+    return XmlRun(spark, data_dir, out_dir, run_date).write_today()
 
 
 def rolling_day_replace(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Finish yesterday's block of orders and start today's. Returns all blocks, newest day first."""
-    run = XmlRun(spark, data_dir, out_dir, run_date)
-    with run.store:
-        return newest_day_first(run.write_day_blocks(), XML_FEED)
+    return newest_day_first(XmlRun(spark, data_dir, out_dir, run_date).write_day_blocks(), XML_FEED)
 
 
 def monthly_week_batches(
@@ -107,12 +101,10 @@ def monthly_week_batches(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     months_back: int = MONTHS_BACK,
-    earlier_runs: Sequence[date] = EARLIER_WEEKLY_RUNS,
+    earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Add the missing weeks of the last months to each shop's month tables, and return all week blocks."""
-    run = XmlRun(spark, data_dir, out_dir, run_date)
-    with run.store:
-        return run.write_week_blocks(months_back, earlier_runs)
+    return XmlRun(spark, data_dir, out_dir, run_date).write_week_blocks(months_back, earlier_runs)
 
 
 def combine_parts(
@@ -120,10 +112,7 @@ def combine_parts(
 ) -> DataFrame:
     """Refresh today's table and the day blocks, and write the two as one table with named sections."""
     run = XmlRun(spark, data_dir, out_dir, run_date)
-    with run.store:
-        run.write_today()
-        run.write_day_blocks()
-        return run.write_combined()
+    return run.write_combined(run.write_today(), run.write_day_blocks())
 
 
 def all_shops_run(
@@ -134,17 +123,17 @@ def all_shops_run(
     run_date: date = DEFAULT_RUN_DATE,
     excluded_shops: Sequence[str] = EXCLUDED_XML_SHOPS,
     months_back: int = MONTHS_BACK,
-    earlier_runs: Sequence[date] = EARLIER_WEEKLY_RUNS,
+    earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Build all tables of every listed XML shop that is not excluded, and count what each shop has now.
 
-    All shops are handled together, and their tables change together at the end or not at all.
+    All shops are handled together. A shop that was excluded for a while catches up when it takes part again.
     """
     with stage("read pages"):
         run = XmlRun(spark, data_dir, out_dir, run_date, excluded_shops)
-    with run.store, stage("write shop tables"):
-        today, days = run.write_today(), run.write_day_blocks()
-        weeks, combined = run.write_week_blocks(months_back, earlier_runs), run.write_combined()
+    with stage("write shop tables"):
+        days, today = run.write_day_blocks(), run.write_today()
+        weeks, combined = run.write_week_blocks(months_back, earlier_runs), run.write_combined(today, days)
 
     rows = F.count("*")
     counts = [

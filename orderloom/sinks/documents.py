@@ -9,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from orderloom.functions.numbers import sum_or_zero
-from orderloom.workspace import hadoop_path
+from orderloom.workspace import arrow_uri, hadoop_path
 
 
 def write_documents(documents: DataFrame, folder: str, encode: Callable[[Any], bytes] = str.encode) -> int:
@@ -20,7 +20,7 @@ def write_documents(documents: DataFrame, folder: str, encode: Callable[[Any], b
     """
     file_system, location = hadoop_path(documents.sparkSession, folder)
     file_system.mkdirs(location)
-    uri = file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    uri = arrow_uri(documents.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)

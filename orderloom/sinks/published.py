@@ -55,6 +55,15 @@ def publish_per_shop(
     )
 
 
+def _all_text(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in columns])
+
+
+def read_published(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The leading `columns` of the text that is published under `path`."""
+    return spark.read.schema(_all_text(columns)).options(**_READ_OPTIONS).csv(path)
+
+
 def recreate_external_table(
     spark: SparkSession, table: str, path: str, source: str, schema: StructType | None, **options: str
 ) -> DataFrame:
@@ -74,5 +83,9 @@ def register_text_table(
         return recreate_external_table(
             spark, table, path, "csv", None, **{**_READ_OPTIONS, "nullValue": "", "inferSchema": "true"}
         )
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    return recreate_external_table(spark, table, path, "csv", schema, **_READ_OPTIONS)
+    return recreate_external_table(spark, table, path, "csv", _all_text(columns), **_READ_OPTIONS)
+
+
+def register_named_cells(spark: SparkSession, table: str, path: str, columns: Sequence[str]) -> DataFrame:
+    """Register JSON lines as an all-text external table. They are matched by name, so files may differ in columns."""
+    return recreate_external_table(spark, table, path, "json", _all_text(columns), recursiveFileLookup="true")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_to_null
-from orderloom.sources.tables import read_files
+from orderloom.sources.folders import read_files
 
 # RFC 4180. All repetition is possessive, which keeps matching linear and off the stack for any length.
 _QUOTED = '(?:"[^"]*+")++(?!")'

@@ -17,10 +17,11 @@ from orderloom.sources.json_feed import count_stubs, parse_object
 from orderloom.sources.xml_feed import count_orders, parse_page
 
 TIMEOUT_SECONDS = 30
+ATTEMPTS = 4
 
 # HTTP statuses of a busy or briefly failing service, and that of an expired login.
-_TRY_AGAIN = (429, 500, 502, 503, 504)
-_UNAUTHORISED = 401
+TRY_AGAIN = (429, 500, 502, 503, 504)
+UNAUTHORISED = 401
 
 
 class Request(NamedTuple):
@@ -60,11 +61,25 @@ class FeedAccess:
     send: Callable[[Request], tuple[int, str]] = send_over_http
     page_sizes: Mapping[str, int] = field(default_factory=lambda: {"xml": 500, "json": 200})
     connections_per_shop: int = 4
-    attempts: int = 4
+    attempts: int = ATTEMPTS
     first_pause_seconds: float = 1.0
     time_zone: str = "Europe/Budapest"
 
 
+def count_entries(feed: str, body: str | None) -> int | None:
+    """The number of orders that an answer lists. None if it is unreadable or an error message."""
+    return count_orders(body) if feed == "xml" else count_stubs(body)
+
+
+def token_in(feed: str, body: str | None) -> str:
+    """The token that the answer to a login holds; empty if it has none."""
+    if feed == "xml":
+        token = None if (root := parse_page(body)) is None else root.findtext("Token")
+    else:
+        token = (parse_object(body) or {}).get("access_token")
+    return token.strip() if type(token) is str else ""
+
+
 def _xml_request(url: str, **params: object) -> Request:
     body = "".join(f"<{name}>{escape(str(value))}</{name}>" for name, value in params.items())
     return Request(url, {"Content-Type": "application/xml"}, f"<Params>{body}</Params>")
@@ -75,19 +90,21 @@ class FeedClient:
 
     def __init__(self, access: FeedAccess, shop: str, feed: str):
         self.access, self.feed = access, feed
-        self._account = access.account(shop)
+        try:
+            self._account = access.account(shop)
+        except (OSError, LookupError, ValueError) as cause:
+            raise FeedError(f"no usable account ({type(cause).__name__})") from None
         self._authorisation: str | None = None
 
     def pages(self, day: date) -> Iterator[str]:
-        """The bodies of the pages that list `day`'s orders, up to the first that is short or no good."""
+        """The bodies of the pages that list `day`'s orders, up to the first that is short."""
         size, previous = self.access.page_sizes[self.feed], None
-        measure = count_orders if self.feed == "xml" else count_stubs
         for page_no in count():
             body = self._call(self._page_request(day, page_no, size))
             if body == previous:
                 raise FeedError("the feed ignores paging")
             yield body
-            if (measure(body) or 0) < size:
+            if count_entries(self.feed, body) < size:
                 return
             previous = body
 
@@ -109,16 +126,13 @@ class FeedClient:
         account = self._account
         if self.feed == "xml":
             login = _xml_request(f"{account['api_url']}/login", ApiKey=account["api_key"])
-            answer = parse_page(self._call(login, signed=False))
-            token = None if answer is None else answer.findtext("Token")
         else:
             client = {key: account[key] for key in ("client_id", "client_secret")}
             grant = json.dumps({"grant_type": "client_credentials", **client})
             login = Request(account["token_url"], {"Content-Type": "application/json"}, grant)
-            token = (parse_object(self._call(login, signed=False)) or {}).get("access_token")
-        if not token:
+        if not (token := token_in(self.feed, self._call(login, signed=False))):
             raise FeedError("the login gave no token")
-        return f"Bearer {token.strip()}"
+        return f"Bearer {token}"
 
     def _call(self, request: Request, *, signed: bool = True) -> str:
         for attempt in range(self.access.attempts):
@@ -132,10 +146,13 @@ class FeedClient:
                 trouble = type(failure).__name__
                 continue
             if status == 200:
-                return body
+                if not signed or count_entries(self.feed, body) is not None:
+                    return body
+                trouble = "an unreadable answer"
+                continue
             trouble = f"status {status}"
-            if status == _UNAUTHORISED and signed:
+            if status == UNAUTHORISED and signed:
                 self._authorisation = None
-            elif status not in _TRY_AGAIN:
+            elif status not in TRY_AGAIN:
                 raise FeedError(trouble)
         raise FeedError(f"{trouble} on the last of {self.access.attempts} attempts")

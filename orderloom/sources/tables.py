@@ -3,7 +3,6 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PAGES = """page_id bigint, shop string, request_id bigint, page_no int, page_size int,
@@ -24,6 +23,12 @@ SCHEMAS = {
     "json_pages": _PAGES,
     "json_orders": "fetch_id bigint, shop string, order_ref string, fetched_at timestamp_ntz, body string",
     "sheet_rows": "book_id bigint, shop string, sheet_name string, row_no bigint, col_a string",
+    "download_files": """file_id bigint, run_at timestamp_ntz, file_name string, modified_at timestamp_ntz,
+        content binary""",
+    "old_workbooks": "book_id bigint, shop string, file_name string, content binary",
+    "feed_runs": "run_id bigint, shop string, feed string, date_from date, date_to date, page_size int",
+    "feed_responses": """response_id bigint, run_id bigint, request string, answered_at timestamp_ntz, status int,
+        body string""",
     "vat_rates": "row_no bigint, sku string, product_name string, vat_pct decimal(9,4)",
     "shipping_rules": "rule_no bigint, match_text string, shipping_label string",
     "customer_groups": "group_id string, group_name string",
@@ -31,7 +36,7 @@ SCHEMAS = {
     "club_categories": "row_no bigint, category string",
 }
 
-# Tables of whole documents. They compress so well that a few input splits can hide minutes of parsing.
+# Tables of whole documents. They compress so well that one file can hide minutes of parsing.
 _DOCUMENT_TABLES = ("export_files", "xml_pages", "json_orders")
 
 STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -46,16 +51,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Documents that arrive in fewer splits than there are cores are dealt out to all cores. Input of any real
-    size has enough splits and is not shuffled.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if name in _DOCUMENT_TABLES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    """Read a table with its declared schema. Folders inside it add rows, but no columns."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,22 +72,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores, rows.columns[0]) if name in _DOCUMENT_TABLES else rows
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `name`, `modified_at`, `size_bytes` and binary `content` of the files that match the glob `pattern`.
-
-    Like every Spark scan, it passes over files of no bytes and names that start with `.` or `_`.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    named = files.select(
-        F.substring_index("path", "/", -1).alias("name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-    # Spark reckons megabytes for opening a file, which would give a task only a few dozen small exports.
-    return named.coalesce(max(spark.sparkContext.defaultParallelism, named.rdd.getNumPartitions() // 16))
-
-
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise `SchemaMismatch` unless the stored table has every declared column with its declared type."""
     stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)

@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -14,7 +15,7 @@ from xml.etree.ElementTree import Element
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.parsing import explode_parsed
-from orderloom.sources.tables import read_files
+from orderloom.sources.folders import read_files
 
 WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
 
@@ -22,10 +23,10 @@ WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
 Cell = tuple[int, int, str]
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_TEXT, _VALUE = f"{_MAIN}t", f"{_MAIN}v"
+_TEXT, _VALUE, _INLINE, _PRONUNCIATION = (f"{_MAIN}{tag}" for tag in ("t", "v", "is", "rPh"))
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CHARACTER_CODE = re.compile("_x(?![dD][89a-fA-F])([0-9A-Fa-f]{4})_")
-_BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+_BUILT_IN_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
 _BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _BROKEN_CONTENT = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
@@ -41,7 +42,8 @@ def _part(book: zipfile.ZipFile, name: str, *, optional: bool = False) -> Elemen
 
 
 def _string(holder: Element) -> str:
-    text = "".join([piece.text or "" for piece in holder.iter(_TEXT)])
+    runs = [run for run in holder if run.tag != _PRONUNCIATION]
+    text = "".join([piece.text or "" for run in runs for piece in run.iter(_TEXT)])
     return _CHARACTER_CODE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
@@ -50,7 +52,7 @@ def _date_styles(styles: Element) -> set[str]:
     formats = _BUILT_IN_DATE_FORMATS | {
         custom.get("numFmtId")
         for custom in styles.iter(f"{_MAIN}numFmt")
-        if re.search("[ydYD]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", "")))
+        if re.search("(?i)[ymdhs]", re.sub(r'"[^"]*"|\[(?![hms]+])[^]]*]|[\\_*].', "", custom.get("formatCode", "")))
     }
     cell_styles = styles.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")
     return {str(no) for no, style in enumerate(cell_styles) if style.get("numFmtId") in formats}
@@ -73,10 +75,15 @@ def _sheets(book: zipfile.ZipFile) -> Iterator[tuple[str, list[Cell]]]:
 
     def text_of(cell: Element) -> str:
         kind, value = cell.get("t", "n"), cell.findtext(_VALUE)
-        if not value:
-            return _string(cell)
-        if kind == "n" and cell.get("s") in date_styles:
+        if not value or kind == "e":
+            return "".join(map(_string, cell.iterfind(_INLINE)))
+        if kind == "n" and cell.get("s", "0") in date_styles:
             return str(day_zero + timedelta(seconds=round(float(value) * 86_400)))
+        if kind == "n":
+            # Spreadsheet programs show 15 digits; the rest is the noise of binary fractions.
+            return format(Decimal(f"{float(value) + 0:.15g}"), "f")
+        if kind == "b":
+            return "TRUE" if value in ("1", "true") else "FALSE"
         return shared[int(value)] if kind == "s" else value
 
     def filled_cells(sheet: Element) -> Iterator[Cell]:

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 
@@ -51,11 +52,16 @@ _ITEM_TAGS = ("Sku", "Name", "Quantity", "PriceNet")
 
 
 def parse_page(body: str | None) -> Element | None:
-    """The root of a page, or None unless all of it is well-formed."""
+    """The root of a page, or None unless all of it is well-formed. Namespaces leave names as they are written."""
+    tree, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.buffer_text = True
+    parser.ExternalEntityRefHandler = lambda *reference: False
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
     try:
-        return ElementTree.fromstring(body or "")
-    except ElementTree.ParseError:
+        parser.Parse(body or "", True)
+    except expat.ExpatError:
         return None
+    return tree.close()
 
 
 def count_orders(body: str | None) -> int | None:
@@ -106,6 +112,8 @@ def _markup(order: Element) -> str:
 _EXTRAS = {
     "items": ("array<struct<sku string, item_name string, quantity string, price_net string>>", _items),
     "markup": ("string", _markup),
+    "element_count": ("bigint", lambda order: sum(map(len, order.iter()))),
+    "attribute_count": ("bigint", lambda order: sum(len(element.keys()) for element in order.iter())),
 }
 
 
@@ -114,8 +122,8 @@ def read_orders(
 ) -> DataFrame:
     """Replace `body` by one row per Order element: its `order_pos` from 1 and the trimmed `fields`.
 
-    A missing field is empty. `extras` may ask for the order's `items` and for its whole `markup`. Without
-    `any_depth`, only the root's own children count.
+    A missing field is empty. `extras` may ask for the order's `items`, its whole `markup`, and its `element_count`
+    and `attribute_count`. Without `any_depth`, only the root's own children count.
 
     No page goes unnoted: one without orders gives a row of nulls with `order_pos` 0, and an unreadable one a
     row in which that is null too.

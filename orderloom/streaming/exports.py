@@ -7,12 +7,14 @@ from orderloom.business import EXPORT_HEADERS
 from orderloom.functions.dates import monday_of, months_of_week, range_label, week_of
 from orderloom.functions.text import is_filled
 from orderloom.operators.columns import fit_to_schema
+from orderloom.operators.joins import keep_matching
+from orderloom.operators.upserts import replace_matching
 from orderloom.plans.costing.report import FEE_SHARES, ORDER, cost_lines, with_line_totals
 from orderloom.plans.costing.selection import settled_lines
-from orderloom.plans.daily.loading import merge_exports, stored_summary
+from orderloom.plans.daily.loading import merge_exports
 from orderloom.plans.exports.loading import typed_orders
 from orderloom.plans.exports.routing import is_workbook, shop_of
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import Table
 from orderloom.sources.csv_exports import split_files
 from orderloom.sources.tables import read_table, stream_table
 from orderloom.streaming.runner import first_arrivals, run_stream
@@ -35,7 +37,7 @@ def _verdict() -> Column:
     )
 
 
-def take_in_files(store: Store, files: DataFrame) -> None:
+def take_in_files(folder: str, files: DataFrame, batch_id: int) -> None:
     """Note a verdict on each arriving file; accepted ones go to `records`, faulty ones to `quarantine`."""
     split = split_files(files.withColumns({"readable": F.isnotnull("csv_text"), "original": F.col("csv_text")}))
     faulty = F.col("verdict").isin("unreadable", "bad_header")
@@ -44,29 +46,32 @@ def take_in_files(store: Store, files: DataFrame) -> None:
         .withColumn("csv_text", F.when(faulty, F.col("original")))
         .drop("original")
     )
-    store.append("records", typed_orders(checked.where(F.col("verdict") == "accepted")))
-    store.append("quarantine", checked.where(faulty).select(*files.columns, "verdict"))
     records = F.when(F.col("readable"), F.size("records").cast("bigint")).alias("records")
-    store.append("verdicts", checked.select("file_id", "shop", records, "verdict"))
+    additions = {
+        "records": typed_orders(checked.where(F.col("verdict") == "accepted")),
+        "quarantine": checked.where(faulty).select(*files.columns, "verdict"),
+        "verdicts": checked.select("file_id", "shop", records, "verdict"),
+    }
+    for name, rows in additions.items():
+        Table(files.sparkSession, f"{folder}/{name}").append(rows, batch_id)
 
 
-def update_week_counts(store: Store, counts: DataFrame) -> None:
+def update_week_counts(folder: str, counts: DataFrame, batch_id: int) -> None:
     """Put the new counts of the weeks that grew in place of their stored ones."""
     grown = materialise(counts)
-    store.ensure("week_counts", grown.schema)
-    store.remove("week_counts", grown.select("shop", "batch_label"))
-    store.append("week_counts", grown)
+    stored = Table(counts.sparkSession, f"{folder}/week_counts", F.col("batch_month"))
+    replace_matching(stored, grown.select("shop", "batch_label"), grown)
 
 
-def add_costed_lines(store: Store, lines: DataFrame, vat_rates: DataFrame, rules: DataFrame) -> None:
+def add_costed_lines(folder: str, lines: DataFrame, vat_rates: DataFrame, rules: DataFrame) -> None:
     """Add arriving settled lines to `costed_lines`, and cost the earlier lines of their orders anew."""
-    if store.has("costed_lines"):
+    stored = Table(lines.sparkSession, f"{folder}/costed_lines", F.coalesce("order_month", F.lit("undated")))
+    if stored.exists():
         lines = materialise(lines)
-        earlier = store.remove("costed_lines", lines.where(is_filled("order_no")).select(*ORDER))
-        lines = lines.union(fit_to_schema(earlier, lines.schema))
-    costed = cost_lines(lines, vat_rates, rules)
-    store.ensure("costed_lines", costed.schema, cluster_by="order_month")
-    store.append("costed_lines", costed)
+        earlier = keep_matching(stored.read(), lines.where(is_filled("order_no")).select(*ORDER))
+        lines = materialise(lines.union(fit_to_schema(earlier.join(lines, "line_id", "anti"), lines.schema)))
+    costed = materialise(cost_lines(lines, vat_rates, rules))
+    replace_matching(stored, costed.select("line_id"), costed)
 
 
 def stream_export_intake(
@@ -75,7 +80,7 @@ def stream_export_intake(
     """Check each arriving export, load or quarantine it, and return the verdict on every file so far."""
     folder = f"{output_folder(spark, out_dir)}/stream_export_intake"
     files = stream_table(spark, data_dir, "export_files")
-    return run_stream(files, folder, take_in_files, follow=follow).read("verdicts")
+    return run_stream(files, folder, take_in_files, "verdicts", follow=follow)
 
 
 def stream_daily_summary(
@@ -84,7 +89,7 @@ def stream_daily_summary(
     """Keep orders and revenue per shop and day up to date as exports, late orders and corrections arrive."""
     folder = f"{output_folder(spark, out_dir)}/stream_daily_summary"
     exports = stream_table(spark, data_dir, "day_orders")
-    return stored_summary(run_stream(exports, folder, merge_exports, follow=follow))
+    return run_stream(exports, folder, lambda into, batch, _: merge_exports(into, batch), "summary", follow=follow)
 
 
 def stream_week_counts(
@@ -101,7 +106,7 @@ def stream_week_counts(
         F.col("count").alias("orders_in_week"),
     )
     folder = f"{output_folder(spark, out_dir)}/stream_week_counts"
-    return run_stream(counts, folder, update_week_counts, follow=follow, output_mode="update").read("week_counts")
+    return run_stream(counts, folder, update_week_counts, "week_counts", follow=follow, output_mode="update")
 
 
 def stream_line_costing(
@@ -109,14 +114,13 @@ def stream_line_costing(
 ) -> DataFrame:
     """Keep the costing report current, correcting an order's earlier lines whenever another one arrives."""
 
-    def load(store: Store, lines: DataFrame) -> None:
-        vat_rates, rules = (read_table(store.spark, data_dir, name) for name in ("vat_rates", "shipping_rules"))
-        add_costed_lines(store, lines, vat_rates, rules)
+    def load(into: str, lines: DataFrame, batch_id: int) -> None:
+        vat_rates, rules = (read_table(lines.sparkSession, data_dir, name) for name in ("vat_rates", "shipping_rules"))
+        add_costed_lines(into, lines, vat_rates, rules)
 
     folder = f"{output_folder(spark, out_dir)}/stream_line_costing"
     lines = settled_lines(stream_table(spark, data_dir, "order_lines")).select(_COSTING_INPUT)
-    store = run_stream(lines, folder, load, follow=follow)
-    return with_line_totals(store.read("costed_lines")).select(
+    return with_line_totals(run_stream(lines, folder, load, "costed_lines", follow=follow)).select(
         *("line_id", *ORDER, "order_month", "sku", "shipping_label", "net", "vat_pct", "gross"),
         *(*FEE_SHARES.values(), "total_gross", "total_net"),
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero, parse_number
 from orderloom.functions.text import fingerprint
-from orderloom.operators.upserts import adjust_totals
+from orderloom.operators.upserts import Totals
 from orderloom.plans.json_orders.orders import ORDER, parse_stubs, typed_details
 from orderloom.plans.xml_orders.orders import is_retail, merge_pages, parse_pages
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import Table, by_month
 from orderloom.sources.json_feed import read_details
 from orderloom.sources.tables import read_table, stream_table
 from orderloom.sources.xml_feed import ORDER_FIELDS
@@ -19,6 +19,7 @@ from orderloom.workspace import materialise, output_folder
 ANSWER_SECONDS = 3_600
 
 _VERSION = ["shop", *ORDER_FIELDS]
+_BOARD_GROUP = ["shop", "order_status", "currency"]
 _PAIRED_FIELDS = ["inner_id", "total", "customer_group"]
 
 
@@ -32,17 +33,25 @@ def new_versions(pages: DataFrame) -> DataFrame:
     return first_arrivals(rows.withColumn("content", fingerprint(rows.columns)), ["content"]).drop("content")
 
 
-def _append_versions(store: Store, batch: DataFrame) -> None:
+def _append_versions(folder: str, batch: DataFrame, batch_id: int) -> None:
     rows = materialise(batch)
-    store.append("versions", rows.where(F.isnull("unreadable_page")).select(_VERSION))
-    store.append("quarantine", rows.select(F.col("unreadable_page").alias("page_id"), "shop").dropna())
+    versions, quarantine = (Table(batch.sparkSession, f"{folder}/{name}") for name in ("versions", "quarantine"))
+    quarantine.append(rows.select(F.col("unreadable_page").alias("page_id"), "shop").dropna(), batch_id)
+    versions.append(rows.where(F.isnull("unreadable_page")).select(_VERSION), batch_id)
 
 
-def update_board(store: Store, pages: DataFrame) -> None:
-    """Merge arriving pages into the current orders, and move the changed orders between groups of `board`."""
-    change = merge_pages(store, pages, ["order_status", "order_currency", "order_unpaid"])
-    unpaid = {"unpaid": or_zero(parse_number("order_unpaid"))}
-    adjust_totals(store, "board", change, ["shop", "order_status", "order_currency"], unpaid)
+def _count_by_month(orders: DataFrame) -> DataFrame:
+    named = orders.withColumns({"currency": F.col("order_currency"), "month": F.trunc("order_day", "month")})
+    unpaid = F.sum(or_zero(parse_number("order_unpaid"))).alias("unpaid")
+    return named.groupBy(*_BOARD_GROUP, "month").agg(F.count("*").alias("orders"), unpaid)
+
+
+def update_board(folder: str, pages: DataFrame, batch_id: int) -> None:
+    """Merge arriving pages into the current orders, count the months that changed anew, and add them up as `board`."""
+    months = Table(pages.sparkSession, f"{folder}/board_by_month", by_month("month"))
+    merge_pages(folder, pages, ["order_status", "order_currency", "order_unpaid"], Totals(months, _count_by_month))
+    totals = F.sum("orders").alias("orders"), F.sum("unpaid").cast("decimal(38,6)").alias("unpaid")
+    Table(pages.sparkSession, f"{folder}/board").overwrite(months.read().groupBy(_BOARD_GROUP).agg(*totals))
 
 
 def _time_slot(moment: str) -> Column:
@@ -74,7 +83,7 @@ def stream_xml_ingest(
     """Parse XML pages as they land, append each order version once, and quarantine unreadable pages."""
     folder = f"{output_folder(spark, out_dir)}/stream_xml_ingest"
     versions = new_versions(stream_table(spark, data_dir, "xml_pages"))
-    return run_stream(versions, folder, _append_versions, follow=follow).read("versions")
+    return run_stream(versions, folder, _append_versions, "versions", follow=follow)
 
 
 def stream_status_board(
@@ -82,9 +91,7 @@ def stream_status_board(
 ) -> DataFrame:
     """Keep a board of how many XML orders of each shop stand in each status, and what is unpaid."""
     folder = f"{output_folder(spark, out_dir)}/stream_status_board"
-    store = run_stream(stream_table(spark, data_dir, "xml_pages"), folder, update_board, follow=follow)
-    board = store.read("board").withColumnRenamed("order_currency", "currency")
-    return board.withColumn("unpaid", F.col("unpaid").cast("decimal(38,6)"))
+    return run_stream(stream_table(spark, data_dir, "xml_pages"), folder, update_board, "board", follow=follow)
 
 
 def stream_stub_detail_join(
@@ -92,10 +99,11 @@ def stream_stub_detail_join(
 ) -> DataFrame:
     """Pair each listed JSON order with the details fetched for it within an hour, as both feeds arrive."""
 
-    def append_pairs(store: Store, pairs: DataFrame) -> None:
-        named = typed_details(materialise(pairs), read_table(store.spark, data_dir, "customer_groups"))
-        store.append("pairs", named.select("page_id", "stub_pos", "fetch_id", *ORDER, "wait_seconds", *_PAIRED_FIELDS))
+    def append_pairs(into: str, pairs: DataFrame, batch_id: int) -> None:
+        named = typed_details(materialise(pairs), read_table(pairs.sparkSession, data_dir, "customer_groups"))
+        rows = named.select("page_id", "stub_pos", "fetch_id", *ORDER, "wait_seconds", *_PAIRED_FIELDS)
+        Table(pairs.sparkSession, f"{into}/pairs").append(rows, batch_id)
 
     folder = f"{output_folder(spark, out_dir)}/stream_stub_detail_join"
     pages, details = (stream_table(spark, data_dir, name) for name in ("json_pages", "json_orders"))
-    return run_stream(answered_stubs(pages, details), folder, append_pairs, follow=follow).read("pairs")
+    return run_stream(answered_stubs(pages, details), folder, append_pairs, "pairs", follow=follow)

@@ -1,4 +1,4 @@
-"""Running a stream into stored tables exactly once."""
+"""Running a stream into partitioned tables, so that every row takes effect exactly once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.session import unless_set
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import Table
 from orderloom.workspace import scratch_scope
 
-Load = Callable[[Store, DataFrame], object]
+# Takes the output folder, a micro-batch and its number.
+Load = Callable[[str, DataFrame, int], object]
 
 # State that never expires belongs on the executors' disks rather than in their heaps.
 _STATE_SETTINGS = {
@@ -21,25 +22,19 @@ _STATE_SETTINGS = {
 
 
 def run_stream(
-    stream: DataFrame, folder: str, load: Load, *, follow: bool = False, output_mode: str = "append"
-) -> Store:
-    """Call `load` with the store in `folder` and each micro-batch, and return the store afterwards.
+    stream: DataFrame, folder: str, load: Load, result: str, *, follow: bool = False, output_mode: str = "append"
+) -> DataFrame:
+    """Call `load` with each micro-batch, and afterwards return the table `<folder>/<result>` that it writes.
 
-    A batch's number is committed together with everything it changed. When Spark offers a batch again after
-    a stop, the store therefore either has all of it or none.
+    Spark offers a batch again after a stop. So `load` appends under the batch's number, which replaces an earlier
+    attempt, or merges by key, which a repeat does not change.
     """
 
-    def load_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, folder)
-        if batch_id <= store.progress.get("batch_id", -1):
-            # Stateful operators upstream only save their state if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(batch.sparkSession), store:
-            load(store, batch)
-            store.progress["batch_id"] = batch_id
-
-    writer = stream.writeStream.foreachBatch(load_once).outputMode(output_mode)
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            load(folder, batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(load_batch).outputMode(output_mode)
     writer = writer if follow else writer.trigger(availableNow=True)
     spark = stream.sparkSession
     # A stream keeps the number of state partitions it starts with, and adaptive execution never merges them.
@@ -48,11 +43,11 @@ def run_stream(
         query = writer.start(checkpointLocation=f"{folder}/_checkpoint")
     query.awaitTermination()
 
-    store = Store(spark, folder)
-    if "batch_id" not in store.progress:
+    table = Table(spark, f"{folder}/{result}")
+    if not table.exists():
         # Nothing has landed yet; an empty load gives the tables their columns.
-        load(store, spark.createDataFrame([], stream.schema))
-    return store
+        load_batch(spark.createDataFrame([], stream.schema), 0)
+    return table.read()
 
 
 def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

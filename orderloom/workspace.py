@@ -22,6 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """`path` as the URI under which pyarrow finds it inside a task."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

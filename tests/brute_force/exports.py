@@ -225,14 +225,60 @@ def _is_settled(row: dict) -> bool:
     return has(row["sku"], business.CLUB_SKUS) or retail and has(row["order_status"], business.SETTLED_STATUSES)
 
 
-def nightly_export_run(data_dir):
-    rates = {row["sku"]: row["vat_pct"] for row in run_sql(data_dir, statement("vat_dimension"))}
+@cache
+def _rates(data_dir: str) -> dict[str, Decimal | None]:
+    return {row["sku"]: row["vat_pct"] for row in run_sql(data_dir, statement("vat_dimension"))}
+
+
+def _prices(row: dict, data_dir: str) -> tuple[Decimal | None, Decimal | None]:
+    """The net and the gross value of a cleaned record."""
+    quantity, price = number(row["quantity"]), number(str(row["unit_net_price"]))
+    rate = _rates(data_dir).get(row["sku"])
+    net = None if None in (quantity, price) else quantity * price
+    return net, None if None in (net, rate) else (net * (1 + rate / 100)).quantize(Decimal("0.1"), ROUND_UP)
+
+
+def _report_totals(rows: list[dict], data_dir: str) -> dict:
+    lines, total_net, total_gross = Counter(row["order_no"] for row in rows), 0, 0
+    for row in filter(lambda row: trim(row["order_no"]), rows):
+        net, gross = _prices(row, data_dir)
+        fees = Decimal(sum(row[name] or 0 for name in AMOUNTS[1:])) / lines[row["order_no"]]
+        total_net += 0 if net is None else net + fees / Decimal("1.27")
+        total_gross += 0 if gross is None else gross + fees
+    without_vat = sum(_rates(data_dir).get(row["sku"]) is None for row in rows)
+    return {"lines_without_vat": without_vat, "total_net": float(total_net), "total_gross": float(total_gross)}
+
+
+def monthly_report_book(data_dir):
+    of_the_first = [file for file in _with_role(data_dir, "year") if file["run_at"].day == 1]
+    for *_, file in grouped(of_the_first, "shop").values():
+        rows, year = list(_cleaned(file)), file["run_at"].year
+        reports = {
+            f"{year}-Korrigalt": [row for row in rows if _is_settled(row)],
+            f"{year}-minden_mas": [row for row in rows if not _is_settled(row)],
+        }
+        lists = {"ÁFA kulcsok": rows_of(data_dir, "vat_rates"), "Klubtagsag": rows_of(data_dir, "club_categories")}
+        for name, own in {"Sheet1": rows, **reports, **lists}.items():
+            totals = _report_totals(own, data_dir) if name in reports else dict.fromkeys(_report_totals([], data_dir))
+            yield {**only(file, "shop", "file_id"), "sheet_name": name, "row_count": len(own), **totals}
+
 
+def merged_lines(data_dir):
+    orders = {}
+    for file in _with_role(data_dir, "year"):
+        lines = []
+        for row, record in zip(_cleaned(file), file["records"]):
+            del row["order_month"]
+            row["unit_net_price"] = None if row["unit_net_price"] is None else str(row["unit_net_price"])
+            row["order_date"] = _by_header(file["header"], record).get("Dátum")
+            lines.append(row | {"exported_at": file["run_at"]})
+        orders |= grouped([line for line in lines if trim(line["order_no"])], "shop", "order_no")
+    return [line for lines in orders.values() for line in lines]
+
+
+def nightly_export_run(data_dir):
     def gross(row: dict) -> Decimal:
-        factors = number(row["quantity"]), number(str(row["unit_net_price"])), rates.get(row["sku"])
-        if None in factors:
-            return Decimal(0)
-        return (factors[0] * factors[1] * (1 + factors[2] / 100)).quantize(Decimal("0.1"), ROUND_UP)
+        return _prices(row, data_dir)[1] or Decimal(0)
 
     summary = grouped(summary_incremental(data_dir), "shop")
     for shop, runs in grouped(_with_role(data_dir, "year"), "shop").items():

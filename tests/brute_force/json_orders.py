@@ -14,6 +14,7 @@ from tests.brute_force.terms import (
     day_of,
     grouped,
     moment,
+    month_sheets,
     number,
     only,
     replay_daily_runs,
@@ -21,6 +22,7 @@ from tests.brute_force.terms import (
 )
 from tests.support.tables import rows_of
 
+FIRST_TITLES = {"inner_id": "innerId", "invoice_id": "invoiceId"}
 ORDER = ("shop", "order_ref")
 
 
@@ -121,6 +123,10 @@ def rolling_day_replace_json(data_dir):
         yield from ({**about, **only(order, "order_ref", *DETAIL_FIELDS)} for order in block)
 
 
+def month_sheet_layout_json(data_dir):
+    return month_sheets(monthly_week_batches_json(data_dir), "order_ref", FIRST_TITLES)
+
+
 def monthly_week_batches_json(data_dir):
     return replay_weekly_runs(lambda run: _orders(data_dir, run), "inner_id", ["order_ref", *DETAIL_FIELDS])
 

@@ -5,7 +5,18 @@ from operator import itemgetter
 
 from orderloom.plain_sql import statement
 from tests.brute_force import json_orders, xml_orders
-from tests.brute_force.terms import ascii_form, grouped, moment, normalised, number, trim
+from tests.brute_force.terms import (
+    TODAY,
+    ascii_form,
+    day_of,
+    days_between,
+    grouped,
+    moment,
+    normalised,
+    number,
+    sheet_rows,
+    trim,
+)
 from tests.support.tables import rows_of, run_sql
 
 
@@ -99,3 +110,18 @@ def frequent_baskets(data_dir):
         level = [(skus, held) for skus, held in grown if len(held) >= needed]
         for skus, held in level:
             yield {"skus": skus, "set_size": len(skus), "baskets": len(held), "support": len(held) / baskets}
+
+
+def day_sheet_layout(data_dir):
+    feeds = [
+        ("xml", xml_orders.rolling_day_replace, xml_orders.FIRST_TITLES, "order_key", "%Y.%m.%d"),
+        ("json", json_orders.rolling_day_replace_json, json_orders.FIRST_TITLES, "order_ref", "%Y-%m-%d"),
+    ]
+    for feed, blocks_of, header, key, day_format in feeds:
+        for shop, orders in grouped(sorted(blocks_of(data_dir), key=itemgetter(key)), "shop").items():
+            by_label, blocks = grouped(orders, "batch_label"), []
+            for day in reversed(days_between(day_of(min(by_label)), TODAY)):
+                own = by_label[f"{day:{day_format}}"]
+                cells, count = list(map(itemgetter(*header), own)), own[0]["orders_on_day"] if own else 0
+                blocks.append((f"Day: {day:{day_format}}", cells, "Orders on day:", count))
+            yield from ({"feed": feed, "shop": shop, **row} for row in sheet_rows(tuple(header.values()), blocks, 3))

@@ -91,3 +91,22 @@ def replay_weekly_runs(orders_on: Callable[[date], list[dict]], counted: str, co
         for (shop, month, label), (run, block) in stored.items()
         for order in block
     ]
+
+
+def sheet_rows(header: tuple, blocks: Iterable[tuple[str, list[tuple], str, int]], spacers: int) -> list[dict]:
+    """A sheet's rows but the spacers, from each block's label, its orders' first cells, its footer and its count."""
+    sheet = [header]
+    for label, orders, footer, count in blocks:
+        sheet += [(label, None), *orders, (footer, str(count)), *[None] * spacers]
+    return [{"row_no": no, "col_a": cells[0], "col_b": cells[1]} for no, cells in enumerate(sheet, 1) if cells]
+
+
+def month_sheets(blocks: list[dict], key: str, header: dict[str, str]) -> Iterable[dict]:
+    in_order = sorted(blocks, key=itemgetter("added_on", "batch_label", key))
+    for (shop, month), orders in grouped(in_order, "shop", "batch_month").items():
+        weeks = [
+            (f"Week: {label}", list(map(itemgetter(*header), block)), "Orders in week:", block[0]["orders_in_week"])
+            for label, block in grouped(orders, "batch_label").items()
+        ]
+        rows = sheet_rows(tuple(header.values()), weeks, spacers=5 if key == "order_key" else 10)
+        yield from ({"shop": shop, "batch_month": month, **row} for row in rows)

@@ -14,6 +14,7 @@ from tests.brute_force.terms import (
     day_of,
     grouped,
     moment,
+    month_sheets,
     number,
     only,
     replay_daily_runs,
@@ -22,6 +23,7 @@ from tests.brute_force.terms import (
 )
 from tests.support.tables import rows_of, run_sql
 
+FIRST_TITLES = {"order_id": "Order_Id", "order_key": "Order_Key"}
 RETAIL = ("", "Alapértelmezett", "SAP9-Törzsvásárló")
 
 
@@ -163,15 +165,21 @@ def all_shops_run(data_dir):
 
 
 def month_sheet_layout(data_dir):
-    in_order = sorted(monthly_week_batches(data_dir), key=itemgetter("added_on", "batch_label", "order_key"))
-    for (shop, month), orders in grouped(in_order, "shop", "batch_month").items():
-        sheet = [("Order_Id", "Order_Key")]
-        for label, block in grouped(orders, "batch_label").items():
-            sheet += [(f"Week: {label}", None), *map(itemgetter("order_id", "order_key"), block)]
-            sheet += [("Orders in week:", str(block[0]["orders_in_week"])), *[None] * 5]
-        for no, cells in enumerate(sheet, 1):
-            if cells:
-                yield {"shop": shop, "batch_month": month, "row_no": no, "col_a": cells[0], "col_b": cells[1]}
+    return month_sheets(monthly_week_batches(data_dir), "order_key", FIRST_TITLES)
+
+
+def daily_xml_archive(data_dir):
+    by_day = grouped(_current(_deliveries(data_dir), TODAY), "shop", "day")
+    fields = "order_key", "order_date_mod", "order_status"
+    for shop in _listed_shops(data_dir):
+        for name, day in (("today", TODAY), ("yesterday", TODAY - timedelta(days=1))):
+            about = {"shop": shop, "document": name, "order_day": day, "element_count": None, "attribute_count": None}
+            for order in by_day[shop, day]:
+                below = order["element"].getElementsByTagName("*")
+                attributes = sum(len(element.attributes) for element in (order["element"], *below))
+                yield {**about, **only(order, *fields), "element_count": len(below), "attribute_count": attributes}
+            if not by_day[shop, day]:
+                yield {**about, **dict.fromkeys(fields), "order_key": ""}
 
 
 def archived_orders(data_dir: str, weeks_ago: int) -> tuple[str, list[dict]]:

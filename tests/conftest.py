@@ -44,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,11 +55,11 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, sample_root, tmp_path_factory) -> str:
+def data_dir(request, tmp_path_factory) -> str:
     """A folder of landed tables: sample data, and tables full of odd rows."""
     name, _, seed = request.param.partition(":")
     if name not in (HAND_MADE, EMPTY):
-        return str(sample_root / name)
+        return str(request.getfixturevalue("sample_root") / name)
     tables = odd_tables(int(seed or 0)) if name == HAND_MADE else {}
     return Landing(tmp_path_factory.mktemp("tables")).add(**tables).path
 

@@ -2,22 +2,24 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
+from pyspark.sql import DataFrame
 
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import Table
 
 
 @contextmanager
-def stopped_at_commit(*, just_after: bool = False) -> Iterator[None]:
-    """Make the enclosed job die with everything written, just before or just after its first commit."""
-    commit = Store.commit
+def stopped_after_writing(name: str, times: int = 1) -> Iterator[None]:
+    """Make the enclosed job die as soon as it has written to its table `name` so many `times`."""
+    write, writes = Table._write, count(1)
 
-    def stop(store: Store) -> None:
-        if just_after:
-            commit(store)
-        raise InterruptedError("stopped by the test")
+    def write_and_stop(table: Table, rows: DataFrame) -> None:
+        write(table, rows)
+        if table.path.endswith(f"/{name}") and next(writes) == times:
+            raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Store, "commit", stop)
+        patch.setattr(Table, "_write", write_and_stop)
         yield

@@ -1,17 +1,20 @@
-"""Writing and reading landed tables without Spark."""
+"""Writing and reading tables without the library."""
 
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sinks.partitioned import PART
 from orderloom.sources.tables import SCHEMAS, table_path
 
 _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,6)": pa.decimal128(18, 6),
@@ -47,6 +50,11 @@ def rows_of(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a job keeps, as any user of Spark would read it."""
+    return spark.read.parquet(path).drop(PART)
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -1,38 +1,58 @@
 """Loading daily exports day by day."""
 
 from datetime import date, datetime
+from random import Random
 
 from orderloom.plain_sql import statement
-from orderloom.plans.daily.loading import day_order_upsert, stored_summary
+from orderloom.plans.daily.loading import day_order_upsert
 from orderloom.plans.daily.paging import paginate
-from orderloom.sinks.store import Store
 from tests.support.compare import assert_same_rows
-from tests.support.failures import stopped_at_commit
-from tests.support.tables import run_sql
+from tests.support.failures import stopped_after_writing
+from tests.support.tables import rows_of, run_sql, stored
 
 
 def test_loads_with_a_stop_and_a_repeat_change_nothing_twice(spark, odd_dir, out_dir):
     day_order_upsert(spark, odd_dir, out_dir, run_date=date(2025, 9, 10))
-    with stopped_at_commit():
+    with stopped_after_writing("orders"):
         day_order_upsert(spark, odd_dir, out_dir, run_date=date(2025, 10, 14))
     day_order_upsert(spark, odd_dir, out_dir)
     log = day_order_upsert(spark, odd_dir, out_dir, run_date=date(2025, 10, 15))
 
-    store = Store(spark, f"{out_dir}/day_orders")
-    orders = store.read("orders")
+    orders = stored(spark, f"{out_dir}/day_orders/orders")
     assert_same_rows(log, run_sql(odd_dir, statement("day_order_upsert")))
-    assert_same_rows(stored_summary(store), run_sql(odd_dir, statement("daily_totals")))
+    assert_same_rows(stored(spark, f"{out_dir}/day_orders/summary"), run_sql(odd_dir, statement("daily_totals")))
     current = f"SELECT {', '.join(orders.columns)} FROM ({statement('current_day_orders')})"
     assert_same_rows(orders, run_sql(odd_dir, current))
 
 
+def test_an_export_that_lands_after_its_day_was_loaded_is_merged(spark, landing, out_dir):
+    def order(no: int, exported_at: datetime) -> dict:
+        about = {"shop": "bolt", "row_no": 1, "order_day": date(2025, 9, 1)}
+        return {**about, "export_id": no, "order_no": str(no), "exported_at": exported_at}
+
+    day_order_upsert(spark, landing.add(day_orders=[order(1, datetime(2025, 9, 2, 1))]).path, out_dir)
+    landing.add(day_orders=[order(2, datetime(2025, 9, 2, 9)), order(3, datetime(2025, 9, 3))])
+    log = day_order_upsert(spark, landing.path, out_dir).select("inserted", "stored_orders")
+    assert sorted(log.collect()) == [(1, 3), (2, 2)]
+    assert sorted(row.order_no for row in stored(spark, f"{out_dir}/day_orders/orders").collect()) == ["1", "2", "3"]
+
+
+def test_rows_that_land_in_any_order_give_the_same_log_and_summary(spark, odd_dir, landing, out_dir):
+    rows = rows_of(odd_dir, "day_orders")
+    Random(0).shuffle(rows)
+    for half in (rows[::2], rows[1::2]):
+        log = day_order_upsert(spark, landing.add(day_orders=half).path, out_dir)
+    assert_same_rows(log, run_sql(odd_dir, statement("day_order_upsert")))
+    assert_same_rows(stored(spark, f"{out_dir}/day_orders/summary"), run_sql(odd_dir, statement("daily_totals")))
+
+
 def test_a_day_that_its_only_order_left_disappears(spark, landing, out_dir):
     order = {"shop": "bolt", "order_no": "R-1", "row_no": 1, "net_total": 10}
     for day in (1, 2):
         export = {"export_id": day, "order_day": date(2025, 9, day), "exported_at": datetime(2025, 9, day + 1)}
         landing.add(day_orders=[order | export])
     day_order_upsert(spark, landing.path, out_dir)
-    assert stored_summary(Store(spark, f"{out_dir}/day_orders")).collect() == [("bolt", date(2025, 9, 2), 1, 10)]
+    assert stored(spark, f"{out_dir}/day_orders/summary").collect() == [("bolt", date(2025, 9, 2), 1, 10)]
 
 
 def test_a_full_last_page_is_followed_by_no_empty_one(spark):

@@ -4,11 +4,13 @@ import logging
 import re
 from datetime import date, datetime
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
-from orderloom.plain_sql import statement
-from orderloom.plans.exports import nightly, routing
+from orderloom.jobs import JOBS
+from orderloom.plain_sql import has_statement, statement
+from orderloom.plans.exports import nightly
 from orderloom.plans.exports.folders import export_scan, workbook_scan
 from orderloom.plans.exports.headers import union_ragged
 from orderloom.plans.exports.loading import append_load
@@ -16,13 +18,12 @@ from orderloom.plans.exports.publishing import publish_cleaned, publish_daily_su
 from orderloom.plans.exports.routing import export_file_routing, route_files
 from orderloom.plans.exports.summary import summary_incremental
 from orderloom.sinks.published import register_text_table
-from orderloom.sinks.store import Store
 from orderloom.sinks.workbooks import workbook_bytes
 from orderloom.sources.tables import read_table
-from tests.brute_force import exports
+from tests.brute_force import BRUTE_FORCE, exports
 from tests.support.compare import assert_same_rows
-from tests.support.failures import stopped_at_commit
-from tests.support.tables import files_under, rows_of, run_sql
+from tests.support.failures import stopped_after_writing
+from tests.support.tables import files_under, rows_of, run_sql, stored
 
 DAY_HEADER = "Nettó Összesen,Kedvezmény,Szállítási Díj,Kezelési Költség\n"
 
@@ -49,9 +50,46 @@ def test_the_dating_of_day_exports_can_be_shifted(spark, landing):
     assert routes.orderBy("file_id").first().file_day == date(2025, 9, 1)
 
 
-def test_runs_too_long_for_one_task_are_routed_alike(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(routing, "FILES_PER_WINDOW", 1)
-    assert_same_rows(export_file_routing(spark, odd_dir), run_sql(odd_dir, statement("export_file_routing")))
+@pytest.mark.parametrize(
+    "name", ["export_file_routing", "append_load", "summary_incremental", "nightly_export_run", "monthly_report_book"]
+)
+def test_runs_that_land_in_parts_end_like_runs_that_land_whole(spark, odd_dir, landing, out_dir, name):
+    landing.add(**{table: rows_of(odd_dir, table) for table in ("vat_rates", "shipping_rules", "club_categories")})
+    smallest_first = sorted(rows_of(odd_dir, "export_files"), key=itemgetter("size_bytes"))
+    half = len(smallest_first) // 2
+    for files in (smallest_first[:half], smallest_first[half:]):
+        result = JOBS[name](spark, landing.add(export_files=files).path, out_dir)
+    assert_same_rows(result, run_sql(odd_dir, statement(name)) if has_statement(name) else BRUTE_FORCE[name](odd_dir))
+
+
+def test_order_lines_are_those_of_each_orders_latest_download(spark, data_dir):
+    lines = JOBS["order_lines_from_exports"](spark, data_dir)
+    assert_same_rows(lines.drop("line_id"), exports.merged_lines(data_dir))
+
+
+def test_order_lines_survive_late_files_and_a_stop_and_can_be_costed(spark, odd_dir, landing, out_dir):
+    job = JOBS["order_lines_from_exports"]
+    files = sorted(rows_of(odd_dir, "export_files"), key=itemgetter("size_bytes"))
+    job(spark, landing.add(export_files=files[::2]).path, out_dir)
+    with stopped_after_writing("exports"):
+        job(spark, landing.add(export_files=files[1::2]).path, out_dir)
+    lines = job(spark, landing.path, out_dir)
+    assert_same_rows(lines.drop("line_id"), exports.merged_lines(odd_dir))
+    assert lines.select("line_id").distinct().count() == lines.count() >= JOBS["settled_orders"](spark, out_dir).count()
+
+
+def test_only_a_new_export_of_the_first_changes_a_book(spark, landing, out_dir):
+    def base_sheets() -> list[tuple]:
+        sheets = JOBS["monthly_report_book"](spark, landing.path, out_dir).where("sheet_name = 'Sheet1'")
+        return sorted(sheets.select("shop", "file_id", "row_count").collect())
+
+    landing.add(export_files=download(1, "a", datetime(2025, 9, 1), "") + download(3, "b", datetime(2025, 9, 1), ""))
+    assert base_sheets() == [("a", 2, 1), ("b", 4, 1)]
+    untouched = files_under(f"{out_dir}/report_books/costing/shop_folder=b")
+    landing.add(export_files=download(5, "a", datetime(2025, 10, 1), "", ""))
+    landing.add(export_files=download(7, "b", datetime(2025, 10, 2), ""))
+    assert base_sheets() == [("a", 6, 0), ("b", 4, 1)]
+    assert files_under(f"{out_dir}/report_books/costing/shop_folder=b") == untouched != {}
 
 
 def test_routing_again_changes_no_file(spark, odd_dir, out_dir):
@@ -87,10 +125,11 @@ def test_an_empty_export_clears_what_its_shop_had_published(spark, landing, out_
 
 
 def test_a_published_summary_is_a_table_with_a_column_per_day(spark, landing, out_dir):
-    landing.add(export_files=download(1, "bolt", datetime(2025, 9, 2), "10.5"))
-    publish_daily_summary(spark, landing.path, out_dir)
-    sheet = register_text_table(spark, "bolt_napi", f"{out_dir}/published/daily_summary/shop_folder=bolt")
-    assert sheet.select("metric", "col_2025_09_02").collect() == [("Orders", 1.0), ("Revenue", 10.5)]
+    landing.add(export_files=download(1, "a", datetime(2025, 9, 2), "10.5"))
+    landing.add(export_files=download(3, "b", datetime(2025, 9, 3), "7"))
+    publish_daily_summary(spark, landing.path, out_dir, table="napi")
+    revenue = spark.sql("SELECT shop, col_2025_09_02, col_2025_09_03 FROM napi WHERE metric = 'Revenue' ORDER BY shop")
+    assert revenue.collect() == [("a", "10.50", None), ("b", None, "7.00")]
 
 
 def test_a_managed_table_is_never_dropped(spark, out_dir):
@@ -103,7 +142,7 @@ def test_a_managed_table_is_never_dropped(spark, out_dir):
 def test_a_folder_of_texts_is_read_and_its_unreadable_files_are_listed(spark, odd_dir, tmp_path_factory, out_dir):
     folder, files = tmp_path_factory.mktemp("texts"), rows_of(odd_dir, "export_files")
     for file in files:
-        (folder / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "\n").encode())
+        (folder / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "").encode())
     # Made up for this test, in the wrong encoding.
     (folder / "latin.csv").write_bytes("Dátum\n1".encode("latin-1"))
 
@@ -120,8 +159,12 @@ def test_a_damaged_workbook_is_listed_and_the_others_are_read(spark, tmp_path_fa
     (folder / "whole.xlsx").write_bytes(content)
     # A damaged workbook, made up for this test.
     (folder / "cut.xlsx").write_bytes(content[:300])
-    assert workbook_scan(spark, str(folder), out_dir).collect() == [("whole.xlsx", 2, 1, "Dátum", "2025-01-02")]
-    assert spark.read.parquet(f"{out_dir}/workbook_scan/unreadable_books").select("name").collect() == [("cut.xlsx",)]
+    (folder / "_hidden.xlsx").write_bytes(content)
+    (folder / "empty.xlsx").touch()
+    cells = sorted(workbook_scan(spark, str(folder), out_dir).collect())
+    assert cells == [(name, 2, 1, "Dátum", "2025-01-02") for name in ("_hidden.xlsx", "whole.xlsx")]
+    unreadable = spark.read.parquet(f"{out_dir}/workbook_scan/unreadable_books")
+    assert sorted(book.name for book in unreadable.collect()) == ["cut.xlsx", "empty.xlsx"]
 
 
 def test_the_stacked_table_holds_every_cell(spark, odd_dir, out_dir):
@@ -135,12 +178,12 @@ def test_the_stacked_table_holds_every_cell(spark, odd_dir, out_dir):
 
 def test_nights_with_a_stop_and_a_repeat_end_like_one_run(spark, odd_dir, out_dir):
     nightly.nightly_export_run(spark, odd_dir, out_dir, run_date=date(2025, 9, 1))
-    with stopped_at_commit():
+    with stopped_after_writing("editions"):
         nightly.nightly_export_run(spark, odd_dir, out_dir, run_date=date(2025, 10, 1))
     nightly.nightly_export_run(spark, odd_dir, out_dir)
     expected = list(exports.nightly_export_run(odd_dir))
     assert_same_rows(nightly.nightly_export_run(spark, odd_dir, out_dir), expected)
-    assert_same_rows(Store(spark, f"{out_dir}/nightly_exports").read("cleaned"), exports.clean_export(odd_dir))
+    assert_same_rows(stored(spark, f"{out_dir}/nightly_exports/cleaned").drop("run_at"), exports.clean_export(odd_dir))
 
     lines = sum(shop["settled_lines"] + shop["other_lines"] for shop in expected if shop["other_lines"] is not None)
     assert spark.table("nightly_cleaned").count() == spark.table("nightly_costing").count() == lines
@@ -149,13 +192,14 @@ def test_nights_with_a_stop_and_a_repeat_end_like_one_run(spark, odd_dir, out_di
 def test_other_days_than_the_first_publish_only_the_summary(spark, landing, out_dir):
     landing.add(export_files=download(1, "bolt", datetime(2025, 9, 2), "10"))
     assert nightly.nightly_export_run(spark, landing.path, out_dir).first().published_file_id is None
-    assert {path.parts[-3] for path in files_under(f"{out_dir}/nightly_exports/published")} == {"daily_summary"}
+    of_the_shop = files_under(f"{out_dir}/nightly_exports/published", "shop_folder=bolt/*")
+    assert {path.parts[-3] for path in of_the_shop} == {"daily_summary"}
 
 
 def test_the_first_failing_stage_ends_the_night(spark, landing, out_dir, monkeypatch, caplog):
-    monkeypatch.setattr(nightly, "clean_records", lambda files: 1 / 0)
+    monkeypatch.setattr(nightly, "clean_records", lambda files, keep: 1 / 0)
     with caplog.at_level(logging.INFO, "orderloom"), pytest.raises(ZeroDivisionError):
         nightly.nightly_export_run(spark, landing.path, out_dir)
     outcomes = [message.rsplit(" ", 3)[0] for message in caplog.messages]
     assert outcomes == ["Stage 'route downloads' succeeded", "Stage 'clean exports' failed"]
-    assert not Store(spark, f"{out_dir}/nightly_exports").has("runs")
+    assert not files_under(f"{out_dir}/nightly_exports/loaded")

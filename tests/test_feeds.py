@@ -10,13 +10,15 @@ import pytest
 
 from orderloom.jobs import JOBS
 from orderloom.plans.audits.paging import audit_requests
+from orderloom.plans.sheets.blocks import assign_blocks
+from orderloom.plans.xml_orders import orders as xml_parsing
 from orderloom.plans.xml_orders.archive import write_order_documents
-from orderloom.sinks.store import Store
+from orderloom.sinks.partitioned import Table
 from orderloom.sources.workbooks import read_sheets
 from tests.brute_force import json_orders, xml_orders
 from tests.support.compare import assert_same_rows
-from tests.support.failures import stopped_at_commit
-from tests.support.tables import files_under, rows_of
+from tests.support.failures import stopped_after_writing
+from tests.support.tables import files_under, rows_of, stored
 
 ROLLING = [xml_orders.rolling_day_replace, json_orders.rolling_day_replace_json]
 WEEKLY = [(xml_orders.monthly_week_batches, "xml_shops"), (json_orders.monthly_week_batches_json, "json_shops")]
@@ -32,7 +34,7 @@ def archived_elements(folder: str) -> list:
 def test_daily_runs_with_a_stop_and_a_repeat(spark, odd_dir, out_dir, expected):
     job = JOBS[expected.__name__]
     job(spark, odd_dir, out_dir, run_date=date(2025, 10, 14))
-    with stopped_at_commit():
+    with stopped_after_writing("day_blocks"):
         job(spark, odd_dir, out_dir)
     job(spark, odd_dir, out_dir)
     blocks = job(spark, odd_dir, out_dir)
@@ -52,18 +54,17 @@ def test_missed_daily_runs_are_caught_up_and_past_ones_refused(spark, odd_dir, o
 def test_weekly_runs_only_ever_add_files(spark, odd_dir, out_dir, expected, folder):
     job = JOBS[expected.__name__]
     job(spark, odd_dir, out_dir, run_date=date(2025, 9, 10), earlier_runs=[])
-    first_files = Store(spark, f"{out_dir}/{folder}").files("week_blocks")
-    with stopped_at_commit(just_after=True):
+    first_files = files_under(f"{out_dir}/{folder}/week_blocks")
+    with stopped_after_writing("week_blocks", times=2):
         job(spark, odd_dir, out_dir)
     assert_same_rows(job(spark, odd_dir, out_dir), expected(odd_dir))
-    assert set(first_files) < set(Store(spark, f"{out_dir}/{folder}").files("week_blocks"))
+    assert set(first_files) < set(files_under(f"{out_dir}/{folder}/week_blocks"))
 
 
 def test_new_week_blocks_are_fitted_to_the_stored_columns(spark, odd_dir, out_dir):
     columns = "order_key string, shop string, batch_month string, batch_label string, remark string"
-    with Store(spark, f"{out_dir}/xml_shops") as store:
-        store.append("week_blocks", spark.createDataFrame([], columns))
-    blocks = JOBS["monthly_week_batches"](spark, odd_dir, out_dir, months_back=0)
+    Table(spark, f"{out_dir}/xml_shops/week_blocks").append(spark.createDataFrame([], columns))
+    blocks = JOBS["monthly_week_batches"](spark, odd_dir, out_dir, months_back=0, earlier_runs=[])
     assert blocks.columns == ["order_key", "shop", "batch_month", "batch_label", "remark"]
     assert blocks.select("batch_month", "remark").distinct().collect() == [("2025-10", "")]
 
@@ -75,7 +76,7 @@ def test_the_order_of_loads_does_not_matter(spark, odd_dir, landing, out_dir):
         orders = JOBS["xml_order_upsert"](spark, landing.add(xml_pages=load).path, out_dir)
     assert_same_rows(orders, xml_orders.xml_order_upsert(odd_dir))
 
-    aside = Store(spark, f"{out_dir}/xml_current_orders").read("set_aside").collect()
+    aside = stored(spark, f"{out_dir}/xml_current_orders/set_aside").collect()
     unreadable = [page["page_id"] for page in pages if xml_orders.document(page["body"]) is None]
     assert sorted(row.page_id for row in aside if row.reason == "unreadable_page") == sorted(unreadable)
     assert len(set(aside)) == len(aside) > len(unreadable)
@@ -84,13 +85,38 @@ def test_the_order_of_loads_does_not_matter(spark, odd_dir, landing, out_dir):
 def test_excluded_shops_get_nothing_and_a_second_run_changes_nothing(spark, odd_dir, out_dir):
     JOBS["all_shops_run"](spark, odd_dir, out_dir)
     assert_same_rows(JOBS["all_shops_run"](spark, odd_dir, out_dir), xml_orders.all_shops_run(odd_dir))
-    store = Store(spark, f"{out_dir}/xml_shops")
     for table in ("deliveries", "set_aside", "today", "day_blocks", "week_blocks", "combined"):
-        assert store.read(table).where("shop IN ('hintarix', '')").isEmpty()
+        assert stored(spark, f"{out_dir}/xml_shops/{table}").where("shop IN ('hintarix', '')").isEmpty()
     of_today = sum(shop["today_orders"] for shop in xml_orders.all_shops_run(odd_dir))
     assert len(archived_elements(f"{out_dir}/xml_shops/today_xml")) == of_today > 0
 
 
+def test_a_shop_catches_up_when_included_and_keeps_its_tables_when_excluded(spark, odd_dir, out_dir):
+    JOBS["all_shops_run"](spark, odd_dir, out_dir, earlier_runs=[])
+    assert_same_rows(JOBS["combine_parts"](spark, odd_dir, out_dir), xml_orders.combine_parts(odd_dir))
+    own_files = files_under(f"{out_dir}/xml_shops", "shop_folder=hintarix/*")
+
+    JOBS["all_shops_run"](spark, odd_dir, out_dir, earlier_runs=[])
+    assert files_under(f"{out_dir}/xml_shops", "shop_folder=hintarix/*") == own_files != {}
+    blocks = stored(spark, f"{out_dir}/xml_shops/day_blocks")
+    assert_same_rows(blocks, xml_orders.rolling_day_replace(odd_dir))
+    assert not blocks.where("shop = 'hintarix'").isEmpty()
+
+
+def test_pages_that_one_job_has_parsed_are_not_parsed_by_the_next(spark, odd_dir, out_dir, monkeypatch):
+    JOBS["today_orders"](spark, odd_dir, out_dir)
+    monkeypatch.setattr(xml_parsing, "parse_pages", None)
+    assert_same_rows(JOBS["date_bounded_scan"](spark, odd_dir, out_dir), xml_orders.date_bounded_scan(odd_dir))
+
+
+def test_the_blocks_of_a_day_sheet_can_be_read_back_from_its_markers(spark, odd_dir):
+    written = JOBS["day_sheet_layout"](spark, odd_dir).where("feed = 'xml'")
+    sheets = written.selectExpr("*", "1 book_id", "shop sheet_name")
+    read_back = assign_blocks(sheets).where("row_role IN ('data', 'blank')").join(sheets, ["sheet_name", "row_no"])
+    expected = [(row["shop"], row["batch_label"], row["order_key"]) for row in xml_orders.rolling_day_replace(odd_dir)]
+    assert sorted(read_back.select("shop", "block_label", "col_b").collect()) == sorted(expected)
+
+
 def test_the_archive_holds_whole_orders_and_replaces_itself(spark, odd_dir, out_dir):
     JOBS["weekly_xml_archive"](spark, odd_dir, out_dir)
     JOBS["weekly_xml_archive"](spark, odd_dir, out_dir)
@@ -121,14 +147,17 @@ def test_month_sheets_are_written_in_row_order(spark, odd_dir, out_dir):
             assert sheet[row["row_no"] - 1][:2] == [row["col_a"], row["col_b"] or ""]
 
 
-def test_month_workbooks_continue_each_other_without_gaps(spark, odd_dir, out_dir):
+def test_month_workbooks_each_have_the_header_and_continue_without_gaps(spark, odd_dir, out_dir):
     books = JOBS["month_workbooks"](spark, odd_dir, out_dir, rows_per_workbook=7).collect()
     assert max(book.last_row - book.first_row + 1 for book in books) == 7
     found = {}
     for book in books:
         cells = read_sheets(Path(out_dir, "month_workbooks", book.file_name).read_bytes())[book.batch_month]
         sheet = book.shop, book.batch_month
-        found |= {(*sheet, book.first_row + row - 1, column): text for row, column, text in cells if column <= 2}
+        assert cells[0] == (1, 1, "Order_Id")
+        for row, column, text in cells:
+            if column <= 2:
+                found[*sheet, book.first_row + row - 2 if row > 1 else 1, column] = text
     assert found == {
         (row["shop"], row["batch_month"], row["row_no"], no): text
         for row in xml_orders.month_sheet_layout(odd_dir)

@@ -4,7 +4,7 @@ import io
 import json
 import os
 import zipfile
-from datetime import date
+from datetime import date, datetime
 from urllib.parse import urlsplit
 
 import pytest
@@ -13,6 +13,7 @@ from orderloom.jobs import JOBS
 from orderloom.plans.intake.feeds import fetch_feeds
 from orderloom.sinks.workbooks import workbook_bytes
 from orderloom.sources.live_feeds import FeedAccess, FeedClient, FeedError, Request, send_over_http
+from tests.support.tables import rows_of
 
 DAY = date(2025, 10, 15)
 LOGIN = 200, "<Login><Token> abc </Token></Login>"
@@ -49,6 +50,11 @@ def test_busy_feeds_timeouts_and_expired_tokens_are_tried_again():
     assert list(client.pages(DAY)) == [page(0)[1]]
 
 
+def test_an_unreadable_page_is_asked_for_again_and_paging_goes_on():
+    client, _ = scripted_client(LOGIN, (200, "<Orders><Ord"), page(2), (200, "<Error/>"), page(1))
+    assert list(client.pages(DAY)) == [page(2)[1], page(1)[1]]
+
+
 @pytest.mark.parametrize(
     ("answers", "problem"),
     [
@@ -56,6 +62,7 @@ def test_busy_feeds_timeouts_and_expired_tokens_are_tried_again():
         ([(200, "<Error/>")], "no token"),
         ([LOGIN, (404, "")], "status 404"),
         ([LOGIN, *[(503, "")] * 4], "last of 4 attempts"),
+        ([LOGIN, page(2), *[(200, "<Orders><Ord")] * 4], "unreadable"),
         ([LOGIN, page(2), page(2)], "ignores paging"),
     ],
 )
@@ -68,7 +75,7 @@ def test_responses_are_decoded_by_their_declared_character_set():
     assert send_over_http(Request("data:text/xml;charset=iso-8859-2,%F5", {}))[1] == "ő"
 
 
-def test_fetched_orders_reach_the_order_tables_although_one_shop_is_down(spark, out_dir):
+def test_fetched_orders_reach_the_order_tables_although_other_shops_fail(spark, out_dir):
     answers = {
         "/login": LOGIN[1],
         "/getOrder": "<Orders><Order><Key>R-1</Key></Order></Orders>",
@@ -83,20 +90,72 @@ def test_fetched_orders_reach_the_order_tables_although_one_shop_is_down(spark,
         return (200, answers[url.path]) if url.path in answers and url.netloc != "down.example" else (500, "")
 
     def account(shop: str) -> dict:
+        if shop == "new":
+            raise FileNotFoundError(shop)
         secrets = dict.fromkeys(["api_key", "client_id", "client_secret"], "made-up")
         return {"api_url": f"https://{shop}.example", "token_url": f"https://{shop}.example/token", **secrets}
 
-    entries = [("a", "xml"), ("a", "xml"), ("b", "json"), ("c", "export"), ("down", "xml")]
+    entries = [("a", "xml"), ("a", "xml"), ("b", "json"), ("c", "export"), ("down", "xml"), ("new", "xml")]
     shop_list = spark.createDataFrame(entries, ["shop", "feed"])
     for _ in range(2):
         report = fetch_feeds(shop_list, date(2025, 10, 14), DAY, FeedAccess(account, send, attempts=1), out_dir)
 
     tallies = sorted(report.select("shop", "kind", "responses", "failures").collect())
-    assert tallies == [("a", "page", 2, 0), ("b", "detail", 1, 1), ("b", "page", 2, 0), ("down", "page", 0, 2)]
+    assert tallies[:3] == [("a", "page", 2, 0), ("b", "detail", 1, 1), ("b", "page", 2, 0)]
+    assert tallies[3:] == [("down", "page", 0, 2), ("new", "page", 0, 2)]
     orders = JOBS["json_order_table"](spark, out_dir)
     assert orders.select("order_ref", "fetch_id", "listings", "customer_group").collect() == [("7", 3, 8, "Törzs")]
     outcomes = JOBS["paged_fetch_audit"](spark, out_dir).groupBy("shop", "outcome").count()
-    assert sorted(outcomes.collect()) == [("a", "complete", 4), ("b", "complete", 4), ("down", "incomplete", 4)]
+    expected = {"a": "complete", "b": "complete", "down": "incomplete", "new": "incomplete"}
+    assert sorted(outcomes.collect()) == [(shop, outcome, 4) for shop, outcome in expected.items()]
+
+
+def test_recorded_fetches_land_what_they_reached_and_tell_how_they_ended(spark, landing, out_dir):
+    json_login = 200, '{"access_token": "abc"}'
+    recorded = {
+        (1, "xml"): {"login": [(503, ""), LOGIN], "page/0": [(401, ""), (200, "<"), (None, None), page(2)]}
+        | {"page/1": [page(1)], "page/2": [page(2)]},
+        (2, "xml"): {"login": [LOGIN], "page/0": [page(2)], "page/1": [(403, ""), page(2)], "page/2": [page(0)]},
+        (3, "xml"): {"login": [(200, "<Login><Token/></Login>")], "page/0": [page(1)]},
+        (4, "xml"): {"login": [LOGIN], "page/0": [*[(429, "")] * 4, page(1)]},
+        (5, "json"): {"login": [json_login], "page/0": [(200, '{"items": [{"id": 7}, {"href": "x/7"}]}')]}
+        | {"page/1": [(200, '{"items": [{"id": 8}]}')], "orders/7": [(200, '{"customerGroup": {"href": "x/g"}}')]}
+        | {"orders/9": [(200, "{}")], "customerGroups/g": [(200, '{"name": "Törzs"}')]},
+    }
+    answers = [
+        {"run_id": run_id, "request": request, "status": status, "body": body, "answered_at": datetime(2025, 9, 1)}
+        for (run_id, _), requests in recorded.items()
+        for request, attempts in requests.items()
+        for status, body in attempts
+    ]
+    landing.add(
+        feed_runs=[{"run_id": run_id, "shop": "bolt", "feed": feed, "page_size": 2} for run_id, feed in recorded],
+        feed_responses=[{"response_id": no, **answer} for no, answer in enumerate(answers)],
+    )
+    for _ in range(2):
+        report = JOBS["land_feed_responses"](spark, landing.path, out_dir).orderBy("run_id")
+    assert report.select("outcome", "pages", "listed", "details", "failed_details").collect() == [
+        ("complete", 2, 3, 0, 0),
+        ("cut_short", 1, 2, 0, 0),
+        ("no_login", 0, 0, 0, 0),
+        ("cut_short", 0, 0, 0, 0),
+        ("partial", 2, 3, 1, 1),
+    ]
+    assert JOBS["json_order_table"](spark, out_dir).select("order_ref", "customer_group").collect() == [("7", "Törzs")]
+    assert len(rows_of(out_dir, "xml_pages")) == 3
+
+
+def test_a_download_that_a_later_run_finds_again_lands_once(spark, landing, out_dir):
+    book, other = workbook_bytes([["Dátum"], ["a,b"]]), workbook_bytes([["x"]])
+    finds = [("a.xlsx", book), ("_b.xlsx", None), ("a.xlsx", book), ("a.xlsx", other), *[("c.xlsx", book)] * 2]
+    about = {"run_at": datetime(2025, 9, 2), "modified_at": datetime(2025, 9, 1)}
+    files = [{**about, "file_id": no, "file_name": name, "content": data} for no, (name, data) in enumerate(finds)]
+    for delivery in (files[:2], files[2:]):
+        ledger = JOBS["land_downloads"](spark, landing.add(download_files=delivery).path, out_dir).orderBy("file_id")
+    outcomes = ["landed", "unreadable", "found_again", "landed", "landed", "found_again"]
+    assert ledger.select("outcome", "landed_as").collect() == list(zip(outcomes, [0, 1, 0, 3, 4, 4]))
+    texts = sorted((file["file_id"], file["csv_text"]) for file in rows_of(out_dir, "export_files"))
+    assert texts == [(0, 'Dátum\r\n"a,b"\r\n'), (1, None), (3, "x\r\n"), (4, 'Dátum\r\n"a,b"\r\n')]
 
 
 def test_downloaded_workbooks_reach_the_nightly_summary_once(spark, tmp_path, landing):
@@ -106,14 +165,16 @@ def test_downloaded_workbooks_reach_the_nightly_summary_once(spark, tmp_path, la
         "rendelés_bolt-1 (1).xlsx": workbook_bytes([["Nettó Összesen", "", "Kedvezmény"], ["10,5", "a\n", "-1"]]),
         "rendelés_bolt-2.xlsx": workbook_bytes([[f"{row * 7919}"] for row in range(500)]),
         "rendelés_bolt-3.xlsx.part": b"PK",
+        "rendelés_bolt-4.xlsx": b"",
+        ".~lock": b"x",
     }
     for second, (name, content) in enumerate(files.items(), 1):
         (downloads / name).write_bytes(content)
         os.utime(downloads / name, (second, second))
 
-    landed = JOBS["land_downloads"](spark, str(downloads), landing.path).orderBy("file_id")
-    assert landed.select("file_name", "readable").collect() == list(zip(files, [True, True, False]))
-    assert JOBS["land_downloads"](spark, str(downloads), landing.path).isEmpty()
+    landed = JOBS["land_download_folder"](spark, str(downloads), landing.path).orderBy("file_id")
+    assert landed.select("file_name", "readable").collect() == list(zip(files, [True, True, False, False, False]))
+    assert JOBS["land_download_folder"](spark, str(downloads), landing.path).isEmpty()
     assert JOBS["nightly_export_run"](spark, landing.path).first()[:5] == ("bolt", 1, 1, 1, 9.5)
 
 
@@ -144,9 +205,21 @@ def test_old_workbooks_are_imported_sheet_by_sheet(spark, tmp_path_factory, out_
     # A damaged workbook, made up for this test.
     (folder / "masik_orders.xlsx").write_bytes(content[:300])
 
-    JOBS["import_old_workbooks"](spark, str(folder), out_dir)
-    books = JOBS["import_old_workbooks"](spark, str(folder), out_dir).orderBy("book_id")
+    JOBS["import_workbook_folder"](spark, str(folder), out_dir)
+    books = JOBS["import_workbook_folder"](spark, str(folder), out_dir).orderBy("book_id")
     listed = books.selectExpr("book_id", "shop", "sheets", "sheet_rows", "problem IS NULL").collect()
     assert listed == [(1, "bolt", 2, 11, True), (2, "masik", 0, 0, False)]
     blocks = JOBS["batch_distinct_orders"](spark, out_dir).select("sheet_name", "last_row", "orders")
     assert sorted(blocks.collect()) == [("2025-09", 3, 1), ("Napok", 8, 2)]
+
+
+def test_a_book_with_a_very_long_sheet_keeps_its_blocks_whole(spark, landing, out_dir):
+    days = [["Order_Id"], ["Day: 2025.10.14"], *([str(no)] for no in range(40_000))]
+    content = with_second_sheet(workbook_bytes(days, "Napok"), workbook_bytes([[], ["Week: x"], ["9"]]), "2025-09")
+    books = [{"book_id": 7, "content": content}, {"book_id": 8, "content": None}]
+    landing.add(old_workbooks=[{**book, "shop": "bolt", "file_name": "_orders.xlsx"} for book in books])
+
+    listed = JOBS["import_old_workbooks"](spark, landing.path, out_dir).selectExpr("book_id", "problem IS NULL")
+    assert sorted(listed.collect()) == [(7, True), (8, False)]
+    blocks = JOBS["batch_distinct_orders"](spark, out_dir).select("book_id", "sheet_name", "last_row", "orders")
+    assert sorted(blocks.collect()) == [(7, "2025-09", 3, 1), (7, "Napok", 40_002, 40_000)]

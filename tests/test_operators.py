@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators import joins
+from orderloom.operators import columns, joins
 from orderloom.operators.columns import fit_to_schema, map_to_columns
 from orderloom.operators.components import connected_components
 from orderloom.operators.overlaps import frequent_pairs
@@ -125,6 +125,20 @@ def test_map_keys_become_distinct_safe_columns(spark):
     assert {field.metadata["comment"]: wide.first()[field.name] for field in wide.schema[1:]} == entries
 
 
-def test_keys_beyond_the_column_limit_stay_in_a_map(spark):
-    maps = spark.createDataFrame([({"a": "1", "b": "2"},), ({"b": "3"},)], "cells map<string,string>")
-    assert sorted(map_to_columns(maps, "cells", max_columns=1).collect()) == [("2", {"a": "1"}), ("3", {})]
+def test_every_one_of_thousands_of_keys_gets_its_column(spark):
+    entries = {f"key{no}": str(no) for no in range(5_001)}
+    assert map_to_columns(spark.createDataFrame([(entries,)], ["cells"]), "cells").first().asDict() == entries
+
+
+def test_a_table_too_wide_for_spark_is_refused_rather_than_cut(spark, monkeypatch):
+    monkeypatch.setattr(columns, "WIDEST_TABLE", 1)
+    with pytest.raises(columns.TooManyColumns, match="flatten_json"):
+        map_to_columns(spark.createDataFrame([({"a": "1", "b": "2"},)], ["cells"]), "cells")
+
+
+def test_a_crowded_key_filter_lets_more_through_but_loses_no_match(spark, monkeypatch):
+    rows, keys = spark.range(5_000), spark.range(0, 5_000, 25)
+    assert joins.thinned(rows, keys).count() == 200
+    monkeypatch.setattr(joins, "_FILTER_ROW_BITS", 3)
+    assert 200 < joins.thinned(rows, keys).count() < 5_000
+    assert_same_rows(joins.keep_matching(rows, keys), keys)

@@ -61,6 +61,12 @@ def test_every_xml_page_leaves_a_row(spark):
     assert xml_feed.read_orders(pages, ["order_key"]).collect() == [(0, 0, None), (1, None, None), (2, 1, "")]
 
 
+def test_namespaces_leave_names_as_written(spark):
+    page = bodies(spark, '<Orders xmlns="urn:shop"><Order><Key xml:lang="hu">1</Key><x:Tag>a</x:Tag></Order></Orders>')
+    assert xml_feed.read_orders(page, ["order_key"]).first().order_key == "1"
+    assert {leaf.leaf_path for leaf in xml_feed.read_leaves(page).collect()} == {"Key", "Key/@xml:lang", "x:Tag"}
+
+
 def test_xml_cannot_pull_in_local_files(spark, tmp_path):
     (tmp_path / "private.txt").write_text("private")
     body = f'<!DOCTYPE a [<!ENTITY x SYSTEM "file://{tmp_path}/private.txt">]><Order><Key>&x;</Key></Order>'
@@ -113,6 +119,7 @@ def test_workbooks_as_spreadsheet_programs_save_them(spark, tmp_path):
             <cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
         "xl/first.xml": f"""<worksheet {SHEET_NAMESPACE}><sheetData><row><c t="s"><v>0</v></c></row>
             <row r="3"><c s="1"><v>45945.5</v></c><c r="C3" s="2"><f>1+1</f><v>2</v></c></row>
+            <row><c><v>0.30000000000000004</v></c><c><v>1E+20</v></c><c t="b"><v>0</v></c><c t="e"><v>#N/A</v></c></row>
             </sheetData></worksheet>""",
     }
     with zipfile.ZipFile(tmp_path / "export.XLSX", "w") as book:
@@ -120,6 +127,7 @@ def test_workbooks_as_spreadsheet_programs_save_them(spark, tmp_path):
             book.writestr(name, part)
     (tmp_path / "cut.xlsx").write_bytes(workbook_bytes([["a"]])[:300])
 
-    damaged, *cells = read_workbooks(spark, str(tmp_path)).orderBy("name", "column_no").collect()
+    damaged, *cells = read_workbooks(spark, str(tmp_path)).orderBy("name", "record_no", "column_no").collect()
     assert damaged.name == "cut.xlsx" and "BadZipFile" in damaged.problem
-    assert [cell[1:5] for cell in cells] == [(2, 1, "Dátum", "2025-10-15 12:00:00"), (2, 3, "", "2")]
+    assert [cell[1:5] for cell in cells[:2]] == [(2, 1, "Dátum", "2025-10-15 12:00:00"), (2, 3, "", "2")]
+    assert [cell.cell_text for cell in cells[2:]] == ["0.3", "100000000000000000000", "FALSE"]

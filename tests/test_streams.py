@@ -9,41 +9,42 @@ import pytest
 
 from orderloom.jobs import JOBS
 from orderloom.plain_sql import has_statement, statement
-from orderloom.sinks.store import Store
 from orderloom.sources.tables import table_path
 from tests.brute_force import BRUTE_FORCE, xml_orders
 from tests.support.compare import assert_same_rows
-from tests.support.failures import stopped_at_commit
-from tests.support.tables import rows_of, run_sql
-
-STREAMED_TABLES = {
-    "stream_export_intake": ["export_files"],
-    "stream_daily_summary": ["day_orders"],
-    "stream_week_counts": ["day_orders"],
-    "stream_line_costing": ["order_lines"],
-    "stream_xml_ingest": ["xml_pages"],
-    "stream_status_board": ["xml_pages"],
-    "stream_stub_detail_join": ["json_pages", "json_orders"],
+from tests.support.failures import stopped_after_writing
+from tests.support.tables import rows_of, run_sql, stored
+
+# Per stream, the tables that it reads and one that it writes.
+STREAMS = {
+    "stream_export_intake": (["export_files"], "records"),
+    "stream_daily_summary": (["day_orders"], "summary"),
+    "stream_week_counts": (["day_orders"], "week_counts"),
+    "stream_line_costing": (["order_lines"], "costed_lines"),
+    "stream_xml_ingest": (["xml_pages"], "versions"),
+    "stream_status_board": (["xml_pages"], "board_by_month"),
+    "stream_stub_detail_join": (["json_pages", "json_orders"], "pairs"),
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_arrivals_with_stops_around_the_commit(spark, odd_dir, landing, out_dir, name):
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_arrivals_with_stops_inside_a_batch(spark, odd_dir, landing, out_dir, name):
     landing.add(**{table: rows_of(odd_dir, table) for table in ("vat_rates", "shipping_rules", "customer_groups")})
-    tables = {table: rows_of(odd_dir, table) for table in STREAMED_TABLES[name]}
+    inputs, written = STREAMS[name]
+    tables = {table: rows_of(odd_dir, table) for table in inputs}
     for rows in tables.values():
         Random(0).shuffle(rows)
 
     def deliver(third: int) -> str:
         return landing.add(**{table: rows[third::3] for table, rows in tables.items()}).path
 
-    with stopped_at_commit(just_after=True):
+    with stopped_after_writing(written):
         JOBS[name](spark, deliver(0), out_dir)
-    with stopped_at_commit():
+    with stopped_after_writing(written, times=2):
         JOBS[name](spark, deliver(1), out_dir)
     result = JOBS[name](spark, deliver(2), out_dir)
 
-    assert Store(spark, f"{out_dir}/{name}").progress["batch_id"] == 2
+    assert Path(out_dir, name, "_checkpoint", "commits", "2").exists()
     assert_same_rows(result, run_sql(odd_dir, statement(name)) if has_statement(name) else BRUTE_FORCE[name](odd_dir))
 
 
@@ -66,26 +67,25 @@ def test_a_followed_stream_takes_in_files_that_land_while_it_runs(spark, odd_dir
 
 
 def test_a_stream_goes_on_after_its_table_was_written_over_itself(spark, odd_dir, landing, out_dir):
-    exports = rows_of(odd_dir, "day_orders")
+    exports, path = rows_of(odd_dir, "day_orders"), f"{out_dir}/stream_daily_summary/orders"
     JOBS["stream_daily_summary"](spark, landing.add(day_orders=exports[::2]).path, out_dir)
-    with Store(spark, f"{out_dir}/stream_daily_summary") as store:
-        store.replace("orders", store.read("orders"))
+    spark.read.parquet(path).write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "part")
     summary = JOBS["stream_daily_summary"](spark, landing.add(day_orders=exports[1::2]).path, out_dir)
     assert_same_rows(summary, run_sql(odd_dir, statement("stream_daily_summary")))
 
 
 def test_intake_loads_accepted_files_and_quarantines_faulty_ones(spark, odd_dir, out_dir):
     verdicts = JOBS["stream_export_intake"](spark, odd_dir, out_dir).collect()
-    store = Store(spark, f"{out_dir}/stream_export_intake")
-    loaded = dict(store.read("records").groupBy("file_id").count().collect())
+    records, quarantine = (stored(spark, f"{out_dir}/stream_export_intake/{x}") for x in ("records", "quarantine"))
+    loaded = dict(records.groupBy("file_id").count().collect())
     assert loaded == {file.file_id: file.records for file in verdicts if file.verdict == "accepted"}
     faulty = {file.file_id for file in verdicts if file.verdict in ("unreadable", "bad_header")}
     expected = [file for file in rows_of(odd_dir, "export_files") if file["file_id"] in faulty]
-    assert_same_rows(store.read("quarantine").drop("verdict"), expected)
+    assert_same_rows(quarantine.drop("verdict"), expected)
 
 
 def test_unreadable_pages_are_quarantined(spark, odd_dir, out_dir):
     JOBS["stream_xml_ingest"](spark, odd_dir, out_dir)
-    quarantine = Store(spark, f"{out_dir}/stream_xml_ingest").read("quarantine")
+    quarantine = stored(spark, f"{out_dir}/stream_xml_ingest/quarantine")
     unreadable = [page for page in rows_of(odd_dir, "xml_pages") if xml_orders.document(page["body"]) is None]
     assert sorted(quarantine.collect()) == [(page["page_id"], page["shop"]) for page in unreadable]
