@@ -137,6 +137,7 @@ def scan_licenses(
 
     base_confidence = F.when(F.size("base") > 0, Evidence.HINT.confidence).otherwise(0.0)
     reported = ("label", "first_word", "last_word", "confidence")
+    detections = F.transform("found", lambda match: F.struct([match[name].alias(name) for name in reported]))
     return rows.select(
         "carried.*",
         F.size("words").cast("long").alias("n_words"),
@@ -146,5 +147,5 @@ def scan_licenses(
         _listed(F.col("base.label")).alias("base_labels"),
         _listed(F.concat("base.label", "found.label")).alias("labels"),
         F.greatest(F.array_max("found.confidence"), base_confidence).alias("score"),
-        F.transform("found", lambda match: F.struct([match[name].alias(name) for name in reported])).alias("detections"),
+        detections.alias("detections"),
     )

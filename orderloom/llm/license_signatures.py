@@ -275,8 +275,8 @@ def _gnu_family(label: str, names: tuple[str, ...], versions: tuple[str, ...]) -
 
 def _creative_commons(short: str, spelt_out: str) -> Iterator[Signature]:
     label = "cc-" + short.replace(" ", "-")
-    names = (f"cc {short}", f"creative commons (attribution{spelt_out}|{short})", f"creativecommons org licenses {short}")
-    for name in names:
+    in_full = f"creative commons (attribution{spelt_out}|{short})"
+    for name in (f"cc {short}", in_full, f"creativecommons org licenses {short}"):
         yield from (Signature(f"{label}-{v}", Evidence.VERSION, f"{name}{_VERSION}{_number(v)}") for v in _CC_VERSIONS)
         yield Signature(label, Evidence.NAME, name)
 

@@ -50,10 +50,10 @@ def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> Da
         tokens, bounds = ragged.sorted_sets(_rare_first(hashes[kept], frequencies[kept]), ragged.bounds_of(n_shared))
 
         # Two sets that have the same shared tokens and a shingle of their own each are still different.
-        own_marks = [b"" if whole else str(doc_id).encode() for whole, doc_id in zip(n_shared == sizes, batch["doc_id"])]
+        marks = [b"" if whole else str(doc_id).encode() for whole, doc_id in zip(n_shared == sizes, batch["doc_id"])]
         fingerprints = [
             blake2b(tokens[start:end].tobytes() + mark, digest_size=16).digest() if end > start else None
-            for (start, end), mark in zip(pairwise(bounds.tolist()), own_marks, strict=True)
+            for (start, end), mark in zip(pairwise(bounds.tolist()), marks, strict=True)
         ]
         in_prefix = np.maximum(np.diff(bounds) - least_overlap + 1, 0)
         prefixes = pa.ListArray.from_arrays(ragged.bounds_of(in_prefix), tokens[ragged.ranges(bounds[:-1], in_prefix)])

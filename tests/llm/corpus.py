@@ -53,8 +53,8 @@ def mixed_corpus(seed: int = 0) -> list[tuple[int, str | None]]:
             family.append(edited(random, random.choice(family), random.randrange(5)))
         texts += family
     texts += [["again"] * 80, prose(random, 9) * 9, prose(random, 30_000)]
-    written = [spaced(random, words) for words in texts] + ODD_TEXTS + ["same line\n\n\nsame line\nsame line \nsame line"]
-    written += [written[0], written[1].upper(), None]
+    written = [spaced(random, words) for words in texts] + ODD_TEXTS
+    written += ["same line\n\n\nsame line\nsame line \nsame line", written[0], written[1].upper(), None]
     return list(zip(random.sample(range(-50, 5_000), len(written)), written, strict=True))
 
 

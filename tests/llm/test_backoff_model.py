@@ -33,5 +33,6 @@ def test_an_empty_table_gives_no_scores(spark):
 
 
 def test_held_out_text_is_likelier_than_under_the_unigram_model(spark, sample_dir):
-    base, score = language_model_scores(spark, sample_dir).where("held_out").groupBy().sum("base_score", "score").first()
+    held_out = language_model_scores(spark, sample_dir).where("held_out")
+    base, score = held_out.groupBy().sum("base_score", "score").first()
     assert base < score < 0

@@ -22,7 +22,8 @@ from tests.llm.corpus import as_documents
 from tests.support.compare import collected
 from tests.support.tables import rows_of
 
-FRAGMENTS = [*"aZ9.é'文😀\0\x1c\x7f\x85\xa0\u1680\u2003\u2028\u205f\u3000\n\t\r", " ", " ", "  ", "'s", "'ll", " the", "<|"]
+FRAGMENTS = [*"aZ9.é'文😀\0\x1c\x7f\x85\xa0\u1680\u2003\u2028\u205f\u3000\n\t\r"]
+FRAGMENTS += [" ", " ", "  ", "'s", "'ll", " the", "<|"]
 
 
 def definition(name: str = TOKENIZER_FILE) -> str:

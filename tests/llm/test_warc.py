@@ -17,7 +17,8 @@ from orderloom.llm.warc import archive_pages, read_warc
 from orderloom.llm.warc_format import MalformedArchive, encode_record
 from orderloom.llm.warc_source import WarcReader, WarcWriter
 
-HTMLS = ["<p>é😀</p>", None, "<p>é😀</p>", "", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "x" * 3_000_000, "<p>é😀</p>"]
+COPIED = "<p>é😀</p>"
+HTMLS = [COPIED, None, COPIED, "", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "x" * 3_000_000, COPIED]
 PLAIN_RECORD = b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: folded\r\n line\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
 
 
@@ -87,7 +88,9 @@ def test_plain_and_gzipped_archives_of_other_writers_are_read(tmp_path):
     assert len(read_directly(tmp_path, ["record_type"])) == 6
 
 
-@pytest.mark.parametrize("content", [PLAIN_RECORD[:-6], PLAIN_RECORD[:20], b"<html>", gzip.compress(PLAIN_RECORD)[:-20]])
+@pytest.mark.parametrize(
+    "content", [PLAIN_RECORD[:-6], PLAIN_RECORD[:20], b"<html>", gzip.compress(PLAIN_RECORD)[:-20]], ids=range(4)
+)
 def test_a_damaged_archive_is_named(tmp_path, content):
     (tmp_path / "bad.warc").write_bytes(content)
     with pytest.raises(MalformedArchive, match="bad.warc"):
