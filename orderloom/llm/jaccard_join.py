@@ -253,5 +253,6 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """Keep one row of each group, that with the smallest `doc_id`, with all its columns. Rows without id all stay."""
     groups = near_duplicate_groups(docs, threshold, shingle_words)
-    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
-    return firsts.dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    ids = groups.where("doc_id = component_id").select("component_id")
+    firsts = docs.join(ids, docs["doc_id"] == ids["component_id"], "semi").dropDuplicates(["doc_id"])
+    return firsts.union(docs.where(F.col("doc_id").isNull()))

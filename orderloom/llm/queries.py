@@ -72,7 +72,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the pages under `<out_dir>/warc`, and list what the archives then hold for each page."""
+    """Add the pages to the archives under `<out_dir>/warc`, and list every record that those then hold."""
     folder = f"{output_folder(spark, out_dir)}/warc"
     archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder, F.col("record_type").isin("response", "revisit"), verify=True)
