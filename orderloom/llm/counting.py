@@ -3,8 +3,9 @@
 Exploding a corpus to one row per n-gram and joining the counts back shuffles twenty times its size. Here the
 documents are kept in compressed blocks of a few megabytes. A block sends each of its distinct 64-bit keys once,
 with its own count, to the bucket that owns that range of keys. The bucket adds them up and answers with the
-totals alone, in the order of the question. So a key costs about nine bytes of shuffle, a key that is everywhere
-arrives only once per block, and neither a block nor a bucket grows with the corpus.
+totals alone, in the order of the question. So a key that is everywhere arrives only once per block, and neither a
+block nor a bucket grows with the corpus. A key costs about nine bytes of shuffle up to a terabyte of text; beyond
+that a block has only a few keys for each bucket, and the cost approaches that of one short row per key.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,7 +27,10 @@ from orderloom.workspace import materialise
 Tally = tuple[np.ndarray, np.ndarray]
 
 _QUESTIONS = "block long, bucket long, keys binary, counts binary"
-_ANSWERS = "block long, bucket long, totals binary, occurrences long, distinct_keys long"
+_ANSWERS = "block long, bucket long, totals binary, large_totals binary, occurrences long, distinct_keys long"
+
+# Totals travel as one byte each. This value stands for the next one of the `large_totals`.
+_LARGE = 255
 
 
 def tally(keys: np.ndarray, counted: np.ndarray | None = None) -> Tally:
@@ -75,18 +79,28 @@ def _answer(questions: pa.Table) -> pa.Table:
     counts, _ = ragged.from_binary(questions["counts"], np.uint32)
     key_numbers = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(key_numbers, counts).astype(np.int64)
+    asked = totals[key_numbers]
+    is_large = asked >= _LARGE
     on_first_row = np.arange(len(questions)) == 0
     return pa.table(
         {
             "block": questions["block"],
             "bucket": questions["bucket"],
-            "totals": ragged.to_binary(totals[key_numbers], bounds),
+            "totals": ragged.to_binary(np.minimum(asked, _LARGE).astype(np.uint8), bounds),
+            "large_totals": ragged.to_binary(asked[is_large], ragged.bounds_of(ragged.sums(is_large, bounds))),
             "occurrences": on_first_row * totals.sum(),
             "distinct_keys": on_first_row * np.count_nonzero(totals),
         }
     )
 
 
+def _read_totals(answers: pa.Table) -> np.ndarray:
+    in_order = answers.sort_by("bucket")
+    totals = ragged.from_binary(in_order["totals"], np.uint8)[0].astype(np.int64)
+    totals[totals == _LARGE] = ragged.from_binary(in_order["large_totals"], np.int64)[0]
+    return totals
+
+
 class CorpusCounts:
     """The corpus-wide totals of the keys that each block tallied."""
 
@@ -135,14 +149,13 @@ class TextBlocks:
                     yield function(block.as_py(), _unpack(documents))
 
         def apply_with_totals(block: pa.Table, answers: pa.Table) -> pa.Table:
-            in_order = [answers.filter(pc.equal(answers["given"], n)).sort_by("bucket") for n in range(n_given)]
-            totals = [ragged.from_binary(answer["totals"], np.int64)[0] for answer in in_order]
+            totals = [_read_totals(answers.filter(pc.equal(answers["given"], n))) for n in range(n_given)]
             return pa.Table.from_batches([function(block["block"][0].as_py(), _unpack(block["documents"][0]), *totals)])
 
         if not given:
             return self._blocks.mapInArrow(apply_alone, schema)
         numbered = [
-            counts.answers.select("block", "bucket", "totals", F.lit(n).alias("given"))
+            counts.answers.select("block", "bucket", "totals", "large_totals", F.lit(n).alias("given"))
             for n, counts in enumerate(given)
         ]
         answers = reduce(DataFrame.unionByName, numbered)
