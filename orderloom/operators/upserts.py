@@ -6,12 +6,11 @@ Only the folders that lose or gain a row are written anew. Both operators can be
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderloom.operators.joins import keep_matching, thinned
 from orderloom.operators.versions import latest
-from orderloom.sinks.partitioned import PART, Table
+from orderloom.sinks.partitioned import Table
 from orderloom.workspace import materialise
 
 
@@ -23,18 +22,18 @@ class Totals(NamedTuple):
 
 
 def replace_matching(
-    table: Table, keys: DataFrame, rows: DataFrame, *, within: Column | None = None, totals: Totals | None = None
+    table: Table, keys: DataFrame, rows: DataFrame, *, parts: Sequence[str] = (), totals: Totals | None = None
 ) -> None:
     """Put `rows` in place of the stored rows that match a row of `keys` in all its columns.
 
-    `within` limits the change to the folders whose `part` meets it. `keys` and `rows` are read several times, so
-    materialise them if they are costly.
+    If `parts` are named, all `rows` belong to them and the others stay as they are. `keys` and `rows` are read
+    several times, so materialise them if they are costly.
     """
-    parts = []
     if table.exists():
-        outdated = keep_matching(table.read(within), keys)
-        parts = [row[0] for row in outdated.select(table.part).union(rows.select(table.part)).distinct().collect()]
-        rows = rows.unionByName(table.read(F.col(PART).isin(parts)).join(keys.distinct(), keys.columns, "anti"))
+        if not parts:
+            changed = keep_matching(table.read(), keys).select(table.part).union(rows.select(table.part))
+            parts = [row[0] for row in changed.distinct().collect()]
+        rows = rows.unionByName(table.read(parts).join(keys.distinct(), keys.columns, "anti"))
     if totals:
         # First, because once the rows have moved, a second attempt can no longer tell which folders they left.
         totals.table.overwrite(totals.of(rows), parts)

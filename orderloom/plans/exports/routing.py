@@ -58,8 +58,9 @@ def route_files(files: DataFrame, newest_file_offset: int = 1) -> DataFrame:
     export and therefore lies `newest_file_offset` days after the run. Unreadable files and the job's own
     earlier output are "skipped". `files` must hold whole runs, and is scanned once.
     """
-    ranked = with_positions(materialise(_workbooks(files)), (*RUN, "skipped"), ("modified_at", "file_id"))
-    roles = ranked.join(_largest(ranked).select("file_id", F.lit(True).alias("is_largest")), "file_id", "left")
+    workbooks = materialise(_workbooks(files))
+    ranked = with_positions(workbooks, (*RUN, "skipped"), ("modified_at", "file_id"))
+    roles = ranked.join(_largest(workbooks).select("file_id", F.lit(True).alias("is_largest")), "file_id", "left")
     role = F.when(F.col("skipped"), "skipped").when(F.col("is_largest"), "year").otherwise("day")
     age = (F.col("group_rows") - F.col("position")).cast("int")
     day = F.when(role == "day", F.date_add(F.to_date("run_at"), newest_file_offset - age))

@@ -20,7 +20,7 @@ from orderloom.functions.dates import months_of_week, range_label, week_of, wind
 from orderloom.operators.joins import join_lookup, keep_listed, thinned
 from orderloom.operators.upserts import replace_matching
 from orderloom.operators.versions import latest
-from orderloom.sinks.partitioned import PART, Table
+from orderloom.sinks.partitioned import Table
 from orderloom.workspace import materialise
 
 _BLOCK = ["shop", "batch_label"]
@@ -156,10 +156,11 @@ def roll_day_blocks(folder: str, history: History, run_date: date) -> DataFrame:
         alike = shops.where(F.col("last_run").eqNullSafe(last_run)).select("shop")
         since = last_run and min(last_run, yesterday)
         fresh = day_blocks(history.of_shops(alike) if len(last_runs) > 1 else history, run_date, since)
-        first_open = str(since or yesterday)
+        open_days = [str(run_date - timedelta(days=age)) for age in range((run_date - (since or yesterday)).days + 1)]
+        is_open = blocks.part >= min(open_days)
         if since is None:
-            replace_matching(blocks, alike, fresh.where(blocks.part < first_open), within=F.col(PART) < first_open)
-        replace_matching(blocks, alike, fresh.where(blocks.part >= first_open), within=F.col(PART) >= first_open)
+            replace_matching(blocks, alike, fresh.where(~is_open))
+        replace_matching(blocks, alike, fresh.where(is_open), parts=open_days)
     runs.append(shops.select("shop", F.lit(run_date).alias("run_date")))
     return blocks.read()
 

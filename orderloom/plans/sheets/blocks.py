@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.business import DEFAULT_RUN_DATE
 from orderloom.functions.text import empty_to_null, is_filled, trimmed
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import join_lookup, with_group_totals
 from orderloom.operators.sequences import with_running_totals
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise
@@ -80,17 +80,17 @@ def list_blocks(rows: DataFrame) -> DataFrame:
 def delete_day_block(rows: DataFrame, day: date) -> DataFrame:
     """Drop each sheet's first block of `day`, up to the next day marker, and move the later rows up."""
     row_no = F.col("row_no")
-    targets = rows.where(F.col("col_a") == f"{DAY_MARKER}{day:%Y.%m.%d}")
-    starts = materialise(targets.groupBy(*SHEET).agg(F.min(row_no).alias("start")))
-    below = join_lookup(rows, starts, SHEET, "inner", spread_by="row_no").where(row_no >= F.col("start"))
-    is_next_marker = F.col("col_a").startswith(DAY_MARKER) & (row_no > F.col("start"))
-    extents = materialise(below.groupBy(*SHEET, "start").agg(F.min(F.when(is_next_marker, row_no)).alias("end")))
+    markers = rows.where(F.col("col_a").startswith(DAY_MARKER))
+    target = F.when(F.col("col_a") == f"{DAY_MARKER}{day:%Y.%m.%d}", row_no)
+    started = with_group_totals(markers, SHEET, {"start": (F.min, target)}, spread_by=_stretch("row_no"))
+    end = F.min(F.when(row_no > F.col("start"), row_no)).alias("end")
+    extents = materialise(started.where(F.isnotnull("start")).groupBy(*SHEET, "start").agg(end))
 
     doomed = F.expr("start IS NOT NULL AND row_no >= start AND (`end` IS NULL OR row_no < `end`)")
-    in_block = join_lookup(rows, extents, SHEET, "inner", spread_by="row_no").where(doomed)
+    in_block = join_lookup(rows, extents, SHEET, "inner", spread_by=_stretch("row_no")).where(doomed)
     sizes = materialise(in_block.groupBy(extents.columns).count())
     new_row_no = row_no - F.when(row_no >= F.col("end"), F.col("count")).otherwise(0)
-    kept = join_lookup(rows, sizes, SHEET, spread_by="row_no").where(~doomed)
+    kept = join_lookup(rows, sizes, SHEET, spread_by=_stretch("row_no")).where(~doomed)
     return kept.select(*SHEET, "row_no", new_row_no.alias("new_row_no"), "col_a")
 
 

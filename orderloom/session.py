@@ -15,8 +15,9 @@ _START_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Documents compress so well that the usual 4 MB would give a task minutes of parsing, or few small files.
+    # Documents compress so well that the usual megabytes would leave one task to parse or file them all.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A full feed page or export is about a megabyte, and the usual 4,096 of them would not fit in one batch.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }

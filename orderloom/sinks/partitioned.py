@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.columns import fit_to_schema
 from orderloom.operators.joins import thinned
-from orderloom.workspace import hadoop_path, path_exists
+from orderloom.workspace import NO_SUCCESS_FILE, hadoop_path, path_exists
 
 PART = "part"
 
@@ -32,8 +32,8 @@ def by_day(moment: str) -> Column:
 class Table:
     """The table at `path`, for one writer at a time.
 
-    With `part`, rows are filed by that text, which must have few values, such as a month. Without it, the table
-    either gains a folder with each `append` or is overwritten as a whole.
+    With `part`, rows are filed by that text, which must be plain and have few values, like a month. Without it,
+    the table either gains a folder with each `append` or is overwritten as a whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
@@ -48,20 +48,21 @@ class Table:
         self._schema = self._schema or self.spark.read.parquet(self.path).drop(PART).schema
         return self._schema
 
-    def read(self, within: Column | None = None) -> DataFrame:
-        """All rows, or those in the folders whose `part` meets `within`."""
-        rows = self.spark.read.schema(StructType([*self.schema]).add(PART, "string")).parquet(self.path)
-        return (rows if within is None else rows.where(within)).drop(PART)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some `parts`, in which case the others are not even listed."""
+        folders = [self.path] if parts is None else map(self._folder, parts)
+        present = [folder for folder in folders if path_exists(self.spark, folder)]
+        return self.spark.read.schema(self.schema).parquet(*present, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, load: int | None = None, missing_text: str | None = None) -> DataFrame:
         """Add `rows`, fitted to the stored columns, as one folder, and return them as written.
 
         Appending again under the same `load` number takes the place of the first attempt.
         """
-        folder = F.lit(str(time.time_ns() if load is None else load))
+        part = str(time.time_ns() if load is None else load)
         fitted = fit_to_schema(rows, self.schema, missing_text) if self.exists() else rows
-        self._write(fitted.withColumn(PART, folder))
-        return self.read(F.col(PART) == folder)
+        self._write(fitted.withColumn(PART, F.lit(part)))
+        return self.read([part])
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose `keys` the table lacks, and return them."""
@@ -76,8 +77,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, parts: Collection[str] = (_WHOLE,)) -> None:
         """Put `rows` in place of their folders' content. Those of `parts` that get no row end up empty."""
-        folders = [f"{self.path}/{PART}={part}" for part in parts]
-        old_files = {folder: next(self._children(folder), None) for folder in folders}
+        old_files = {folder: next(self._children(folder), None) for folder in map(self._folder, parts)}
         if self.part is None:
             self._write(rows.withColumn(PART, F.lit(_WHOLE)))
         else:
@@ -92,11 +92,14 @@ class Table:
         nothing.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", PART)
         self._schema = None
 
+    def _folder(self, part: str) -> str:
+        return f"{self.path}/{PART}={part}"
+
     def _write(self, rows: DataFrame) -> None:
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", PART)
+        rows.write.options(partitionOverwriteMode="dynamic", **NO_SUCCESS_FILE).parquet(self.path, "overwrite", PART)
         self._schema = rows.drop(PART).schema
         if not self.exists():
-            self._write_empty(f"{self.path}/{PART}={_WHOLE}")
+            self._write_empty(self._folder(_WHOLE))
 
     def _write_empty(self, folder: str) -> None:
         """A file without rows still tells readers the table's columns."""

@@ -8,6 +8,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options for a folder whose readers do not wait for a marker file.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -54,7 +57,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     if (made := _scope.get()) is not None:
         made.append(folder)
     else:
