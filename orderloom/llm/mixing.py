@@ -7,7 +7,8 @@ while the cells fit in a broadcast.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,7 @@ GENERAL_TOPIC = "general"
 # Up to this many cells are raked within one task, which spares a shuffle for every step.
 ONE_TASK_CELLS = 200_000
 
-_SWEEPS_PER_CHECK = 4
+_SWEEPS_PER_CHECK = 2
 
 
 @dataclass(frozen=True)
@@ -84,14 +85,23 @@ class _Cells:
         n_cells, self.tokens = self.rows.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(1))).first()
         self._in_one_task = n_cells <= ONE_TASK_CELLS
 
-    def update(self, dimension: int, summed: Column, name: str, value: Column) -> None:
-        """Set the column `name` to `value`, in which `margin` is the sum of `summed` over the cell's level."""
+    def update(self, dimension: int, summed: Column, changes: Callable[[Column], dict[str, Column]]) -> None:
+        """Set the columns that `changes` derives from a cell's margin, the sum of `summed` over its level."""
         level = f"level_{dimension}"
         if self._in_one_task:
-            rows = self.rows.coalesce(1).withColumn("margin", F.sum(summed).over(Window.partitionBy(level)))
+            self.rows = self.rows.coalesce(1).withColumns(changes(F.sum(summed).over(Window.partitionBy(level))))
         else:
             rows = checkpointed(with_group_totals(self.rows, [level], {"margin": (F.sum, summed)}, spread_by="cell"))
-        self.rows = rows.withColumn(name, value).drop("margin")
+            self.rows = rows.withColumns(changes(F.col("margin"))).drop("margin")
+
+    def fit_to_target(self, dimension: int) -> None:
+        """Scale the rates of each level by the factor that it is off by, and keep that as `factor_<dimension>`."""
+
+        def scaled(margin: Column) -> dict[str, Column]:
+            factor = F.coalesce(F.try_divide(f"target_{dimension}", margin), F.lit(1.0))
+            return {f"factor_{dimension}": factor, "rate": F.least(F.col("rate") * factor, F.lit(1e100))}
+
+        self.update(dimension, F.expr("tokens * least(rate, 1D)"), scaled)
 
     def total(self, value: Column) -> float:
         return self.rows.agg(F.sum(value)).first()[0] or 0.0
@@ -99,7 +109,7 @@ class _Cells:
 
 def _set_targets(cells: _Cells, dimension: int, weights: Mapping[str | None, float] | Flattened, budget: float) -> None:
     """Give each cell the tokens that its whole level should contribute, as `target_<dimension>`."""
-    cells.update(dimension, F.col("tokens"), "share", F.col("margin") / cells.tokens)
+    cells.update(dimension, F.col("tokens"), lambda margin: {"share": margin / cells.tokens})
     share, level = F.col("share"), F.col("cell")[dimension]
 
     def normalised(weight: Column) -> Column:
@@ -126,7 +136,7 @@ def rake(
 
     The sample is to hold the share `budget` of all `n_tokens`. Raking ends when every level is within `tolerance`
     of its target. No document is drawn twice, so a probability stops at 1 and the other cells of its levels make
-    up for it. Targets that the corpus cannot supply are approached for `max_sweeps`, and the shortfall is logged.
+    up for it. Targets that the corpus cannot supply are approached until nothing moves, and the shortfall is logged.
     """
     if not 0 < budget <= 1:
         raise ValueError("The budget is a share of the corpus: above 0 and at most 1.")
@@ -135,23 +145,20 @@ def rake(
     for dimension, weights in enumerate(targets.values()):
         _set_targets(cells, dimension, weights, budget)
 
-    probability = F.least("rate", F.lit(1.0))
-    factors = [f"factor_{dimension}" for dimension in range(len(targets))]
+    miss = F.array_max(F.array([F.abs(F.col(f"factor_{dimension}") - 1) for dimension in range(len(targets))]))
+    worst_miss = float("inf")
     for sweep in range(1, max_sweeps + 1):
-        for dimension, factor in enumerate(factors):
-            needed = F.coalesce(F.try_divide(f"target_{dimension}", "margin"), F.lit(1.0))
-            cells.update(dimension, F.col("tokens") * probability, factor, needed)
-            cells.rows = cells.rows.withColumn("rate", F.least(F.col("rate") * F.col(factor), F.lit(1e100)))
+        for dimension in range(len(targets)):
+            cells.fit_to_target(dimension)
         if sweep % _SWEEPS_PER_CHECK == 0 or sweep == max_sweeps:
             cells.rows = checkpointed(cells.rows)
-            misses = F.array([F.abs(F.col(factor) - 1) for factor in factors])
-            worst_miss = cells.rows.agg(F.max(F.array_max(misses))).first()[0] or 0.0
-            if worst_miss <= tolerance:
+            earlier_miss, worst_miss = worst_miss, cells.rows.agg(F.max(miss)).first()[0] or 0.0
+            if worst_miss <= tolerance or math.isclose(worst_miss, earlier_miss, rel_tol=0.005):
                 break
-    else:
+    if worst_miss > tolerance:
         log.warning("The corpus cannot meet the targets: a level is still off by %.1f%%.", 100 * worst_miss)
     # Rounding hides the order in which the sums were added up, so that every run draws the same documents.
-    return cells.rows.select("cell", "tokens", F.round(probability, 10).alias("probability"))
+    return cells.rows.select("cell", "tokens", F.round(F.least("rate", F.lit(1.0)), 10).alias("probability"))
 
 
 def mix_to_targets(
