@@ -22,7 +22,10 @@ SHARD_VALUES = 1 << 20
 _INDEX = """dimensions int, shard long, centre binary, ids binary, codes binary, scales binary, errors binary,
     vectors binary"""
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_ESTIMATES_AT_ONCE = 1 << 21
+_QUERIES_AT_ONCE = 32
+
+# For each value of a byte of a code, the eight signs that it stands for.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -33,7 +36,9 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    """The embeddings in single precision if they came so, otherwise in double precision."""
+    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return (values if values.dtype == np.float32 else values.astype(np.float64)).reshape(len(rows), -1)
 
 
 def _rotation(dimensions: int, seed: int) -> np.ndarray:
@@ -59,7 +64,7 @@ class Shard:
     @classmethod
     def encode(cls, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray) -> "Shard":
         dimensions = vectors.shape[1]
-        centre = vectors.mean(axis=0)
+        centre = vectors.mean(axis=0, dtype=np.float64)
         offsets = (vectors - centre) @ rotation
         squares, along_signs = np.square(offsets).sum(axis=1), np.abs(offsets).sum(axis=1)
         scales = squares / np.where(along_signs > 0, along_signs, 1)
@@ -71,14 +76,21 @@ class Shard:
         def array(name: str, dtype: type = np.float64) -> np.ndarray:
             return np.frombuffer(row[name][0].as_buffer(), dtype)
 
-        ids = array("ids", np.int64)
-        codes, vectors = array("codes", np.uint8).reshape(len(ids), -1), array("vectors").reshape(len(ids), -1)
-        return cls(array("centre"), ids, codes, array("scales"), array("errors"), vectors)
+        centre, ids = array("centre"), array("ids", np.int64)
+        is_single = len(array("vectors", np.float32)) == len(ids) * len(centre)
+        vectors = array("vectors", np.float32 if is_single else np.float64).reshape(len(ids), -1)
+        codes = array("codes", np.uint8).reshape(len(ids), -1)
+        return cls(centre, ids, codes, array("scales"), array("errors"), vectors)
 
     def estimate(self, queries: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-        """The estimated inner product of each query with each vector, from the codes and scales alone."""
-        signs = np.unpackbits(self.codes, axis=1, count=len(self.centre)) * 2.0 - 1
-        return (queries @ rotation @ signs.T) * self.scales + (queries @ self.centre)[:, None]
+        """The estimated inner product of each query with each vector, from one table look-up per byte of its code."""
+        lengths, n_bytes = np.linalg.norm(queries, axis=1, keepdims=True), self.codes.shape[1]
+        rotated = np.pad(queries / lengths @ rotation, ((0, 0), (0, 8 * n_bytes - len(self.centre))))
+        tables = (_SIGNS @ rotated.T.reshape(n_bytes, 8, -1)).astype(np.float32)
+        with_signs = np.zeros((len(self.ids), len(queries)), np.float32)
+        for table, code_bytes in zip(tables, self.codes.T, strict=True):
+            with_signs += table.take(code_bytes, axis=0)
+        return np.ascontiguousarray(with_signs.T) * self.scales * lengths + (queries @ self.centre)[:, None]
 
     def rerank(self, query: np.ndarray, upper_bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best `k` vectors. Those whose bound is -inf take no part."""
@@ -148,11 +160,12 @@ class BinaryCodeIndex:
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
             if not len(stored) or not len(block):
                 return _HITS.empty_table()
-            shard, query_ids, vectors = Shard.from_row(stored), block["vec_id"].to_numpy(), _matrix(block)
-            rotation = _rotation(len(shard.centre), seed)
-            margins = confidence * shard.errors + 1e-12 * np.linalg.norm(shard.vectors, axis=1)
+            shard, query_ids = Shard.from_row(stored), block["vec_id"].to_numpy()
+            vectors, rotation = _matrix(block).astype(np.float64), _rotation(len(shard.centre), seed)
+            rounding = 1e-6 * len(shard.centre) * shard.scales + 1e-12 * np.linalg.norm(shard.centre)
+            margins = confidence * shard.errors + rounding
             hits = []
-            for part in np.array_split(np.arange(len(block)), ceil(len(block) * len(shard.ids) / _ESTIMATES_AT_ONCE)):
+            for part in np.array_split(np.arange(len(block)), ceil(len(block) / _QUERIES_AT_ONCE)):
                 for row, estimates in zip(part, shard.estimate(vectors[part], rotation), strict=True):
                     upper_bounds = estimates + np.linalg.norm(vectors[row]) * margins
                     upper_bounds[shard.ids == query_ids[row]] = -np.inf
