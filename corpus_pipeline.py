@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of `documents` and drop any others. An empty input gives an empty output.
+return the columns of `documents` and drop any others. Texts of any length are processed whole, repeated rows count as
+copies, and an empty input gives an empty output.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from orderloom.llm.quality_ratio import apply_quality_rules
 from orderloom.llm.queries import token_pieces, trusted_documents
 from orderloom.llm.substring_dedup import remove_repeated_passages
 from orderloom.llm.tables import COLUMNS, read_corpus_table
+from orderloom.session import build_session
 from orderloom.stages import stage
 from orderloom.workspace import output_folder
 
@@ -67,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             function(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the tables of the stages")
+    parser.add_argument("--master", help="a Spark master, unless spark-submit provides one")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
+    run(build_session(arguments.master), arguments.data, arguments.out)
+
+
+if __name__ == "__main__":
+    main()
