@@ -26,8 +26,8 @@ from orderloom.workspace import materialise
 # The distinct keys of a block in ascending order, and how often each counts there.
 Tally = tuple[np.ndarray, np.ndarray]
 
-_QUESTIONS = "block long, bucket long, keys binary, counts binary"
-_ANSWERS = "block long, bucket long, totals binary, large_totals binary, occurrences long, distinct_keys long"
+_QUESTIONS = "block long, bucket int, keys binary, counts binary"
+_ANSWERS = "block long, bucket int, totals binary, large_totals binary, occurrences long, distinct_keys long"
 
 # Totals travel as one byte each. This value stands for the next one of the `large_totals`.
 _LARGE = 255
@@ -67,7 +67,7 @@ def _ask(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa
     return pa.record_batch(
         {
             "block": np.full(len(buckets), block, np.int64),
-            "bucket": buckets.astype(np.int64),
+            "bucket": buckets.astype(np.int32),
             "keys": ragged.to_binary(keys, bounds),
             "counts": ragged.to_binary(counts.astype(np.uint32), bounds),
         }
@@ -123,14 +123,16 @@ class TextBlocks:
     def __init__(self, docs: DataFrame):
         packed = docs.mapInArrow(_pack, "documents binary")
         self._blocks = checkpointed(packed.withColumn("block", F.monotonically_increasing_id()))
-        self._n_buckets = max(self._blocks.count(), shuffle_partitions(docs))
+        self._n_buckets = max(self._blocks.count(), 1)
 
     def count(self, tally_block: Callable[..., Tally], given: Sequence[CorpusCounts] = ()) -> CorpusCounts:
         """Add up the tallies of all blocks."""
         n_buckets = self._n_buckets
         questions = self._apply(lambda block, *inputs: _ask(block, *tally_block(*inputs), n_buckets), _QUESTIONS, given)
-        with releasing_shuffles(questions.sparkSession):
-            return CorpusCounts(materialise(questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)))
+        # Buckets are of equal size, so dealing them out in turn gives more even tasks than hashing them.
+        dealt = questions.repartitionById(min(n_buckets, shuffle_partitions(questions)), "bucket")
+        with releasing_shuffles(dealt.sparkSession):
+            return CorpusCounts(materialise(dealt.groupBy("bucket").applyInArrow(_answer, _ANSWERS)))
 
     def map(
         self, function: Callable[..., pa.RecordBatch], schema: StructType, given: Sequence[CorpusCounts]
