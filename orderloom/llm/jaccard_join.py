@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.execution import checkpointed, releasing_shuffles
+from orderloom.llm.linked_groups import linked_groups
 from orderloom.llm.shingles import ordered_shingle_sets
-from orderloom.operators.components import connected_components
 from orderloom.operators.joins import join_spread
 from orderloom.workspace import materialise, scratch_scope
 
@@ -64,18 +64,14 @@ def overlap_if_enough(left: np.ndarray, right: np.ndarray, needed: int) -> int |
 
 
 class _PrefixIndex:
-    """The distinct sets of a corpus, and an entry for each of their prefix tokens.
-
-    An entry's `reach` is the size of the largest set that its own can still link with if this token is the first
-    they have in common. `previous` is the token before it.
-    """
+    """The sets of all `documents`, and the distinct `sets` among them under the `id` of their representative."""
 
     def __init__(self, docs: DataFrame, width: int, threshold: float):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
         self._threshold = Fraction(threshold).limit_denominator(10_000)
-        top, bottom = self._threshold.as_integer_ratio()
-        self.documents = materialise(ordered_shingle_sets(docs, width, self._threshold)).withColumn(
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        self.documents = materialise(ordered_shingle_sets(texts, width, self._threshold)).withColumn(
             "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("fingerprint"))
         )
         described = ["size", "shared", "n_shared", "prefix"]
@@ -84,12 +80,22 @@ class _PrefixIndex:
             .groupBy("fingerprint")
             .agg(F.min("doc_id").alias("id"), *[F.first(name).alias(name) for name in described])
         )
-        self.entries = self.sets.select("*", F.posexplode("prefix").alias("place", "token")).select(
+
+    def entries(self, components: DataFrame | None = None) -> DataFrame:
+        """A row for each prefix `token` of each set, with the set's `component`; by default it is its own.
+
+        `reach` is the size of the largest set that this one can still link with if the token is the first they
+        have in common. `previous` is the token before it.
+        """
+        top, bottom = self._threshold.as_integer_ratio()
+        sets = self.sets if components is None else self.sets.join(components, "id", "left")
+        return sets.select("*", F.posexplode("prefix").alias("place", "token")).select(
             "token",
             "id",
             "size",
             F.expr(f"{top + bottom} * (n_shared - place) div {top} - size").alias("reach"),
             F.get("prefix", F.col("place") - 1).alias("previous"),
+            (F.col("id") if components is None else F.coalesce("component", "id")).alias("component"),
         )
 
     def may_link(self, one: Column, other: Column) -> Column:
@@ -100,26 +106,29 @@ class _PrefixIndex:
         return similar_length & (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Give each pair of `left_id` and `right_id` its `similarity`, or null if that is below the threshold."""
+        """Give each pair of `left_id` and `right_id` its `similarity`, or null if that is below the threshold.
+
+        A pair's `hub_id` may be in very many pairs, so its set is joined last. Rows are wide by then, which lets
+        adaptive execution see a crowded hub and split it over tasks.
+        """
         top, bottom = self._threshold.as_integer_ratio()
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 similarities = []
-                for left, right, sizes in zip(batch["left"], batch["right"], batch["sizes"].to_pylist(), strict=True):
-                    tokens = (np.frombuffer(side.as_buffer(), np.int64) for side in (left, right))
+                for *sets, sizes in zip(batch["spoke"], batch["hub"], batch["sizes"].to_pylist(), strict=True):
+                    tokens = (np.frombuffer(side.as_buffer(), np.int64) for side in sets)
                     overlap = overlap_if_enough(*tokens, needed=-(-top * sizes // (top + bottom)))
                     similarities.append(overlap and overlap / (sizes - overlap))
                 ids = batch.select(["left_id", "right_id"])
                 yield ids.append_column("similarity", pa.array(similarities, pa.float64()))
 
-        loaded = pairs = materialise(pairs)
-        for side, other in (("left", "right"), ("right", "left")):
+        loaded = pairs.withColumn("spoke_id", F.expr("IF(hub_id = left_id, right_id, left_id)"))
+        for side in ("spoke", "hub"):
             sets = self.sets.select("id", "size", "shared").toDF(f"{side}_id", f"{side}_size", side)
-            loaded = join_spread(loaded, sets, [f"{side}_id"], spread_by=f"{other}_id")
-        sizes = (F.col("left_size") + F.col("right_size")).alias("sizes")
-        schema = pairs.withColumn("similarity", F.lit(None).cast("double")).schema
-        return materialise(loaded.select(*pairs.columns, "left", "right", sizes).mapInArrow(compare, schema))
+            loaded = loaded.join(sets.hint("merge"), f"{side}_id")
+        both = loaded.selectExpr("left_id", "right_id", "spoke", "hub", "spoke_size + hub_size AS sizes")
+        return materialise(both.mapInArrow(compare, "left_id long, right_id long, similarity double"))
 
     def with_set_columns(self, per_set: DataFrame) -> DataFrame:
         """Every document with its `n_shingles`, and the columns that `per_set` has for the `id` of its set."""
@@ -133,19 +142,18 @@ def _entry() -> Column:
 
 
 def _distinct_pairs(matches: DataFrame) -> DataFrame:
+    """Each pair of `one` entry and an `other` of another component once, with the set of the latter as its hub."""
     ids = "one.id", "other.id"
     apart = matches.where(F.col("one.component") != F.col("other.component"))
-    return apart.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")).distinct()
-
-
-def _unconnected(index: _PrefixIndex) -> DataFrame:
-    return index.entries.withColumns({"component": F.col("id"), "outsider": F.lit(True)})
+    pairs = apart.groupBy(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
+    return pairs.agg(F.min("other.id").alias("hub_id"))
 
 
 def _hub_pairs(index: _PrefixIndex, entries: DataFrame, seed: int) -> DataFrame:
     """Pair the holders of each token with two outsiders: the one with the least rarer text, and any one."""
     ranks = [F.struct(-F.col("reach") / F.col("size"), "id"), F.struct(F.xxhash64("id", F.lit(seed)), "id")]
-    hubs = entries.where("outsider").groupBy("token").agg(F.array([F.min_by(_entry(), r) for r in ranks]).alias("hubs"))
+    chosen = F.array([F.min_by(_entry(), F.when(F.col("outsider"), rank)) for rank in ranks]).alias("hubs")
+    hubs = entries.groupBy("token").agg(chosen, F.count("*").alias("holders")).where("holders > 1").drop("holders")
     holders = entries.select("token", _entry().alias("one"))
     matches = join_spread(holders, hubs, ["token"], spread_by="one.id").withColumn("other", F.explode("hubs"))
     return _distinct_pairs(matches.where(index.may_link(F.col("one"), F.col("other"))))
@@ -185,10 +193,10 @@ def _remaining_pairs(index: _PrefixIndex, contested: DataFrame) -> DataFrame:
             _entry().withField("outsider", F.col("outsider")).alias(name),
         )
 
-    outsiders = tiled(contested.where("outsider"), "one", "outsiders", "holders")
-    holders = tiled(contested, "other", "holders", "outsiders")
+    holders = tiled(contested, "one", "holders", "outsiders")
+    outsiders = tiled(contested.where("outsider"), "other", "outsiders", "holders")
     one, other = F.col("one"), F.col("other")
-    one_way = ~other["outsider"] | (one["id"] < other["id"])
+    one_way = ~one["outsider"] | (one["id"] < other["id"])
     met_before = F.coalesce(one["previous"] == other["previous"], F.lit(False))
     matches = outsiders.join(holders.hint("merge"), ["token", "outsiders_tile", "holders_tile"])
     return _distinct_pairs(matches.where(one_way & ~met_before & index.may_link(one, other)))
@@ -200,22 +208,18 @@ def _components(index: _PrefixIndex) -> DataFrame:
     def links(verified: DataFrame) -> DataFrame:
         return verified.where(F.col("similarity").isNotNull()).select("left_id", "right_id")
 
-    def contested(components: DataFrame) -> DataFrame:
-        labelled = index.entries.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        return _contested(labelled)
-
-    tested = index.verify(_hub_pairs(index, _unconnected(index), seed=0))
-    components = connected_components(links(tested)).toDF("id", "component")
+    tested = index.verify(_hub_pairs(index, index.entries().withColumn("outsider", F.lit(True)), seed=0))
+    components = linked_groups(links(tested))
     earlier_pairs = float("inf")
     while True:
-        entries = contested(components)
+        entries = _contested(index.entries(components))
         n_entries, n_pairs = entries.agg(F.count("*"), F.sum(F.when(F.col("outsider"), F.col("holders")))).first()
         if not n_pairs:
             return components
         hubs_pay = PAIRS_PER_ENTRY * n_entries < n_pairs < earlier_pairs / 2
         pairs = _hub_pairs(index, entries, seed=n_pairs) if hubs_pay else _remaining_pairs(index, entries)
-        verified = index.verify(pairs.join(tested, pairs.columns, "anti"))
-        components = connected_components(components.union(links(verified))).toDF("id", "component")
+        verified = index.verify(pairs.join(tested, ["left_id", "right_id"], "anti"))
+        components = linked_groups(components.union(links(verified)))
         if not hubs_pay:
             return components
         tested, earlier_pairs = tested.union(verified), n_pairs
@@ -242,7 +246,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
     """
     with scratch_scope(docs.sparkSession), releasing_shuffles(docs.sparkSession):
         index = _PrefixIndex(docs, shingle_words, threshold)
-        verified = index.verify(_remaining_pairs(index, _contested(_unconnected(index))))
+        verified = index.verify(_remaining_pairs(index, _contested(index.entries())))
         members = index.with_set_columns(index.sets.select("id"))
         return SimilarPairs(
             checkpointed(verified.where(F.col("similarity").isNotNull())),

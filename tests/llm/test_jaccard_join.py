@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderloom.llm import jaccard_join
+from orderloom.llm import jaccard_join, linked_groups
 from orderloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, overlap_if_enough, similar_pairs
 from tests.llm import brute_force
 from tests.llm.corpus import as_documents, edited, prose
@@ -29,6 +29,7 @@ def test_groups_are_those_of_all_links(spark, corpus):
 def test_links_that_no_hub_finds_are_found_in_further_passes_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 7)
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_ENTRY", 1)
+    monkeypatch.setattr(linked_groups, "LINKS_PER_TASK", 10)
     random = Random(1)
     rows = [(n, " ".join(random.sample("abcdefghijklmnopqr", random.randrange(3, 10)))) for n in range(250)]
     expected = brute_force.components(rows, percent=70, width=1)
