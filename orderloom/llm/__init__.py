@@ -1,5 +1,6 @@
 """Preparing text for training language models: filtering, deduplication, search, mixing and packing.
 
 An operator on documents takes a DataFrame with `doc_id` and `text`. It returns `doc_id` and its own columns, so
-other input columns cannot clash with them; name those that should come along in `carry`.
+other input columns cannot clash with them; name those that should come along in `carry`. Texts of any
+length are processed whole, and an empty table gives an empty result with the usual columns.
 """

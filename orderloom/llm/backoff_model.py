@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import ragged
+from orderloom.llm.batches import ResultLayout
 from orderloom.llm.counting import Tally, TextBlocks, tally
-from orderloom.llm.execution import ResultLayout
 from orderloom.llm.words import RunHasher, Words
 
 _FIELDS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -155,6 +155,7 @@ def score_with_backoff_model(
 
     A null or empty text is the end token alone. Repeated rows count as often as they occur. Without any training
     document, every token is the unknown word and has probability 1.
+    Long texts are processed whole, other columns only come along in `carry`, and no rows give no rows.
     """
     if order < 1:
         raise ValueError("The order of a model is at least 1.")

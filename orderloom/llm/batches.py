@@ -1,48 +1,21 @@
-"""What the operators share about running on Spark: bounded Arrow batches and checkpoints."""
+"""Working on whole texts inside tasks, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from orderloom.session import unless_set
-from orderloom.workspace import shared_root
+from orderloom.llm.frames import carried_columns
 
 # The arrays that are derived from a batch take some forty times its bytes.
 BATCH_BYTES = 4 * 1024 * 1024
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, Spark frees the shuffle files of each write when it ends, not at some later collection."""
-    return unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into the shared checkpoint folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return rows.checkpoint()
-
-
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that Catalyst cannot copy into the filters and lambdas that use it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def carried_columns(carry: Sequence[str], results: Sequence[str]) -> list[str]:
-    """`doc_id` and the columns to `carry`, without those that a result column replaces."""
-    taken = {name.lower() for name in results}
-    return [name for name in dict.fromkeys(["doc_id", *carry]) if name.lower() not in taken]
-
-
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into even parts whose `text` exceeds `max_bytes` by one document at most."""
     for batch in batches:
@@ -82,8 +55,3 @@ def map_texts(
             yield layout.batch(batch, measure(batch["text"]))
 
     return docs.select(layout.inputs).mapInArrow(measure_batches, layout.schema)
-
-
-def lowest_hashes(rows: DataFrame, limit: int) -> DataFrame:
-    """A repeatable uniform sample of at most `limit` rows, chosen by the hash of their `doc_id`."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)

@@ -153,7 +153,7 @@ class BinaryCodeIndex:
 
         Ties go to the smaller id, and a query never finds its own. Vectors that are null or zero, hold a null or
         non-finite value, or lack an id take no part. Only vectors of equal length are compared, and a repeated
-        row counts once.
+        row counts once. Other columns are ignored, and an empty index or no queries give no rows.
         """
         seed = self.seed
 

@@ -4,7 +4,7 @@ Exploding a corpus to one row per n-gram and joining the counts back shuffles tw
 documents are kept in compressed blocks of a few megabytes. A block sends each of its distinct 64-bit keys once,
 with its own count, to the bucket that owns that range of keys. The bucket adds them up and answers with the
 totals alone, in the order of the question. So a key that is everywhere arrives only once per block, and neither a
-block nor a bucket grows with the corpus. A key costs about nine bytes of shuffle up to a terabyte of text; beyond
+block nor a bucket grows with the corpus. A key costs about nine bytes of shuffle up to some 100 GB of text; beyond
 that a block has only a few keys for each bucket, and the cost approaches that of one short row per key.
 """
 
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm import ragged
-from orderloom.llm.execution import bounded_batches, checkpointed, releasing_shuffles
+from orderloom.llm.batches import bounded_batches
+from orderloom.llm.frames import checkpointed, releasing_shuffles
 from orderloom.operators.joins import shuffle_partitions
 from orderloom.workspace import materialise
 

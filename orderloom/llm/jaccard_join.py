@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.execution import checkpointed, releasing_shuffles
+from orderloom.llm.frames import checkpointed, releasing_shuffles
 from orderloom.llm.linked_groups import linked_groups
 from orderloom.llm.shingles import ordered_shingle_sets
 from orderloom.operators.joins import join_spread
@@ -231,6 +231,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_word
     Two documents link if the Jaccard similarity of their sets of shingles, with A-Z in lower case, is at least
     `threshold`. A text with fewer words than a shingle is one shingle. A null or wordless text has none and
     links with nothing. Neither does a row without `doc_id`, whose component is null. Repeated rows stay repeated.
+    Long texts are processed whole, other columns are left out, and no rows give no rows.
     """
     with scratch_scope(docs.sparkSession), releasing_shuffles(docs.sparkSession):
         index = _PrefixIndex(docs, shingle_words, threshold)

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.execution import carried_columns, computed_once
+from orderloom.llm.frames import carried_columns, computed_once
 from orderloom.llm.license_signatures import SIGNATURES, Evidence, Signature
 
 # Phrases that are reported wherever they stand, whatever the signatures make of them.
@@ -118,6 +118,7 @@ def scan_licenses(
     joins both kinds, and `score` is the confidence of the surest.
 
     A null or empty text has no words, no labels, null places and score 0. Repeated rows get equal results.
+    Long texts are processed whole, other columns only come along in `carry`, and no rows give no rows.
     """
     rules = _rules_by_keyword(signatures)
     keywords = sorted({*rules, *(phrase.split()[0] for phrase in base_phrases)})

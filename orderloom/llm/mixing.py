@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.execution import carried_columns, checkpointed, computed_once
+from orderloom.llm.frames import carried_columns, checkpointed, computed_once
 from orderloom.operators.joins import join_lookup, with_group_totals
 
 log = logging.getLogger(__name__)
@@ -169,6 +169,7 @@ def mix_to_targets(
     `docs` needs `doc_id`, `n_tokens` and a column for each dimension of `targets`; it is read twice, and all its
     columns stay unless these two replace them. Null is a level like any other. A document without tokens has
     probability 0. Repeated rows count as often as they occur and are drawn together, as are rows without an id.
+    An empty table gives an empty result.
     """
     rates = rake(docs, targets, budget).select("cell", "probability")
     rows = docs.drop("probability", "sampled").select(F.struct("*").alias("row"), _cell(targets))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.execution import checkpointed
+from orderloom.llm.frames import checkpointed
 
 PARTITION_PIECES = 65_536
 
@@ -96,7 +96,7 @@ def pack_pieces(
     Offsets are gapless from 0. The certificate of the piece's `partition` comes along: it has
     `partition_sequences`, and no packing of it has fewer than `partition_bound`. Pieces that fill a sequence by
     themselves need neither. All other columns stay, unless these replace them. Repeated rows are packed as
-    pieces of their own, and ties are broken by a hash of `doc_id` and `piece`.
+    pieces of their own, and ties are broken by a hash of `doc_id` and `piece`. No pieces give no rows.
     """
     length = F.col("length")
     misfit = F.raise_error(f"A piece's length must be from 1 to {capacity}.")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import ragged
-from orderloom.llm.execution import lowest_hashes, map_texts
+from orderloom.llm.batches import map_texts
+from orderloom.llm.frames import lowest_hashes
 from orderloom.llm.words import RunHasher, Words, is_repeated, mix
 
 _WORD_TERMS, _STYLE_TERMS = 768, 256
@@ -111,7 +112,8 @@ class NeighbourClassifier:
         """One row per input row with its `score` from 0 to 1, which depends on the text alone.
 
         A text that is like no voter, such as a null or empty one, gets the voters' mean label. A classifier
-        without voters gives 0.5.
+        without voters gives 0.5. Voters that tie with the last neighbour all vote, and repeated rows score alike.
+        Long texts are processed whole, other columns only come along in `carry`, and no rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.projection, self.vectors, self.labels))
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import ragged
-from orderloom.llm.execution import bounded_batches, lowest_hashes, map_texts
+from orderloom.llm.batches import bounded_batches, map_texts
+from orderloom.llm.frames import lowest_hashes
 from orderloom.llm.words import LINE_FEED, RunHasher, Words, hash_spans, is_repeated, mix
 
 SYMBOLS = b"#*$%&|<>"
@@ -126,6 +127,7 @@ def apply_quality_rules(
 
     A null text counts as empty: all its figures are 0, and it fails. Repeated rows count as often as they occur
     and are judged alike. Without any trusted text every ratio is 0, so only the statistics decide.
+    Long texts are processed whole, other columns only come along in `carry`, and no rows give no rows.
     """
     log_ratios = docs.sparkSession.sparkContext.broadcast(fit_log_ratios(docs, trusted, rules))
 

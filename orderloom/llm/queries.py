@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.backoff_model import score_with_backoff_model
 from orderloom.llm.binary_code_search import BinaryCodeIndex
-from orderloom.llm.execution import checkpointed
+from orderloom.llm.frames import checkpointed
 from orderloom.llm.jaccard_join import near_duplicate_groups
 from orderloom.llm.license_scan import scan_licenses
 from orderloom.llm.mixing import mix_to_targets, with_topics

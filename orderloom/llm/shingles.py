@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.llm import ragged
+from orderloom.llm.batches import ResultLayout
 from orderloom.llm.counting import TextBlocks, tally, totals_by_occurrence
-from orderloom.llm.execution import ResultLayout
 from orderloom.llm.words import RunHasher, Words
 
 _FIELDS = "size long, fingerprint binary, shared binary, n_shared long, prefix array<long>"

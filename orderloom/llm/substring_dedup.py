@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderloom.llm import ragged
+from orderloom.llm.batches import ResultLayout
 from orderloom.llm.counting import TextBlocks, tally, totals_by_occurrence
-from orderloom.llm.execution import ResultLayout
 from orderloom.llm.words import RunHasher, Words
 
 # Perfect difference sets by period (Singer, 1938): the smallest covers there are.
@@ -98,6 +98,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, *, carry: Sequen
     `n_words`, `n_removed`, and the `removed_spans` in words from 0. A span takes the white space after it along;
     all else stays byte for byte. A null text stays null, with no words. Repeated rows are copies of each other,
     and texts shorter than a window are never touched.
+    Long texts are processed whole, other columns only come along in `carry`, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

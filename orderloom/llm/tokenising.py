@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderloom.llm import ragged
-from orderloom.llm.execution import ResultLayout, bounded_batches
+from orderloom.llm.batches import ResultLayout, bounded_batches
 
 ID_TYPE = np.dtype("<u4")
 
@@ -122,6 +122,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_to
     Returns `doc_id`, `piece` from 0, the number of the document's ids before it as `start`, its `length`, and its
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, and repeated rows give
     repeated pieces. The tokenizer file is read where the job is submitted and travels with the tasks.
+    Long texts are processed whole, other columns are left out, and no rows give no rows.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     layout = ResultLayout(docs, "piece int, start long, length long, ids binary")

@@ -50,6 +50,7 @@ def archive_pages(
 
     Null html is an empty payload, and a null url is `about:blank`. A repeated row is written again as it was. A
     page without an id is always a response, and is named by its digest.
+    Other columns are ignored, and no pages give an empty folder.
     """
     spark = pages.sparkSession
     register_warc_format(spark)

@@ -9,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from orderloom.llm import ragged
+from orderloom.llm.batches import bounded_batches
 from orderloom.llm.counting import tally
-from orderloom.llm.execution import bounded_batches
 from orderloom.llm.words import RunHasher, Words, is_repeated
 from tests.llm.corpus import lowered, words_of
 
