@@ -7,6 +7,7 @@ each step repeatable and notes its progress last; after a stop it is simply star
 
 import time
 from collections.abc import Collection, Iterator, Sequence
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.columns import fit_to_schema
 from orderloom.operators.joins import thinned
-from orderloom.workspace import NO_SUCCESS_FILE, hadoop_path, path_exists
+from orderloom.workspace import hadoop_path, path_exists
 
 PART = "part"
 
@@ -39,6 +40,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
         self.spark, self.path, self.part = spark, path, part
         self._schema: StructType | None = None
+        self._finish_interrupted_move()
 
     def exists(self) -> bool:
         return any(self._children(self.path))
@@ -92,11 +94,20 @@ class Table:
         nothing.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", PART)
         self._schema = None
 
+    def _finish_interrupted_move(self) -> None:
+        """Spark drops a folder just before it moves the new one in. If it was stopped in between, do the move."""
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
+        for marker in file_system.globStatus(markers) or ():
+            for staged in self._children(marker.getPath().getParent().toString()):
+                source, target = (hadoop_path(self.spark, at)[1] for at in (staged, f"{self.path}/{basename(staged)}"))
+                if not file_system.exists(target):
+                    file_system.rename(source, target)
+
     def _folder(self, part: str) -> str:
         return f"{self.path}/{PART}={part}"
 
     def _write(self, rows: DataFrame) -> None:
-        rows.write.options(partitionOverwriteMode="dynamic", **NO_SUCCESS_FILE).parquet(self.path, "overwrite", PART)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", PART)
         self._schema = rows.drop(PART).schema
         if not self.exists():
             self._write_empty(self._folder(_WHOLE))

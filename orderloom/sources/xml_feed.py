@@ -55,7 +55,7 @@ def parse_page(body: str | None) -> Element | None:
     """The root of a page, or None unless all of it is well-formed. Namespaces leave names as they are written."""
     tree, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
     parser.buffer_text = True
-    parser.ExternalEntityRefHandler = lambda *reference: False
+    parser.ExternalEntityRefHandler = lambda *entity: False
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
     try:
         parser.Parse(body or "", True)

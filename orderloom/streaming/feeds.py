@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero, parse_number
 from orderloom.functions.text import fingerprint
+from orderloom.operators.joins import join_spread, thinned
 from orderloom.operators.upserts import Totals
 from orderloom.plans.json_orders.orders import ORDER, parse_stubs, typed_details
 from orderloom.plans.xml_orders.orders import is_retail, merge_pages, parse_pages
@@ -21,6 +22,8 @@ ANSWER_SECONDS = 3_600
 _VERSION = ["shop", *ORDER_FIELDS]
 _BOARD_GROUP = ["shop", "order_status", "currency"]
 _PAIRED_FIELDS = ["inner_id", "total", "customer_group"]
+_STUB = [*ORDER, "page_id", "stub_pos", "listed_at"]
+_DETAIL = [*ORDER, "fetch_id", "fetched_at", "readable", "group_link", *_PAIRED_FIELDS]
 
 
 def new_versions(pages: DataFrame) -> DataFrame:
@@ -59,24 +62,40 @@ def _time_slot(moment: str) -> Column:
     return F.floor(since_year_one.cast("bigint") / ANSWER_SECONDS)
 
 
-def answered_stubs(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Join a stream of list pages with a stream of details, whichever side arrives first.
+def answered_stubs(stubs: DataFrame, details: DataFrame) -> DataFrame:
+    """Pair stubs with the details that answer them.
 
-    The time slot is part of the join key. That spreads an order that is listed over and over across tasks,
-    and compares a stub only with the details of its own and the next slot.
+    A stub is only compared with the details of its own and the next time slot, and the stubs of an order that
+    is listed over and over are spread by a salt.
     """
-    stubs = parse_stubs(pages).withColumnRenamed("fetched_at", "listed_at").drop("link")
-    slots = F.array(_time_slot("listed_at"), _time_slot("listed_at") + 1)
-    answers = first_arrivals(read_details(details, _PAIRED_FIELDS).where("readable"), ["fetch_id"])
+    slotted = stubs.withColumn("slot", F.explode(F.array(_time_slot("listed_at"), _time_slot("listed_at") + 1)))
+    answers = details.select(*_DETAIL, _time_slot("fetched_at").alias("slot"))
     wait = F.col("fetched_at") - F.col("listed_at")
     return (
-        stubs.withColumn("slot", F.explode(slots))
-        .join(answers.withColumn("slot", _time_slot("fetched_at")), [*ORDER, "slot"])
+        join_spread(slotted, answers, [*ORDER, "slot"], spread_by=F.struct("page_id", "stub_pos"))
         .where(wait.between(F.make_dt_interval(), F.make_dt_interval(secs=F.lit(ANSWER_SECONDS))))
         .withColumn("wait_seconds", wait.cast("bigint"))
     )
 
 
+def new_pairs(folder: str, arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """Add arriving stubs and details to their tables, and give the pairs that one of them completes.
+
+    No row is ever too late, so a join of two streams would have to keep all of both as its state.
+    """
+    rows, is_earlier = materialise(arrivals.withColumn("batch_id", F.lit(batch_id))), F.col("batch_id") < batch_id
+    stubs, details = (Table(rows.sparkSession, f"{folder}/{name}") for name in ("stubs", "details"))
+    fetched = rows.where(F.isnotnull("fetch_id")).select(*_DETAIL, "batch_id").distinct()
+    if details.exists():
+        fetched = fetched.join(thinned(details.read().where(is_earlier), rows.select("fetch_id")), "fetch_id", "anti")
+    new_details = details.append(fetched, batch_id)
+    new_stubs = stubs.append(rows.where(F.col("stub_pos") > 0).select(*_STUB, "batch_id"), batch_id)
+
+    waiting = thinned(stubs.read().where(is_earlier), new_details.select(ORDER))
+    known = thinned(details.read(), new_stubs.select(ORDER))
+    return answered_stubs(new_stubs, known).unionByName(answered_stubs(waiting, new_details))
+
+
 def stream_xml_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, follow: bool = False
 ) -> DataFrame:
@@ -99,11 +118,14 @@ def stream_stub_detail_join(
 ) -> DataFrame:
     """Pair each listed JSON order with the details fetched for it within an hour, as both feeds arrive."""
 
-    def append_pairs(into: str, pairs: DataFrame, batch_id: int) -> None:
-        named = typed_details(materialise(pairs), read_table(pairs.sparkSession, data_dir, "customer_groups"))
+    def append_pairs(into: str, arrivals: DataFrame, batch_id: int) -> None:
+        pairs = materialise(new_pairs(into, arrivals, batch_id))
+        named = typed_details(pairs, read_table(pairs.sparkSession, data_dir, "customer_groups"))
         rows = named.select("page_id", "stub_pos", "fetch_id", *ORDER, "wait_seconds", *_PAIRED_FIELDS)
         Table(pairs.sparkSession, f"{into}/pairs").append(rows, batch_id)
 
     folder = f"{output_folder(spark, out_dir)}/stream_stub_detail_join"
     pages, details = (stream_table(spark, data_dir, name) for name in ("json_pages", "json_orders"))
-    return run_stream(answered_stubs(pages, details), folder, append_pairs, "pairs", follow=follow)
+    stubs = parse_stubs(pages).withColumnRenamed("fetched_at", "listed_at").select(_STUB)
+    arrivals = stubs.unionByName(read_details(details, _PAIRED_FIELDS).where("readable"), allowMissingColumns=True)
+    return run_stream(arrivals, folder, append_pairs, "pairs", follow=follow)

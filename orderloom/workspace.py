@@ -5,12 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Write options for a folder whose readers do not wait for a marker file.
-NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -31,6 +29,11 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="orderloom-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -39,8 +42,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -57,7 +59,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     if (made := _scope.get()) is not None:
         made.append(folder)
     else:

@@ -98,9 +98,11 @@ def test_the_forecast_ignores_later_days(spark, odd_dir, landing):
     assert sorted(first) == sorted(second)
 
 
-def test_the_forecast_beats_the_repeated_week(spark, large_dir, out_dir):
-    revenue = {(x["shop"], x["order_day"]): float(x["revenue"]) for x in run_sql(large_dir, statement("daily_totals"))}
-    rows = revenue_forecast(spark, large_dir, out_dir).collect()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_forecast_beats_the_repeated_week(spark, sample_root, size, out_dir):
+    sample = str(sample_root / size)
+    revenue = {(x["shop"], x["order_day"]): float(x["revenue"]) for x in run_sql(sample, statement("daily_totals"))}
+    rows = revenue_forecast(spark, sample, out_dir).collect()
     actual, forecast = np.array([(float(row.actual_revenue), row.forecast_revenue) for row in rows]).T
     repeated = [revenue.get((row.shop, date(2025, 9, 8) + timedelta(row.order_day.weekday())), 0) for row in rows]
     errors = [math.sqrt(np.mean((guess - actual) ** 2)) for guess in (forecast, repeated)]

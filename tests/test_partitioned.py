@@ -1,5 +1,6 @@
 """Tables that live from run to run are plain Parquet folders, and scratch data goes to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -30,6 +31,14 @@ def test_a_failing_write_leaves_the_earlier_rows(spark, out_dir):
     assert ids(stored(spark, out_dir)) == [0, 1, 2]
 
 
+def test_a_folder_that_spark_had_not_yet_moved_into_place_is_not_lost(spark, out_dir):
+    for attempt, rows in (("finished", 3), ("unfinished", 5)):
+        staged = spark.range(rows).withColumn("part", F.lit(attempt))
+        staged.write.parquet(f"{out_dir}/.spark-staging-{attempt}", partitionBy="part")
+    Path(out_dir, ".spark-staging-unfinished", "_SUCCESS").unlink()
+    assert ids(Table(spark, out_dir).read()) == [0, 1, 2]
+
+
 def test_a_load_that_is_appended_again_replaces_its_first_attempt(spark, out_dir):
     for load, rows in ((0, spark.range(2)), (1, spark.range(5, 6)), (1, spark.range(5, 7))):
         assert ids(Table(spark, out_dir).append(rows, load)) == ids(rows)
