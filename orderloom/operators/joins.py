@@ -73,13 +73,11 @@ def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are folded into a Bloom filter of bounded size, which is broadcast. It lets other keys through once
     in seventy times at ten million keys, and each key with all its rows or none. Both sides need the same types.
     """
-    hashed = F.xxhash64(*keys.columns)
-    slot = F.shiftrightunsigned(hashed, 64 - _FILTER_ROW_BITS)
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    slot = f"shiftrightunsigned({hashed}, {64 - _FILTER_ROW_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = keys.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{slot} = _slot AND ({bits}) & ~_bits = 0"), "semi")
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ _START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch or run needs more than the usual 100 generated classes, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 DEFAULT_SETTINGS = {
