@@ -35,5 +35,9 @@ def carried_columns(carry: Sequence[str], results: Sequence[str]) -> list[str]:
 
 
 def lowest_hashes(rows: DataFrame, limit: int) -> DataFrame:
-    """A repeatable uniform sample of at most `limit` rows, chosen by the hash of their `doc_id`."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
+    """A repeatable uniform sample of at most `limit` rows, chosen by the hash of their `doc_id`.
+
+    Only about twice as many enter the sort, which would otherwise gather `limit` rows from every partition.
+    """
+    hashed, share = F.xxhash64("doc_id"), 2 * (limit + 100) / max(rows.count(), 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, *rows.columns).limit(limit)
