@@ -1,11 +1,13 @@
 """Stopping a job at its most delicate moments."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sinks.partitioned import Table
 
@@ -23,3 +25,26 @@ def stopped_after_writing(name: str, times: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "_write", write_and_stop)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output during each job of the block, as when executors are lost."""
+    services, status, ended = spark._jsc.sc().env(), spark.sparkContext.statusTracker(), Event()
+
+    def lose() -> int:
+        losses, due = 0, 0
+        while not ended.wait(0.02):
+            # Waiting for the oldest job means that no stage loses its input so often that Spark gives up.
+            if (running := status.getActiveJobsIds()) and min(running) >= due:
+                services.mapOutputTracker().removeOutputsOnHost(services.blockManager().blockManagerId().host())
+                losses, due = losses + 1, max(running) + 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            ended.set()
+    assert losses.result()
