@@ -3,13 +3,17 @@
 Exploding a corpus to one row per n-gram and joining the counts back shuffles twenty times its size. Here the
 documents are kept in compressed blocks of a few megabytes. A block sends each of its distinct 64-bit keys once,
 with its own count, to the bucket that owns that range of keys. The bucket adds them up and answers with the
-totals alone, in the order of the question. So a key that is everywhere arrives only once per block, and neither a
-block nor a bucket grows with the corpus. A key costs about nine bytes of shuffle up to some 100 GB of text; beyond
-that a block has only a few keys for each bucket, and the cost approaches that of one short row per key.
+totals alone, in the order of the question. So a key that is everywhere arrives only once per block, and a key costs
+about nine bytes of shuffle.
+
+Beyond some 100 GB of text, a block would have only a few keys for each bucket, and a frequent key would bring its
+bucket millions of rows. Blocks then ask in teams, through relays that merge a team's questions about a wider range
+of keys. The totals are the same, and among n blocks no relay or bucket hears from much more than √n others.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +26,15 @@ from orderloom.llm import ragged
 from orderloom.llm.batches import bounded_batches
 from orderloom.llm.frames import checkpointed, releasing_shuffles
 from orderloom.operators.joins import shuffle_partitions
-from orderloom.workspace import materialise
+from orderloom.workspace import materialise, scratch_scope
 
 # The distinct keys of a block in ascending order, and how often each counts there.
 Tally = tuple[np.ndarray, np.ndarray]
 
+# Up to this many blocks ask the buckets themselves; more go through relays.
+DIRECT_BLOCKS = 32_768
+
+_BLOCK_COUNT = np.uint32
 _QUESTIONS = "block long, bucket int, keys binary, counts binary"
 _ANSWERS = "block long, bucket int, totals binary, large_totals binary, occurrences long, distinct_keys long"
 
@@ -62,7 +70,7 @@ def _unpack(documents: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(documents.as_buffer(), options=options).read_next_batch()
 
 
-def _ask(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _ask(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int, count_type: type) -> pa.RecordBatch:
     buckets, sizes = np.unique((keys >> 32) * n_buckets >> 32, return_counts=True)
     bounds = ragged.bounds_of(sizes)
     return pa.record_batch(
@@ -70,29 +78,36 @@ def _ask(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa
             "block": np.full(len(buckets), block, np.int64),
             "bucket": buckets.astype(np.int32),
             "keys": ragged.to_binary(keys, bounds),
-            "counts": ragged.to_binary(counts.astype(np.uint32), bounds),
+            "counts": ragged.to_binary(counts.astype(count_type), bounds),
         }
     )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    keys, bounds = ragged.from_binary(questions["keys"], np.uint64)
-    counts, _ = ragged.from_binary(questions["counts"], np.uint32)
-    key_numbers = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(key_numbers, counts).astype(np.int64)
-    asked = totals[key_numbers]
-    is_large = asked >= _LARGE
-    on_first_row = np.arange(len(questions)) == 0
-    return pa.table(
-        {
-            "block": questions["block"],
-            "bucket": questions["bucket"],
-            "totals": ragged.to_binary(np.minimum(asked, _LARGE).astype(np.uint8), bounds),
-            "large_totals": ragged.to_binary(asked[is_large], ragged.bounds_of(ragged.sums(is_large, bounds))),
-            "occurrences": on_first_row * totals.sum(),
-            "distinct_keys": on_first_row * np.count_nonzero(totals),
-        }
-    )
+class _Inbox:
+    """The questions about one range of keys, with their distinct `keys` and the `sums` of the counts of each."""
+
+    def __init__(self, questions: pa.Table, count_type: type):
+        keys, self._bounds = ragged.from_binary(questions["keys"], np.uint64)
+        counts, _ = ragged.from_binary(questions["counts"], count_type)
+        self.keys, self._key_numbers = np.unique(keys, return_inverse=True)
+        self.sums = np.bincount(self._key_numbers, counts).astype(np.int64)
+        self._questions = questions
+
+    def answers(self, totals: np.ndarray, occurrences: int, distinct_keys: int) -> pa.Table:
+        """A row for each question with its share of the `totals`. The first also carries the two overall figures."""
+        asked, bounds = totals[self._key_numbers], self._bounds
+        is_large = asked >= _LARGE
+        on_first_row = np.arange(len(self._questions)) == 0
+        return pa.table(
+            {
+                "block": self._questions["block"],
+                "bucket": self._questions["bucket"],
+                "totals": ragged.to_binary(np.minimum(asked, _LARGE).astype(np.uint8), bounds),
+                "large_totals": ragged.to_binary(asked[is_large], ragged.bounds_of(ragged.sums(is_large, bounds))),
+                "occurrences": on_first_row * occurrences,
+                "distinct_keys": on_first_row * distinct_keys,
+            }
+        )
 
 
 def _read_totals(answers: pa.Table) -> np.ndarray:
@@ -102,6 +117,36 @@ def _read_totals(answers: pa.Table) -> np.ndarray:
     return totals
 
 
+def _answered(questions: DataFrame, n_buckets: int, count_type: type) -> DataFrame:
+    """The answers of the buckets that own the keys."""
+
+    def answer(own: pa.Table) -> pa.Table:
+        inbox = _Inbox(own, count_type)
+        return inbox.answers(inbox.sums, inbox.sums.sum(), np.count_nonzero(inbox.sums))
+
+    # Buckets are of equal size, so dealing them out in turn gives more even tasks than hashing them.
+    dealt = questions.repartitionById(min(n_buckets, shuffle_partitions(questions)), "bucket")
+    return materialise(dealt.groupBy("bucket").applyInArrow(answer, _ANSWERS))
+
+
+def _relayed(questions: DataFrame, n_teams: int) -> DataFrame:
+    """The answers to questions about `n_teams` ranges of keys. Each team has a relay per range, which asks for it."""
+
+    def pass_on(own: pa.Table) -> pa.Table:
+        inbox = _Inbox(own, _BLOCK_COUNT)
+        return pa.Table.from_batches([_ask(own["relay"][0].as_py(), inbox.keys, inbox.sums, n_teams**2, np.int64)])
+
+    def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        overall = (pc.sum(answers[name]).as_py() for name in ("occurrences", "distinct_keys"))
+        return _Inbox(own, _BLOCK_COUNT).answers(_read_totals(answers), *overall)
+
+    relay = F.pmod(F.xxhash64("block"), F.lit(n_teams)) * n_teams + F.col("bucket")
+    with scratch_scope(questions.sparkSession):
+        relays = materialise(questions.withColumn("relay", relay)).groupBy("relay")
+        answers = _answered(relays.applyInArrow(pass_on, _QUESTIONS), n_teams**2, np.int64)
+        return checkpointed(relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS))
+
+
 class CorpusCounts:
     """The corpus-wide totals of the keys that each block tallied."""
 
@@ -124,16 +169,19 @@ class TextBlocks:
     def __init__(self, docs: DataFrame):
         packed = docs.mapInArrow(_pack, "documents binary")
         self._blocks = checkpointed(packed.withColumn("block", F.monotonically_increasing_id()))
-        self._n_buckets = max(self._blocks.count(), 1)
+        self._n_blocks = max(self._blocks.count(), 1)
 
     def count(self, tally_block: Callable[..., Tally], given: Sequence[CorpusCounts] = ()) -> CorpusCounts:
         """Add up the tallies of all blocks."""
-        n_buckets = self._n_buckets
-        questions = self._apply(lambda block, *inputs: _ask(block, *tally_block(*inputs), n_buckets), _QUESTIONS, given)
-        # Buckets are of equal size, so dealing them out in turn gives more even tasks than hashing them.
-        dealt = questions.repartitionById(min(n_buckets, shuffle_partitions(questions)), "bucket")
-        with releasing_shuffles(dealt.sparkSession):
-            return CorpusCounts(materialise(dealt.groupBy("bucket").applyInArrow(_answer, _ANSWERS)))
+        is_direct = self._n_blocks <= DIRECT_BLOCKS
+        n_ranges = self._n_blocks if is_direct else isqrt(self._n_blocks) + 1
+
+        def ask(block: int, *inputs: pa.RecordBatch | np.ndarray) -> pa.RecordBatch:
+            return _ask(block, *tally_block(*inputs), n_ranges, _BLOCK_COUNT)
+
+        asked = self._apply(ask, _QUESTIONS, given)
+        with releasing_shuffles(asked.sparkSession):
+            return CorpusCounts(_answered(asked, n_ranges, _BLOCK_COUNT) if is_direct else _relayed(asked, n_ranges))
 
     def map(
         self, function: Callable[..., pa.RecordBatch], schema: StructType, given: Sequence[CorpusCounts]
