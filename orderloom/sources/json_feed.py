@@ -67,7 +67,7 @@ def _at(value: Any, kind: type, *keys: str) -> Any:
 def _as_text(value: Any) -> str | None:
     if isinstance(value, str):
         return value
-    return json.dumps(value) if isinstance(value, bool) else None
+    return str(value).lower() if isinstance(value, bool) else None
 
 
 def page_stubs(page: dict | None) -> list[tuple[str | None, str | None]]:
@@ -124,12 +124,16 @@ def _flattened(body: str | None, endings: tuple[str, ...]) -> Iterator[tuple[str
     pending = [member for member in reversed(order) if group_link is None or member[0] != GROUP_KEY]
     while pending:
         path, value = pending.pop()
-        if isinstance(value, tuple):
-            pending.extend((f"{path}.{key}", child) for key, child in reversed(value))
+        if isinstance(value, str):
+            leaves[path] = value
+        elif isinstance(value, tuple):
+            pending += [(f"{path}.{key}", child) for key, child in reversed(value)]
         elif isinstance(value, list):
-            pending.extend((f"{path}[{no}]", value[no - 1]) for no in range(len(value), 0, -1))
-        elif not endings or path.lower().endswith(endings):
+            pending += [(f"{path}[{no}]", value[no - 1]) for no in range(len(value), 0, -1)]
+        else:
             leaves[path] = _as_text(value)
+    if endings:
+        leaves = {path: value for path, value in leaves.items() if path.lower().endswith(endings)}
     yield group_link, leaves
 
 

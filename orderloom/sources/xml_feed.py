@@ -7,6 +7,7 @@ task on a malformed page and parses it again for every field.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import count
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -53,6 +54,10 @@ _ITEM_TAGS = ("Sku", "Name", "Quantity", "PriceNet")
 
 def parse_page(body: str | None) -> Element | None:
     """The root of a page, or None unless all of it is well-formed. Namespaces leave names as they are written."""
+    if body and "xmlns" not in body and "xml:" not in body:
+        # This parser is a quarter faster, but it rewrites names in a namespace and refuses undeclared prefixes.
+        with suppress(ElementTree.ParseError):
+            return ElementTree.fromstring(body)
     tree, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
     parser.buffer_text = True
     parser.ExternalEntityRefHandler = lambda *entity: False

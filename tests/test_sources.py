@@ -67,6 +67,12 @@ def test_namespaces_leave_names_as_written(spark):
     assert {leaf.leaf_path for leaf in xml_feed.read_leaves(page).collect()} == {"Key", "Key/@xml:lang", "x:Tag"}
 
 
+@pytest.mark.parametrize(("tag", "attribute"), [("Key", "id"), ("x:Key", "id"), ("Key", "x:id"), ("Key", "xml:lang")])
+def test_prefixes_need_no_declaration(tag, attribute):
+    root = xml_feed.parse_page(f'<?xml version="1.0" encoding="ISO-8859-2"?><{tag} {attribute}="1">ő</{tag}>')
+    assert (root.tag, root.attrib, root.text) == (tag, {attribute: "1"}, "ő")
+
+
 def test_xml_cannot_pull_in_local_files(spark, tmp_path):
     (tmp_path / "private.txt").write_text("private")
     body = f'<!DOCTYPE a [<!ENTITY x SYSTEM "file://{tmp_path}/private.txt">]><Order><Key>&x;</Key></Order>'
