@@ -38,6 +38,21 @@ class SimilarPairs(NamedTuple):
     links: DataFrame
     members: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """`members` with `n_links`, the number of other documents that each is linked with, its copies included.
+
+        Copies are counted and not paired. A repeated row is one document, and a row without an id has no links.
+        """
+        key = "representative"
+        classes = self.members.dropna().distinct().groupBy(key).agg(F.count("*").alias("documents"))
+        ends = self.links.select("left_id", "right_id")
+        both_ways = ends.union(ends.select("right_id", "left_id")).toDF(key, "partner")
+        of_others = join_spread(both_ways, classes, [key], spread_by="partner").select("partner", "documents")
+        own_copies = classes.withColumn("documents", F.col("documents") - 1)
+        totals = own_copies.union(of_others).groupBy(key).agg(F.sum("documents").alias("n_links"))
+        counted = join_spread(self.members, totals, [key], "left", spread_by="doc_id")
+        return counted.select("doc_id", key, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
 
 def suffix_bound(left: np.ndarray, right: np.ndarray) -> int:
     """The most tokens that two sorted arrays can share, judged by how many of each lie between a few pivots."""

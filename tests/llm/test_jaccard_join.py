@@ -1,5 +1,6 @@
 """The similarity join against a comparison of all pairs."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -66,6 +67,15 @@ def test_all_links_between_different_sets_are_listed(spark, corpus):
     assert dict(members.collect()) == first
 
 
+def test_every_document_learns_its_number_of_links(spark, corpus):
+    rows = [*corpus, corpus[0], (None, corpus[0][1])]
+    pairs = {frozenset(pair) for pair in brute_force.links(corpus)}
+    expected = Counter(doc_id for pair in pairs if len(pair) == 2 for doc_id in pair)
+    counts = similar_pairs(as_documents(spark, rows)).link_counts().select("doc_id", "n_links")
+    assert Counter(map(tuple, counts.collect())) == Counter((doc_id, expected[doc_id]) for doc_id, _ in rows)
+    assert max(expected.values()) > 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = as_documents(spark, [(2, "a b"), (1, "A  B"), (1, "A  B"), (3, ""), (4, ""), (None, "a b"), (5, None)])
     kept = drop_near_duplicates(docs)
