@@ -50,10 +50,19 @@ def join_spread(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: Column | str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Column | str,
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to master data: broadcast while that is measured to be small, salted once it is not."""
-    if fits_broadcast(lookup):
+    """Join `rows` to master data: broadcast while that is measured to be small, salted once it is not.
+
+    A lookup that is known to be `no_larger_than` a small table need not be computed just to be measured.
+    """
+    if any(fits_broadcast(table) for table in (no_larger_than, lookup) if table is not None):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_spread(rows, lookup, keys, how, spread_by=spread_by)
 

@@ -29,7 +29,7 @@ def first_listings(vat_rates: DataFrame) -> DataFrame:
 def with_vat_rate(lines: DataFrame, vat_rates: DataFrame) -> DataFrame:
     """Add `vat_pct`, which is null for a sku that is not listed or has no rate."""
     rates = first_listings(vat_rates).select("sku", "vat_pct")
-    return join_lookup(lines, rates, ["sku"], spread_by="line_id")
+    return join_lookup(lines, rates, ["sku"], spread_by="line_id", no_larger_than=vat_rates.select(rates.columns))
 
 
 def with_net(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,6 +58,15 @@ def test_a_lookup_too_large_to_broadcast_is_joined_by_salt(spark, skewed, uncoal
     assert largest_share(found) < 0.3
 
 
+def test_a_lookup_is_only_measured_if_its_bound_is_too_large(spark, skewed, monkeypatch):
+    lookup = spark.range(3).select(F.col("id").alias("key"), F.assert_true(F.col("id") < 0, "computed").cast("int"))
+    bound = spark.range(100)
+    assert joins.join_lookup(skewed, lookup, ["key"], spread_by="id", no_larger_than=bound).columns[0] == "key"
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    with pytest.raises(SparkRuntimeException, match="computed"):
+        joins.join_lookup(skewed, lookup, ["key"], spread_by="id", no_larger_than=bound)
+
+
 @pytest.mark.parametrize("length", [0, 3, joins.LITERAL_LIMIT + 1])
 def test_lists_of_any_length_select_their_rows(spark, skewed, length):
     kept = joins.keep_listed(skewed, spark.range(length).toDF("key"), spread_by="id")
