@@ -14,6 +14,7 @@ from orderloom.plans.order_blocks import Feed
 from orderloom.sinks.tables import save_table
 from orderloom.sources.json_feed import DETAIL_FIELDS, read_details, read_stubs
 from orderloom.sources.tables import read_table
+from orderloom.stages import side_by_side
 from orderloom.workspace import materialise, output_folder
 
 JSON_FEED = Feed(
@@ -118,11 +119,20 @@ def json_envelope_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_order_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table of listed orders, and beside it the bodies and stubs that gave no order."""
     folder = output_folder(spark, out_dir)
-    stubs = materialise(parse_stubs(read_table(spark, data_dir, "json_pages")))
-    details = materialise(read_details(read_table(spark, data_dir, "json_orders"), JSON_FEED.columns))
-    save_table(_unusable_input(stubs, details), folder, "json_set_aside")
-    orders = order_table(stubs, details, read_table(spark, data_dir, "customer_groups"))
-    return save_table(orders.select(*ORDER, "fetch_id", "listings", *DETAIL_FIELDS), folder, "json_order_table")
+    stubs, details = side_by_side(
+        spark,
+        lambda: materialise(parse_stubs(read_table(spark, data_dir, "json_pages"))),
+        lambda: materialise(read_details(read_table(spark, data_dir, "json_orders"), JSON_FEED.columns)),
+    )
+
+    def save_orders() -> DataFrame:
+        orders = order_table(stubs, details, read_table(spark, data_dir, "customer_groups"))
+        return save_table(orders.select(*ORDER, "fetch_id", "listings", *DETAIL_FIELDS), folder, "json_order_table")
+
+    def save_unusable() -> DataFrame:
+        return save_table(_unusable_input(stubs, details), folder, "json_set_aside")
+
+    return side_by_side(spark, save_orders, save_unusable)[0]
 
 
 def stub_detail_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

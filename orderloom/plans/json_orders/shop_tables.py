@@ -25,6 +25,7 @@ from orderloom.sinks.partitioned import Table
 from orderloom.sinks.tables import save_table
 from orderloom.sources.json_feed import read_details
 from orderloom.sources.tables import read_table
+from orderloom.stages import side_by_side
 from orderloom.workspace import materialise, output_folder
 
 # The folder, below a job's output folder, in which these jobs keep their tables.
@@ -42,8 +43,11 @@ def _parse_details(details: DataFrame) -> DataFrame:
 def _history(spark: SparkSession, data_dir: str, folder: str, run_date: date) -> History:
     """Parse what is new into the tables `stubs` and `details` of `folder`, which together give order versions."""
     pages, fetches = (_fetched_by(spark, data_dir, name, run_date) for name in ("json_pages", "json_orders"))
-    stubs = parse_once(Table(spark, f"{folder}/stubs"), pages, "page_id", parse_stubs)
-    details = parse_once(Table(spark, f"{folder}/details"), fetches, "fetch_id", _parse_details)
+    stubs, details = side_by_side(
+        spark,
+        lambda: parse_once(Table(spark, f"{folder}/stubs"), pages, "page_id", parse_stubs),
+        lambda: parse_once(Table(spark, f"{folder}/details"), fetches, "fetch_id", _parse_details),
+    )
     groups = read_table(spark, data_dir, "customer_groups")
     return History(
         JSON_FEED, details, lambda select: materialise(order_versions(select(stubs), select(details), groups))

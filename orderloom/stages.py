@@ -1,9 +1,14 @@
-"""Logging for the stages of a job."""
+"""The stages of a job: logging them, and running independent ones at the same time."""
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -18,3 +23,14 @@ def stage(name: str) -> Iterator[None]:
         log.error("Stage '%s' failed after %.1f s", name, time.monotonic() - started)
         raise
     log.info("Stage '%s' succeeded in %.1f s", name, time.monotonic() - started)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run `steps` that write different tables together, so that each uses the cores the others leave idle.
+
+    They stay in the caller's job group and scratch scope. A failure is passed on once all steps have ended.
+    """
+    as_caller = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, as_caller(step)) for step in steps]
+    return [step.result() for step in started]
