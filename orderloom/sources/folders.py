@@ -1,39 +1,36 @@
-"""Reading every file of a folder as one row."""
+"""Reading every file of a folder as one row.
+
+Spark's own scan passes over empty and hidden files, keeps the whole listing in one heap, and starts a task for
+every few files however small they are. Here the listing is a table, which is dealt out by the files' true sizes.
+"""
 
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
 
+import pandas as pd
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from orderloom.operators.joins import shuffle_partitions
+from orderloom.functions.numbers import sum_or_zero
 from orderloom.operators.parsing import explode_parsed
-from orderloom.workspace import arrow_uri
-
-_FILES_PER_BATCH = 64
+from orderloom.workspace import arrow_uri, materialise
 
+_BYTES_PER_TASK = 32 * 1024 * 1024
+_OPEN_COST_BYTES = 4 * 1024
 
-def _passed_over(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files that Spark's scans never return: those of no bytes, and those whose names start with `.` or `_`."""
-    uri = arrow_uri(spark, folder)
 
+def _listing(spark: SparkSession, uri: str, pattern: str) -> DataFrame:
     def find(_: int) -> Iterator[tuple]:
         storage, root = FileSystem.from_uri(uri)
         for file in storage.get_file_info(FileSelector(root)):
-            name = file.base_name
-            is_wanted = file.is_file and fnmatchcase(name, pattern) and not fnmatchcase(name, ".*.crc")
-            if is_wanted and (name[0] in "._" or name.endswith("._COPYING_") or not file.size):
-                yield name, file.mtime_ns // 1_000_000, file.size, file.path
+            if file.is_file:
+                yield file.base_name, file.mtime_ns // 1_000_000, file.size
 
-    def read(path: str) -> list[tuple[bytes]]:
-        with FileSystem.from_uri(uri)[0].open_input_file(path) as file:
-            return [(file.read(),)]
-
-    listed = explode_parsed(spark.range(0, 1, 1, 1), "id", find, "name string, millis long, size long, path string")
-    dealt = listed.repartition(min(shuffle_partitions(listed), spark.sparkContext.defaultParallelism), "name")
-    files = explode_parsed(dealt, "path", read, "content binary", _FILES_PER_BATCH)
-    return files.select("name", F.timestamp_millis("millis").cast("timestamp_ntz"), "size", "content")
+    glob = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
+    is_wanted = F.col("name").rlike(rf"(?s)\A(?:{glob})\z") & ~F.col("name").like(".%.crc")
+    files = explode_parsed(spark.range(0, 1, 1, 1), "id", find, "name string, millis long, size_bytes long")
+    return materialise(files.where(is_wanted))
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -41,12 +38,24 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
     Empty and hidden files are among them; only Hadoop's own checksum files are not.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    scanned = files.select(
-        F.substring_index("path", "/", -1).alias("name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
+    uri = arrow_uri(spark, folder)
+
+    @F.pandas_udf(BinaryType())
+    def content_of(names: pd.Series) -> pd.Series:
+        storage, root = FileSystem.from_uri(uri)
+
+        def read(name: str) -> bytes:
+            with storage.open_input_file(f"{root}/{name}") as file:
+                return file.read()
+
+        return names.map(read)
+
+    listed = _listing(spark, uri, pattern)
+    cost = listed.agg(sum_or_zero(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK + 1)
+    return listed.repartition(tasks, "name").select(
+        "name",
+        F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
+        "size_bytes",
+        content_of("name").alias("content"),
     )
-    ordinary = scanned.where((F.col("size_bytes") > 0) & ~F.col("name").rlike("^[._]"))
-    return ordinary.union(_passed_over(spark, folder, pattern))

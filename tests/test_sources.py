@@ -6,11 +6,13 @@ from random import Random
 from xml.dom import minidom
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.sinks.json_lines import read_detail_lines, write_detail_lines
 from orderloom.sinks.workbooks import workbook_bytes
 from orderloom.sources import json_feed, xml_feed
 from orderloom.sources.csv_exports import explode_records, read_export_folder, split_files
+from orderloom.sources.folders import read_files
 from orderloom.sources.tables import SchemaMismatch, check_table
 from orderloom.sources.workbooks import read_workbooks, sheet_cells
 from tests.brute_force.exports import parse_csv
@@ -50,6 +52,23 @@ def test_files_are_chosen_by_name(spark, tmp_path):
     assert read_export_folder(spark, str(tmp_path), "day-*.csv").collect() == [("day-1.csv", "ő")]
 
 
+def test_a_pattern_may_list_alternatives_and_never_finds_checksums(spark, tmp_path):
+    for name in ("a.csv", "b.txt", "c.tsv", ".a.csv.crc", "d.crc"):
+        (tmp_path / name).write_text("x")
+    found = read_files(spark, str(tmp_path), "*.{csv,txt,crc}").select("name")
+    assert sorted(file.name for file in found.collect()) == ["a.csv", "b.txt", "d.crc"]
+
+
+def test_small_files_share_their_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    contents = {f"{no}.csv": str(no).encode() for no in range(100 * cores)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = read_files(spark, str(tmp_path), "*.csv").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((file.name, file.content) for file in files) == sorted(contents.items())
+    assert len({file.task for file in files}) == cores
+
+
 def test_a_table_with_other_columns_is_refused(spark, tmp_path):
     spark.createDataFrame([("1",)], "row_no string").write.parquet(str(tmp_path / "club_categories.parquet"))
     with pytest.raises(SchemaMismatch, match="row_no is string, expected bigint; category is missing"):
@@ -113,6 +132,13 @@ def test_workbook_cells_survive_a_round_trip():
         assert all(minidom.parseString(book.read(part)) for part in book.namelist())
 
 
+@pytest.mark.parametrize("row", [[" a", "b"], ["a ", "b"], ["a", None, " b"], ["a", "b "], ["a\nb"], ["\t"], [" "]])
+def test_white_space_is_marked_for_spreadsheet_programs_to_keep(row):
+    with zipfile.ZipFile(io.BytesIO(workbook_bytes([row]))) as book:
+        texts = minidom.parseString(book.read("xl/worksheets/sheet1.xml")).getElementsByTagName("t")
+    assert {text.getAttribute("xml:space") for text in texts} == {"preserve"}
+
+
 def test_workbooks_as_spreadsheet_programs_save_them(spark, tmp_path):
     parts = {
         "xl/workbook.xml": f"""<workbook {SHEET_NAMESPACE}
