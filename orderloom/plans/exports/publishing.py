@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from orderloom.business import EXPORT_HEADERS, SHOP_HEADER
 from orderloom.functions.names import safe_columns
 from orderloom.functions.text import folder_name
-from orderloom.operators.joins import shuffle_partitions
 from orderloom.operators.versions import latest
 from orderloom.plans.exports.cleaning import clean_records
 from orderloom.plans.exports.routing import three_month_exports, with_content
 from orderloom.plans.exports.summary import first_summaries, summarise_downloads
 from orderloom.sinks.published import publish_per_shop, register_named_cells, register_text_table
-from orderloom.sinks.tables import SHOP_FOLDER
+from orderloom.sinks.shop_files import replace_text_files
+from orderloom.sinks.tables import SHOP_FOLDER, load_shop_folders
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise, output_folder
 
@@ -49,11 +49,10 @@ def publish_summaries(summary: DataFrame, path: str, table: str) -> DataFrame:
     """
     spark = summary.sparkSession
     sheets = summary_sheets(summary).select(folder_name(F.col("shop")).alias(SHOP_FOLDER), "lines")
-    # The cost lies in the number of files, which Spark overlooks when it merges partitions of few bytes.
-    writer = sheets.repartition(shuffle_partitions(sheets), SHOP_FOLDER).write.partitionBy(SHOP_FOLDER)
+    writer = replace_text_files(sheets, path, "sheet.txt", "lines").write.partitionBy(SHOP_FOLDER)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
 
-    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = load_shop_folders(spark, spark.read.format("text"), path)
     rows = lines.select(F.from_json("value", "map<string, string>").alias("row"))
     days = F.map_filter("row", lambda name, _: ~name.isin(_ROW_LABELS))
     published = rows.select(
@@ -71,7 +70,7 @@ def publish_summaries(summary: DataFrame, path: str, table: str) -> DataFrame:
 def publish_records(cleaned: DataFrame, shops: DataFrame, path: str, table: str) -> DataFrame:
     """Overwrite what `shops` have published with their cleaned records, and return the external `table`."""
     records = cleaned.drop("file_id", "record_no").toDF(*PUBLISHED_COLUMNS)
-    publish_per_shop(records, path, PUBLISHED_COLUMNS[-1], shops)
+    publish_per_shop(records, path, PUBLISHED_COLUMNS[-1], shops, one_file=True)
     return register_text_table(cleaned.sparkSession, table, path, PUBLISHED_COLUMNS)
 
 

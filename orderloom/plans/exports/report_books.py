@@ -62,7 +62,7 @@ class ReportBooks:
         records = materialise(clean_records(with_content(due, files)))
         publish_records(records, due.select("shop"), f"{self.folder}/cleaned", f"{table}_cleaned")
         reports = materialise(both_reports(_as_order_lines(records), vat_rates, rules))
-        publish_per_shop(reports, f"{self.folder}/costing", "source_shop", due.select("shop"))
+        publish_per_shop(reports, f"{self.folder}/costing", "source_shop", due.select("shop"), one_file=True)
         register_text_table(self.spark, f"{table}_costing", f"{self.folder}/costing", _COSTING_COLUMNS)
         publish_lookup_lists(self.spark, data_dir, self.folder)
         self.editions.overwrite(newest.drop("is_new"))

@@ -11,7 +11,8 @@ from orderloom.operators.sequences import with_positions, with_running_totals
 from orderloom.operators.upserts import replace_matching
 from orderloom.operators.versions import latest
 from orderloom.sinks.partitioned import Table, by_month
-from orderloom.sinks.tables import SHOP_FOLDER, in_shop_folders
+from orderloom.sinks.shop_files import add_parquet_files
+from orderloom.sinks.tables import SHOP_FOLDER, in_shop_folders, load_shop_folders
 from orderloom.sources.tables import read_table
 from orderloom.workspace import materialise, output_folder, path_exists
 
@@ -103,9 +104,10 @@ def file_by_shop(routes: DataFrame, files: DataFrame, path: str) -> None:
     """Add the content of the routed files that `path` lacks to their shops' folders."""
     spark, due = routes.sparkSession, routes.select("file_id", *RUN)
     if path_exists(spark, path):
-        filed = spark.read.schema("file_id bigint").option("recursiveFileLookup", "true").parquet(path)
+        filed = load_shop_folders(spark, spark.read.format("parquet").schema("file_id bigint"), path)
         due = materialise(due.join(thinned(filed, due.select("file_id")), "file_id", "anti"))
-    in_shop_folders(with_content(due, files)).write.mode("append").partitionBy(SHOP_FOLDER).parquet(path)
+    contents = in_shop_folders(with_content(due, files))
+    add_parquet_files(contents, path, "file_id").write.mode("append").partitionBy(SHOP_FOLDER).parquet(path)
 
 
 def archive_names(routes: DataFrame) -> DataFrame:

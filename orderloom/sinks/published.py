@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderloom.functions.text import folder_name
 from orderloom.operators.columns import as_text
-from orderloom.sinks.tables import SHOP_FOLDER, in_shop_folders
+from orderloom.sinks.shop_files import replace_text_files
+from orderloom.sinks.tables import SHOP_FOLDER, in_shop_folders, listing_in_bulk, load_shop_folders
 
 # RFC 4180, with padding and line breaks inside cells left exactly as they are.
 CSV_OPTIONS = {
@@ -33,21 +35,32 @@ def publish(rows: DataFrame, path: str) -> None:
     as_text(rows).write.mode("overwrite").options(**CSV_OPTIONS, header="true").csv(path)
 
 
+def _as_single_files(text: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """`replace_text_files` with the `columns` of `text`, spelled as Spark's CSV writer would."""
+    header = text.sparkSession.range(0, 1, 1, 1).select(F.to_csv(F.struct(*map(F.lit, columns)), CSV_OPTIONS))
+    lines = text.withColumns(
+        {SHOP_FOLDER: folder_name(F.col("_shop")), "_line": F.to_csv(F.struct(*columns), CSV_OPTIONS)}
+    )
+    return replace_text_files(lines, path, "rows.csv", "_line", f"{header.first()[0]}\n").drop("_line")
+
+
 def publish_per_shop(
-    rows: DataFrame, path: str, shop_column: str = "shop", shops: DataFrame | None = None
+    rows: DataFrame, path: str, shop_column: str = "shop", shops: DataFrame | None = None, *, one_file: bool = False
 ) -> None:
     """Overwrite each shop's folder under `path` with its `rows`, as text with a header row.
 
     A shop without rows keeps what it had, unless the single column of `shops` lists it. Spark only replaces
     a folder that it writes to, so such a shop gets a file with a header and one blank row.
+
+    `one_file` never splits a shop and is far cheaper for many shops. It suits rows that stem from one export each.
     """
     text = as_text(rows).withColumn("_shop", F.col(shop_column))
     if shops is not None:
         emptied = shops.toDF("_shop").join(text.select("_shop").distinct(), "_shop", "anti")
         text = text.unionByName(emptied, allowMissingColumns=True)
+    due = _as_single_files(text, rows.columns, path) if one_file else in_shop_folders(text, "_shop")
     (
-        in_shop_folders(text, "_shop")
-        .drop("_shop")
+        due.drop("_shop")
         .write.mode("overwrite")
         .options(**CSV_OPTIONS, header="true", partitionOverwriteMode="dynamic")
         .partitionBy(SHOP_FOLDER)
@@ -61,18 +74,19 @@ def _all_text(columns: Sequence[str]) -> StructType:
 
 def read_published(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The leading `columns` of the text that is published under `path`."""
-    return spark.read.schema(_all_text(columns)).options(**_READ_OPTIONS).csv(path)
+    return load_shop_folders(spark, spark.read.format("csv").schema(_all_text(columns)).options(**_READ_OPTIONS), path)
 
 
 def recreate_external_table(
     spark: SparkSession, table: str, path: str, source: str, schema: StructType | None, **options: str
 ) -> DataFrame:
     """Point the catalog's `table` at the files under `path`. Dropping the old entry leaves its files alone."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table; dropping it would lose its data.")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-    return spark.catalog.createTable(table, path, source, schema, **options)
+    with listing_in_bulk(spark):
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and is not an external table; dropping it would lose its data.")
+            spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+        return spark.catalog.createTable(table, path, source, schema, **options)
 
 
 def register_text_table(

@@ -1,9 +1,12 @@
 """Plain Parquet tables that a job rebuilds in full, or shop by shop."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import folder_name
+from orderloom.session import unless_set
 from orderloom.workspace import output_folder
 
 SHOP_FOLDER = "shop_folder"
@@ -31,6 +34,21 @@ def in_shop_folders(rows: DataFrame, shop_column: str = "shop") -> DataFrame:
     return rows.withColumn(SHOP_FOLDER, folder_name(F.col(shop_column))).hint("rebalance", SHOP_FOLDER)
 
 
+def _folder_tasks(spark: SparkSession) -> int:
+    return 4 * spark.sparkContext.defaultParallelism
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the enclosed block list folders in a few tasks per core, instead of a task for each folder."""
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_folder_tasks(spark))})
+
+
+def load_shop_folders(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    """What `reader` finds in all folders under `path`. The number of tasks follows the cores, not the shops."""
+    with listing_in_bulk(spark):
+        return reader.load(path, recursiveFileLookup=True).coalesce(_folder_tasks(spark))
+
+
 def save_per_shop(rows: DataFrame, path: str, shop_column: str = "shop") -> DataFrame:
     """Overwrite the folders of the shops in `rows`, leave the others, and read the whole table back."""
     writer = in_shop_folders(rows, shop_column).write.partitionBy(SHOP_FOLDER)
