@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from orderloom.sinks.tables import SHOP_FOLDER
@@ -65,11 +66,15 @@ def _place_files(
 
 
 def add_parquet_files(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Add `rows` to their `shop_folder` under `path`, in files that are named after their first, unique `key`.
+    """Add `rows` to their `shop_folder` under `path`, in files that are named after their first `key` and task.
 
-    Returns the rows that Spark's writer still has to append. Nothing is written until that happens.
+    A key may repeat in `rows`, but must be new to `path`. Returns the rows that Spark's writer still has to append.
+    Nothing is written until that happens.
     """
 
+    def name_of(first: pa.RecordBatch) -> str:
+        return f"from-{first[key][0]}-{TaskContext.get().partitionId()}.parquet"
+
     def write(stream: pa.NativeFile, pieces: Iterator[pa.RecordBatch]) -> None:
         batches = (piece.drop_columns([SHOP_FOLDER]) for piece in pieces)
         first = next(batches)
@@ -78,7 +83,7 @@ def add_parquet_files(rows: DataFrame, path: str, key: str) -> DataFrame:
                 writer.write_batch(batch)
 
     in_order = rows.sortWithinPartitions(SHOP_FOLDER, key)
-    return _place_files(in_order, path, lambda first: f"from-{first[key][0]}.parquet", write, alone=False)
+    return _place_files(in_order, path, name_of, write, alone=False)
 
 
 def replace_text_files(rows: DataFrame, path: str, name: str, lines: str, heading: str = "") -> DataFrame:
