Count orders in shipping_fee_report without shuffling them again

Symptom: shipping_fee_report wrote and read 65.3 MB of shuffle for 35 MB of order lines.
Evidence: Three exchanges each carried 434,000 order rows (22, 24 and 15 MB); the third only fed a distinct count over rows that were already one per order, month and label.
Fix: Count those rows directly, keeping the distinct count for numbers that a marketplace shares with the shop behind it; the exact fee sums become doubles before the order window instead of after it. Lines are still combined before any shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 313 -> 278 s, shuffle 0.72 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 159 -> 117 MB; at 6 GB of input CPU 859 -> 837 s, shuffle 4.31 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 329 -> 287 s, shuffle 0.87 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 152 MB.

@@ -57,24 +57,42 @@ def totals_per_rate(priced: DataFrame) -> DataFrame:
     return totals.where(F.col("line_count") > 0).withColumns(amounts)
 
 
+def _booked_with_order_sizes(parts: DataFrame) -> DataFrame:
+    """Book parts of orders on their shop, with their `order_lines` and whether their number `is_shared`.
+
+    A marketplace and the shop behind it may each have an order of one number. Reports count that number once.
+    """
+    booked = parts.withColumns({"shop": booked_shop(), "marketplace": F.nullif("shop", booked_shop())})
+    lines = F.sum("line_count")
+    # Ordering the wider window by marketplace lets one shuffle and one sort serve both.
+    number = Window.partitionBy(*ORDER).orderBy("marketplace")
+    number_lines = lines.over(number.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    order_lines = F.when(F.isnotnull("order_no"), lines.over(Window.partitionBy(*ORDER, "marketplace")))
+    sized = booked.withColumn("number_lines", number_lines).withColumn("order_lines", order_lines)
+    return sized.withColumn("is_shared", F.col("number_lines") > F.col("order_lines"))
+
+
 def totals_per_label(labelled: DataFrame) -> DataFrame:
     """Orders, goods and fee shares per booked shop, month and shipping label."""
     order_no = F.when(is_filled("order_no"), F.col("order_no")).alias("order_no")
     parts = labelled.groupBy("shop", order_no, "order_month", "shipping_label").agg(
         F.count("*").alias("line_count"),
-        *[F.sum(amount).alias(amount) for amount in ("net", "shipping_fee", "handling_fee")],
+        *[F.sum(fee).cast("double").alias(fee) for fee in ("shipping_fee", "handling_fee")],
+        F.sum("net").alias("net"),
     )
-    # By now an order has one row per month and label, however many lines it has.
-    order_lines = F.when(F.isnotnull("order_no"), F.sum("line_count").over(Window.partitionBy(*ORDER)))
+    # By now an order has one row per month and label, however many lines it has. So only shared numbers need a
+    # distinct count, which shuffles each of its values once more.
+    own_numbers = F.count(F.when(~F.col("is_shared"), F.col("order_no")))
+    shared_numbers = F.count_distinct(F.when(F.col("is_shared"), F.col("order_no")))
     totals = (
-        parts.withColumn("order_lines", order_lines)
-        .groupBy(booked_shop().alias("shop"), "order_month", "shipping_label")
+        _booked_with_order_sizes(parts)
+        .groupBy("shop", "order_month", "shipping_label")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.count_distinct("order_no").alias("orders"),
+            (own_numbers + shared_numbers).alias("orders"),
             _total("net").alias("net"),
-            _total(F.col("shipping_fee").cast("double") / F.col("order_lines")).alias("shipping_fees"),
-            _total(F.col("handling_fee").cast("double") / F.col("order_lines")).alias("handling_fees"),
+            _total(F.col("shipping_fee") / F.col("order_lines")).alias("shipping_fees"),
+            _total(F.col("handling_fee") / F.col("order_lines")).alias("handling_fees"),
         )
     )
     month_orders = F.sum("orders").over(Window.partitionBy("shop", "order_month"))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -9,9 +10,11 @@ from orderloom.plain_sql import statement
 from orderloom.plans.costing import shipping
 from orderloom.plans.costing.monthly import monthly_report_refresh
 from orderloom.plans.costing.report import order_line_costing, other_orders_costing
+from orderloom.plans.costing.rollups import shipping_fee_report
 from orderloom.plans.costing.validation import order_line_validation
 from tests.brute_force import mixed
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffled_rows
 from tests.support.tables import files_under, rows_of, run_sql
 
 
@@ -85,3 +88,30 @@ def test_the_monthly_refresh_repeats_and_leaves_quiet_shops_alone(spark, worked_
     worked_example.add(order_lines=[{"line_id": 9, "shop": "masik", "order_date": "2026-01-01 23:59:59"}])
     assert refresh(date(2026, 1, 1)) == [("masik", "other", 1)]
     assert files_under(out_dir, "shop_folder=bolt/*") == earlier
+
+
+def test_counting_the_orders_of_a_label_does_not_shuffle_them_again(spark, landing):
+    line = {"order_status": "Személyesen átvéve", "order_date": "2025-01-02", "shipping_mode": "post"}
+    shops = ["bolt", "bodzarix", "Zsibongo Marketplace"]
+    landing.add(order_lines=[{**line, "line_id": no, "shop": shops[no % 3], "order_no": str(no)} for no in range(900)])
+    shuffles = shuffled_rows(shipping_fee_report(spark, landing.path))
+    assert [rows for rows in shuffles if rows > 100] == [900, 900]
+
+
+def test_shops_booked_as_one_count_a_shared_number_once_but_divide_its_fees_apart(spark, landing):
+    random = Random(0)
+    choices = {
+        "shop": ["bodzarix", "Zsibongo Marketplace", "bolt", "", None]
+        + ["bodzarix Zsibongo Marketplace", "Zsibongo Marketplace bodzarix"],
+        "order_no": [*map(str, range(40)), "", " ", None],
+        "order_status": ["Személyesen átvéve"],
+        "order_date": ["2025-01-02", "2025-02-03", None],
+        "shipping_mode": ["post", None],
+        "shipping_fee": [990, Decimal("0.1"), None],
+        "handling_fee": [390, None],
+        "quantity": ["2", None],
+        "unit_net_price": ["1,5"],
+    }
+    lines = [{name: random.choice(values) for name, values in choices.items()} for _ in range(600)]
+    landing.add(order_lines=[{**line, "line_id": no} for no, line in enumerate(lines + lines[:50])])
+    assert_same_rows(shipping_fee_report(spark, landing.path), run_sql(landing.path, statement("shipping_fee_report")))
