Shuffle the orders of late_order_drift once instead of twice

Symptom: late_order_drift wrote and read 55.4 MB of shuffle for 7 MB of exports.
Evidence: The first-load and the final figures each shuffled nearly every row on keys of their own (26 and 23 MB), and hashing then scattered each day over all tasks (5 MB of partial totals).
Fix: Partition the exports once by ranges of shop and order number, and compute both figures from that. Hot orders are found by a bucket count and reduced before the shuffle; nothing is broadcast.
Effect: at 1 GB of input CPU 247 -> 246 s, shuffle 0.60 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.16 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 153 -> 69 MB; at 6 GB of input CPU 576 -> 518 s, shuffle 3.52 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.95 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 336 -> 76 MB; with hot keys, at 1 GB of input CPU 237 -> 251 s, shuffle 0.60 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.16 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 153 -> 69 MB.

@@ -31,6 +31,18 @@ def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows))))
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Measure `rows` and give a test that holds for every key with a sizeable part of one task's rows.
+
+    Keys are counted in four hash buckets per shuffle partition, so it also holds for those in a hot key's bucket.
+    """
+    buckets = 4 * shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    even_size = sum(sizes.values()) / buckets
+    return bucket.isin([number for number, size in sizes.items() if size > 2 * even_size])
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure `table` and tell whether every executor can hold a copy of it."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

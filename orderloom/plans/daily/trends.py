@@ -9,8 +9,11 @@ from orderloom.business import FEE_NET_FACTOR, FEE_VAT_DIVISOR
 from orderloom.functions.dates import ISO_MONTH
 from orderloom.functions.numbers import MONEY, or_zero, to_cents
 from orderloom.operators.columns import shop_month_totals
-from orderloom.operators.versions import earliest
+from orderloom.operators.joins import is_crowded, shuffle_partitions
+from orderloom.operators.versions import earliest, latest
 from orderloom.plans.daily.summary import (
+    EXPORT_RANK,
+    ORDER,
     SHOP_DAY,
     current_orders,
     daily_totals,
@@ -74,21 +77,39 @@ def moving_figures(totals: DataFrame) -> DataFrame:
     )
 
 
+def _gathered_by_order(exports: DataFrame) -> DataFrame:
+    """`exports` with each order in one partition. A hot order keeps only its last row of each day and load.
+
+    Where shops number their orders in sequence, ranges also keep a day together, so its totals shuffle little.
+    """
+    crowded = is_crowded(exports, ORDER)
+    repeated = exports.where(crowded).withColumn("load_day", F.to_date("exported_at"))
+    reduced = latest(repeated, (*SHOP_DAY, "load_day", "order_no"), EXPORT_RANK).drop("load_day")
+    # These rows compress well, so partitions that were merged by their bytes would leave a task more to sort.
+    return exports.where(~crowded).unionByName(reduced).repartitionByRange(shuffle_partitions(exports), *ORDER)
+
+
 def drifted_days(exports: DataFrame) -> DataFrame:
-    """The days whose first exported figures differ from today's."""
+    """The days whose first exported figures differ from today's. Both come from one shuffle of the orders."""
+    amounts = ("net_total", "discount", "shipping_fee", "handling_fee")
+    gathered = _gathered_by_order(exports.select(*ORDER, "order_day", *EXPORT_RANK, *amounts))
     load = (*SHOP_DAY, "first_load")
-    dated = exports.withColumn("first_load", F.to_date("exported_at"))
+    dated = gathered.withColumn("first_load", F.to_date("exported_at"))
     orders_by_load = current_orders(dated, order_revenue().alias("revenue"), keys=(*load, "order_no"))
     first = earliest(orders_by_load.groupBy(*load).agg(*day_totals()), SHOP_DAY, ["first_load"])
+    # A join would drop null shops from the scan of one side only, and the two could no longer share their shuffle.
+    both = first.withColumnsRenamed({"orders": "first_orders", "revenue": "first_revenue"}).unionByName(
+        daily_totals(gathered), allowMissingColumns=True
+    )
+    has_key = F.isnotnull("shop") & F.isnotnull("order_day")
     return (
-        first.alias("first")
-        .join(daily_totals(exports).alias("final"), list(SHOP_DAY), "left")
-        .select(
-            *load,
-            F.col("first.orders").alias("first_orders"),
-            or_zero("final.orders").alias("final_orders"),
-            F.col("first.revenue").alias("first_revenue"),
-            or_zero("final.revenue").alias("final_revenue"),
+        both.groupBy(*SHOP_DAY)
+        .agg(
+            F.max("first_load").alias("first_load"),
+            F.max("first_orders").alias("first_orders"),
+            or_zero(F.when(has_key, F.max("orders"))).alias("final_orders"),
+            F.max("first_revenue").alias("first_revenue"),
+            or_zero(F.when(has_key, F.max("revenue"))).alias("final_revenue"),
         )
         .where("first_orders != final_orders OR first_revenue != final_revenue")
     )

@@ -6,8 +6,10 @@ from random import Random
 from orderloom.plain_sql import statement
 from orderloom.plans.daily.loading import day_order_upsert
 from orderloom.plans.daily.paging import paginate
+from orderloom.plans.daily.trends import late_order_drift
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_after_writing
+from tests.support.shuffles import shuffled_rows
 from tests.support.tables import rows_of, run_sql, stored
 
 
@@ -59,3 +61,44 @@ def test_a_full_last_page_is_followed_by_no_empty_one(spark):
     orders = spark.createDataFrame([("bolt", no, date(2025, 1, 1)) for no in "dcba"], ["shop", "order_no", "order_day"])
     pages = paginate(orders, page_size=2).orderBy("order_no").select("page_no", "page_pos", "last_page")
     assert pages.collect() == [(0, 1, False), (0, 2, False), (1, 1, True), (1, 2, True)]
+
+
+def exported(*rows: tuple) -> list[dict]:
+    """Export rows from a shop, an order number, the days in October of the order and of its export, and a total."""
+    return [
+        {"export_id": 1, "row_no": no, "shop": shop, "order_no": order_no, "net_total": total}
+        | {"order_day": day and date(2025, 10, day), "exported_at": load and datetime(2025, 10, load)}
+        for no, (shop, order_no, day, load, total) in enumerate(rows)
+    ]
+
+
+def test_first_and_final_figures_share_one_shuffle_of_the_orders(spark, landing):
+    landing.add(day_orders=exported(*[("bolt", str(no), 1, 2, no) for no in range(3000)]))
+    assert [rows for rows in shuffled_rows(late_order_drift(spark, landing.path)) if rows > 500] == [3000]
+
+
+def test_a_hot_order_is_reduced_before_it_is_shuffled_and_counts_in_each_first_load(spark, landing):
+    ordinary = [("bolt", str(no), 1, 4, no) for no in range(3000)]
+    hot = [("bolt", "hot", 1 + no % 3, 4 + no % 2, no) for no in range(3000)]
+    drift = late_order_drift(spark, landing.add(day_orders=exported(*ordinary, *hot)).path)
+    assert [rows for rows in shuffled_rows(drift) if rows > 500] == [3000 + 3 * 2]
+    assert_same_rows(drift, run_sql(landing.path, statement("late_order_drift")))
+
+
+def test_drift_ignores_copies_and_finds_no_final_figures_without_a_shop_or_day(spark, landing):
+    rows = exported(
+        (None, "A", 1, 2, 10),
+        ("bolt", "B", None, 2, 20),
+        ("bolt", None, 3, 4, 30),
+        ("bolt", None, 3, 5, None),
+        ("bolt", "C", 6, None, 40),
+        ("bolt", "C", 6, 7, 50),
+        ("bolt", "D", 8, 9, 60),
+    )
+    drift = late_order_drift(spark, landing.add(day_orders=rows).add(day_orders=rows).path)
+    assert drift.orderBy("first_revenue").collect() == [
+        (None, date(2025, 10, 1), date(2025, 10, 2), 1, 0, 10, 0),
+        ("bolt", None, date(2025, 10, 2), 1, 0, 20, 0),
+        ("bolt", date(2025, 10, 3), date(2025, 10, 4), 1, 1, 30, 0),
+        ("bolt", date(2025, 10, 6), None, 1, 1, 40, 50),
+    ]

@@ -47,6 +47,14 @@ def test_group_totals_equal_a_window_but_spread_the_hot_key(skewed, uncoalesced)
     assert largest_share(found) < 0.3
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_crowded_and_few_others_are(skewed, hot_key):
+    rows = skewed.replace(0, hot_key, "key")
+    crowded = Counter(row.key for row in rows.where(joins.is_crowded(rows, ["key"])).collect())
+    assert crowded.pop(hot_key) == 3_000 and crowded.total() < 300
+    assert rows.where(joins.is_crowded(rows, ["id"])).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi"])
 def test_a_lookup_too_large_to_broadcast_is_joined_by_salt(spark, skewed, uncoalesced, monkeypatch, how):
     lookup = spark.range(0, 300).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
