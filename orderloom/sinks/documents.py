@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,9 +11,15 @@ from orderloom.functions.numbers import sum_or_zero
 from orderloom.workspace import arrow_uri, hadoop_path
 
 
-def write_documents(documents: DataFrame, folder: str, encode: Callable[[Any], bytes] = str.encode) -> int:
+def _utf8(text: pa.Scalar) -> bytes:
+    return text.as_py().encode()
+
+
+def write_documents(documents: DataFrame, folder: str, encode: Callable[[pa.Scalar], bytes] = _utf8) -> int:
     """For two columns, a file name and a content, write a file each from the executors. Returns how many.
 
+    `encode` gets each content as an Arrow value, so that it can convert a nested one in bulk.
+
     A file is written under a hidden name and then moved into place. Readers never see half of one, and a
     task that runs twice writes the same files twice.
     """
@@ -28,7 +33,7 @@ def write_documents(documents: DataFrame, folder: str, encode: Callable[[Any], b
         for batch in batches:
             for name, content in zip(*batch.columns, strict=True):
                 with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(encode(content.as_py()))
+                    stream.write(encode(content))
                 storage.move(draft, f"{root}/{name.as_py()}")
             yield pa.record_batch({"files": [batch.num_rows]})
 

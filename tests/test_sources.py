@@ -2,14 +2,16 @@
 
 import io
 import zipfile
+import zlib
 from random import Random
+from unittest.mock import patch
 from xml.dom import minidom
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.sinks.json_lines import read_detail_lines, write_detail_lines
-from orderloom.sinks.workbooks import workbook_bytes
+from orderloom.sinks.workbooks import workbook_bytes, write_workbooks
 from orderloom.sources import json_feed, xml_feed
 from orderloom.sources.csv_exports import explode_records, read_export_folder, split_files
 from orderloom.sources.folders import read_files
@@ -139,6 +141,46 @@ def test_white_space_is_marked_for_spreadsheet_programs_to_keep(row):
     assert {text.getAttribute("xml:space") for text in texts} == {"preserve"}
 
 
+def test_the_parts_that_all_workbooks_share_are_not_compressed_again():
+    with patch("zlib.compressobj", wraps=zlib.compressobj) as compressor:
+        content = workbook_bytes([["a"]])
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        assert book.testzip() is None and len(set(book.namelist())) == 5
+    assert compressor.call_count == 2
+
+
+def test_odd_sheets_of_one_batch_each_reach_their_own_workbook(spark, tmp_path):
+    sheets = [
+        ("ragged.xlsx", "A & B", [["a", "a"], [None, " ő\n", ""], [], ["007"], ["007"]]),
+        ("no rows.xlsx", "", []),
+        ("no cells.xlsx", "C", [[], [None]]),
+        ("square.xlsx", "D", [["1", "2"], ["1", "2"]]),
+    ]
+    rows = spark.createDataFrame(sheets * 2, "name string, title string, rows array<array<string>>")
+    assert write_workbooks(rows.coalesce(1), str(tmp_path)) == 8
+    assert files_under(tmp_path) == {tmp_path / name: workbook_bytes(cells, title) for name, title, cells in sheets}
+
+
+@pytest.mark.parametrize(
+    ("runs", "text"),
+    [
+        ("", ""),
+        ("<t/>", ""),
+        ("<t>a_x000D_</t>", "a\r"),
+        ("<t>a<t>b</t></t>", "ab"),
+        ("<r><t>a</t></r>", "a"),
+        ("<rPh><t>a</t></rPh>", ""),
+        (" <t>a</t> <r><rPr/><t>b</t></r><rPh><t>c</t></rPh>", "ab"),
+    ],
+)
+def test_a_cell_reads_as_its_runs_of_text_without_their_pronunciation(runs, text):
+    content = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook_bytes([["x"]]))) as plain, zipfile.ZipFile(content, "w") as book:
+        for name in plain.namelist():
+            book.writestr(name, plain.read(name).replace(b"<t>x</t>", runs.encode()))
+    assert sheet_cells(content.getvalue()) == ([(1, 1, text)] if text else [])
+
+
 def test_workbooks_as_spreadsheet_programs_save_them(spark, tmp_path):
     parts = {
         "xl/workbook.xml": f"""<workbook {SHEET_NAMESPACE}
